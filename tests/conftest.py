@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import awkward_data_folder
 from tidings import build_session
 
 
@@ -39,3 +40,14 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return awkward_data_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_dir(request) -> str:
+    """Runs a test once on the sample data and once on small tables full of oddities."""
+    return request.getfixturevalue("data_dir" if request.param == "sample" else "awkward_dir")

@@ -1,4 +1,4 @@
-"""Every plan whose result SQL can state, against that SQL on the sample data."""
+"""Every plan whose result SQL can state, against that SQL."""
 
 import pytest
 
@@ -8,5 +8,5 @@ from tidings.plans.registry import PLANS
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if has_expected_sql(name)])
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, expected_sql(name))
+def test_plan_matches_its_sql(spark, any_dir, name):
+    assert_matches_sql(PLANS[name](spark, any_dir), any_dir, expected_sql(name))
