@@ -8,8 +8,12 @@ from tidings import build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
+def shared_dir(tmp_path_factory) -> str:
+    return str(tmp_path_factory.mktemp("shared"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, shared_dir):
     session = build_session(
         "tidings-tests",
         "local[*]",
@@ -17,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": shared_dir,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

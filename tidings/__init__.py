@@ -1,9 +1,11 @@
 """Load, keep and analyse archives of world events with Apache Spark."""
 
 from tidings.ingest.load import convert_to_parquet, load_archives, load_json_table, load_new_files, load_year_table
+from tidings.ingest.screening import screen_json_lines, screen_lines
 from tidings.ingest.unpack import bad_archives, unpack_archives
 from tidings.schema import FLAT_SCHEMA, JSON_SCHEMA, nested_schema
 from tidings.session import build_session
+from tidings.sinks.jsonl import to_json_lines, write_json_lines
 from tidings.sources.delimited import parse_delimited
 from tidings.sources.events import parse_flat, parse_nested
 from tidings.sources.raw_files import scan_folder, scan_years
@@ -35,5 +37,9 @@ __all__ = [
     "run_sql",
     "scan_folder",
     "scan_years",
+    "screen_json_lines",
+    "screen_lines",
+    "to_json_lines",
     "unpack_archives",
+    "write_json_lines",
 ]

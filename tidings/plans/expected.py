@@ -20,7 +20,11 @@ def has_expected_sql(plan: str) -> bool:
 
 
 def expected_sql(plan: str) -> str:
-    return Template((_FOLDER / f"{plan}.sql").read_text()).substitute(_FRAGMENTS)
+    return with_fragments((_FOLDER / f"{plan}.sql").read_text())
+
+
+def with_fragments(statement: str) -> str:
+    return Template(statement).substitute(_FRAGMENTS)
 
 
 def _flat_integer(text: str) -> str:

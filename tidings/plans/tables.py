@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -105,11 +106,10 @@ def guarded_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_into_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create the table ``event_store``, insert two batches, and count each year in its cache after each."""
-    name = "event_store"
-    # The table is external, so this forgets an earlier run's name and leaves its files.
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    catalog.create_table(spark, name, FLAT_SCHEMA, output_folder(spark, output, name))
+    """Create a new persistent table, insert two batches, and count each year in its cache after each."""
+    name = f"event_store_{uuid.uuid4().hex}"
+    catalog.create_table(spark, name, FLAT_SCHEMA, output_folder(spark, output, "event_store"))
+    log.info("created the table %s", name)
 
     catalog.insert_into(name, spread(world_events(spark, data_dir)))
     catalog.fill_cache(spark, name)
@@ -127,7 +127,7 @@ def benchmark_sql_queries(
     """Time statements on the events, cached as ``timed_events``. Each one's text and times are also logged."""
     table = catalog.register_table(spread(world_events(spark, data_dir)), "timed_events", cache=True)
     try:
-        return timing.benchmark_statements(spark, statements, iterations).drop("query_text")
+        return timing.benchmark_statements(spark, statements, iterations).drop("query_text", "query_plan")
     finally:
         catalog.release_cache(spark, table.name)
 

@@ -51,8 +51,10 @@ def summarise_runs(runs: DataFrame, keys: Sequence[str] = ("query_text",)) -> Da
 
 
 def benchmark_statements(spark: SparkSession, statements: Mapping[str, str], iterations: int = 15) -> DataFrame:
-    """Time the statements and sum up: one row each with its text, result size and times."""
+    """Time the statements and sum up: one row each with its text, result size, times and physical plan."""
     runs = time_statements(spark, statements, iterations)
+    plans = {name: spark.sql(f"EXPLAIN {statement}").first()[0] for name, statement in statements.items()}
+    plan_by_name = F.create_map(*(F.lit(text) for entry in plans.items() for text in entry))
     return summarise_runs(runs, ["query_name", "query_text", "result_rows"]).select(
         "query_name",
         "query_text",
@@ -61,4 +63,5 @@ def benchmark_statements(spark: SparkSession, statements: Mapping[str, str], ite
         "avg_secs",
         "max_secs",
         "min_secs",
+        plan_by_name[F.col("query_name")].alias("query_plan"),
     )
