@@ -76,9 +76,25 @@ _COUNTRIES = ["AAA", "BBB", "CCC", "DDD", "EEE", "aaa", "AAA ", "ÅÅÅ", ""]
 _NAMES = ["HUB", "hub", " HUB", 'SAY "NO"', "BACK\\SLASH", "ÉTAT", "\U0001f3f3", "￮", "A,B", "Z", ""]
 _ODD_DAYS = [0, -20050101, 19790230, 20051301, 20050100, 19000229, 20000229, 15821010, 9991231, 200501011]
 _TONES = [1.5, -1.5, 0.0, -0.0, 27.0, -31.0, 0.1, NAN, INF, -INF]
-_POINTS = [(10.2, 179.9), (10.2, -179.9), (90, 180), (-90, -180), (89.7, 3), (0, 0), (-0.5, -0.5), (91, 0), (0, 181), (NAN, 0)]
-_ADDRESSES = ["http://www.a.example/1", "HTTPS://WWW.A.Example:8/2", "http://www.www.b.example?x", "http://É.example#", "http://www./", "ftp://a.example", "not an address", ""]
-_BAD_NUMBERS = ["n/a", "4.5", " 7", "7 ", "+3", "-0", "1e3", "2.5f", "1D", "KV", "2147483648", "9" * 20, "0x1p3", "nan", "NaN", "-NaN", "-Infinity", "+inf", ".", "1.", "\x0b1", "٣", "300", " "]
+_POINTS = [
+    *[(10.2, 179.9), (10.2, -179.9), (90, 180), (-90, -180), (89.7, 3), (0, 0), (-0.5, -0.5)],
+    *[(91, 0), (0, 181), (NAN, 0)],
+]
+_ADDRESSES = [
+    *["http://www.a.example/1", "HTTPS://WWW.A.Example:8/2", "http://www.www.b.example?x", "http://É.example#"],
+    *["http://www./", "ftp://a.example", "not an address", ""],
+]
+_BAD_NUMBERS = [
+    *["n/a", "4.5", " 7", "7 ", "+3", "-0", "1e3", "2.5f", "1D", "KV", "2147483648", "9" * 20, "0x1p3"],
+    *["nan", "NaN", "-NaN", "-Infinity", "+inf", ".", "1.", "\x0b1", "٣", "300", " "],
+]
+_FILE_NAMES = ["2005.csv.gz", "2005.csv", "1979.csv.gz", "200601.csv.gz", "20051.csv", "1978.csv", "_o d:100%=[1].gz"]
+_OUTLET_LINES = [
+    *["1\ta.example\tBBB\t1.5\t", "2\ta.example\tAAA", "3\ta.example\t\t1\tnote"],
+    *["x\twww.b.example\t\t", "\t\t", ""],
+]
+_RUNS = [("a", 1, 1.0), ("a", 2, NAN), ("a", 3, 2.5), ("A", 1, None), ("a ", 2, INF), ("", 1, 3.0), ("", 2, 0.0)]
+_COUNTRY_COLUMNS = ["actor_country", "geo_country", "region_name", "capital_lat", "capital_long"]
 
 
 def awkward_events(count, seed):
@@ -90,7 +106,8 @@ def awkward_events(count, seed):
 
     rows = []
     while len(rows) < count:
-        day = datetime(chance.choice([2004, 2005, 2005, 2007, 2010, 2012, 2013]), 1, 1) + timedelta(chance.randrange(75))
+        year = chance.choice([2004, 2005, 2005, 2007, 2010, 2012, 2013])
+        day = datetime(year, 1, 1) + timedelta(chance.randrange(75))
         root = hot(["19", "04", "4", "01", ""])
         row = {field.name: 1 if field.is_number else "" for field in FIELDS}
         row |= {
@@ -179,10 +196,12 @@ def awkward_json_lines():
 def awkward_data_folder(folder):
     """A data folder of small tables that hold every oddity that the tables may have."""
     chance = random.Random(0)
-    names = ["2005.csv.gz", "2005.csv", "1979.csv.gz", "200601.csv.gz", "20051.csv", "1978.csv", "_odd name:100%=[1].gz"]
     lines = awkward_lines(500, 1)
     feed = awkward_lines(400, 2)
 
+    def moment(days, hours):
+        return NEW_YEAR + timedelta(days=days, hours=hours)
+
     def nested(row):
         packed = {}
         for field in FIELDS[:-1]:
@@ -198,17 +217,18 @@ def awkward_data_folder(folder):
         world_events=awkward_events(900, 3),
         nested_events=[nested(row) for row in awkward_events(200, 4)],
         event_updates=[
-            {**row, "update_id": number * 7919 % 1000, "received_at": NEW_YEAR + timedelta(hours=6 * chance.randrange(5))}
+            {**row, "update_id": number * 7919 % 1000, "received_at": moment(0, 6 * chance.randrange(5))}
             for number, row in enumerate(awkward_events(300, 5))
         ],
         event_lines=[
-            {"line_id": -number, "file_name": chance.choice(names), "line": line} for number, line in enumerate(lines)
+            {"line_id": -number, "file_name": chance.choice(_FILE_NAMES), "line": line}
+            for number, line in enumerate(lines)
         ],
         daily_lines=[
             {
                 "line_id": number,
                 "file_name": chance.choice(["20140101.csv", "20140214.csv", "20140215.csv", "late file.csv.gz"]),
-                "arrived_at": NEW_YEAR + timedelta(days=chance.choice([-1, 0, 6, 7, 30, 31]), hours=3 * chance.randrange(8)),
+                "arrived_at": moment(chance.choice([-1, 0, 6, 7, 30, 31]), 3 * chance.randrange(8)),
                 "line": line,
             }
             for number, line in enumerate(feed)
@@ -221,19 +241,14 @@ def awkward_data_folder(folder):
             {"archive_id": 4, "archive_name": "_no period/1?.zip", "content": zip_bytes({"a.csv": lines[0] + "\n\n"})},
             {"archive_id": 5, "archive_name": "2013", "content": zip_bytes({"a.csv": lines[1]})},
         ],
-        outlet_lines=[
-            {"line_id": number, "line": line}
-            for number, line in enumerate(
-                ["1\ta.example\tBBB\t1.5\t", "2\ta.example\tAAA", "3\ta.example\t\t1\tnote", "x\twww.b.example\t\t", "\t\t", ""]
-            )
-        ],
+        outlet_lines=[{"line_id": number, "line": line} for number, line in enumerate(_OUTLET_LINES)],
         query_runs=[
-            {"run_id": number, "query_text": text, "iteration": 1, "started_at": NEW_YEAR, "elapsed_secs": seconds}
-            for number, (text, seconds) in enumerate([("a", 1.0), ("a", NAN), ("a", 2.5), ("A", None), ("a ", INF), ("", 0.0)])
+            dict(run_id=number, query_text=text, iteration=iteration, started_at=NEW_YEAR, elapsed_secs=seconds)
+            for number, (text, iteration, seconds) in enumerate(_RUNS)
         ],
         event_codes=[{"eventcode": code, "code_label": json.dumps(code)} for code in ("19", "190", "04", "0411", "")],
         country_codes=[
-            dict(zip(("actor_country", "geo_country", "region_name", "capital_lat", "capital_long"), row), country_name="Name")
+            dict(zip(_COUNTRY_COLUMNS, row), country_name="Name")
             for row in [
                 ("AAA", "AA", "West", 10.0, -179.8),
                 ("BBB", "AA", "West", 89.6, -170.0),

@@ -12,7 +12,7 @@ from tests.builders import write_data_folder, zip_bytes
 from tests.compare import assert_matches_sql, assert_rows, records
 from tidings import bad_archives, scan_folder, scan_years, unpack_archives
 from tidings.ingest import unpack
-from tidings.plans import loading
+from tidings.plans import audits, loading
 from tidings.plans.expected import with_fragments
 from tidings.sources import archives
 
@@ -71,6 +71,18 @@ def test_from_archives_to_a_cached_table(spark, any_dir, tmp_path):
     assert spark.catalog.isCached("unpacked_events")
 
 
+def test_the_check_names_the_bad_downloads(spark, any_dir):
+    downloads = defaultdict(list)
+    for row in records(any_dir, "event_archives"):
+        downloads[row["archive_name"]].append(lines_in(row["content"]))
+    expected = [
+        (name, len(found), found.count(None), sum(len(lines or []) for lines in found), None in found)
+        for name, found in downloads.items()
+    ]
+    report = audits.check_archives(spark, any_dir)
+    assert_rows(report.selectExpr("* EXCEPT (period, damage)", "damage IS NOT NULL"), expected)
+
+
 def test_members_line_ends_and_damage(spark, tmp_path):
     flipped = bytearray(zip_bytes({"a.csv": "first\n", "b.csv": "damaged\n"}, zipfile.ZIP_STORED))
     flipped[flipped.index(b"damaged")] ^= 1

@@ -6,11 +6,22 @@ import pytest
 
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of, records, rows_of
-from tidings import append_tables, benchmark_statements, cache_columns, list_tables, register_table, release_cache, run_sql
+from tidings import benchmark_statements
 from tidings.plans import shapes, tables
 from tidings.plans.common import world_events
 from tidings.schema import NESTED_FIELDS
-from tidings.tables.catalog import TableExistsError, create_table, fill_cache, insert_into
+from tidings.tables.catalog import (
+    TableExistsError,
+    append_tables,
+    cache_columns,
+    create_table,
+    fill_cache,
+    insert_into,
+    list_tables,
+    register_table,
+    release_cache,
+    run_sql,
+)
 
 
 def test_a_name_is_replaced_unless_it_is_guarded(spark):
@@ -45,7 +56,8 @@ def test_appended_tables_are_matched_by_name_and_read_from_their_caches(spark):
 
 
 def test_a_statement_with_tables_and_parameters(spark):
-    result = run_sql(spark, "SELECT count(*) FROM numbers WHERE id >= :least", {"numbers": spark.range(10)}, {"least": 7})
+    statement = "SELECT count(*) FROM numbers WHERE id >= :least"
+    result = run_sql(spark, statement, {"numbers": spark.range(10)}, {"least": 7})
     assert_rows(result, [(3,)])
 
 
@@ -87,12 +99,16 @@ def test_the_benchmark_of_the_cached_events(spark, awkward_dir):
 
 def test_every_leaf_of_the_nested_table_is_described(spark, any_dir):
     rows = records(any_dir, "nested_events")
+
+    def value_of(row, field):
+        return row[field.struct][field.member] if field.struct else row[field.name]
+
     expected = [
         (
             field.nested_path,
             field.position,
             "bigint" if field.name == "eventid" else field.nested_type.simpleString(),
-            sum((row[field.struct][field.member] if field.struct else row[field.name]) in (None, "", 0) for row in rows),
+            sum(value_of(row, field) in (None, "", 0) for row in rows),
         )
         for field in NESTED_FIELDS
     ]

@@ -10,7 +10,7 @@ from tidings.plans.registry import PLANS
 
 def test_unpack_query_and_convert(spark, tmp_path, capsys):
     (tmp_path / "zips").mkdir()
-    lines = [event_line(eventid=number, eventyear=1979, actor2name=f"ACTOR {number}", avgtone=number) for number in range(3)]
+    lines = [event_line(eventyear=1979, actor2name=f"ACTOR {number}", avgtone=number) for number in range(3)]
     (tmp_path / "zips" / "1979.zip").write_bytes(zip_bytes({"1979.csv": "\n".join(lines)}))
     zips, raw, table, answer = (str(tmp_path / name) for name in ("zips", "raw", "table", "answer"))
 

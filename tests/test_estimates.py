@@ -44,7 +44,10 @@ def test_distinct_actors_and_places(spark, any_dir):
 
 def test_distinct_estimates_of_many_values(spark):
     events = spark.range(0, 300_000, 1, 8).selectExpr(
-        "id % 2 AS eventyear", "string(id) AS actor1name", "string(id + 100000) AS actor2name", "'' AS actiongeo_fullname"
+        "id % 2 AS eventyear",
+        "string(id) AS actor1name",
+        "string(id + 100000) AS actor2name",
+        "'' AS actiongeo_fullname",
     )
     estimates = {year: row for year, *row in rows_of(actors.distinct_estimates(events))}
     for year, truth in {0: 200_000, 1: 200_000, None: 400_000}.items():
@@ -122,7 +125,10 @@ def plain_rules(events):
         if row["sourceurl"] and row["eventrootcode"]:
             articles[row["sourceurl"]].add(row["eventrootcode"])
     counts = Counter(
-        subset for codes in articles.values() for size in range(len(codes)) for subset in combinations(sorted(codes), size + 1)
+        subset
+        for codes in articles.values()
+        for size in range(len(codes))
+        for subset in combinations(sorted(codes), size + 1)
     )
     for codes, count in counts.items():
         if len(codes) > 1 and count >= max(2, len(articles) / 1000):
@@ -138,7 +144,7 @@ def test_action_rules(spark, any_dir):
 
 def test_a_set_in_exactly_one_of_a_thousand_articles_is_frequent(spark):
     articles = [["01", "02", "03"]] * 3 + [["04", "05"]] * 2 + [["01"]] * 2995
-    events = [{"sourceurl": str(number), "eventrootcode": code} for number, codes in enumerate(articles) for code in codes]
+    events = [{"sourceurl": str(n), "eventrootcode": code} for n, codes in enumerate(articles) for code in codes]
     expected = list(plain_rules(events))
     assert len(expected) == 9
     assert_rows(news.action_rules(events_frame(spark, events)), expected)

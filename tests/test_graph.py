@@ -94,7 +94,7 @@ def as_events(pairs):
 
 
 def hub_clique_and_chain():
-    """A hub with a third of all links, a clique, a chain in shuffled order, an island and some rows that link nobody."""
+    """A hub with a third of all links, a clique, a shuffled chain, an island and rows that link nobody."""
     chain = [f"chain {number}" for number in random.Random(1).sample(range(100), 12)]
     pairs = [("hub", f"fan {number}") for number in range(20)] + [("fan 1", "fan 2"), ("fan 2", "hub")] * 2
     pairs += [*combinations("abcdef", 2), ("a", "hub"), *pairwise(["fan 3", *chain]), ("\U0001f3f3", "￮")]
@@ -148,7 +148,8 @@ def test_blocs_of_the_sample_data_are_far_from_chance(spark, data_dir):
 
 def test_the_reported_modularity_is_that_of_the_grouping(spark):
     links = links_of(hub_clique_and_chain())
-    weighted = frame(spark, [(*pair, weight) for pair, weight in links.items()], "source string, target string, weight long")
+    rows = [(*pair, weight) for pair, weight in links.items()]
+    weighted = frame(spark, rows, "source string, target string, weight long")
     found = find_communities(weighted)
     assert found.modularity == pytest.approx(modularity(links, dict(rows_of(found.members))))
 
@@ -161,10 +162,8 @@ def plain_hotspots(events):
         if lat is not None and lon is not None and -90 <= lat <= 90 and -180 <= lon <= 180
     )
     dense = {cell: count for cell, count in cells.items() if count * len(cells) >= cells.total()}
-    touching = {
-        (y, x): dense.keys() & {(y + north, (x + east + 360) % 720 - 360) for north in (-1, 0, 1) for east in (-1, 0, 1)}
-        for y, x in dense
-    }
+    steps = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
+    touching = {(y, x): dense.keys() & {(y + dy, (x + dx + 360) % 720 - 360) for dy, dx in steps} for y, x in dense}
     spots = {cell: distances_from(cell, touching) for cell in dense}
     return [(*cell, dense[cell], *min(spot), len(spot), sum(map(dense.get, spot))) for cell, spot in spots.items()]
 

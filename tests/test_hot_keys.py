@@ -43,10 +43,13 @@ def test_change_history(spark, chance, slice_count):
 
 @pytest.mark.parametrize("slice_count", [1, 30])
 def test_exact_percentiles(spark, chance, slice_count):
-    groups = {"hot": [round(chance.gauss(0, 5), 1) for _ in range(900)], None: [1.0, 4.0], "": [7.0], "tied": [2.0] * 300}
+    hot = [round(chance.gauss(0, 5), 1) for _ in range(900)]
+    groups = {"hot": hot, None: [1.0, 4.0], "": [7.0], "tied": [2.0] * 300}
     fractions = {"least": 0.0, "low": 0.05, "median": 0.5, "most": 1.0}
-    rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, value double")
-    expected = [(key, len(values), *np.quantile(values, list(fractions.values())).tolist()) for key, values in groups.items()]
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = frame(spark, pairs, "key string, value double")
+    wanted = list(fractions.values())
+    expected = [(key, len(values), *np.quantile(values, wanted).tolist()) for key, values in groups.items()]
     assert_rows(exact_percentiles(rows, "key", "value", fractions, slice_count), expected)
 
 
@@ -69,7 +72,8 @@ def test_a_skewed_join_spreads_its_hot_key(spark, monkeypatch, how):
 
 
 def test_sorted_files_follow_each_other_and_cut_through_a_long_tie(spark, tmp_path):
-    rows = spark.range(0, 6000, 1, 4).selectExpr("CASE WHEN id % 2 = 0 THEN 500 WHEN id > 9 THEN id % 997 END AS key", "id")
+    key = "CASE WHEN id % 2 = 0 THEN 500 WHEN id > 9 THEN id % 997 END AS key"
+    rows = spark.range(0, 6000, 1, 4).selectExpr(key, "id")
     many_files = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "500"}
     with session_settings(spark, many_files):
         numbered = sorted(rows_of(save_sorted(rows, [F.asc_nulls_last("key")], str(tmp_path / "sorted"), "position")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import events_frame
 from tests.compare import assert_rows, duck, records, rows_of
+from tidings.models import partners
 from tidings.models.clusters import ROOT_CODES, cluster_countries
 from tidings.models.conflict import backtest_conflict_classifier
 from tidings.models.forecast import backtest_conflict_forecast
@@ -54,7 +55,8 @@ def rmse(pairs):
 def auc(pairs):
     pairs = list(pairs)
     negatives = sorted(score for is_positive, score in pairs if not is_positive)
-    beaten = (bisect_left(negatives, score) + bisect_right(negatives, score) for is_positive, score in pairs if is_positive)
+    positives = [score for is_positive, score in pairs if is_positive]
+    beaten = (bisect_left(negatives, score) + bisect_right(negatives, score) for score in positives)
     return fmean(beaten) / 2 / len(negatives)
 
 
@@ -75,7 +77,8 @@ def test_the_tone_model_beats_the_mean_of_the_class(spark, large_dir, tmp_path):
 
 
 def test_the_conflict_classifier_beats_the_rate_of_the_role(spark, large_dir, tmp_path):
-    earlier, later = split_by_year(row for row in records(large_dir, "world_events") if row["quadclass"] in (1, 2, 3, 4))
+    events = records(large_dir, "world_events")
+    earlier, later = split_by_year(row for row in events if row["quadclass"] in (1, 2, 3, 4))
     baseline = group_means((row["actor1type1code"], row["quadclass"] > 2) for row in earlier)
     baseline_auc = auc((row["quadclass"] > 2, baseline(row["actor1type1code"])) for row in later)
 
@@ -101,7 +104,7 @@ def test_later_classes_do_not_reach_the_classifier(spark, awkward_dir, tmp_path)
     events = world_events(spark, awkward_dir)
     changed = events.withColumn("quadclass", F.expr("CASE WHEN eventyear > 2011 THEN 5 - quadclass ELSE quadclass END"))
     first, second = (
-        rows_of(backtest_conflict_classifier(rows, str(tmp_path / name)).predictions.select("eventid", "conflict_probability"))
+        rows_of(backtest_conflict_classifier(rows, str(tmp_path / name)).predictions["eventid", "conflict_probability"])
         for name, rows in {"first": events, "second": changed}.items()
     )
     assert first and all(0 <= probability <= 1 for _, probability in first)
@@ -166,7 +169,9 @@ def test_every_country_is_nearest_to_its_own_centre(spark, any_dir, tmp_path):
         if row["actor1countrycode"] and row["eventrootcode"] in ROOT_CODES:
             counts[row["actor1countrycode"]][row["eventrootcode"]] += 1
     profiles = {
-        country: [codes[code] / codes.total() for code in ROOT_CODES] for country, codes in counts.items() if codes.total() >= 20
+        country: [codes[code] / codes.total() for code in ROOT_CODES]
+        for country, codes in counts.items()
+        if codes.total() >= 20
     }
     members = rows_of(models.country_profile_clusters(spark, any_dir, str(tmp_path / "centres")))
     assert_rows([row[:2] for row in members], [(country, counts[country].total()) for country in profiles])
@@ -176,7 +181,8 @@ def test_every_country_is_nearest_to_its_own_centre(spark, any_dir, tmp_path):
         clusters[name].append(country)
     centres = {name: tuple(map(fmean, zip(*map(profiles.get, countries)))) for name, countries in clusters.items()}
     assert len(clusters) == 5 and all(name == min(countries) for name, countries in clusters.items())
-    assert_rows([(name, *centre) for name, centre in rows_of(spark.read.parquet(str(tmp_path / "centres")))], [(name, *centre) for name, centre in centres.items()])
+    saved = rows_of(spark.read.parquet(str(tmp_path / "centres")))
+    assert_rows([(name, tuple(centre)) for name, centre in saved], centres.items())
     for country, _, name, distance in members:
         assert distance == pytest.approx(math.dist(profiles[country], centres[name]))
         assert distance <= min(math.dist(profiles[country], centre) for centre in centres.values()) + 1e-9
@@ -185,14 +191,14 @@ def test_every_country_is_nearest_to_its_own_centre(spark, any_dir, tmp_path):
 
 def test_equal_profiles_share_a_cluster(spark):
     mixes = {"A": ["01"] * 20, "B": ["01"] * 40, "C": ["02"] * 20, "few": ["03"] * 19}
-    events = [{"actor1countrycode": country, "eventrootcode": code} for country, codes in mixes.items() for code in codes]
+    events = [{"actor1countrycode": name, "eventrootcode": code} for name, codes in mixes.items() for code in codes]
     members = cluster_countries(events_frame(spark, events)).members
     assert_rows(members, [("A", 20, "A", 0.0), ("B", 40, "A", 0.0), ("C", 20, "C", 0.0)])
 
 
 def scores_of_all_pairs(events):
     """Each actor's expected events with every actor that it has never met, best first."""
-    codes, met, links = defaultdict(Counter), set(), []
+    codes, links = defaultdict(Counter), []
     for row in events:
         first, second = row["actor1name"], row["actor2name"]
         if first and second and first != second:
@@ -212,6 +218,7 @@ def scores_of_all_pairs(events):
 @pytest.mark.parametrize("rows_per_key", [skew.ROWS_PER_KEY, 10])
 def test_suggested_partners_are_the_best_of_all_pairs(spark, monkeypatch, rows_per_key):
     monkeypatch.setattr(skew, "ROWS_PER_KEY", rows_per_key)
+    monkeypatch.setattr(partners, "_POSITIONS_PER_RUN", rows_per_key)
     chance = random.Random(3)
 
     def actor(role):
@@ -225,8 +232,8 @@ def test_suggested_partners_are_the_best_of_all_pairs(spark, monkeypatch, rows_p
 
     best = [
         (name, rank, score)
-        for name, partners in scores.items()
-        for rank, score in enumerate(sorted(partners.values(), reverse=True)[:5], 1)
+        for name, strangers in scores.items()
+        for rank, score in enumerate(sorted(strangers.values(), reverse=True)[:5], 1)
     ]
     assert_rows([(name, rank, score) for name, rank, _, score in suggestions], best)
     assert all(score == pytest.approx(scores[name][partner]) for name, _, partner, score in suggestions)

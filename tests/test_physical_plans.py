@@ -17,7 +17,8 @@ REPORTS = [name for name, plan in PLANS.items() if inspect.getmodule(plan) in (r
 
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(spark):
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "200"}):
+    settings = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "200"}
+    with session_settings(spark, settings):
         yield
 
 
@@ -27,7 +28,8 @@ def read_schema(rows):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_runs_python_or_compares_all_pairs(spark, awkward_dir, name):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan_of(PLANS[name](spark, awkward_dir)))
+    plan = plan_of(PLANS[name](spark, awkward_dir))
+    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("parse", [parse_flat, parse_nested])
@@ -41,10 +43,11 @@ def test_only_the_fields_that_a_query_uses_are_converted(spark):
     assert plan_of(rows).count("try_cast") == 1
 
 
-def test_the_highest_tones_need_no_shuffle(spark, data_dir):
-    rows = reports.top_tone(spark, data_dir)
-    assert "TakeOrderedAndProject" in plan_of(rows) and "Exchange" not in plan_of(rows)
-    assert read_schema(rows).count(":") == 5
+def test_the_highest_tones_need_no_shuffle_and_filter_the_scan_of_the_actors(spark, data_dir):
+    plan = plan_of(reports.top_tone(spark, data_dir))
+    assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert sorted(schema.count(":") for schema in set(re.findall(r"ReadSchema: struct<(.*)>", plan))) == [1, 5]
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(avgtone,ScalarSubquery", plan)
 
 
 def test_a_grouped_total_is_one_shuffle_of_partial_sums(spark, data_dir):

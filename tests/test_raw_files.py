@@ -69,6 +69,13 @@ def test_the_nested_table_answers_dotted_paths(spark, folder):
     assert_rows(spark.sql("SELECT EventId, Actor2.Name, ActionGeo.Lat FROM events"), [(1, "", 0.0), (0, "", 0.0)])
 
 
+@pytest.mark.parametrize("nested", [False, True])
+def test_statements_can_use_the_names_of_the_archive(spark, folder, nested):
+    load_year_table(spark, folder, 2006, 2006, cache=False, nested=nested, archive_names=True)
+    latest = spark.sql("SELECT Year, max(EventId) FROM events WHERE Day IS DISTINCT FROM 1 GROUP BY Year")
+    assert_rows(latest, [(2006, 5)])
+
+
 def test_loading_again_sees_changed_files(spark, folder):
     load_year_table(spark, folder, 2004, 2004)
     write_files(folder, {"2004.csv": [event_line(eventid=9)]})

@@ -36,7 +36,8 @@ def updates_frame(spark, rows):
 
 
 def test_a_merge_rewrites_only_the_years_that_change(spark, table, tmp_path):
-    updates = updates_frame(spark, [(1, 6, 1, 2007, 10), (2, 6, 1, 2007, None), (3, 0, 1, 2006, 30), (4, 0, 9, None, 40), (5, 0, None, 2006, 50)])
+    corrections = [(1, 6, 1, 2007, 10), (2, 6, 1, 2007, None), (3, 0, 1, 2006, 30)]
+    updates = updates_frame(spark, [*corrections, (4, 0, 9, None, 40), (5, 0, None, 2006, 50)])
     untouched, before = files_of(table, 2006), table.read()
     outcome = merge_updates(table, updates, str(tmp_path / "first"))
 
@@ -89,7 +90,8 @@ def test_reloading_a_year_touches_no_other(table, tmp_path):
 
 def test_a_deduplicated_row_is_kept_whole(spark, tmp_path):
     columns = ["eventid", "nummentions", "avgtone", "actor1name"]
-    rows = [(1, 5, NAN, "a"), (1, 5, NAN, "a"), (1, 5, -9.0, "b"), (1, None, 9.0, "c"), (None, 1, 1.0, "d"), (2, None, None, None)]
+    copies = [(1, 5, NAN, "a"), (1, 5, NAN, "a"), (1, 5, -9.0, "b"), (1, None, 9.0, "c")]
+    rows = [*copies, (None, 1, 1.0, "d"), (2, None, None, None)]
     first = dedupe_events(events_frame(spark, [dict(zip(columns, row)) for row in rows]), str(tmp_path / "first"))
     kept = [rows[2], rows[5]]
     assert_rows(first.accepted.select(*columns, "copy_count", "version_count"), [(*kept[0], 4, 3), (*kept[1], 1, 1)])

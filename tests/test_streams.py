@@ -61,7 +61,8 @@ def test_an_alert_is_withdrawn_when_late_lines_make_it_untrue(spark, tmp_path):
     country_codes = read_table(spark, write_data_folder(tmp_path / "codes"), "country_codes")
 
     def alerts():
-        job = track_conflict_alerts(stream_table(spark, str(tmp_path), "daily_lines"), country_codes, str(tmp_path / "out"))
+        feed = stream_table(spark, str(tmp_path), "daily_lines")
+        job = track_conflict_alerts(feed, country_codes, str(tmp_path / "out"))
         return job.finish().selectExpr("day(arrival_date)", "conflict_count")
 
     deliver(tmp_path, 0, arrivals(48, 49))

@@ -23,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in PLANS.items():
             print(f"{name:30}{inspect.getdoc(plan).splitlines()[0]}")
         return
-    if options.command == "run" and options.output and "output" not in inspect.signature(PLANS[options.plan]).parameters:
+    if options.command == "run" and options.output and not _writes_files(options.plan):
         parser.error(f"{options.plan} writes no files of its own; use --save to keep its result")
 
     logging.basicConfig(format="%(message)s")
@@ -35,6 +35,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=60)
 
 
+def _writes_files(plan: str) -> bool:
+    return "output" in inspect.signature(PLANS[plan]).parameters
+
+
 def _unpack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     folder = unpack.unpack_archives(spark, options.archive_folder, options.raw_folder)
     return unpack.unpack_report(spark, folder).orderBy("period")
@@ -54,6 +58,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         cache=options.repeat is not None,
         nested=options.nested,
         allow_missing_years=options.allow_missing_years,
+        archive_names=options.archive_names,
     )
     if options.repeat is None:
         return spark.sql(options.statement)
@@ -89,7 +94,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     command.add_argument("--years", type=int, nargs=2, required=True, metavar=("START", "END"))
     command.add_argument("--nested", action="store_true", help="load actors and places as structs")
-    command.add_argument("--allow-missing-years", action="store_true")
+    command.add_argument("--allow-missing-years", action="store_true", help="accept years without files")
+    command.add_argument("--archive-names", action="store_true", help="call eventday and eventyear Day and Year")
     command.add_argument("--repeat", type=int, metavar="TIMES", help="cache the table and time the statement")
 
     command = add("run", _run, "run a ready-made plan over a data folder")

@@ -14,6 +14,7 @@ from tidings.operators.ranking import top_per_group
 
 # Distinct-count sketches of 2^14 buckets, which are off by 0.8% on average.
 SKETCH_BITS = 14
+_STATUSES = ("new", "continuing", "returning", "gone")
 
 
 def most_involved(events: DataFrame, count: int = 10) -> DataFrame:
@@ -71,7 +72,7 @@ def turnover(events: DataFrame) -> DataFrame:
     )
     counts = changes.groupBy("eventyear").agg(
         F.count_if(F.col("status") != "gone").alias("active_count"),
-        *(F.count_if(F.col("status") == name).alias(f"{name}_count") for name in ("new", "continuing", "returning", "gone")),
+        *(F.count_if(F.col("status") == name).alias(f"{name}_count") for name in _STATUSES),
     )
     return counts.where(F.col("active_count") > 0)
 
@@ -139,10 +140,12 @@ def heavy_pairs(events: DataFrame, min_share: float = 0.001) -> DataFrame:
     merged = lanes.groupBy(F.lit("all")).agg(
         F.sum("events").alias("total_count"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    frequent = merged.select("total_count", F.expr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / min_share)}))"))
+    candidates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})")
+    frequent = merged.select("total_count", F.inline(candidates))
+    least_count = F.col("total_count") * F.lit(str(min_share)).cast("decimal(12, 11)")
     parts = F.split("item", ":", 2)
     codes, first_length = parts[1], parts[0].cast("int")
-    return frequent.where(F.col("count") >= F.col("total_count") * F.lit(str(min_share)).cast("decimal(12, 11)")).select(
+    return frequent.where(F.col("count") >= least_count).select(
         F.left(codes, first_length).alias("actor1code"),
         F.substr(codes, first_length + 1).alias("actor2code"),
         F.col("count").alias("count_estimate"),

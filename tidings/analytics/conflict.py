@@ -85,7 +85,8 @@ def responses(events: DataFrame, max_delay_days: int = 30) -> DataFrame:
     )
     soon_after = Window.partitionBy(*pair).orderBy("day").rangeBetween(1, max_delay_days)
     by_first = F.col("source_country") == F.col("first_country")
-    next_by_first, next_by_second = (F.min(F.when(side, F.col("day"))).over(soon_after) for side in (by_first, ~by_first))
+    next_by_first = F.min(F.when(by_first, F.col("day"))).over(soon_after)
+    next_by_second = F.min(F.when(~by_first, F.col("day"))).over(soon_after)
     return (
         hostile_days.withColumn("delay", F.when(by_first, next_by_second).otherwise(next_by_first) - F.col("day"))
         .groupBy(*pair, "source_country", "target_country")

@@ -135,13 +135,16 @@ def triad_balance(events: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("goodwill") < 0, F.col("second_country"))).alias("foes"),
     )
     second = circles.toDF("eventyear", "second_country", "second_friends", "second_foes")
-    pairs = relations.join(circles, ["eventyear", "first_country"]).join(second, ["eventyear", "second_country"], "left")
+    with_first = relations.join(circles, ["eventyear", "first_country"])
+    pairs = with_first.join(second, ["eventyear", "second_country"], "left")
 
     def shared(first: str, second: str):
         return F.coalesce(F.array_size(F.array_intersect(first, f"second_{second}")), F.lit(0)).cast("bigint")
 
     none = F.lit(0).cast("bigint")
-    thirds = [shared("friends", "friends"), shared("friends", "foes") + shared("foes", "friends"), shared("foes", "foes")]
+    # The third countries with which the pair has no, one or two hostile relations.
+    split = shared("friends", "foes") + shared("foes", "friends")
+    thirds = [shared("friends", "friends"), split, shared("foes", "foes")]
     by_hostile_pairs = (
         F.when(F.col("goodwill") > 0, F.array(*thirds, none))
         .when(F.col("goodwill") < 0, F.array(none, *thirds))

@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def actor_links(events: DataFrame) -> DataFrame:
     """One row ``(source, target)`` per event that links two actors."""
-    return events.where(are_different("actor1name", "actor2name")).selectExpr("actor1name AS source", "actor2name AS target")
+    linking = events.where(are_different("actor1name", "actor2name"))
+    return linking.selectExpr("actor1name AS source", "actor2name AS target")
 
 
 def weighted_links(events: DataFrame) -> DataFrame:
@@ -29,9 +30,9 @@ def weighted_links(events: DataFrame) -> DataFrame:
     return actor_links(events).groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
-def influence(events: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def influence(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each actor's PageRank: how much of the network's attention flows to it."""
-    return pagerank(weighted_links(events), rounds, damping).toDF("actor_name", "influence")
+    return pagerank(weighted_links(events), iterations, damping).toDF("actor_name", "influence")
 
 
 def components(events: DataFrame) -> DataFrame:

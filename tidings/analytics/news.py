@@ -46,6 +46,7 @@ def reporting_lag(events: DataFrame) -> DataFrame:
     days = events.groupBy("dateadded", "eventday").count()
     lags = days.withColumn("added_date", date_from_text("dateadded")).where(F.col("added_date").isNotNull())
     lag = F.datediff("added_date", date_from_number("eventday"))
+    lag_sum = F.sum(F.col("lag") * F.col("count"))
 
     def lines_where(condition):
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -58,7 +59,7 @@ def reporting_lag(events: DataFrame) -> DataFrame:
             lines_where(F.col("lag").isNull()).alias("undated_count"),
             lines_where(F.col("lag") > 0).alias("late_count"),
             lines_where(F.col("lag") < 0).alias("future_count"),
-            F.try_divide(F.sum(F.col("lag") * F.col("count")), lines_where(F.col("lag").isNotNull())).alias("mean_lag_days"),
+            F.try_divide(lag_sum, lines_where(F.col("lag").isNotNull())).alias("mean_lag_days"),
             F.max("lag").alias("max_lag_days"),
         )
     )

@@ -57,9 +57,9 @@ def classes_by_region(events: DataFrame, country_codes: DataFrame) -> DataFrame:
     """
     counts = events.groupBy(F.col("actor1countrycode").alias("actor_country"), "eventyear", "quadclass").count()
     regional = counts.join(country_codes.select("actor_country", "region_name"), "actor_country", "left")
+    in_class = {name: F.when(F.col("quadclass") == kind, F.col("count")) for name, kind in _CLASS_COLUMNS.items()}
     pivoted = regional.groupBy("region_name", "eventyear").agg(
-        *(total(F.when(F.col("quadclass") == kind, F.col("count"))).alias(name) for name, kind in _CLASS_COLUMNS.items()),
-        total("count").alias("all_events"),
+        *(total(count).alias(name) for name, count in in_class.items()), total("count").alias("all_events")
     )
     classified = sum(F.col(name) for name in _CLASS_COLUMNS)
     return pivoted.select(

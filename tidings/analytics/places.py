@@ -17,7 +17,8 @@ _CAPITAL = ("capital_lat", "capital_long")
 
 def grid_density(events: DataFrame) -> DataFrame:
     """Events, conflict and tone per year and one-degree map cell."""
-    return _in_cells(events).groupBy("eventyear", "cell_lat", "cell_lon").agg(event_count(), conflict_count(), mean_tone())
+    cells = _in_cells(events).groupBy("eventyear", "cell_lat", "cell_lon")
+    return cells.agg(event_count(), conflict_count(), mean_tone())
 
 
 def near_capitals(events: DataFrame, country_codes: DataFrame, radius_km: float = 100.0) -> DataFrame:
@@ -80,8 +81,11 @@ def conflict_hotspots(events: DataFrame, cells_per_degree: int = 2) -> DataFrame
     links = dense.select(F.col("node").alias("source"), F.explode(ahead).alias("target")).join(
         dense.select(F.col("node").alias("target")), "target", "left_semi"
     )
-    grouped = dense.join(connected_components(links), "node", "left").withColumn("spot", F.coalesce("component", "node"))
-    spots = grouped.groupBy("spot").agg(F.count("*").alias("hotspot_cells"), F.sum("event_count").alias("hotspot_events"))
+    joined = dense.join(connected_components(links), "node", "left")
+    grouped = joined.withColumn("spot", F.coalesce("component", "node"))
+    spots = grouped.groupBy("spot").agg(
+        F.count("*").alias("hotspot_cells"), F.sum("event_count").alias("hotspot_events")
+    )
     return grouped.join(spots, "spot").selectExpr(
         "node.y AS cell_y",
         "node.x AS cell_x",

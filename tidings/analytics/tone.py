@@ -32,10 +32,16 @@ HIGHEST_TONES_SQL = """
 
 
 def highest_tones(events: DataFrame, count: int = 10) -> DataFrame:
-    """The second actors of the events with the highest tone. Ties go to the smaller id, then by actor."""
-    toned = events.where(is_finite("avgtone")).select("eventid", *SECOND_ACTOR, "avgtone")
+    """The second actors of the events with the highest tone. Ties go to the smaller id, then by actor.
+
+    A first pass reads the tones alone and finds the lowest one that makes the list. With that as a
+    filter, Parquet's statistics let the second pass skip most of the far larger actor columns.
+    """
+    toned = events.where(is_finite("avgtone"))
+    lowest = toned.select("avgtone").orderBy(F.desc("avgtone")).limit(count).agg(F.min("avgtone")).scalar()
+    contenders = toned.where(F.col("avgtone") >= lowest).select("eventid", *SECOND_ACTOR, "avgtone")
     order = [F.desc("avgtone"), *(F.asc_nulls_last(name) for name in ["eventid", *SECOND_ACTOR])]
-    return top_rows(toned, order, count, "tone_rank").drop("eventid")
+    return top_rows(contenders, order, count, "tone_rank").drop("eventid")
 
 
 def extremes_per_country(events: DataFrame, count: int = 3) -> DataFrame:

@@ -1,7 +1,7 @@
 """How the fields of a tab-delimited line become typed values.
 
 These builders take and return SQL text, for ``selectExpr`` or ``F.expr``. An event has 58 fields,
-and assembling that many expressions from ``Column`` calls costs a second of round trips to the JVM.
+and assembling that many expressions from ``Column`` calls costs a second of calls to the JVM.
 
 Numbers are checked against a pattern before they are cast. Spark's cast alone accepts more than
 the file format does (hexadecimal floats, control characters), and it throws and catches an

@@ -1,4 +1,4 @@
-"""Graph algorithms on tables of links ``(source, target)``, as rounds of joins and aggregations.
+"""Graph algorithms on tables of links ``(source, target)``, as repeated joins and aggregations.
 
-Every round is written to the shared folder, so losing an executor costs part of one round at most.
+Every iteration is written to the shared folder, so losing an executor costs part of one at most.
 """

@@ -1,4 +1,4 @@
-"""Links laid out once for many rounds of message passing."""
+"""Links laid out once for many iterations of message passing."""
 
 from __future__ import annotations
 
@@ -12,14 +12,13 @@ from tidings.storage.scratch import materialize_and_measure
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link and its reverse, with any further columns unchanged."""
-    ends = F.inline(
-        F.array(F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target")))
-    )
+    reverse = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    ends = F.inline(F.array(F.struct("source", "target"), reverse))
     return links.select(ends, *(name for name in links.columns if name not in ("source", "target")))
 
 
 class Adjacency:
-    """Distinct links, cached in partitions by source, so that a round shuffles nodes and never links.
+    """Distinct links, cached in partitions by source, so that an iteration shuffles nodes and never links.
 
     The links of a hub are divided among several partitions, and its state is sent to each of them.
     ``links`` is the saved copy from which a lost partition is rebuilt. Use it in a ``with`` block.
@@ -48,3 +47,8 @@ class Adjacency:
         """One row per link that leaves a ``node`` of ``states``, with the columns of both."""
         senders = self._salting.replicate(states.withColumnRenamed("node", "source"))
         return self._cached.join(senders, self._salting.join_keys).drop("_salt")
+
+    def attach(self, rows: DataFrame, states: DataFrame) -> DataFrame:
+        """Add each ``node``'s state to distinct rows, of which a node has no more than it has outgoing links."""
+        sides = (side.withColumnRenamed("node", "source") for side in (rows, states))
+        return self._salting.join(*sides).withColumnRenamed("source", "node")

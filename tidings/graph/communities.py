@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.graph.adjacency import Adjacency, both_ways
@@ -23,7 +23,7 @@ class Communities:
 def find_communities(links: DataFrame, seed: int = 0, min_gain: float = 0.01) -> Communities:
     """Group the nodes of an undirected graph of links ``(source, target, weight)``.
 
-    Nodes move to the neighbouring community that raises modularity most. When a round gains less
+    Nodes move to the neighbouring community that raises modularity most. When a sweep gains less
     than ``min_gain``, each community becomes one node of a smaller graph, and the moving starts
     again, until a whole level gains less. The same seed and input give the same communities.
     """
@@ -52,20 +52,21 @@ def _move_nodes(adjacency: Adjacency, seed: int, min_gain: float) -> tuple[DataF
         strengths.withColumn("community", F.col("node")), F.sum("strength").alias("strength")
     )
     node_count, all_strength = measured["rows"], measured["strength"]
-    best, best_modularity, round_number = states, None, 0
+    best, best_modularity, sweep = states, None, 0
     while True:
-        moved = _best_moves(adjacency, states, node_count, all_strength, F.xxhash64("community", F.lit(seed + round_number)))
+        lot = F.xxhash64("community", F.lit(seed + sweep))
+        moved = _best_moves(adjacency, states, node_count, all_strength, lot)
         # The measure is that of the grouping before the moves, since only it has been seen whole.
         moved, measured = materialize_and_measure(moved, F.sum("modularity").alias("modularity"))
         gain = 1.0 if best_modularity is None else round(measured["modularity"] - best_modularity, 12)
         if gain > 0:
             best, best_modularity = states, measured["modularity"]
-        if gain < min_gain and round_number > 1:
+        if gain < min_gain and sweep > 1:
             return best.select("node", "community"), node_count, best_modularity
-        states, round_number = moved.drop("modularity"), round_number + 1
+        states, sweep = moved.drop("modularity"), sweep + 1
 
 
-def _best_moves(adjacency: Adjacency, states: DataFrame, node_count: int, all_strength: int, lot) -> DataFrame:
+def _best_moves(adjacency: Adjacency, states: DataFrame, node_count: int, all_strength: int, lot: Column) -> DataFrame:
     volumes = states.groupBy("community").agg(F.sum("strength").alias("volume"))
     placed = skew_join(states, volumes, ["community"], max_key_rows=node_count).withColumn("lot", lot)
     sent = adjacency.send(placed.select("node", "community", "volume", "lot"))
@@ -81,11 +82,11 @@ def _best_moves(adjacency: Adjacency, states: DataFrame, node_count: int, all_st
         .groupBy("node", "offer", "offer_volume", "offer_lot")
         .agg(F.sum("pull").alias("pull"), F.sum("loop").alias("loop"))
     )
-    choices = skew_join(offers, placed, ["node"], max_key_rows=adjacency.link_count)
+    choices = adjacency.attach(offers, placed)
 
     share = F.col("strength") / all_strength
     is_home = F.col("offer") == F.col("community")
-    # All nodes move at once. Moving only towards a lower lot, drawn anew in each round, keeps two
+    # All nodes move at once. Moving only towards a lower lot, drawn anew in each sweep, keeps two
     # neighbours from swapping communities for ever.
     appeal = F.when(F.col("offer_lot") < F.col("lot"), F.col("pull") - share * F.col("offer_volume"))
     summed = choices.groupBy("node", "strength", "community", "volume").agg(
@@ -94,19 +95,18 @@ def _best_moves(adjacency: Adjacency, states: DataFrame, node_count: int, all_st
         F.sum("loop").alias("loop"),
     )
     home_appeal = F.col("home_pull") - share * (F.col("volume") - F.col("strength"))
+    chosen = F.when(F.col("best.appeal") > home_appeal, F.col("best.offer")).otherwise(F.col("community"))
     return summed.select(
         "node",
         "strength",
-        F.when(F.col("best.appeal") > home_appeal, F.col("best.offer")).otherwise(F.col("community")).alias("community"),
+        chosen.alias("community"),
         ((F.col("home_pull") + F.col("loop") - share * F.col("volume")) / all_strength).alias("modularity"),
     )
 
 
 def _contract(adjacency: Adjacency, members: DataFrame) -> DataFrame:
     """The graph of communities, in which the links inside one become a link to itself."""
-    links = adjacency.links
-    for end in ("source", "target"):
-        community = members.selectExpr(f"node AS {end}", f"community AS {end}_community")
-        links = skew_join(links, community, [end], max_key_rows=adjacency.link_count)
-    ends = (F.col("source_community").alias("source"), F.col("target_community").alias("target"))
+    received = adjacency.send(members).groupBy(F.col("target").alias("node"), F.col("community").alias("sender"))
+    links = adjacency.attach(received.agg(F.sum("weight").alias("weight")), members)
+    ends = (F.col("sender").alias("source"), F.col("community").alias("target"))
     return links.groupBy(*ends).agg(F.sum("weight").alias("weight"))

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidings.operators.skew import skew_join
+from tidings.operators.skew import Salting, skew_join
 from tidings.storage.scratch import materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component, size)`` for every node with a link to another; a component is named by its smallest node.
 
-    Each round rewires links towards smaller nodes until every component is a star around its
-    smallest one. The number of rounds grows with the logarithm of a chain's length, not with its length.
+    Each iteration rewires links towards smaller nodes, until every component is a star around its
+    smallest one. Their number grows with the logarithm of a chain's length, not with its length.
     """
     pairs = links.where(F.col("source") != F.col("target")).select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     edges, measured = materialize_and_measure(pairs.distinct(), F.count("*").alias("moved"))
     while measured["moved"]:
-        rewired = _small_star(_large_star(edges, measured["rows"]), measured["rows"])
+        # The large-star step keeps each edge's higher end, so the hot ones among those are known before it.
+        salting = Salting(edges, ["high"], measured["rows"])
+        rewired = _small_star(_large_star(edges, measured["rows"]), salting)
         edges, measured = materialize_and_measure(rewired, F.count_if("moved").alias("moved"))
 
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
@@ -37,11 +39,10 @@ def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     return joined.select("high", F.coalesce("lower", "low").alias("low"), F.col("low").alias("was"))
 
 
-def _small_star(edges: DataFrame, edge_count: int) -> DataFrame:
+def _small_star(edges: DataFrame, salting: Salting) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    joined = skew_join(edges, smallest, ["high"], max_key_rows=edge_count)
-    rewired = joined.select(
+    rewired = salting.join(edges, smallest).select(
         F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("was") != F.col("lowest")).alias("moved"),

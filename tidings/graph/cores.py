@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tidings.graph.adjacency import Adjacency, both_ways
 from tidings.storage.scratch import materialize_and_measure
 
-_STEPS_PER_ROUND = 3
+_STEPS_PER_WRITE = 3
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
-    """``(node, degree, core)``: the greatest k for which a node lies in a set whose members all have k neighbours in it.
+    """``(node, degree, core)``: the greatest k such that the node is in a set whose members have k neighbours in it.
 
     A node's estimate starts at its degree, and falls to the greatest k for which k of its neighbours
     have an estimate of at least k. When no estimate falls any more, all are exact.
@@ -20,7 +20,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     with Adjacency(both_ways(links.select("source", "target")).distinct()) as adjacency:
         estimates, estimate_sum = adjacency.degrees().withColumn("core", F.col("degree")), None
         while True:
-            for _ in range(_STEPS_PER_ROUND):
+            for _ in range(_STEPS_PER_WRITE):
                 estimates = _lower_estimates(adjacency, estimates)
             estimates, measured = materialize_and_measure(estimates, F.sum("core").alias("sum"))
             if measured["sum"] == estimate_sum:

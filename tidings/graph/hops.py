@@ -17,7 +17,7 @@ def hops_from_hub(links: DataFrame) -> DataFrame:
     """``(node, hops, via)``: each node's distance from the node with most neighbours, the smallest on a tie.
 
     ``via`` is the smallest neighbour that is one hop nearer. Both are null for a node that cannot
-    be reached. There is one round per hop, however many that takes.
+    be reached. There is one iteration per hop, however many that takes.
     """
     with Adjacency(both_ways(links.select("source", "target")).distinct()) as adjacency:
         nodes = adjacency.degrees()

@@ -9,8 +9,8 @@ from tidings.graph.adjacency import Adjacency
 from tidings.storage.scratch import materialize, materialize_and_measure
 
 
-def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(node, score)`` after a fixed number of rounds over distinct links ``(source, target, weight)``.
+def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(node, score)`` after a fixed number of iterations over distinct links ``(source, target, weight)``.
 
     Scores start even and always add up to 1. A node passes its score along its links in proportion
     to their weights, and one without outgoing links passes it evenly to all nodes.
@@ -27,10 +27,10 @@ def pagerank(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
     states = nodes.withColumn("received", F.lit(0.0))
     even_share = 1 / node_count
     with Adjacency(links) as adjacency:
-        for _ in range(rounds):
+        for _ in range(iterations):
             per_weight = damping * (F.col("received") + even_share) / F.col("out_weight")
             sent = adjacency.send(states.select("node", per_weight.alias("per_weight")))
-            passed = sent.select(F.col("target").alias("node"), (F.col("per_weight") * F.col("weight")).alias("received"))
+            passed = sent.selectExpr("target AS node", "per_weight * weight AS received")
             gathered = (
                 passed.unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
                 .groupBy("node")

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidings.functions.dates import date_from_text, utc_date
 from tidings.functions.fields import field_at, value_or_default, value_or_null
 from tidings.functions.text import period_of
-from tidings.functions.values import finite, is_filled, total
+from tidings.functions.values import is_filled, is_finite, total
 from tidings.schema import FIRST_MONTHLY_YEAR, FIRST_YEAR, FLAT_SCHEMA, LAST_MONTHLY_YEAR, NUMBER_FIELDS
 from tidings.sinks.parquet import save_parquet
 from tidings.sinks.raw_files import write_even_chunks
+from tidings.sources.archives import unzip
 from tidings.sources.delimited import FIELD_ARRAY, parse_delimited, split_lines
 from tidings.sources.events import parse_flat
 from tidings.storage.folder import Folder, literal_path
@@ -51,6 +53,44 @@ def rebalance_lines(lines: DataFrame, folder: str, chunk_count: int) -> DataFram
     )
 
 
+def check_archives(archives: DataFrame) -> DataFrame:
+    """Per ``archive_name``, its downloads, the bad ones among them, and the lines of the others. Nothing is stored."""
+    is_receipt = F.col("line").isNull()
+    return (
+        unzip(archives)
+        .groupBy("archive_name", "period")
+        .agg(
+            F.count_if(is_receipt).alias("download_count"),
+            F.count("error").alias("bad_count"),
+            F.count("line").alias("line_count"),
+            F.min("error").alias("damage"),
+        )
+    )
+
+
+def feed_health(feed: DataFrame) -> DataFrame:
+    """Per daily file, its lines, those whose text had arrived before, and those that came after the file's day.
+
+    Of the copies of a line, the first to arrive is the original; on a tie, that in the earliest file.
+    Lines are compared by their SHA-256 digest, so their text is not shuffled.
+    """
+    file_day = date_from_text("substring(file_name, 1, 8)")
+    arrivals = feed.withColumn("delay", F.datediff(utc_date("arrived_at"), file_day))
+    files = arrivals.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("delay") > 0).alias("late_lines"),
+        F.max("delay").alias("max_delay_days"),
+    )
+    originals = (
+        feed.groupBy(F.unhex(F.sha2("line", 256)))
+        .agg(F.min(F.struct("arrived_at", "file_name"))["file_name"].alias("file_name"))
+        .groupBy("file_name")
+        .agg(F.count("*").alias("originals"))
+    )
+    resent = F.col("line_count") - F.coalesce("originals", F.lit(0))
+    return files.join(originals, "file_name", "left").select(*files.columns, resent.alias("resent_lines"))
+
+
 def expected_periods(last_year: int = LAST_MONTHLY_YEAR) -> list[str]:
     """The periods of a complete archive: yyyy at first, and yyyyMM once files became monthly."""
     years = [str(year) for year in range(FIRST_YEAR, min(FIRST_MONTHLY_YEAR, last_year + 1))]
@@ -111,7 +151,8 @@ def loader_disagreement(lines: DataFrame) -> DataFrame:
     values = spellings.selectExpr("index", "count", f"{flat} END AS flat", f"{nested} END AS nested")
 
     def mean(value: str) -> Column:
-        return F.try_divide(F.sum(finite(value) * F.col("count")), F.sum(F.when(finite(value).isNotNull(), F.col("count"))))
+        weight = F.when(is_finite(value), F.col("count"))
+        return F.try_divide(F.sum(F.col(value) * weight), F.sum(weight))
 
     every_field = lines.sparkSession.range(0, len(NUMBER_FIELDS), 1, 1).selectExpr("int(id) AS index")
     summary = (

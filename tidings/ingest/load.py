@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.ingest.unpack import unpack_archives
-from tidings.schema import FIRST_YEAR, LAST_MONTHLY_YEAR
+from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, LAST_MONTHLY_YEAR
 from tidings.session import tune
 from tidings.sources.events import parse_flat, parse_nested
 from tidings.sources.jsonl import InferredTable, infer_table, read_json_lines
@@ -24,14 +24,17 @@ def load_year_table(
     table_name: str = "events",
     nested: bool = False,
     allow_missing_years: bool = False,
+    archive_names: bool = False,
 ) -> NamedTable:
     """Load a range of years from a raw folder into a named table, and by default fill its cache.
 
     Files are chosen by the year that their name starts with, and may be plain or compressed. The
     folder path must end in '/'. Each line becomes one row of the flat schema, or of the ``nested`` one.
+    With ``archive_names``, ``eventday`` and ``eventyear`` are ``Day`` and ``Year``, as the archive calls them.
     """
     lines = scan_years(tune(spark), folder, start_year, end_year, allow_missing_years).select("line")
-    return register_table(parse_nested(lines) if nested else parse_flat(lines), table_name, cache=cache)
+    events = parse_nested(lines) if nested else parse_flat(lines)
+    return register_table(events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events, table_name, cache)
 
 
 def load_archives(

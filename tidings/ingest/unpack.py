@@ -95,8 +95,8 @@ def _plan_waves(pending: DataFrame, wave_bytes: int) -> list[list[str]]:
 
 
 def _as_files(unzipped: DataFrame) -> DataFrame:
-    is_line = F.col("line").isNotNull()
-    file_name = F.when(is_line, period_file_name("period")).when(F.col("error").isNull(), _UNPACKED).otherwise(_REJECTED)
+    receipts = F.when(F.col("error").isNull(), _UNPACKED).otherwise(_REJECTED)
+    file_name = F.when(F.col("line").isNotNull(), period_file_name("period")).otherwise(receipts)
     line = F.coalesce("line", F.to_json(F.struct("archive_name", "period", "error")))
     return unzipped.select(file_name.alias("file_name"), "block", line.alias("line"))
 

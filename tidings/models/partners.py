@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from tidings.analytics.network import actor_links, weighted_links
 from tidings.functions.values import are_different, total
 from tidings.graph.adjacency import both_ways
+from tidings.operators.partitions import partitions_for
 from tidings.operators.ranking import number_per_group, top_per_group
 from tidings.operators.skew import skew_join
 from tidings.storage.scratch import materialize, materialize_and_measure
 
+_POSITIONS_PER_RUN = 100_000
+
 
 def suggest_partners(events: DataFrame, count: int = 5) -> DataFrame:
     """For each actor, the ``count`` actors that it has never met and with whom most events are expected.
@@ -30,8 +33,9 @@ def suggest_partners(events: DataFrame, count: int = 5) -> DataFrame:
     actors, measured = materialize_and_measure(_actors(events), label="actors")
     actor_count = measured["rows"]
     # An actor counts as knowing itself, which keeps it off its own list.
-    links = both_ways(weighted_links(events)).unionByName(actors.selectExpr("actor AS source", "actor AS target", "0L AS weight"))
-    links = materialize(links.groupBy("source", "target").agg(F.sum("weight").alias("weight")), "links")
+    loops = actors.selectExpr("actor AS source", "actor AS target", "0L AS weight")
+    links = both_ways(weighted_links(events)).unionByName(loops).groupBy("source", "target")
+    links, measured = materialize_and_measure(links.agg(F.sum("weight").alias("weight")), label="links")
 
     homes = actors.selectExpr("actor AS target", "home AS country")
     known = materialize(
@@ -56,7 +60,7 @@ def suggest_partners(events: DataFrame, count: int = 5) -> DataFrame:
     # Each better country in which the actor knows nobody has already taken one place on its list.
     places_left = count - F.greatest(F.col("country_rank") - 1 - F.col("known_countries"), F.lit(0))
     depth = F.least(F.coalesce("known", F.lit(0)) + places_left, F.col("country_size"))
-    wanted = visits.select("actor", "activity", "country", "rate", F.explode(F.sequence(F.lit(1), depth)).alias("position"))
+    wanted = _positions(visits.select("actor", "activity", "country", "rate", depth.alias("depth")), measured["rows"])
 
     met = links.selectExpr("source AS actor", "target AS partner_name")
     candidates = (
@@ -92,16 +96,24 @@ def backtest_partners(events: DataFrame, last_training_year: int = 2011, count:
 def _actors(events: DataFrame) -> DataFrame:
     """Each linked actor with its number of events and its home: its most frequent country code, which may be ''."""
     appearances = events.where(are_different("actor1name", "actor2name")).selectExpr(
-        "stack(2, actor1name, coalesce(actor1countrycode, ''), actor2name, coalesce(actor2countrycode, '')) AS (actor, code)"
+        "stack(2, actor1name, actor1countrycode, actor2name, actor2countrycode) AS (actor, code)"
     )
     return (
-        appearances.groupBy("actor", "code")
+        appearances.groupBy("actor", F.coalesce("code", F.lit("")).alias("code"))
         .count()
         .groupBy("actor")
         .agg(F.min(F.struct(-F.col("count"), "code"))["code"].alias("home"), F.sum("count").alias("activity"))
     )
 
 
+def _positions(visits: DataFrame, link_count: int) -> DataFrame:
+    """A row for each ``position`` up to a visit's ``depth``. A hub's long list is made in runs, by many tasks."""
+    runs = visits.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_RUN))))
+    dealt = runs.repartition(partitions_for(visits.sparkSession, link_count), "actor", "country", "first")
+    positions = F.sequence("first", F.least(F.col("first") + _POSITIONS_PER_RUN - 1, "depth"))
+    return dealt.withColumn("position", F.explode(positions)).drop("first", "depth")
+
+
 def _countries_in_order(known: DataFrame, actors: DataFrame) -> DataFrame:
     """For each home, the countries that it deals with, in the order of what their most active actor scores."""
     totals = actors.groupBy(F.col("home").alias("country")).agg(
@@ -111,6 +123,8 @@ def _countries_in_order(known: DataFrame, actors: DataFrame) -> DataFrame:
     )
     dealings = known.groupBy("home", "country").agg(F.sum("events").alias("events")).where(F.col("events") > 0)
     home_activity = F.sum("events").over(Window.partitionBy("home"))
-    rated = dealings.join(totals, "country").withColumn("rate", F.col("events") / (home_activity * F.col("country_activity")))
+    rate = F.col("events") / (home_activity * F.col("country_activity"))
+    rated = dealings.join(totals, "country").withColumn("rate", rate)
     best_first = Window.partitionBy("home").orderBy(F.col("rate") * F.col("leader.minus_activity"), "leader.actor")
-    return rated.select("home", F.row_number().over(best_first).alias("country_rank"), "country", "rate", "country_size")
+    country_rank = F.row_number().over(best_first).alias("country_rank")
+    return rated.select("home", country_rank, "country", "rate", "country_size")

@@ -45,6 +45,10 @@ class Salting:
         """Repeat each row of the other side for all salts of its key."""
         return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of the skewed side with the other."""
+        return self.scatter(rows).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
+
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
             return rows
@@ -55,5 +59,4 @@ def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_key_rows: int | None = None
 ) -> DataFrame:
     """An inner or left join of distinct ``rows``, whose keys may be hot, with a ``lookup`` of any size."""
-    salting = Salting(rows, keys, max_key_rows)
-    return salting.scatter(rows).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
+    return Salting(rows, keys, max_key_rows).join(rows, lookup, how)

@@ -12,6 +12,16 @@ from tidings.sources.events import parse_flat
 from tidings.sources.raw_files import scan_folder, scan_folders
 
 
+def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every download to its end before anything is unpacked, to learn which must be fetched again."""
+    return audit.check_archives(spread(read_table(spark, data_dir, "event_archives")))
+
+
+def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each file of the daily feed how many of its lines came late or had been sent before."""
+    return audit.feed_health(read_table(spark, data_dir, "daily_lines"))
+
+
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the plain and gzip files together, and show how unevenly the lines are spread over them."""
     return audit.file_balance(scan_folder(spark, raw_folder(spark, data_dir)))

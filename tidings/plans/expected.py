@@ -9,7 +9,16 @@ from __future__ import annotations
 from pathlib import Path
 from string import Template
 
-from tidings.schema import BIGINT, DOUBLE, FIELDS, NUMBER_FIELDS, EventField, nested_columns
+from tidings.schema import (
+    BIGINT,
+    DOUBLE,
+    EVENT_COLUMNS,
+    FIELDS,
+    NESTED_FIELDS,
+    NUMBER_FIELDS,
+    EventField,
+    nested_columns,
+)
 
 _FOLDER = Path(__file__).with_name("sql")
 _DECIMAL = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?"
@@ -33,7 +42,8 @@ def _flat_integer(text: str) -> str:
 
 def _flat_decimal(text: str) -> str:
     return (
-        f"CASE WHEN regexp_full_match({text}, ' *[+-]?{_DECIMAL} *') THEN TRY_CAST(rtrim(trim({text}), 'fFdD') AS DOUBLE)"
+        f"CASE WHEN regexp_full_match({text}, ' *[+-]?{_DECIMAL} *')"
+        f" THEN TRY_CAST(rtrim(trim({text}), 'fFdD') AS DOUBLE)"
         f" WHEN regexp_full_match(lower({text}), ' *(nan|[+-]?inf|[+-]?infinity) *')"
         f" THEN CAST(ltrim(trim({text}), '+') AS DOUBLE) END"
     )
@@ -63,6 +73,13 @@ def _narrowed(field: EventField, value: str) -> str:
     return f"coalesce({value}, '')"
 
 
+def _widened(field: EventField) -> str:
+    value = f"{field.nested_path}::{field.data_type.simpleString()}"
+    if field.member in ("lat", "long", "featureid"):
+        return f"CASE WHEN {field.struct}.type IS DISTINCT FROM 0 THEN {value} END"
+    return value
+
+
 def _nested_selection(value_of) -> str:
     return ",\n".join(
         f"{{{', '.join(f'{field.member!r}: {value_of(field)}' for field in fields)}}} AS {name}"
@@ -83,20 +100,21 @@ _FRAGMENTS = {
     "nested_from_flat": _nested_selection(
         lambda field: "coalesce(eventid, 0)" if field.name == "eventid" else _narrowed(field, field.name)
     ),
-    "flat_from_nested": ",\n".join(
-        f"CASE WHEN {field.struct}.type IS DISTINCT FROM 0 THEN {field.nested_path}::{field.data_type.simpleString()} END AS {field.name}"
-        if field.member in ("lat", "long", "featureid")
-        else f"{field.nested_path}::{field.data_type.simpleString()} AS {field.name}"
-        for field in FIELDS[:-1]
-    ),
+    "flat_from_nested": ",\n".join(f"{_widened(field)} AS {field.name}" for field in NESTED_FIELDS),
     "number_fields": ",\n".join(
         f"{{'field_name': '{field.name}', 'text': fields[{field.position + 1}],"
         f" 'flat': ({_flat_value(field)})::DOUBLE, 'nested': ({_nested_value(field)})::DOUBLE}}"
         for field in NUMBER_FIELDS
     ),
+    "field_changes": ",\n".join(
+        f"{{'column_name': '{name}', 'is_changed': stored.{name} IS DISTINCT FROM latest.{name},"
+        f" 'is_now_null': latest.{name} IS NULL}}"
+        for name in EVENT_COLUMNS[1:]
+    ),
     "outlet_id": _flat_integer("fields[1]"),
     "reach": _flat_decimal("fields[4]"),
     "event_date": _real_date("eventday::VARCHAR"),
     "added_date": _real_date("dateadded"),
+    "file_date": _real_date("file_name[:8]"),
     "tone": "CASE WHEN isfinite(avgtone) THEN avgtone END",
 }

@@ -13,7 +13,7 @@ from tidings.ingest.screening import screen_json_lines, screen_lines
 from tidings.operators.partitions import spread
 from tidings.operators.ranking import top_rows
 from tidings.plans.common import output_folder, raw_folder
-from tidings.schema import JSON_SCHEMA
+from tidings.schema import FIRST_YEAR, JSON_SCHEMA, LAST_MONTHLY_YEAR
 from tidings.sinks.jsonl import to_json_lines, write_json_lines
 from tidings.sinks.raw_files import write_archive_files, write_raw_folder
 from tidings.sources.data_folder import read_table
@@ -54,6 +54,24 @@ def top_tone_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(HIGHEST_TONES_SQL, args={"table": "early_events", "count": 10})
 
 
+def nested_counts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all years of raw files as a nested table, and count events per target country through dotted paths."""
+    folder = raw_folder(spark, data_dir)
+    table = load.load_year_table(
+        spark, folder, FIRST_YEAR, LAST_MONTHLY_YEAR, False, "nested_archive", nested=True, allow_missing_years=True
+    )
+    return spark.sql(
+        f"""
+        SELECT
+            actor2.countrycode AS target_country,
+            count(*) AS event_count,
+            sum(nummentions) AS mention_sum,
+            count_if(actiongeo.type = 0) AS unplaced_count
+        FROM {table.name} GROUP BY actor2.countrycode
+        """
+    )
+
+
 def load_events_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every raw line into the 58 typed columns, as the table ``flat_events``."""
     return register_table(parse_flat(_numbered_lines(spark, data_dir, "event_lines")), "flat_events").rows
@@ -97,7 +115,8 @@ def load_jsonl_events(spark: SparkSession, data_dir: str, output: str | None = N
 
 def validate_event_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the raw lines between a typed table and a quarantine, and list every line's verdict from the two."""
-    screened = screen_lines(spread(read_table(spark, data_dir, "event_lines")), output_folder(spark, output, "screened"))
+    lines = spread(read_table(spark, data_dir, "event_lines"))
+    screened = screen_lines(lines, output_folder(spark, output, "screened"))
     columns = ["line_id", "file_name", "field_count", "verdict"]
     return screened.clean.select(columns).union(screened.quarantine.select(columns))
 

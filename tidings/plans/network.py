@@ -9,7 +9,7 @@ from tidings.plans.common import world_events
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each actor's PageRank after 20 rounds, over links weighted by their events."""
+    """Each actor's PageRank after 20 iterations, over links weighted by their events."""
     return network.influence(world_events(spark, data_dir))
 
 

@@ -135,3 +135,8 @@ def benchmark_sql_queries(
 def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the log of timed runs: mean, longest and shortest seconds per statement."""
     return timing.summarise_runs(read_table(spark, data_dir, "query_runs"))
+
+
+def timing_warm_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per statement how much slower a first run is than later ones, and how far that lifts its mean."""
+    return timing.warm_up_costs(read_table(spark, data_dir, "query_runs"))

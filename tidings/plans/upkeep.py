@@ -22,11 +22,17 @@ def scan_parquet(spark: SparkSession, data_dir: str, output: str | None = None)
     Only the files of those years are opened, and only the columns that are asked for.
     """
     events = _saved_by_year(spark, data_dir, output_folder(spark, output, "events")).read()
-    return events.where(F.col("eventyear").between(2010, 2012) & is_material_conflict() & (F.col("nummentions") >= 10)).select(
+    is_wanted = F.col("eventyear").between(2010, 2012) & is_material_conflict() & (F.col("nummentions") >= 10)
+    return events.where(is_wanted).select(
         "eventid", "eventyear", "eventday", "actor1name", "actor2name", "actiongeo_fullname", "nummentions"
     )
 
 
+def preview_event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per column how many stored values the updates would change or erase, before they are merged."""
+    return upkeep.preview_merge(world_events(spark, data_dir), read_table(spark, data_dir, "event_updates"))
+
+
 def upsert_event_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the updates into a saved copy of the events by id, and list the merged table with what befell each row."""
     folder = output_folder(spark, output, "merge")

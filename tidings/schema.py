@@ -72,6 +72,7 @@ _RECORD = {
 
 # Columns are the keys in lower case, except for the two that are also SQL keywords.
 _COLUMN_NAMES = {"Day": "eventday", "Year": "eventyear"}
+ARCHIVE_NAMES = {name: key for key, name in _COLUMN_NAMES.items()}
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.session import even_tasks
 from tidings.storage.folder import Folder, literal_path
 
 # Executors receive this module's functions with each task and need no copy of the package.
@@ -36,7 +37,8 @@ def write_parts(lines: DataFrame, folder: str, compression: str, mode: str = "er
     keys = [name for name in ("file_name", "block") if name in lines.columns]
     balanced = lines.select(*keys, "line").hint("rebalance", *keys).select("file_name", "line")
     writer = balanced.write.mode(mode).partitionBy("file_name").option("maxRecordsPerFile", LINES_PER_PART)
-    writer.text(folder, compression=compression)
+    with even_tasks(lines):
+        writer.text(folder, compression=compression)
 
 
 def write_raw_folder(lines: DataFrame, folder: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from tidings.session import even_tasks
 from tidings.storage.folder import Folder, literal_path
 
 _VERSIONS = "_versions"
@@ -126,7 +127,8 @@ class SavedTable:
         if not isinstance(rows.schema[partition_by].dataType, IntegralType):
             raise ValueError(f"a table can only be stored by a whole-number column, which {partition_by} is not")
         # Rebalancing gives thin partitions one file each and spreads thick ones over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._folder / name)
+        with even_tasks(rows):
+            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._folder / name)
         partitions = [entry.name for entry in self._folder.entries(name) if entry.is_folder]
         return {partition.partition("=")[2]: f"{name}/{partition}" for partition in partitions}
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.dates import utc_date, year_month
@@ -25,7 +25,8 @@ def track_conflict_bursts(feed: DataFrame, folder: str, quiet_hours: int = 6, in
     reports = (
         parse_flat(feed)
         .where(is_material_conflict() & is_filled("actor1countrycode") & is_filled("actor2countrycode"))
-        .selectExpr("actor1countrycode AS source_country", "actor2countrycode AS target_country", "arrived_at", "nummentions")
+        .select("actor1countrycode", "actor2countrycode", "arrived_at", "nummentions")
+        .toDF(*_PAIR, "arrived_at", "nummentions")
     )
     schema = _merge(_pieces(reports, quiet_hours), gap).schema
     table = SavedTable(feed.sparkSession, f"{folder}/table", "month").create(schema)
@@ -45,16 +46,13 @@ def track_conflict_bursts(feed: DataFrame, folder: str, quiet_hours: int = 6, in
 
 
 def _pieces(reports: DataFrame, quiet_hours: int) -> DataFrame:
-    """Reports in one time slot as long as the gap always share a burst, so even a hot pair shrinks to a row per slot."""
+    """Reports in a time slot as long as the gap always share a burst, so a hot pair shrinks to a row per slot."""
     slot = F.floor(F.unix_seconds("arrived_at") / (quiet_hours * 3600))
-    return (
-        reports.groupBy(*_PAIR, slot.alias("slot"))
-        .agg(F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival"), event_count(), mention_sum())
-        .drop("slot")
-    )
+    span = [F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival")]
+    return reports.groupBy(*_PAIR, slot.alias("slot")).agg(*span, event_count(), mention_sum()).drop("slot")
 
 
-def _merge(pieces: DataFrame, gap) -> DataFrame:
+def _merge(pieces: DataFrame, gap: Column) -> DataFrame:
     """Join the spans of a pair that overlap or lie within the gap of each other."""
     in_order = Window.partitionBy(*_PAIR).orderBy("first_arrival", "last_arrival")
     reached = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -22,7 +22,8 @@ def track_daily_counts(feed: DataFrame, folder: str, interval: str | None = None
         .groupBy("event_date", "country")
         .agg(event_count(), conflict_count(), mean_tone())
     )
-    return keep_current(counts.withColumn("year", F.year("event_date")), ["event_date", "country"], "year", folder, interval)
+    yearly = counts.withColumn("year", F.year("event_date"))
+    return keep_current(yearly, ["event_date", "country"], "year", folder, interval)
 
 
 def track_sliding_tone(

@@ -65,3 +65,18 @@ def benchmark_statements(spark: SparkSession, statements: Mapping[str, str], ite
         "min_secs",
         plan_by_name[F.col("query_name")].alias("query_plan"),
     )
+
+
+def warm_up_costs(runs: DataFrame) -> DataFrame:
+    """Per statement, the mean time of the first run of a series and that of the later runs.
+
+    ``mean_inflation`` is the mean of all runs over that of the later ones: how far first runs distort a summary.
+    """
+    seconds, is_first = finite("elapsed_secs"), F.col("iteration") == 1
+    first, later = F.avg(F.when(is_first, seconds)), F.avg(F.when(~is_first, seconds))
+    return runs.groupBy("query_text").agg(
+        F.count_if(is_first).alias("series_count"),
+        first.alias("first_secs"),
+        later.alias("later_secs"),
+        F.try_divide(F.avg(seconds), later).alias("mean_inflation"),
+    )

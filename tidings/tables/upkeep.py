@@ -15,6 +15,7 @@ from tidings.sinks.parquet import save_parquet, save_screened
 from tidings.sources.events import parse_flat
 from tidings.sources.raw_files import scan_years
 from tidings.storage.saved_table import SavedTable
+from tidings.storage.scratch import materialize
 
 MEASURES = ["nummentions", "numsources", "numarticles", "avgtone"]
 HAPPENING = ["eventday", "actor1code", "actor2code", "eventcode", "actiongeo_fullname"]
@@ -28,19 +29,46 @@ class Outcome:
     set_aside: DataFrame
 
 
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """The update that counts for each event id: the latest, ties going to the greatest ``update_id``."""
+    latest_first = [F.desc("received_at"), F.desc("update_id")]
+    return top_per_group(updates.where(F.col("eventid").isNotNull()), ["eventid"], latest_first, 1, "rank").drop("rank")
+
+
+def preview_merge(events: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per column but the id, in how many stored rows a merge would change the value, and in how many erase it.
+
+    A column that corrections mostly erase points to a faulty batch, which is better not merged.
+    """
+    names = [name for name in EVENT_COLUMNS if name != "eventid"]
+    # Written out, so that the planner knows its size and adaptive execution can split a hot id.
+    corrections = materialize(latest_updates(updates), "corrections")
+    pairs = events.alias("old").join(corrections.alias("new"), "eventid")
+    changes = ", ".join(f"CASE WHEN NOT old.{name} <=> new.{name} THEN new.{name} IS NULL END" for name in names)
+    return (
+        pairs.selectExpr(f"posexplode(array({changes})) AS (index, is_erased)")
+        .groupBy("index")
+        .agg(
+            F.count("*").alias("corrected_rows"),
+            F.count("is_erased").alias("changed_rows"),
+            F.count_if("is_erased").alias("erased_rows"),
+        )
+        .withColumn("index", F.get(F.lit(names), F.col("index")))
+        .withColumnRenamed("index", "column_name")
+    )
+
+
 def merge_updates(table: SavedTable, updates: DataFrame, log_folder: str) -> Outcome:
     """Merge corrections and new events into a table that is stored by year.
 
-    Of an id's updates the latest wins, ties going to the greatest ``update_id``, and it replaces all
-    stored rows of that id. The winners are logged with their ``merge_action``, 'updated' or
-    'inserted'; updates without an id are set aside. Only years that change are rewritten, the old
-    table stays readable until the merge is complete, and merging twice changes nothing.
+    Each of the ``latest_updates`` replaces all stored rows of its id, and is logged with its
+    ``merge_action``, 'updated' or 'inserted'. Updates without an id are set aside. Only years that
+    change are rewritten, the old table stays readable until the merge is complete, and merging
+    twice changes nothing.
     """
     has_id = F.col("eventid").isNotNull()
-    latest_first = [F.desc("received_at"), F.desc("update_id")]
-    winners = top_per_group(updates.where(has_id), ["eventid"], latest_first, 1, "rank").drop("rank")
     known = table.read().select("eventid").join(updates.select("eventid"), "eventid", "left_semi").distinct()
-    judged = winners.join(known.withColumn("merge_action", F.lit("updated")), "eventid", "left")
+    judged = latest_updates(updates).join(known.withColumn("merge_action", F.lit("updated")), "eventid", "left")
 
     outcome = Outcome(
         save_parquet(judged.fillna({"merge_action": "inserted"}), f"{log_folder}/merged"),
@@ -67,20 +95,25 @@ def dedupe_events(events: DataFrame, folder: str) -> Outcome:
     """Write one whole row per event id: the one with most mentions, then with the highest finite tone.
 
     Each kept row also tells its id's ``copy_count`` and ``version_count``, the distinct ones among
-    the copies. Rows without an id are set aside. Both steps aggregate before they shuffle, so an id
-    with a billion copies costs no more than any other.
+    the copies. Rows without an id are set aside.
+
+    A first pass over the ids alone finds those that repeat, so only their rows are compared. Both
+    steps of that aggregate before they shuffle, and an id with a billion copies is no burden.
     """
     has_id = F.col("eventid").isNotNull()
-    versions = events.where(has_id).groupBy(EVENT_COLUMNS).agg(F.count("*").alias("copies"))
+    identified = events.where(has_id).select(EVENT_COLUMNS)
+    repeated = materialize(identified.groupBy("eventid").count().where("count > 1").select("eventid"), "repeated_ids")
+    single = identified.join(repeated, "eventid", "left_anti")
+    copied = identified.join(repeated, "eventid", "left_semi")
+
+    versions = copied.groupBy(EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     best = versions.groupBy("eventid").agg(
         F.max_by(F.struct(EVENT_COLUMNS), F.struct("nummentions", finite("avgtone"))).alias("kept"),
         F.sum("copies").alias("copy_count"),
         F.count("*").alias("version_count"),
     )
-    return Outcome(
-        save_parquet(best.select("kept.*", "copy_count", "version_count"), f"{folder}/events"),
-        save_parquet(events.where(~has_id), f"{folder}/without_id"),
-    )
+    kept = best.select("kept.*", "copy_count", "version_count").union(single.selectExpr("*", "1L", "1L"))
+    return Outcome(save_parquet(kept, f"{folder}/events"), save_parquet(events.where(~has_id), f"{folder}/without_id"))
 
 
 def measure_history(updates: DataFrame) -> DataFrame:
