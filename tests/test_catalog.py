@@ -70,9 +70,9 @@ def test_inserts_reach_a_cached_table(spark, tmp_path):
     assert spark.catalog.isCached("growing")
 
 
-def test_inserting_again_starts_from_an_empty_table(spark, awkward_dir):
-    first = tables.insert_into_table(spark, awkward_dir)
-    assert_rows(tables.insert_into_table(spark, awkward_dir), rows_of(first))
+def test_inserting_again_starts_from_an_empty_table(spark, awkward_dir, tmp_path):
+    first = tables.insert_into_table(spark, awkward_dir, str(tmp_path))
+    assert_rows(tables.insert_into_table(spark, awkward_dir, str(tmp_path)), rows_of(first))
 
 
 def test_every_timed_run_computes_its_whole_result_afresh(spark):

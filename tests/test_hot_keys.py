@@ -1,6 +1,7 @@
 """The operators that cut a hot key into pieces, with pieces so small that every seam is crossed."""
 
 import random
+import re
 from itertools import groupby
 from pathlib import Path
 
@@ -10,13 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tidings.operators import skew
 from tidings.operators.history import change_history
 from tidings.operators.ordering import save_sorted
 from tidings.operators.percentiles import exact_percentiles
 from tidings.operators.ranking import number_per_group
+from tidings.schema import FLAT_SCHEMA
 from tidings.session import session_settings
+from tidings.sinks.parquet import save_parquet
+from tidings.sinks.raw_files import write_parts
+from tidings.tables.upkeep import best_copies
 
 
 @pytest.fixture
@@ -83,3 +88,24 @@ def test_sorted_files_follow_each_other_and_cut_through_a_long_tie(spark, tmp_pa
     assert numbered == [(position, *row) for position, row in enumerate(stored, 1)]
     assert [key for key, _ in stored] == sorted(key for key, _ in rows_of(rows) if key is not None) + [None] * 5
     assert len({path.name.split("-")[1] for path in files}) == 8
+
+
+def test_the_copies_of_a_hot_id_are_split_when_the_repeated_ids_cannot_be_broadcast(spark, tmp_path):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("greatest(id DIV 2, 12500) AS eventid", "xxhash64(id) AS eventday")
+    events = save_parquet(rows.to(FLAT_SCHEMA), str(tmp_path / "events"))
+    as_on_a_large_table = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_on_a_large_table):
+        kept = best_copies(events).groupBy("copy_count", "version_count").count()
+        assert sorted(kept.collect()) == [(2, 2, 2499), (25_002, 25_002, 1)]
+    assert re.search(r"SortMergeJoin\(skew=true\).*LeftSemi", plan_of(kept))
+
+
+def test_a_hot_file_is_written_in_several_parts(spark, tmp_path):
+    columns = ["string(greatest(id % 6, 3)) AS file_name", "sha2(string(id), 256) AS line"]
+    lines = spark.range(0, 150_000, 1, 8).selectExpr(columns)
+    write_parts(save_parquet(lines, str(tmp_path / "lines")), str(tmp_path / "raw"), "gzip")
+    assert len(list(tmp_path.glob("raw/file_name=3/part-*"))) >= 4

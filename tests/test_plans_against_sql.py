@@ -2,11 +2,38 @@
 
 import pytest
 
+from tests.builders import write_data_folder
 from tests.compare import assert_matches_sql
 from tidings.plans.expected import expected_sql, has_expected_sql
 from tidings.plans.registry import PLANS
+from tidings.session import session_settings
+
+# The plans without SQL that report on something other than rows: chunks, formats, statements or fields.
+ROWS_WITHOUT_DATA = {
+    "rebalance_load": 32,
+    "format_size_report": 4,
+    "benchmark_sql_queries": 3,
+    "describe_schema": 57,
+    "approx_distinct_actors": 1,
+}
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if has_expected_sql(name)])
 def test_plan_matches_its_sql(spark, any_dir, name):
     assert_matches_sql(PLANS[name](spark, any_dir), any_dir, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", ["daily_feed_health", "stream_sliding_tone", "stream_conflict_alerts"])
+def test_the_time_zone_of_the_session_changes_nothing(spark, awkward_dir, name):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, expected_sql(name))
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_copes_with_empty_tables(spark, tmp_path, name):
+    empty_dir = write_data_folder(tmp_path)
+    result = PLANS[name](spark, empty_dir)
+    if has_expected_sql(name):
+        assert_matches_sql(result, empty_dir, expected_sql(name))
+    else:
+        assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import event_line, frame, lines_frame, write_files
 from tests.compare import assert_rows, plan_of, records, rows_of
-from tidings import convert_to_parquet, load_new_files, load_year_table, scan_folder, scan_years
+from tidings import nested_schema, parse_nested, scan_folder, scan_years
+from tidings.ingest.load import convert_to_parquet, load_new_files, load_year_table
 from tidings.ingest.screening import screen_lines
 from tidings.plans import audits
 from tidings.sinks.raw_files import write_raw_folder
@@ -59,6 +60,11 @@ def test_files_are_chosen_by_name_and_not_by_their_lines(spark, folder, years, i
     assert table.cached_rows == (len(ids) if cache else None)
 
 
+def test_a_subfolder_is_chosen_by_its_own_name(spark, folder):
+    write_files(f"{folder}2003", {"part-0": ["a"], "part-1.gz": ["b"], "_SUCCESS": ["not data"]})
+    assert_rows(scan_years(spark, folder, 2003, 2003), [("part-0", "a"), ("part-1.gz", "b")])
+
+
 def test_files_of_other_years_are_never_opened(spark, folder):
     Path(folder, "2007.csv.gz").write_bytes(b"this is not gzip")
     assert scan_years(spark, folder, 2004, 2006).count() == 7
@@ -121,6 +127,12 @@ def test_converting_again_replaces_the_table(spark, folder, tmp_path):
     assert_rows(events.select("eventid", "eventyear"), expected)
 
 
+def test_the_nested_table_comes_back_from_parquet_unchanged(spark, folder, tmp_path):
+    saved = convert_to_parquet(spark, folder, str(tmp_path / "table"), nested=True).read()
+    assert saved.schema.simpleString() == nested_schema().simpleString()
+    assert_rows(saved, rows_of(parse_nested(scan_folder(spark, folder).select("line"))))
+
+
 def test_only_new_files_are_loaded(spark, tmp_path):
     inbox, store = tmp_path / "inbox", str(tmp_path / "store")
     load_new_files(spark, write_files(inbox, {"b.csv": [event_line(eventid=1)]}), store, 1)

@@ -45,7 +45,7 @@ def _unpack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    table = load.convert_to_parquet(spark, options.raw_folder, options.table)
+    table = load.convert_to_parquet(spark, options.raw_folder, options.table, options.nested)
     return totals_by(table.read(), ["eventyear"]).orderBy("eventyear")
 
 
@@ -88,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("convert", _convert, "convert a raw folder to a Parquet table by year")
     command.add_argument("raw_folder")
     command.add_argument("table")
+    command.add_argument("--nested", action="store_true", help="save actors and places as structs")
 
     command = add("sql", _sql, "load a range of years as the table 'events' and run a statement on it")
     command.add_argument("raw_folder")

@@ -60,7 +60,7 @@ def load_json_table(spark: SparkSession, path: str, table_name: str) -> Inferred
     return table
 
 
-def convert_to_parquet(spark: SparkSession, raw_folder: str, table_path: str) -> SavedTable:
+def convert_to_parquet(spark: SparkSession, raw_folder: str, table_path: str, nested: bool = False) -> SavedTable:
     """Parse a whole raw folder once and save it by each line's own year, replacing an earlier table.
 
     The new table is published only if it has exactly as many rows as the folder has lines.
@@ -73,7 +73,7 @@ def convert_to_parquet(spark: SparkSession, raw_folder: str, table_path: str) ->
             raise RuntimeError(f"{raw_folder} has {line_count} lines, but {row_count} rows were saved")
 
     table = SavedTable(spark, table_path, partition_by="eventyear")
-    table.replace(parse_flat(lines), check=check)
+    table.replace(parse_nested(lines) if nested else parse_flat(lines), check=check)
     return table
 
 

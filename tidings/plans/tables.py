@@ -108,14 +108,17 @@ def guarded_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_into_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Create a new persistent table, insert two batches, and count each year in its cache after each."""
     name = f"event_store_{uuid.uuid4().hex}"
-    catalog.create_table(spark, name, FLAT_SCHEMA, output_folder(spark, output, "event_store"))
+    catalog.create_table(spark, name, FLAT_SCHEMA, f"{output_folder(spark, output, 'tables')}/{name}")
     log.info("created the table %s", name)
 
     catalog.insert_into(name, spread(world_events(spark, data_dir)))
     catalog.fill_cache(spark, name)
-    before = materialize(spark.sql(f"SELECT eventyear, count(*) AS rows_before FROM {name} GROUP BY eventyear"))
-    catalog.insert_into(name, read_table(spark, data_dir, "event_updates"))
-    after = spark.sql(f"SELECT eventyear, count(*) AS rows_after FROM {name} GROUP BY eventyear")
+    try:
+        before = materialize(spark.sql(f"SELECT eventyear, count(*) AS rows_before FROM {name} GROUP BY eventyear"))
+        catalog.insert_into(name, read_table(spark, data_dir, "event_updates"))
+        after = materialize(spark.sql(f"SELECT eventyear, count(*) AS rows_after FROM {name} GROUP BY eventyear"))
+    finally:
+        catalog.release_cache(spark, name)
 
     both = after.join(before, after["eventyear"].eqNullSafe(before["eventyear"]), "left")
     return both.select(after["eventyear"], F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after")

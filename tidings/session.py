@@ -16,6 +16,8 @@ _TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Sketches per country would otherwise fall back to sorting their input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Otherwise a join keeps a hot key in one task whenever a grouping by the same key follows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Event rows compress so well that a megabyte of shuffle data is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
@@ -31,6 +33,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Spark keeps only 100 generated classes, so a repeated query would soon start cold again.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -2,6 +2,7 @@
 
 A folder may hold ordinary files such as ``2005.csv.gz``, and files in parts as Spark writes them:
 ``file_name=2005.csv.gz/part-...``. Both read the same, but parts can be read side by side.
+Any other subfolder, such as ``2005/``, is chosen by its own name and stands for the files in it.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def list_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
         if entry.is_folder and entry.name.startswith(PARTS_PREFIX):
             name = unquote(entry.name.removeprefix(PARTS_PREFIX))
             files.append(RawFile(name, location.path, entry.name, True, 0))
-        elif not entry.is_folder and not entry.name.startswith(("_", ".")):
+        elif not entry.name.startswith(("_", ".")):
             files.append(RawFile(entry.name, location.path, entry.name, False, entry.size))
     return files
 

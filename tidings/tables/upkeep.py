@@ -11,6 +11,7 @@ from tidings.functions.values import finite, mean_tone
 from tidings.operators.history import change_history
 from tidings.operators.ranking import top_per_group
 from tidings.schema import EVENT_COLUMNS
+from tidings.session import tune
 from tidings.sinks.parquet import save_parquet, save_screened
 from tidings.sources.events import parse_flat
 from tidings.sources.raw_files import scan_years
@@ -44,18 +45,13 @@ def preview_merge(events: DataFrame, updates: DataFrame) -> DataFrame:
     # Written out, so that the planner knows its size and adaptive execution can split a hot id.
     corrections = materialize(latest_updates(updates), "corrections")
     pairs = events.alias("old").join(corrections.alias("new"), "eventid")
-    changes = ", ".join(f"CASE WHEN NOT old.{name} <=> new.{name} THEN new.{name} IS NULL END" for name in names)
-    return (
-        pairs.selectExpr(f"posexplode(array({changes})) AS (index, is_erased)")
-        .groupBy("index")
-        .agg(
-            F.count("*").alias("corrected_rows"),
-            F.count("is_erased").alias("changed_rows"),
-            F.count_if("is_erased").alias("erased_rows"),
-        )
-        .withColumn("index", F.get(F.lit(names), F.col("index")))
-        .withColumnRenamed("index", "column_name")
+    counts = ", ".join(
+        f"named_struct('column_name', '{name}', 'corrected_rows', count(*),"
+        f" 'changed_rows', count_if(NOT old.{name} <=> new.{name}),"
+        f" 'erased_rows', count_if(old.{name} IS NOT NULL AND new.{name} IS NULL))"
+        for name in names
     )
+    return pairs.selectExpr(f"array({counts}) AS counts").select(F.inline("counts")).where("corrected_rows > 0")
 
 
 def merge_updates(table: SavedTable, updates: DataFrame, log_folder: str) -> Outcome:
@@ -67,7 +63,8 @@ def merge_updates(table: SavedTable, updates: DataFrame, log_folder: str) -> Out
     twice changes nothing.
     """
     has_id = F.col("eventid").isNotNull()
-    known = table.read().select("eventid").join(updates.select("eventid"), "eventid", "left_semi").distinct()
+    stored_ids, updated_ids = (rows.select("eventid").distinct() for rows in (table.read(), updates))
+    known = stored_ids.join(updated_ids, "eventid", "left_semi")
     judged = latest_updates(updates).join(known.withColumn("merge_action", F.lit("updated")), "eventid", "left")
 
     outcome = Outcome(
@@ -92,16 +89,23 @@ def reload_year(table: SavedTable, raw_folder: str, year: int, log_folder: str)
 
 
 def dedupe_events(events: DataFrame, folder: str) -> Outcome:
-    """Write one whole row per event id: the one with most mentions, then with the highest finite tone.
+    """Write the ``best_copies`` of the events, and set aside the rows without an id."""
+    return Outcome(
+        save_parquet(best_copies(events), f"{folder}/events"),
+        save_parquet(events.where(F.col("eventid").isNull()), f"{folder}/without_id"),
+    )
 
-    Each kept row also tells its id's ``copy_count`` and ``version_count``, the distinct ones among
-    the copies. Rows without an id are set aside.
+
+def best_copies(events: DataFrame) -> DataFrame:
+    """One whole row per event id: the one with most mentions, then with the highest finite tone.
+
+    Each row also tells its id's ``copy_count`` and ``version_count``, the distinct ones among the copies.
 
     A first pass over the ids alone finds those that repeat, so only their rows are compared. Both
     steps of that aggregate before they shuffle, and an id with a billion copies is no burden.
     """
-    has_id = F.col("eventid").isNotNull()
-    identified = events.where(has_id).select(EVENT_COLUMNS)
+    tune(events.sparkSession)
+    identified = events.where(F.col("eventid").isNotNull()).select(EVENT_COLUMNS)
     repeated = materialize(identified.groupBy("eventid").count().where("count > 1").select("eventid"), "repeated_ids")
     single = identified.join(repeated, "eventid", "left_anti")
     copied = identified.join(repeated, "eventid", "left_semi")
@@ -112,8 +116,7 @@ def dedupe_events(events: DataFrame, folder: str) -> Outcome:
         F.sum("copies").alias("copy_count"),
         F.count("*").alias("version_count"),
     )
-    kept = best.select("kept.*", "copy_count", "version_count").union(single.selectExpr("*", "1L", "1L"))
-    return Outcome(save_parquet(kept, f"{folder}/events"), save_parquet(events.where(~has_id), f"{folder}/without_id"))
+    return best.select("kept.*", "copy_count", "version_count").union(single.selectExpr("*", "1L", "1L"))
 
 
 def measure_history(updates: DataFrame) -> DataFrame:
