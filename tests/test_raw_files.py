@@ -2,6 +2,7 @@
 
 import bz2
 import gzip
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -119,6 +120,14 @@ def test_a_large_gzip_file_is_spread_over_several_tasks(spark, tmp_path):
     assert plan_of(lines).count("RoundRobinPartitioning") >= 1
 
 
+def test_the_large_files_of_a_folder_are_not_loaded_by_one_task(spark, tmp_path):
+    chance = random.Random(0)
+    large = {f"1979_{n}.csv.gz": [f"1\t{chance.randbytes(500).hex()}" for _ in range(1000)] for n in range(4)}
+    small = {f"1980_{n}.csv.gz": ["2"] for n in range(60)}
+    events = load_year_table(spark, write_files(tmp_path, large | small), 1979, 1980).rows
+    assert events.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
+
+
 def test_converting_again_replaces_the_table(spark, folder, tmp_path):
     convert_to_parquet(spark, folder, str(tmp_path / "table"))
     write_files(folder, {"2004.csv": [event_line(eventid=9, eventyear=2004)]})

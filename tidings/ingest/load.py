@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.ingest.unpack import unpack_archives
 from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, LAST_MONTHLY_YEAR
-from tidings.session import tune
+from tidings.session import packed_by_size, tune
 from tidings.sources.events import parse_flat, parse_nested
 from tidings.sources.jsonl import InferredTable, infer_table, read_json_lines
 from tidings.sources.raw_files import GZIP_BYTES_PER_TASK, scan_folder, scan_years, stream_folder
@@ -34,7 +34,8 @@ def load_year_table(
     """
     lines = scan_years(tune(spark), folder, start_year, end_year, allow_missing_years).select("line")
     events = parse_nested(lines) if nested else parse_flat(lines)
-    return register_table(events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events, table_name, cache)
+    with packed_by_size(spark):
+        return register_table(events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events, table_name, cache)
 
 
 def load_archives(
@@ -66,14 +67,15 @@ def convert_to_parquet(spark: SparkSession, raw_folder: str, table_path: str, ne
     The new table is published only if it has exactly as many rows as the folder has lines.
     """
     lines = scan_folder(tune(spark), raw_folder, GZIP_BYTES_PER_TASK).select("line")
-    line_count = lines.count()
 
     def check(saved: DataFrame) -> None:
-        if (row_count := saved.count()) != line_count:
+        line_count, row_count = lines.count(), saved.count()
+        if row_count != line_count:
             raise RuntimeError(f"{raw_folder} has {line_count} lines, but {row_count} rows were saved")
 
     table = SavedTable(spark, table_path, partition_by="eventyear")
-    table.replace(parse_nested(lines) if nested else parse_flat(lines), check=check)
+    with packed_by_size(spark):
+        table.replace(parse_nested(lines) if nested else parse_flat(lines), check=check)
     return table
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidings.functions.text import period_of
 from tidings.functions.values import total
 from tidings.ingest.audit import count_lines_by_file
+from tidings.session import packed_by_size
 from tidings.sinks.raw_files import period_file_name, write_parts
 from tidings.sources.archives import read_archives, unzip
 from tidings.sources.raw_files import PARTS_PREFIX, scan_folder
@@ -48,7 +49,8 @@ def unpack_archives(spark: SparkSession, archive_folder: str, raw_folder: str, w
         pending = pending.join(read_receipts(spark, raw_folder), "archive_name", "left_anti")
     for periods in _plan_waves(pending, wave_bytes):
         wave = f"{_WAVES}/{uuid.uuid4().hex}"
-        write_parts(_as_files(unzip(pending.where(F.col("period").isin(periods)))), target / wave, "gzip")
+        with packed_by_size(spark):
+            write_parts(_as_files(unzip(pending.where(F.col("period").isin(periods)))), target / wave, "gzip")
         _move_periods(target, wave)
         log.info("unpacked the periods %s to %s", periods[0], periods[-1])
     return target / ""

@@ -78,3 +78,12 @@ def even_tasks(rows: DataFrame) -> AbstractContextManager[None]:
     share = max(estimate // spark.sparkContext.defaultParallelism, _SMALLEST_TASK_BYTES)
     is_small = share < _USUAL_TASK_BYTES
     return session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share)} if is_small else {})
+
+
+def packed_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, files are shared out among tasks by their size and hardly by their number.
+
+    Spark counts opening a file as 4 MB of reading, but parsing compressed text is so slow that it is
+    worth 64 kB. At the usual rate, the largest files of a folder would all go to its first task.
+    """
+    return session_settings(spark, {"spark.sql.files.openCostInBytes": "64k"})
