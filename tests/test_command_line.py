@@ -33,6 +33,12 @@ def test_an_output_folder_for_a_plan_without_files_is_refused(awkward_dir, tmp_p
         main(["run", "count_events", awkward_dir, "--output", str(tmp_path)])
 
 
+def test_a_mistake_ends_with_a_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["sql", str(tmp_path), "SELECT 1", "--years", "1979", "1980"])
+    assert "has no files for 1979, 1980" in capsys.readouterr().err
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

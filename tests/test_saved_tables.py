@@ -52,6 +52,14 @@ def test_a_merge_rewrites_only_the_years_that_change(spark, table, tmp_path):
     assert_rows(table.read().select(COLUMNS), merged)
 
 
+def test_a_reader_follows_the_changes_of_a_writer(spark, table, tmp_path):
+    reader = SavedTable(spark, str(tmp_path / "events [1]"))
+    assert reader.read().count() == len(STORED)
+    for batch, year in enumerate([2004, 2006]):
+        table.replace(table.read().where(F.col("eventyear") != year), batch)
+    assert (reader.read().count(), reader.last_batch()) == (3, 1)
+
+
 def test_a_write_that_fails_leaves_the_old_table(table):
     failing = table.read().withColumn("nummentions", F.when(F.col("eventid") == 3, F.raise_error("lost")).otherwise(0))
     with pytest.raises(Exception, match="lost"):

@@ -10,6 +10,7 @@ from tests.builders import NEW_YEAR, event_line, write_data_folder, write_table
 from tests.compare import assert_matches_sql, assert_rows, records
 from tidings.plans.expected import expected_sql
 from tidings.plans.registry import PLANS
+from tidings.sources import file_stream
 from tidings.sources.data_folder import read_table, stream_table
 from tidings.streaming.bursts import track_conflict_bursts
 from tidings.streaming.countries import track_conflict_alerts
@@ -43,6 +44,16 @@ def test_stops_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(PLANS[name](spark, str(inbox), str(output)), awkward_dir, expected_sql(name))
 
 
+def test_a_backlog_is_taken_in_bounded_batches(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_stream, "BYTES_PER_BATCH", 1)
+    lines = records(awkward_dir, "daily_lines")
+    for number in range(3):
+        deliver(tmp_path, number, lines[number::3])
+    job = track_top_tone(stream_table(spark, str(tmp_path), "daily_lines"), str(tmp_path / "out"))
+    assert_matches_sql(job.finish(), awkward_dir, expected_sql("stream_top_tone"))
+    assert job.query.lastProgress.batchId == 2
+
+
 def test_a_late_line_joins_two_bursts_across_a_month_end(spark, tmp_path):
     def bursts():
         table = track_conflict_bursts(stream_table(spark, str(tmp_path), "daily_lines"), str(tmp_path / "out")).finish()

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.analytics.overview import totals_by
@@ -28,7 +29,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tidings").setLevel(logging.INFO)
-    result = options.action(build_session(f"tidings {options.command}", options.master), options)
+    try:
+        result = options.action(build_session(f"tidings {options.command}", options.master), options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"tidings: {error}\n")
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from tidings.schema import FLAT_SCHEMA, nested_schema
 from tidings.session import tune
+from tidings.sources.file_stream import file_stream
 from tidings.storage.folder import literal_path
 
 # Declared schemas spare every job a pass over the file footers.
@@ -37,8 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream, which picks up each file once as it appears."""
-    reader = tune(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(tune(spark), files_per_batch).schema(SCHEMAS[name])
     # A stream refuses the path of a single file, but not a glob that matches one.
     return reader.parquet(f"{literal_path(str(data_dir))}/{{{name}.parquet}}")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import percent_decoded
 from tidings.schema import FIRST_YEAR
+from tidings.sources.file_stream import file_stream
 from tidings.storage.folder import Folder, literal_path
 
 PARTS_PREFIX = "file_name="
@@ -113,16 +114,13 @@ def scan_years(
     files = [file for file in list_raw_files(spark, folder) if file.name.startswith(years)]
     missing = [year for year in years if not any(file.name.startswith(year) for file in files)]
     if missing and not allow_missing_years:
-        raise FileNotFoundError(f"{folder} has no files for {', '.join(missing)}")
+        raise FileNotFoundError(f"{folder} has no files for {', '.join(missing)}; allow missing years to load the rest")
     return scan_files(spark, files, GZIP_BYTES_PER_TASK)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw folder as a stream of ``(file_name, line)``, in which each file appears once."""
-    # By default Spark ignores files that are a week older than the newest one, such as a back-fill.
-    reader = spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     whole_name = F.regexp_extract("_metadata.file_path", rf"/{PARTS_PREFIX}([^/]*)/[^/]*\z", 1)
     name = F.when(whole_name != "", percent_decoded(whole_name)).otherwise(F.col("_metadata.file_name"))
     return reader.text(folder).select(percent_decoded(name).alias("file_name"), F.col("value").alias("line"))

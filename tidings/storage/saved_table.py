@@ -35,6 +35,7 @@ class SavedTable:
         self.spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -143,11 +144,18 @@ class SavedTable:
             "folders": folders,
             "schema": schema.toNullable().jsonValue(),
         }
-        Folder(self.spark, self._folder / _VERSIONS).publish_text(f"{number:010d}.json", json.dumps(version))
+        Folder(self.spark, self._folder / _VERSIONS).publish_text(_version_file(number), json.dumps(version))
 
     def _current(self) -> dict | None:
-        names = [entry.name for entry in self._folder.entries(_VERSIONS) if entry.name.endswith(".json")]
-        return json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")) if names else None
+        # A stream adds a version per batch, so they are listed only once and followed from there.
+        if not self._last_seen:
+            names = [entry.name for entry in self._folder.entries(_VERSIONS) if entry.name.endswith(".json")]
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._folder.has(f"{_VERSIONS}/{_version_file(self._last_seen + 1)}"):
+            self._last_seen += 1
+        if not self._last_seen:
+            return None
+        return json.loads(self._folder.read_text(f"{_VERSIONS}/{_version_file(self._last_seen)}"))
 
     def _existing(self) -> dict:
         version = self._current()
@@ -161,5 +169,9 @@ class SavedTable:
         return version["partition_by"]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_value(name: str) -> int | None:
     return None if name == _NULL_PARTITION else int(name)
