@@ -77,21 +77,21 @@ _NAMES = ["HUB", "hub", " HUB", 'SAY "NO"', "BACK\\SLASH", "ÉTAT", "\U0001f3f3"
 _ODD_DAYS = [0, -20050101, 19790230, 20051301, 20050100, 19000229, 20000229, 15821010, 9991231, 200501011]
 _TONES = [1.5, -1.5, 0.0, -0.0, 27.0, -31.0, 0.1, NAN, INF, -INF]
 _POINTS = [
-    *[(10.2, 179.9), (10.2, -179.9), (90, 180), (-90, -180), (89.7, 3), (0, 0), (-0.5, -0.5)],
-    *[(91, 0), (0, 181), (NAN, 0)],
+    (10.2, 179.9), (10.2, -179.9), (90, 180), (-90, -180), (89.7, 3), (0, 0), (-0.5, -0.5),
+    (91, 0), (0, 181), (NAN, 0),
 ]
 _ADDRESSES = [
-    *["http://www.a.example/1", "HTTPS://WWW.A.Example:8/2", "http://www.www.b.example?x", "http://É.example#"],
-    *["http://www./", "ftp://a.example", "not an address", ""],
+    "http://www.a.example/1", "HTTPS://WWW.A.Example:8/2", "http://www.www.b.example?x", "http://É.example#",
+    "http://www./", "ftp://a.example", "not an address", "",
 ]
 _BAD_NUMBERS = [
-    *["n/a", "4.5", " 7", "7 ", "+3", "-0", "1e3", "2.5f", "1D", "KV", "2147483648", "9" * 20, "0x1p3"],
-    *["nan", "NaN", "-NaN", "-Infinity", "+inf", ".", "1.", "\x0b1", "٣", "300", " "],
+    "n/a", "4.5", " 7", "7 ", "+3", "-0", "1e3", "2.5f", "1D", "KV", "2147483648", "9" * 20, "0x1p3",
+    "nan", "NaN", "-NaN", "-Infinity", "+inf", ".", "1.", "\x0b1", "٣", "300", " ",
 ]
 _FILE_NAMES = ["2005.csv.gz", "2005.csv", "1979.csv.gz", "200601.csv.gz", "20051.csv", "1978.csv", "_o d:100%=[1].gz"]
 _OUTLET_LINES = [
-    *["1\ta.example\tBBB\t1.5\t", "2\ta.example\tAAA", "3\ta.example\t\t1\tnote"],
-    *["x\twww.b.example\t\t", "\t\t", ""],
+    "1\ta.example\tBBB\t1.5\t", "2\ta.example\tAAA", "3\ta.example\t\t1\tnote",
+    "x\twww.b.example\t\t", "\t\t", "",
 ]
 _RUNS = [("a", 1, 1.0), ("a", 2, NAN), ("a", 3, 2.5), ("A", 1, None), ("a ", 2, INF), ("", 1, 3.0), ("", 2, 0.0)]
 _COUNTRY_COLUMNS = ["actor_country", "geo_country", "region_name", "capital_lat", "capital_long"]
