@@ -36,6 +36,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder with all that it holds. This is only for folders that the calling job has made."""
+        self._files.delete(self._location, True)
+
     def entries(self, inside: str = "") -> list[Entry]:
         """What lies directly in the folder or one of its subfolders, by name; nothing if it is absent."""
         if not self.has(inside):

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.sinks.parquet import save_parquet
+from tidings.storage.folder import Folder
+
+_open_space: ContextVar[str | None] = ContextVar("open_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +31,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tidings/{label}-{uuid.uuid4().hex}"
+    parent = _open_space.get() or f"{shared_folder(spark)}/tidings"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove all intermediate results that are made within the ``with`` block when it ends.
+
+    DataFrames that read them cannot be used afterwards. The block is given a function ``keep``, which
+    computes a result and stores it outside the space. Spaces may be nested.
+    """
+    space, kept = Folder(spark, new_folder(spark, "space")), new_folder(spark, "kept")
+    token = _open_space.set(space.path)
+    try:
+        yield lambda rows: save_parquet(rows, f"{kept}/{uuid.uuid4().hex}")
+    finally:
+        _open_space.reset(token)
+        space.remove()
 
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
