@@ -5,15 +5,20 @@ Each runs one operator over a whole table and reports counts and digests in plac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm import quality
 from tidings.llm.byte_bpe import BytePairCodec
 from tidings.llm.common import read_corpus_table, text_or_empty, tokenizer_file
+from tidings.llm.jaccard_join import near_duplicate_groups
 from tidings.llm.language import train_language_model
 from tidings.llm.line_dedup import drop_repeated_lines
 from tidings.llm.packing import Limits, pack_examples
+from tidings.llm.pii import train_tagger
+from tidings.llm.pii_patterns import PATTERN_KINDS
+from tidings.llm.pivot_search import quantized, top_k_by_inner_product
+from tidings.llm.shingles import Similarity
 from tidings.llm.token_store import TokenStore
 from tidings.llm.tokens import id_count, token_ids
 from tidings.storage.scratch import new_folder
@@ -86,3 +91,30 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece lies."""
     return pack_documents(_documents(spark, data_dir)).drop("ids")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    docs = _documents(spark, data_dir)
+    tagged = docs.select("doc_id", train_tagger(docs).spans().alias("found"))
+    matches = F.filter("found", lambda span: span["by_pattern"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(matches), 256).alias("base_sha256")
+    return tagged.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("found")).alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 90% of their three-word shingles, directly or through others."""
+    return near_duplicate_groups(_documents(spark, data_dir), Similarity(words=3, percent=90))
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, find the five others with the highest inner product, exactly."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", quantized("embedding").alias("vector"))
+    return top_k_by_inner_product(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
