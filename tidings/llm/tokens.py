@@ -6,10 +6,11 @@ integers, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy and Spark
 
 from __future__ import annotations
 
+import itertools
 import struct
-from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
 
 ID_TYPE, ID_BYTES = "<u4", 4
-_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e"
+_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e".encode()
+_WORDS_PER_CALL = 200
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -29,31 +31,33 @@ def id_count(ids: Column | str) -> Column:
     return F.shiftright(F.octet_length(ids), 2).cast("long")
 
 
-class _WordCache(dict):
-    """The ids of words that were seen before, in bounded memory."""
+class _Encoder:
+    """Encodes blocks of texts. If the tokenizer drops white space, it sees each distinct word only once."""
 
-    def __init__(self, encode: Callable[[bytes], bytes], max_words: int):
-        self._encode, self._max_words = encode, max_words
+    def __init__(self, definition: str, cached_words: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known: dict[bytes, bytes] = {}
+        self._cached_words = cached_words
+        self.encode = self._by_words if self._by_words([_PROBE]) == self._whole([_PROBE]) else self._whole
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self._max_words:
-            self.clear()
-        ids = self[word] = self._encode(word)
-        return ids
+    def _whole(self, texts: list[bytes]) -> list[bytes]:
+        return [pack_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids) for text in texts]
 
+    def _by_words(self, texts: list[bytes]) -> list[bytes]:
+        if len(self._known) > self._cached_words:
+            self._known.clear()
+        documents = [text.split() for text in texts]
+        unseen = list(set(itertools.filterfalse(self._known.__contains__, itertools.chain.from_iterable(documents))))
+        for first in range(0, len(unseen), _WORDS_PER_CALL):
+            self._learn(unseen[first : first + _WORDS_PER_CALL])
+        return [b"".join(map(self._known.__getitem__, words)) for words in documents]
 
-def _text_encoder(definition: str, cached_words: int) -> Callable[[bytes], bytes]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    if encode(_PROBE.encode()) != b"".join(map(encode, _PROBE.encode().split())):
-        return encode
-    cache = _WordCache(encode, cached_words)
-    return lambda text: b"".join(map(cache.__getitem__, text.split()))
+    def _learn(self, words: list[bytes]) -> None:
+        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
+        ids, cuts = pack_ids(found.ids), (ID_BYTES * np.searchsorted(found.word_ids, range(len(words) + 1))).tolist()
+        self._known.update((word, ids[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
 
 
 def token_ids(
@@ -70,8 +74,8 @@ def token_ids(
     def encode_block(texts: list[bytes]) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
         state = shared.value
-        if "encode" not in state:
-            state["encode"] = _text_encoder(state["definition"], cached_words)
-        return pa.array([state["encode"](each) + end for each in texts], pa.binary())
+        if "encoder" not in state:
+            state["encoder"] = _Encoder(state["definition"], cached_words)
+        return pa.array([ids + end for ids in state["encoder"].encode(texts)], pa.binary())
 
     return map_blocks(text_or_empty(text).cast("binary"), encode_block, "binary")
