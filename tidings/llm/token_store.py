@@ -8,7 +8,7 @@ A store is a folder of three Parquet tables, so Spark commits it safely on any f
 - ``index``: ``(record, doc_id, start, n_tokens)``, where ``start`` counts the ids of all earlier records.
   It is written last, so a store that has it is complete.
 
-Null ids count as none. Rows that share a ``doc_id`` all stay, in the order of their code streams, and rows
+Null ids count as none. Rows that share a ``doc_id`` all stay, in an order that their ids decide, and rows
 without one come last. An empty table gives an empty store. Other columns are not stored.
 """
 
@@ -51,8 +51,9 @@ class TokenStore:
             ids, lengths = totals["id"].to_numpy(), code_lengths(totals["uses"].to_numpy(), max_bits)
             self._save(self.spark.createDataFrame(pa.table({"id": ids, "bits": lengths})), "code")
 
+            order = F.asc_nulls_last("doc_id"), F.xxhash64("bits")
             coded = plain.select("doc_id", _encoded(F.col("ids"), HuffmanCode(ids, lengths)).alias("coded"))
-            self._save(coded.select("doc_id", "coded.*").orderBy(F.asc_nulls_last("doc_id"), "bits"), "records")
+            self._save(coded.select("doc_id", "coded.*").orderBy(*order), "records")
             self._save(_with_starts(self._records().select("record", "doc_id", "n_tokens")), "index")
         return self
 
