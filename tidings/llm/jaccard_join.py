@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidings.graph.components import connected_components
 from tidings.llm.common import working_space
-from tidings.llm.shingles import PARITY_WORDS, Similarity, count_shingles, summary
+from tidings.llm.shingles import Similarity, count_shingles, parity_distance, short_parity_distance, summary
 from tidings.storage.scratch import materialize, materialize_and_measure, scratch_space
 
 # Meeting another set in a list costs joins and checks, worth about this many list entries.
@@ -129,7 +129,7 @@ class _ListJoin:
 
     def __init__(self, docs: DataFrame, sets: DataFrame, similarity: Similarity):
         self._docs, self._similarity = docs, similarity
-        self._parities = sets.select("doc_id", F.col("n_shingles").cast("int").alias("size"), "parity")
+        self._sets = sets.withColumn("size", F.col("n_shingles").cast("int"))
 
     def spanning_links(self, entries: DataFrame) -> DataFrame:
         """``(source, target)`` links that connect the same documents as all similar pairs would."""
@@ -145,10 +145,7 @@ class _ListJoin:
         led = members.join(materialize(_other(leaders.drop("skipped"), "signature"), "leaders"), "signature")
         followers = led.where("doc_id != other_doc_id OR size != other_size OR reach != other_reach")
 
-        pairs = followers.where(self._within_reach()).select("doc_id", "size", "other_doc_id", "other_size").distinct()
-        pairs = pairs.join(self._parities, ["doc_id", "size"])
-        pairs = pairs.join(_other(self._parities), ["other_doc_id", "other_size"])
-        groups = connected_components(self._verified(pairs.where(self._parities_agree())))
+        groups = connected_components(self._verified(followers.where(self._within_reach())))
         labels = materialize(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("label")), "labels")
 
         labelled = followers.select(members.columns).join(labels, "doc_id", "left")
@@ -161,7 +158,8 @@ class _ListJoin:
         largest = F.max(F.struct("count", "label"))["label"]
         lists = votes.groupBy("signature").agg(largest.alias("largest"), F.count("*").alias("groups"))
         divided = members.join(materialize(lists.where("groups > 1").drop("groups"), "lists"), "signature")
-        members = materialize(divided.join(self._parities, ["doc_id", "size"]), "divided")
+        parities = self._sets.select("doc_id", "size", "short_parity")
+        members = materialize(divided.join(parities, ["doc_id", "size"]), "divided")
 
         shape = ["signature", "other_size", "other_reach"]
         others = _other(members.drop("largest"), "signature")
@@ -172,20 +170,25 @@ class _ListJoin:
         probes = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
         is_new = (F.col("other_label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
-        return probes.join(others, [*shape, "lane"]).where(is_new & self._parities_agree())
+        distance = short_parity_distance(F.col("short_parity"), F.col("other_short_parity"))
+        return probes.join(others, [*shape, "lane"]).where(is_new & self._within(distance))
 
     def _within_reach(self) -> Column:
         return self._similarity.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
 
-    def _parities_agree(self) -> Column:
-        flipped = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS))
-        most_shared = F.shiftright(F.col("size").cast("long") + F.col("other_size") - flipped, 1)
+    def _within(self, distance: Column) -> Column:
+        """Whether sets that differ in ``distance`` shingles or more can be similar."""
+        most_shared = F.shiftright(F.col("size").cast("long") + F.col("other_size") - distance, 1)
         return self._similarity.allows(most_shared, F.col("size"), F.col("other_size"))
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole sets are similar. Sets are rebuilt for these documents only, never stored for all."""
+        """The pairs whose whole sets are similar. Sets are rebuilt only for the pairs that their parities let pass."""
+        parities = self._sets.select("doc_id", "size", "parity")
+        pairs = pairs.select("doc_id", "other_doc_id").distinct().join(parities, "doc_id")
+        pairs = pairs.join(_other(parities), "other_doc_id")
+        likely = pairs.where(self._within(parity_distance(F.col("parity"), F.col("other_parity"))))
         with scratch_space(pairs.sparkSession) as keep:
-            pairs, measured = materialize_and_measure(pairs.select("doc_id", "other_doc_id").distinct(), label="pairs")
+            pairs, measured = materialize_and_measure(likely.select("doc_id", "other_doc_id"), label="pairs")
             if measured["rows"]:
                 wanted = materialize(pairs.select(F.explode(F.array(*pairs.columns)).alias("doc_id")).distinct())
                 texts = self._docs.join(wanted, "doc_id", "left_semi")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tidings.llm.common import blocks, map_blocks, text_or_empty
 
-PARITY_WORDS = 8
+_SHORT_PARITY_WORDS = 8
 _COUNTER_BITS, _COUNTER_CHUNKS = 22, 256
 _MIXER = np.uint64(0x9E3779B97F4A7C13)
-_SUMMARY = "n_shingles bigint, fingerprint binary, prefix array<bigint>, parity array<bigint>"
-_LONGS = pa.list_(pa.int64())
-_ARROW_SUMMARY = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary(), "prefix": _LONGS, "parity": _LONGS})
+_ARRAYS, _LONGS = ("prefix", "parity", "short_parity"), pa.list_(pa.int64())
+_SUMMARY = "n_shingles bigint, fingerprint binary, " + ", ".join(f"{name} array<bigint>" for name in _ARRAYS)
+_ARROW_SUMMARY = pa.struct({"n_shingles": pa.int64(), "fingerprint": pa.binary()} | dict.fromkeys(_ARRAYS, _LONGS))
 
 
 @dataclass(frozen=True)
@@ -111,16 +111,37 @@ def summary(similarity: Similarity, counters: Broadcast) -> Column:
     - ``fingerprint`` is a 128-bit hash of the whole set.
     - ``prefix`` holds its rarest shingles, two more than a similar set can lack. The two rarest shingles that
       similar sets share therefore lie in both prefixes. All sets end in one added shingle, so two always exist.
-    - ``parity`` has 512 bits, each flipped once by every shingle that hashes to it. Two sets differ in at least
-      as many shingles as their parities differ in bits.
+    - ``parity`` has one or two bits per shingle, each flipped once by every shingle that hashes to it. Two sets
+      differ in at least as many shingles as their parities differ in bits. ``short_parity`` is it folded to 512 bits.
     """
 
     def summarise(text: bytes) -> tuple:
         hashes = similarity.shingles(text)
         rare_first = hashes[np.argsort(counters.value[_counter(hashes)], kind="stable")].view(np.int64)
         prefix = np.append(rare_first, 0)[: len(hashes) * (100 - similarity.percent) // 100 + 2]
-        bit = (hashes >> np.uint64(16)).view(np.int64) % (64 * PARITY_WORDS)
-        parity = np.packbits(np.bincount(bit, minlength=64 * PARITY_WORDS) & 1).view(np.int64)
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), prefix, parity
+        bits = max(64 * _SHORT_PARITY_WORDS, 1 << len(hashes).bit_length())
+        flips = np.bincount((hashes >> np.uint64(16)).view(np.int64) % bits, minlength=bits)
+        parity = np.packbits(flips & 1).view(np.int64)
+        short_parity = np.bitwise_xor.reduce(parity.reshape(-1, _SHORT_PARITY_WORDS))
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), prefix, parity, short_parity
 
     return map_blocks(_text_bytes(), lambda texts: pa.array(list(map(summarise, texts)), _ARROW_SUMMARY), _SUMMARY)
+
+
+def short_parity_distance(first: Column, second: Column) -> Column:
+    """The number of bits that differ, in generated code that is cheap enough for a join's condition."""
+    return sum(F.bit_count(first[i].bitwiseXOR(second[i])) for i in range(_SHORT_PARITY_WORDS))
+
+
+def parity_distance(first: Column, second: Column) -> Column:
+    """The number of bits that differ, once the longer parity has been folded to the length of the shorter."""
+    width = F.least(F.size(first), F.size(second))
+
+    def folded(parity: Column, i: Column) -> Column:
+        places = F.sequence(i, F.size(parity) - 1, width)
+        return F.aggregate(places, F.lit(0).cast("long"), lambda word, place: word.bitwiseXOR(parity[place]))
+
+    def add_word(total: Column, i: Column) -> Column:
+        return total + F.bit_count(folded(first, i).bitwiseXOR(folded(second, i)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_word)
