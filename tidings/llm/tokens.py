@@ -6,11 +6,12 @@ integers, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy and Spark
 
 from __future__ import annotations
 
-import itertools
+import string
 import struct
+import unicodedata
+from collections.abc import Callable
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from tokenizers import Tokenizer
 from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
 
 ID_TYPE, ID_BYTES = "<u4", 4
-_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e".encode()
-_WORDS_PER_CALL = 200
+_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e UNSPELLABLE!?) àß Ωж x1".encode()
+_PUNCTUATION = string.punctuation.encode()
+# Byte-level models spell the bytes that are not printable with the characters from 256 on.
+_UNPRINTABLE = (*range(33), *range(127, 161), 173)
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -31,37 +35,68 @@ def id_count(ids: Column | str) -> Column:
     return F.shiftright(F.octet_length(ids), 2).cast("long")
 
 
-class _Encoder:
-    """Encodes blocks of texts. If the tokenizer drops white space, it sees each distinct word only once."""
+class _WordCache(dict):
+    """The ids of the words seen so far, in bounded memory. Only valid for a tokenizer that drops white space."""
 
-    def __init__(self, definition: str, cached_words: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._cached_words = cached_words
-        self.encode = self._by_words if self._by_words([_PROBE]) == self._whole([_PROBE]) else self._whole
+    def __init__(self, tokenizer: Tokenizer, max_words: int):
+        self._tokenizer, self._model, self._max_words = tokenizer, tokenizer.model, max_words
 
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
-        return [pack_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids) for text in texts]
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
-    def _by_words(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._cached_words:
-            self._known.clear()
-        documents = [text.split() for text in texts]
-        unseen = list(set(itertools.filterfalse(self._known.__contains__, itertools.chain.from_iterable(documents))))
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in documents]
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self._max_words:
+            self.clear()
+        ids = self[word] = self._learn(word)
+        return ids
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._tokenizer.encode([word.decode() for word in words], is_pretokenized=True, add_special_tokens=False)
-        ids, cuts = pack_ids(found.ids), (ID_BYTES * np.searchsorted(found.word_ids, range(len(words) + 1))).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, cuts, cuts[1:]))
+    def _learn(self, word: bytes) -> bytes:
+        return _encode_whole(self._tokenizer, word)
+
+
+class _FoldingWordCache(_WordCache):
+    """For a byte-level tokenizer that also lower-cases, and parts letters from the punctuation after them.
+
+    ``Word,`` shares the ids of ``word``, and a word with nothing to normalise or split goes straight to the
+    tokenizer's model, which takes a fifth of the time of its whole pipeline.
+    """
+
+    def _learn(self, word: bytes) -> bytes:
+        stem = word.rstrip(_PUNCTUATION)
+        letters = stem.decode()
+        lowered = letters.lower()
+        if not (stem.isalpha() or lowered.isalpha() and _folds_plainly(letters)):
+            return super()._learn(word)
+        if stem != word:
+            return self[lowered.encode()] + self[word[len(stem) :]]
+        if lowered != letters:
+            return self[lowered.encode()]
+        spelled = letters if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
+        return pack_ids([token.id for token in self._model.tokenize(spelled)])
+
+
+def _folds_plainly(letters: str) -> bool:
+    """Latin, Greek or Cyrillic in composed form, without the one capital whose small form depends on its place."""
+    return max(letters) < "\u0530" and "Σ" not in letters and unicodedata.is_normalized("NFC", letters)
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+
+def text_encoder(definition: str, cached_words: int) -> Callable[[bytes], bytes]:
+    """The quickest way to this tokenizer's ids. Each shortcut is first tried on a text that has all its cases."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    for cache in (_FoldingWordCache(tokenizer, cached_words), _WordCache(tokenizer, cached_words)):
+        if cache.encode(_PROBE) == _encode_whole(tokenizer, _PROBE):
+            return cache.encode
+    return lambda text: _encode_whole(tokenizer, text)
 
 
 def token_ids(
-    spark: SparkSession, tokenizer_path: str, end_id: int, text: Column | str = "text", cached_words: int = 1_000_000
+    spark: SparkSession, tokenizer_path: str, end_id: int, text: Column | str = "text", cached_words: int = 1_300_000
 ) -> Column:
     """The ids of the whole text, without added special tokens, followed by ``end_id``. Null counts as empty.
 
@@ -74,8 +109,8 @@ def token_ids(
     def encode_block(texts: list[bytes]) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
         state = shared.value
-        if "encoder" not in state:
-            state["encoder"] = _Encoder(state["definition"], cached_words)
-        return pa.array([ids + end for ids in state["encoder"].encode(texts)], pa.binary())
+        if "encode" not in state:
+            state["encode"] = text_encoder(state["definition"], cached_words)
+        return pa.array([state["encode"](each) + end for each in texts], pa.binary())
 
     return map_blocks(text_or_empty(text).cast("binary"), encode_block, "binary")
