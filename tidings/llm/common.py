@@ -40,11 +40,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 @contextmanager
-def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_space(spark: SparkSession, codec: str = "zstd") -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_space`` for jobs of many written steps, in which each step also frees its shuffle files."""
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.parquet.compression.codec": codec,
     }
     with session_settings(tune_for_text(spark), settings), scratch_space(spark) as keep:
         yield keep

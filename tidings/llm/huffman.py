@@ -54,13 +54,11 @@ class HuffmanCode:
         self._slots = 1 << (self._width - self.lengths.astype(np.int64))
 
     @cached_property
-    def _encoding_table(self) -> tuple[np.ndarray, np.ndarray]:
-        """By id: its code in the top bits of a 64-bit word, and its length."""
-        size = int(self.ids.max(initial=0)) + 1
-        codes, lengths = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-        codes[self.ids] = (np.cumsum(self._slots) - self._slots).astype(np.uint64) << np.uint64(64 - self._width)
-        lengths[self.ids] = self.lengths
-        return codes, lengths
+    def _encoding_table(self) -> np.ndarray:
+        """By id: a 64-bit word with its code in the top bits and its length in the lowest byte."""
+        table = np.zeros(int(self.ids.max(initial=0)) + 1, np.uint64)
+        table[self.ids] = (np.cumsum(self._slots) - self._slots).astype(np.uint64) << (64 - self._width) | self.lengths
+        return table
 
     @cached_property
     def _decoding_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -68,14 +66,18 @@ class HuffmanCode:
         return tuple(np.resize(np.repeat(each, self._slots), 1 << self._width) for each in (self.ids, self.lengths))
 
     def encode(self, ids: np.ndarray) -> Encoded:
-        codes, lengths = (table[ids] for table in self._encoding_table)
-        offsets = np.cumsum(lengths) - lengths
-        n_bytes = (int(lengths.sum()) + 7) // 8
-        # A code touches two 32-bit words at most. Codes share no bits, so adding them joins them.
-        shifted, word, n_words = codes >> (offsets & 31).astype(np.uint64), offsets >> 5, n_bytes // 4 + 2
-        words = np.bincount(word, shifted >> np.uint64(32), n_words)
-        words += np.bincount(word + 1, shifted & np.uint64(0xFFFFFFFF), n_words)
-        return Encoded(len(ids), offsets[::BLOCK_IDS], words.astype(">u4").tobytes()[:n_bytes])
+        if not len(ids):
+            return Encoded(0, np.zeros(0, np.int64), b"")
+        entries = self._encoding_table.take(ids)
+        lengths = entries & 0xFF
+        codes, offsets = entries ^ lengths, lengths.cumsum() - lengths
+        shifts = offsets & 63
+        # The stream is built in 64-bit words. Only the last code that starts in a word can reach into the next.
+        lasts = np.append(np.flatnonzero(shifts[1:] < shifts[:-1]), len(ids) - 1)
+        words = np.append(np.bitwise_or.reduceat(codes >> shifts, np.append(0, lasts[:-1] + 1)), np.uint64(0))
+        words[1:] |= codes[lasts] << (64 - shifts[lasts])
+        n_bytes = (int(offsets[-1] + lengths[-1]) + 7) // 8
+        return Encoded(len(ids), offsets[::BLOCK_IDS].astype(np.int64), words.astype(">u8").tobytes()[:n_bytes])
 
     def decode(self, sequences: list[Encoded]) -> list[np.ndarray]:
         """Decode all blocks of all sequences side by side, one table lookup per id."""

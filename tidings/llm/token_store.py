@@ -25,7 +25,7 @@ from tidings.llm.common import blocks, map_blocks, tune_for_text, working_space
 from tidings.llm.huffman import Encoded, HuffmanCode, code_lengths
 from tidings.llm.tokens import ID_TYPE
 from tidings.storage.folder import literal_path
-from tidings.storage.scratch import materialize
+from tidings.storage.scratch import materialize, scratch_space
 
 MAX_ID = (1 << 24) - 1
 _RECORD = "n_tokens bigint, checkpoints array<bigint>, bits binary"
@@ -44,16 +44,13 @@ class TokenStore:
         Decoding needs a table of ``2 ** max_bits`` entries. Ids are coded before they are sorted, so the one
         shuffle moves a third of their size. Only their counts are collected, one per id up to ``MAX_ID``.
         """
-        with working_space(self.spark):
-            plain = materialize(docs.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")), "ids")
-            counts = plain.select("ids").mapInArrow(_count_ids, "id bigint, uses bigint")
-            totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow().sort_by("id")
-            ids, lengths = totals["id"].to_numpy(), code_lengths(totals["uses"].to_numpy(), max_bits)
-            self._save(self.spark.createDataFrame(pa.table({"id": ids, "bits": lengths})), "code")
-
-            order = F.asc_nulls_last("doc_id"), F.xxhash64("bits")
-            coded = plain.select("doc_id", _encoded(F.col("ids"), HuffmanCode(ids, lengths)).alias("coded"))
-            self._save(coded.select("doc_id", "coded.*").orderBy(*order), "records")
+        with working_space(self.spark, codec="snappy"):
+            with scratch_space(self.spark) as keep:
+                plain = materialize(docs.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")), "ids")
+                coded = plain.select("doc_id", _encoded(F.col("ids"), self._fit_code(plain, max_bits)).alias("coded"))
+                # Written out, or the sort's sampling pass would code everything a second time.
+                records = keep(coded.select("doc_id", "coded.*"))
+            self._save(records.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("bits")), "records")
             self._save(_with_starts(self._records().select("record", "doc_id", "n_tokens")), "index")
         return self
 
@@ -76,6 +73,13 @@ class TokenStore:
         records = self._records()
         return records.mapInArrow(decode, records.select("record", "doc_id", F.col("bits").alias("ids")).schema)
 
+    def _fit_code(self, docs: DataFrame, max_bits: int) -> HuffmanCode:
+        counts = docs.select("ids").mapInArrow(_count_ids, "id bigint, uses bigint")
+        totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).toArrow().sort_by("id")
+        ids, lengths = totals["id"].to_numpy(), code_lengths(totals["uses"].to_numpy(), max_bits)
+        self._save(self.spark.createDataFrame(pa.table({"id": ids, "bits": lengths})), "code")
+        return HuffmanCode(ids, lengths)
+
     def _records(self) -> DataFrame:
         name = F.col("_metadata.file_name")
         task, file = (F.regexp_extract(name, r"\Apart-(\d+)-.*[-.]c(\d+)\.", group).cast("int") for group in (1, 2))
@@ -91,7 +95,7 @@ class TokenStore:
 
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(0, np.int64)
-    for block in blocks((batch["ids"] for batch in batches), 4 << 20):
+    for block in blocks((batch["ids"] for batch in batches), 1 << 20):
         ids = np.frombuffer(b"".join(block), ID_TYPE)
         if ids.max(initial=0) > MAX_ID:
             raise ValueError(f"token ids must not exceed {MAX_ID}")
