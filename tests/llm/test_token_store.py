@@ -18,7 +18,7 @@ from tidings.llm import plans
 from tidings.llm.common import tokenizer_file
 from tidings.llm.huffman import BLOCK_IDS, Encoded, HuffmanCode, code_lengths
 from tidings.llm.token_store import TokenStore
-from tidings.llm.tokens import pack_ids, token_ids
+from tidings.llm.tokens import pack_ids, text_encoder, token_ids
 from tidings.session import session_settings
 
 
@@ -61,6 +61,25 @@ def test_ids_are_those_of_the_library_with_or_without_the_word_cache(spark, name
     assert [bytes(row[1]) for row in found] == expected
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    path = tokenizer_file(plans.WORD_TOKENIZER)
+    return text_encoder(Path(path).read_text("utf-8"), 50), Tokenizer.from_file(path)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(text=st.text("aBsS'.,!<|>1 \néÉßàíİΣσЖǅ\u0301\u00a0\u2126…") | st.text(st.characters(max_codepoint=0x600)))
+def test_no_shortcut_changes_an_id(both_encoders, text):
+    quick, tokenizer = both_encoders
+    assert quick(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_every_letter_that_takes_the_shortcut_is_encoded_as_by_the_library(both_encoders):
+    quick, tokenizer = both_encoders
+    text = " ".join(f"a{chr(point)} {chr(point)}b." for point in range(0x600))
+    assert quick(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_digests_of_a_corpus(spark, corpus_dir, word_ids):
     starts = itertools.accumulate((len(ids) + 1 for ids in word_ids.values()), initial=0)
     expected = [
