@@ -14,6 +14,7 @@ import base64
 import heapq
 import itertools
 from collections import defaultdict
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,7 @@ from tidings.llm.tokens import ID_TYPE
 
 # The split pattern that belongs to the published 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SHARD_BYTES = 8 << 20
 _NO_SYMBOL = -1
 
 
@@ -124,8 +126,29 @@ class BytePairCodec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._pattern = pattern
 
-    def encode(self, text: Column | str = "text", shard_bytes: int = 8 << 20) -> Column:
+    def encode(self, text: Column | str = "text", shard_bytes: int = SHARD_BYTES) -> Column:
         """The ids of the whole text. A task holds about ``shard_bytes`` of text at once, in 15 times that memory."""
+        return map_blocks(text_or_empty(text), self._encoder(), "binary", shard_bytes)
+
+    def decode(self, ids: Column) -> Column:
+        """The bytes that the ids stand for; null if the ids are null or one of them is not in the vocabulary."""
+        return map_blocks(ids, self._decoder(), "binary")
+
+    def round_trip(self, text: Column | str = "text", shard_bytes: int = SHARD_BYTES) -> Column:
+        """A struct of the text's ``ids`` and of what is ``decoded`` from them.
+
+        Use this to get both. With ``encode`` and ``decode`` side by side, each task would feed a second Python
+        worker in bursts while not reading from it, which can stall the socket between them.
+        """
+        encode, decode = self._encoder(), self._decoder()
+
+        def both(texts: list[str]) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids.to_pylist())], ["ids", "decoded"])
+
+        return map_blocks(text_or_empty(text), both, "ids binary, decoded binary", shard_bytes)
+
+    def _encoder(self) -> Callable[[list[str]], pa.Array]:
         table, pattern = MergeTable(self._ranks), self._pattern
 
         def encode_shard(texts: list[str]) -> pa.Array:
@@ -135,10 +158,9 @@ class BytePairCodec:
             ids = (word_ids.take(words).flatten().to_numpy().astype(ID_TYPE).tobytes() for words in documents)
             return pa.array(ids, pa.binary())
 
-        return map_blocks(text_or_empty(text), encode_shard, "binary", shard_bytes)
+        return encode_shard
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that the ids stand for; null if the ids are null or one of them is not in the vocabulary."""
+    def _decoder(self) -> Callable[[list[bytes | None]], pa.Array]:
         tokens = {rank: token for token, rank in self._ranks.items()}
         unknown = max(tokens) + 1
         spellings = pa.array([tokens.get(rank) for rank in range(unknown + 1)], pa.binary())
@@ -149,4 +171,4 @@ class BytePairCodec:
             spelled = pa.ListArray.from_arrays(nested.offsets, spellings.take(nested.values), mask=nested.is_null())
             return pc.binary_join(spelled, pa.scalar(b""))
 
-        return map_blocks(ids, decode_block, "binary")
+        return decode_block

@@ -15,14 +15,21 @@ from tidings.storage.folder import literal_path
 from tidings.storage.scratch import scratch_space
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TUNING = {
+    # A few megabytes of text at a time instead of 64 keep a Python worker small.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # A block takes seconds. A worker that is silent for much longer is stuck, and its task is better run again.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 _ROW_OVERHEAD_BYTES = 64
 
 
 def tune_for_text(spark: SparkSession) -> SparkSession:
-    """Hand Python a few megabytes of text at a time instead of 64, unless the session says otherwise."""
-    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+    """Apply the settings for Python steps on text, except those that the session has set itself."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return tune(spark)
 
 

@@ -71,12 +71,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE, decode it again, and report digests of both."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.encode().alias("ids"))
+    encoded = _documents(spark, data_dir).select("doc_id", codec.round_trip().alias("trip"))
     return encoded.select(
         "doc_id",
-        id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        id_count("trip.ids").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
