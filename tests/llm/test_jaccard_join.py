@@ -86,7 +86,7 @@ def test_the_boundary_rises_with_the_cost_of_the_inverted_lists():
         return [(size, size**2, size, meetings) for size in (10, 100, 1000)]
 
     assert [cheapest_boundary(costs(each), Similarity()) for each in (0, 1e5)] == [0, 100]
-    near = [(10, 30, 20, 50), (12, 40, 25, 50), (100, 5500, 1000, 50), (1000, 5e5, 1e4, 50)]
+    near = [(5, 30, 20, 50), (12, 40, 25, 50), (100, 5500, 1000, 50), (1000, 5e5, 1e4, 50)]
     assert cheapest_boundary(near, Similarity()) == 12
 
 
