@@ -1,15 +1,20 @@
 """Saved tables and their upkeep: what is written, what is left alone, and what a stop leaves behind."""
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import NAN, NEW_YEAR, event_line, events_frame, frame, write_files
-from tests.compare import assert_rows, rows_of
-from tidings import SavedTable
+from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tidings import SavedTable, compact, refresh_events
+from tidings.plans import upkeep
+from tidings.plans.expected import with_fragments
 from tidings.sources.data_folder import SCHEMAS
 from tidings.storage import scratch
+from tidings.storage.folder import Folder
 from tidings.tables.upkeep import dedupe_events, merge_updates, reload_year
 
 COLUMNS = ["eventid", "eventyear", "nummentions"]
@@ -27,6 +32,16 @@ def files_of(table, year):
     return {path for path in table.read().inputFiles() if f"eventyear={year}/" in path}
 
 
+def seen_by_other_tools(table):
+    """The rows of every Parquet file under the table's path, hidden or not."""
+    rows = []
+    for path in Path(table.path).rglob("*.parquet"):
+        year = path.parent.name.removeprefix("eventyear=")
+        for row in pq.ParquetFile(path).read().to_pylist():
+            rows.append((row["eventid"], int(year) if year.isdigit() else None, row["nummentions"]))
+    return rows
+
+
 def updates_frame(spark, rows):
     updates = [
         {"update_id": update_id, "received_at": NEW_YEAR + timedelta(hours=hour), **dict(zip(COLUMNS, values))}
@@ -38,7 +53,7 @@ def updates_frame(spark, rows):
 def test_a_merge_rewrites_only_the_years_that_change(spark, table, tmp_path):
     corrections = [(1, 6, 1, 2007, 10), (2, 6, 1, 2007, None), (3, 0, 1, 2006, 30)]
     updates = updates_frame(spark, [*corrections, (4, 0, 9, None, 40), (5, 0, None, 2006, 50)])
-    untouched, before = files_of(table, 2006), table.read()
+    untouched = files_of(table, 2006)
     outcome = merge_updates(table, updates, str(tmp_path / "first"))
 
     merged = [(1, 2007, None), (9, None, 40), *STORED[2:]]
@@ -46,7 +61,7 @@ def test_a_merge_rewrites_only_the_years_that_change(spark, table, tmp_path):
     assert_rows(outcome.accepted.select("update_id", "merge_action"), [(2, "updated"), (4, "inserted")])
     assert_rows(outcome.set_aside.select("update_id"), [(5,)])
     assert files_of(table, 2006) == untouched
-    assert_rows(before.select(COLUMNS), STORED)
+    assert_rows(seen_by_other_tools(table), merged)
 
     merge_updates(table, updates, str(tmp_path / "second"))
     assert_rows(table.read().select(COLUMNS), merged)
@@ -74,7 +89,76 @@ def test_a_write_that_its_check_refuses_is_not_published(table):
     with pytest.raises(ValueError, match="only 2 rows"):
         table.replace(table.read().where("eventyear = 2006"), check=refuse)
     assert_rows(table.read().select(COLUMNS), STORED)
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["eventyear=2006"]
+    assert_rows(seen_by_other_tools(table), STORED)
+
+
+@pytest.mark.parametrize("renames", [1, 2, 5])
+def test_a_swap_that_is_cut_short_is_completed_by_the_next_reader(spark, table, monkeypatch, renames):
+    real_move, moved = Folder.move, []
+
+    def stop_early(folder, name, new_name, into=None):
+        if into and len(moved) == renames:
+            raise InterruptedError
+        moved.extend([name] if into else [])
+        real_move(folder, name, new_name, into)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop_early)
+        table.replace(table.read().withColumn("nummentions", F.lit(0).cast("long")))
+    assert_rows(SavedTable(spark, table.path).read().select(COLUMNS), [(*row[:2], 0) for row in STORED])
+
+
+def test_only_files_that_the_same_writer_made_are_deleted(spark, table):
+    table.replace(table.read())
+    assert not list(Path(f"{table.path}.history").rglob("*.parquet"))
+    SavedTable(spark, table.path).replace(table.read().where("false"))
+    assert len(list(Path(f"{table.path}.history").rglob("*.parquet"))) == 4
+    assert seen_by_other_tools(table) == [] and table.read().count() == 0
+
+
+def test_compaction_rewrites_only_untidy_years_of_any_parquet_folder(spark, tmp_path):
+    path = str(tmp_path / "events")
+    for year, rows, files in [(2004, 25, 12), (2005, 25, 1), (2006, 8, 2), (None, 6, 3)]:
+        batch = spark.range(0, rows, 1, files).select("id", F.lit(year).cast("long").alias("eventyear"))
+        batch.write.mode("append").partitionBy("eventyear").parquet(path)
+    table = SavedTable(spark, path, "eventyear")
+    before, tidy = rows_of(table.read()), files_of(table, 2006)
+
+    assert set(compact(table, rows_per_file=10)) == {2004, 2005, None}
+    assert_rows(table.read(), before)
+    assert files_of(table, 2006) == tidy
+    assert max(pq.read_metadata(each).num_rows for each in Path(path).rglob("*.parquet")) <= 10
+    assert compact(table, rows_per_file=10) == []
+
+
+def test_the_files_of_daily_loads_are_merged(spark, awkward_dir):
+    statement = """
+        SELECT eventyear, count(*) AS event_count, sum(nummentions)::BIGINT AS mention_sum,
+            count(DISTINCT file_name) AS files_before
+        FROM (SELECT file_name, $flat_columns FROM (SELECT *, $fields FROM daily_lines)) GROUP BY ALL
+    """
+    report = upkeep.compact_saved_table(spark, awkward_dir)
+    assert_matches_sql(report.drop("files_after", "max_file_rows"), awkward_dir, with_fragments(statement))
+    assert report.where("files_after > 2").isEmpty()
+
+
+def test_a_late_feed_file_does_not_undo_a_later_one_and_a_stop_doubles_nothing(spark, table, tmp_path, monkeypatch):
+    def deliver(file_name, mentions):
+        sound = event_line(eventid=2, eventday=20050101, eventyear=2005, nummentions=mentions)
+        lines = [(1, file_name, NEW_YEAR, sound), (2, file_name, NEW_YEAR, "cut")]
+        frame(spark, lines, SCHEMAS["daily_lines"]).write.mode("append").parquet(str(tmp_path / "feed"))
+
+    def refresh():
+        return refresh_events(spark, str(tmp_path / "feed"), table, str(tmp_path / "job"))
+
+    deliver("20140102.csv", 20)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(table, "upsert", lambda *arguments: 1 / 0)
+        refresh()
+    deliver("20140101.csv", 10)
+    assert refresh().where("eventyear = 2005").agg(F.sum("mention_sum")).first()[0] == 1 + 20 + 3
+    quarantine = spark.read.parquet(str(tmp_path / "job/quarantine"))
+    assert_rows(quarantine.select("file_name", "line"), [("20140101.csv", "cut"), ("20140102.csv", "cut")])
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table):
@@ -113,3 +197,11 @@ def test_intermediate_results_go_to_the_shared_folder_of_the_session(spark, shar
     saved, measured = scratch.materialize_and_measure(spark.range(5), F.sum("id").alias("sum"))
     assert all(path.startswith(f"file://{shared_dir}/") for path in saved.inputFiles())
     assert (sorted(rows_of(saved)), measured) == ([(number,) for number in range(5)], {"rows": 5, "sum": 10})
+
+
+def test_a_scratch_space_removes_all_but_what_is_kept(spark):
+    with scratch.scratch_space(spark) as keep:
+        step = scratch.materialize(spark.range(5))
+        files, result = step.inputFiles(), keep(step.where("id > 2"))
+    assert files and not any(Path(path.removeprefix("file://")).exists() for path in files)
+    assert_rows(result, [(3,), (4,)])

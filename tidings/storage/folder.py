@@ -52,10 +52,14 @@ class Folder:
         marker = self._files.getFileStatus(self._to_path(self / SUCCESS_MARKER)).getLen()
         return self._files.getContentSummary(self._location).getLength() - marker
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry, which is atomic on HDFS and local disks. The new name must be free."""
-        if self.has(new_name) or not self._files.rename(self._to_path(self / name), self._to_path(self / new_name)):
-            raise FileExistsError(f"cannot move {self / name} to {self / new_name}")
+    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Rename an entry, here or ``into`` another folder. That is atomic on HDFS and local disks.
+
+        The new name must be free.
+        """
+        target = into or self
+        if target.has(new_name) or not self._files.rename(self._to_path(self / name), self._to_path(target / new_name)):
+            raise FileExistsError(f"cannot move {self / name} to {target / new_name}")
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self / name))

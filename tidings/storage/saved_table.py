@@ -1,34 +1,35 @@
-"""A Parquet table that can be changed while it is being read."""
+"""A plain Parquet table that is changed without ever being half written."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tidings.session import even_tasks
+from tidings.functions.fields import quoted
 from tidings.storage.folder import Folder, literal_path
 
-_VERSIONS = "_versions"
+_VERSIONS, _PENDING = "_versions", "pending"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SavedTable:
-    """A Parquet table, optionally stored by a whole-number column, whose changes are all or nothing.
+    """A folder of Parquet files that any reader can open, optionally stored by a whole-number column.
 
-    Spark's overwrite mode deletes a table before it writes the new one, so a job that stops
-    halfway leaves neither. Here every write goes to a new folder, and then a small version file
-    names the folders that make up the table::
+    Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
+    leaves neither. Here a change is first written beside the table, and swapped in once it is complete::
 
-        events/write=5f0c.../eventyear=2004/part-...parquet
-        events/write=a41e.../eventyear=2005/part-...parquet
-        events/_versions/0000000002.json
+        events/eventyear=2005/part-...parquet          the current rows, and nothing else
+        events/_versions/0000000002.json               their schema, and the latest swap
+        events.history/<change>/new/, .../old/         what is about to be swapped in, and what was swapped out
 
-    Nothing is ever deleted; ``unused_folders`` lists what can go. One writer at a time.
+    A swap takes a rename or two per partition. If it is cut short, the next use of the table completes it.
+    Replaced files stay in ``events.history`` for the owner to delete, unless this very object wrote them.
+    There may be one writer at a time, and a DataFrame from before a change must be read anew after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -36,14 +37,26 @@ class SavedTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._last_seen = 0
+        self._own_entries: set[str] = set()
+
+    @property
+    def path(self) -> str:
+        return self._folder.path
+
+    @property
+    def partition_by(self) -> str:
+        column = self._existing()["partition_by"]
+        if not column:
+            raise ValueError(f"the table in {self.path} is not partitioned")
+        return column
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return self._current() is not None or bool(_data_entries(self._folder))
 
     def create(self, schema: StructType) -> SavedTable:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self._commit(None, schema, self._partition_by, {}, None)
+            self.replace(self.spark.createDataFrame([], schema))
         return self
 
     def last_batch(self) -> int | None:
@@ -51,36 +64,41 @@ class SavedTable:
         return (self._current() or {}).get("batch")
 
     def read(self) -> DataFrame:
-        """The current rows, with the columns and types that were written. Later changes do not affect them."""
-        version = self._existing()
-        return self._read(StructType.fromJson(version["schema"]), version["folders"])
+        """The current rows, with the column order and types that were written."""
+        return self._read(self.path, StructType.fromJson(self._existing()["schema"]))
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make ``rows`` the whole table. ``check`` sees the written rows first, and may raise to refuse them."""
-        before = self._current()
-        partition_by = self._partition_by or (before or {}).get("partition_by")
-        written = self._write(rows, partition_by)
+        before = self._current() or {}
+        partition_by = self._partition_by or before.get("partition_by")
+        change = self._stage(rows, partition_by)
         if check:
-            check(self._read(rows.schema, written))
-        self._commit(before, rows.schema, partition_by, written, batch)
+            check(self._read(change / "new", rows.schema))
+        self._commit(change, rows.schema, partition_by, _data_entries(self._folder), batch)
 
     def replace_partitions(
-        self, rows: DataFrame, is_replaced: Callable[[int | None], bool], batch: int | None = None
+        self,
+        rows: DataFrame,
+        is_replaced: Callable[[int | None], bool],
+        batch: int | None = None,
+        rows_per_file: int | None = None,
     ) -> None:
         """Replace the partitions whose values pass the test, leaving the files of all others alone.
 
         Such a partition becomes empty if there are no rows for it. Rows of other partitions are refused.
+        With ``rows_per_file``, the rows are written as they are divided among tasks, in files of at most that size.
         """
-        before = self._existing()
-        partition_by = self._partition_column(before)
+        before, partition_by = self._existing(), self.partition_by
         schema = StructType.fromJson(before["schema"])
-        written = self._write(rows.to(schema), partition_by)
+        change = self._stage(rows.to(schema), partition_by, rows_per_file)
+        written = _data_entries(Folder(self.spark, change / "new"))
         if strays := [name for name in written if not is_replaced(_partition_value(name))]:
-            raise ValueError(f"rows with {partition_by} in {strays} lie outside the partitions to replace")
-        kept = {name: folder for name, folder in before["folders"].items() if not is_replaced(_partition_value(name))}
-        self._commit(before, schema, partition_by, kept | written, batch)
+            raise ValueError(f"the rows of {strays} lie outside the partitions to replace")
+        stored = _data_entries(self._folder)
+        replaced = [name for name in stored if before["is_empty"] or is_replaced(_partition_value(name))]
+        self._commit(change, schema, partition_by, replaced, batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Put ``changes`` in place of all stored rows with the same keys. Null keys match nothing.
@@ -88,90 +106,110 @@ class SavedTable:
         Only the partitions that lose or gain a row are rewritten. ``changes`` is read several
         times, so it should be a saved or cached table.
         """
-        before = self._current()
-        if not before or not before["folders"]:
+        if not self.exists() or self._existing()["is_empty"]:
             self.replace(changes, batch)
             return
-        partition_by = self._partition_column(before)
-        stored, changed_keys = self.read(), changes.select(*keys)
+        partition_by, stored, changed_keys = self.partition_by, self.read(), changes.select(*keys)
         touched = changes.select(partition_by)
         if partition_by not in keys:
             touched = touched.union(stored.join(changed_keys, list(keys), "left_semi").select(partition_by))
         values = {row[0] for row in touched.distinct().collect()}
-        in_touched = F.col(partition_by).isin([value for value in values if value is not None])
-        if None in values:
-            in_touched |= F.col(partition_by).isNull()
-        kept = stored.where(in_touched).join(changed_keys, list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(changes), lambda value: value in values, batch)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced data and of writes that stopped, for the table's owner to delete."""
-        version = self._existing()
-        folders = [entry.name for entry in self._folder.entries() if entry.name.startswith("write=")]
-        if version["partition_by"]:
-            folders = [f"{name}/{e.name}" for name in folders for e in self._folder.entries(name) if e.is_folder]
-        used = set(version["folders"].values())
-        return [self._folder / folder for folder in folders if folder not in used]
-
-    def _read(self, schema: StructType, folders: dict[str, str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        paths = [literal_path(self._folder / folder) for folder in folders.values()]
-        rows = self.spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-        return rows.select(schema.names)
-
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, str]:
-        name = f"write=w{uuid.uuid4().hex}"
-        if not partition_by:
-            rows.write.parquet(self._folder / name)
-            return {"": name}
-        if not isinstance(rows.schema[partition_by].dataType, IntegralType):
+        kept = stored.where(is_among(partition_by, values)).join(changed_keys, list(keys), "left_anti")
+        self.replace_partitions(kept.unionByName(changes), values.__contains__, batch)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(literal_path(path)).select([quoted(name) for name in schema.names])
+
+    def _change_folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}.history/{name}")
+
+    def _stage(self, rows: DataFrame, partition_by: str | None, rows_per_file: int | None = None) -> Folder:
+        change = self._change_folder(uuid.uuid4().hex)
+        if partition_by and not isinstance(rows.schema[partition_by].dataType, IntegralType):
             raise ValueError(f"a table can only be stored by a whole-number column, which {partition_by} is not")
         # Rebalancing gives thin partitions one file each and spreads thick ones over many tasks.
-        with even_tasks(rows):
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(self._folder / name)
-        partitions = [entry.name for entry in self._folder.entries(name) if entry.is_folder]
-        return {partition.partition("=")[2]: f"{name}/{partition}" for partition in partitions}
+        dealt = rows.hint("rebalance", partition_by) if partition_by and not rows_per_file else rows
+        dealt.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(change / "new", partitionBy=partition_by)
+        return change
 
     def _commit(
-        self, before: dict | None, schema: StructType, partition_by: str | None, folders: dict, batch: int | None
+        self, change: Folder, schema: StructType, partition_by: str | None, replaced: list[str], batch: int | None
     ) -> None:
-        number = before["number"] + 1 if before else 1
+        new = Folder(self.spark, change / "new")
+        is_empty = not _data_entries(new) and replaced == _data_entries(self._folder)
+        if is_empty and partition_by:
+            # Other readers take the columns from a file, so even an empty table has one.
+            no_rows = self.spark.createDataFrame([], schema).drop(partition_by)
+            no_rows.write.parquet(new / f"{partition_by}={_NULL_PARTITION}")
         version = {
-            "number": number,
             "batch": batch,
             "partition_by": partition_by,
-            "folders": folders,
             "schema": schema.toNullable().jsonValue(),
+            "is_empty": is_empty,
+            "change": change.path.rpartition("/")[2],
+            "replaced": replaced,
         }
-        Folder(self.spark, self._folder / _VERSIONS).publish_text(_version_file(number), json.dumps(version))
+        written = _data_entries(new)
+        change.publish_text(_PENDING, "")
+        Folder(self.spark, self._folder / _VERSIONS).publish_text(self._next_version_file(), json.dumps(version))
+        self._swap(version)
+        if self._own_entries.issuperset(replaced):
+            change.remove()
+        self._own_entries = self._own_entries.difference(replaced).union(written)
+
+    def _swap(self, version: dict) -> None:
+        """Carry out a version's renames. Each can be told from the folders, so this may be repeated."""
+        change = self._change_folder(version["change"])
+        if not change.has(_PENDING):
+            return
+        new, old = Folder(self.spark, change / "new"), Folder(self.spark, change / "old")
+        old.create()
+        leaving, arriving = set(version["replaced"]).difference(_data_entries(old)), set(_data_entries(new))
+        for name in sorted(leaving | arriving):
+            if name in leaving:
+                self._folder.move(name, name, into=old)
+            if name in arriving:
+                new.move(name, name, into=self._folder)
+        change.move(_PENDING, "done")
+
+    def _next_version_file(self) -> str:
+        return f"{self._last_seen + 1:010d}.json"
 
     def _current(self) -> dict | None:
         # A stream adds a version per batch, so they are listed only once and followed from there.
         if not self._last_seen:
             names = [entry.name for entry in self._folder.entries(_VERSIONS) if entry.name.endswith(".json")]
             self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while self._folder.has(f"{_VERSIONS}/{_version_file(self._last_seen + 1)}"):
+        while self._folder.has(f"{_VERSIONS}/{self._next_version_file()}"):
             self._last_seen += 1
         if not self._last_seen:
             return None
-        return json.loads(self._folder.read_text(f"{_VERSIONS}/{_version_file(self._last_seen)}"))
+        version = json.loads(self._folder.read_text(f"{_VERSIONS}/{self._last_seen:010d}.json"))
+        self._swap(version)
+        return version
 
     def _existing(self) -> dict:
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no table has been saved in {self._folder.path}")
-        return version
+        """The latest version; for a folder that another tool has written, one made from its files."""
+        if version := self._current():
+            return version
+        if not _data_entries(self._folder):
+            raise FileNotFoundError(f"no table has been saved in {self.path}")
+        rows = self.spark.read.parquet(literal_path(self.path))
+        if self._partition_by:
+            rows = rows.withColumn(self._partition_by, F.col(self._partition_by).cast("bigint"))
+        return {"partition_by": self._partition_by, "schema": rows.schema.jsonValue(), "is_empty": False}
+
 
-    def _partition_column(self, version: dict) -> str:
-        if not version["partition_by"]:
-            raise ValueError(f"the table in {self._folder.path} is not partitioned")
-        return version["partition_by"]
+def is_among(column: str, values: Collection[int | None]) -> Column:
+    """Like ``isin``, but null may be one of the values."""
+    known = F.col(column).isin([value for value in values if value is not None])
+    return known | F.col(column).isNull() if None in values else known
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+def _data_entries(folder: Folder) -> list[str]:
+    return [entry.name for entry in folder.entries() if not entry.name.startswith(("_", "."))]
 
 
-def _partition_value(name: str) -> int | None:
-    return None if name == _NULL_PARTITION else int(name)
+def _partition_value(entry: str) -> int | None:
+    value = entry.partition("=")[2]
+    return None if value == _NULL_PARTITION else int(value)

@@ -58,7 +58,7 @@ def keep_current(
     table = SavedTable(spark, f"{folder}/table", partition_by).create(totals.schema)
 
     def apply(changes: DataFrame, batch: int) -> None:
-        changes = changes.repartition(partition_by).persist()
+        changes.persist()
         try:
             table.upsert(changes, [partition_by, *keys], batch)
         finally:

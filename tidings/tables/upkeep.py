@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidings.functions.values import finite, mean_tone
 from tidings.operators.history import change_history
 from tidings.operators.ranking import top_per_group
-from tidings.schema import EVENT_COLUMNS
+from tidings.operators.skew import skew_join
+from tidings.schema import ARCHIVE_NAMES, EVENT_COLUMNS
 from tidings.session import tune
 from tidings.sinks.parquet import save_parquet, save_screened
 from tidings.sources.events import parse_flat
@@ -30,6 +31,11 @@ class Outcome:
     set_aside: DataFrame
 
 
+def named_as_in(table: SavedTable, events: DataFrame) -> DataFrame:
+    """The events under the archive's own column names, if the table uses those."""
+    return events.withColumnsRenamed(ARCHIVE_NAMES) if table.partition_by == ARCHIVE_NAMES["eventyear"] else events
+
+
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The update that counts for each event id: the latest, ties going to the greatest ``update_id``."""
     latest_first = [F.desc("received_at"), F.desc("update_id")]
@@ -42,13 +48,15 @@ def preview_merge(events: DataFrame, updates: DataFrame) -> DataFrame:
     A column that corrections mostly erase points to a faulty batch, which is better not merged.
     """
     names = [name for name in EVENT_COLUMNS if name != "eventid"]
-    # Written out, so that the planner knows its size and adaptive execution can split a hot id.
-    corrections = materialize(latest_updates(updates), "corrections")
-    pairs = events.alias("old").join(corrections.alias("new"), "eventid")
+    corrections = materialize(latest_updates(updates).select("eventid", F.struct(names).alias("new")), "corrections")
+    # Equal rows are counted before they are shuffled, and an id with very many different rows is salted.
+    corrected = events.join(corrections.select("eventid"), "eventid", "left_semi")
+    versions = materialize(corrected.groupBy("eventid", F.struct(names).alias("old")).count(), "versions")
+    pairs = skew_join(versions, corrections, ["eventid"])
     counts = ", ".join(
-        f"named_struct('column_name', '{name}', 'corrected_rows', count(*),"
-        f" 'changed_rows', count_if(NOT old.{name} <=> new.{name}),"
-        f" 'erased_rows', count_if(old.{name} IS NOT NULL AND new.{name} IS NULL))"
+        f"named_struct('column_name', '{name}', 'corrected_rows', sum(count),"
+        f" 'changed_rows', sum(if(old.{name} <=> new.{name}, 0, count)),"
+        f" 'erased_rows', sum(if(old.{name} IS NOT NULL AND new.{name} IS NULL, count, 0)))"
         for name in names
     )
     return pairs.selectExpr(f"array({counts}) AS counts").select(F.inline("counts")).where("corrected_rows > 0")
@@ -71,7 +79,7 @@ def merge_updates(table: SavedTable, updates: DataFrame, log_folder: str) -> Out
         save_parquet(judged.fillna({"merge_action": "inserted"}), f"{log_folder}/merged"),
         save_parquet(updates.where(~has_id), f"{log_folder}/without_id"),
     )
-    table.upsert(outcome.accepted.select(EVENT_COLUMNS), ["eventid"])
+    table.upsert(named_as_in(table, outcome.accepted.select(EVENT_COLUMNS)), ["eventid"])
     return outcome
 
 
@@ -84,7 +92,7 @@ def reload_year(table: SavedTable, raw_folder: str, year: int, log_folder: str)
     lines = scan_years(table.spark, raw_folder, year, year, allow_missing_years=True)
     events = parse_flat(lines.withColumn("raw_line", F.col("line")))
     screened = save_screened(events, F.col("eventyear") == year, log_folder, EVENT_COLUMNS, ["file_name", "raw_line"])
-    table.replace_partitions(screened.clean, lambda stored_year: stored_year == year)
+    table.replace_partitions(named_as_in(table, screened.clean), lambda stored_year: stored_year == year)
     return Outcome(screened.clean, screened.quarantine)
 
 
