@@ -174,3 +174,11 @@ def test_the_sample_favours_neither_order_nor_copies(spark, tmp_path):
     copies, late = first.agg(F.count_if(F.col("value") == 49), F.count_if(F.col("value") >= 75)).first()
     assert (copies, late) == (pytest.approx(1000, abs=90), pytest.approx(500, abs=80))
     assert sorted(rows_of(first)) != sorted(rows_of(second))
+
+
+def test_the_sample_depends_on_content_alone_and_copies_draw_separately(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 3).selectExpr("id % 2 AS stratum", "if(id < 2000, NULL, id) AS value")
+    rows.repartition(5).write.parquet(str(tmp_path / "saved"))
+    sample = rows_of(stratified_sample(rows, ["stratum"], 100, 3))
+    assert_rows(stratified_sample(spark.read.parquet(str(tmp_path / "saved")).cache(), ["stratum"], 100, 3), sample)
+    assert len(sample) == 200 and 70 < sum(row[1] is None for row in sample) < 130

@@ -10,10 +10,11 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import events_frame
+from tests.builders import events_frame, frame
 from tests.compare import assert_rows, duck, records, rows_of
 from tidings.models import partners
 from tidings.models.clusters import ROOT_CODES, cluster_countries
+from tidings.models.common import areas_under_roc
 from tidings.models.conflict import backtest_conflict_classifier
 from tidings.models.forecast import backtest_conflict_forecast
 from tidings.models.partners import suggest_partners
@@ -243,3 +244,21 @@ def test_suggested_partners_are_the_best_of_all_pairs(spark, monkeypatch, rows_p
 def test_suggested_partners_are_met_more_often_than_the_most_active(spark, large_dir):
     hit_rates = {row[0]: row[3] for row in rows_of(models.partner_prediction_backtest(spark, large_dir))}
     assert hit_rates["model"] > hit_rates["most_active"] > 0
+
+
+def test_the_area_under_the_curve_tells_scores_apart_in_the_sixth_place(spark):
+    chance = random.Random(0)
+    rows = [(chance.random() < number / 300, 0.5 + number // 2 / 1e6) for number in range(300)]
+    yes, no = ([score for actual, score in rows if actual == wanted] for wanted in (True, False))
+    exact = fmean((a > b) + (a == b) / 2 for a in yes for b in no)
+    areas = areas_under_roc(frame(spark, rows, "actual boolean, score double"), "actual", {"model": "score"})
+    assert_rows(areas, [("model", 300, exact)])
+
+
+def test_the_forecast_learns_from_the_earliest_months_too(spark):
+    def forecasts(early_months):
+        days = [19800101 + 100 * month for month in early_months] + [20120101 + 100 * month for month in range(12)]
+        events = [{"eventday": day, "quadclass": 4, "actiongeo_countrycode": "AA"} for day in days]
+        return sorted(rows_of(backtest_conflict_forecast(events_frame(spark, events)).predictions))
+
+    assert forecasts([0] * 30) != forecasts([])

@@ -50,15 +50,16 @@ def cores(events: DataFrame) -> DataFrame:
     return core_numbers(actor_links(events)).toDF("actor_name", "partner_count", "core_number")
 
 
-def blocs(events: DataFrame, seed: int = 0) -> DataFrame:
+def blocs(events: DataFrame, seed: int = 0, min_gain: float = 0.01) -> DataFrame:
     """Blocs of actors that cooperate much more among themselves than their activity alone would predict.
 
     One row per actor with a cooperative event. A bloc is named by its most cooperative member.
     ``inside_share`` is the share of the actor's ``cooperation_count`` that stays within the bloc.
+    The search ends when a whole level raises modularity by less than ``min_gain``.
     """
     links, measured = materialize_and_measure(weighted_links(events.where(is_cooperation())), label="links")
     link_count = measured["rows"]
-    found = find_communities(links, seed)
+    found = find_communities(links, seed, min_gain)
     log.info("the blocs have a modularity of %.3f", found.modularity)
 
     for end in ("source", "target"):

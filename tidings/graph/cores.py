@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.graph.adjacency import Adjacency, both_ways
-from tidings.storage.scratch import materialize_and_measure
-
-_STEPS_PER_WRITE = 3
+from tidings.storage.scratch import materialize_and_measure, scratch_space
 
 
 def core_numbers(links: DataFrame) -> DataFrame:
@@ -16,25 +14,34 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     A node's estimate starts at its degree, and falls to the greatest k for which k of its neighbours
     have an estimate of at least k. When no estimate falls any more, all are exact.
+
+    Each node keeps a tally of its neighbours' estimates. So only a node whose estimate has just
+    fallen sends anything, and only its neighbours are computed anew.
     """
-    with Adjacency(both_ways(links.select("source", "target")).distinct()) as adjacency:
-        estimates, estimate_sum = adjacency.degrees().withColumn("core", F.col("degree")), None
+    distinct_links = both_ways(links.select("source", "target")).distinct()
+    with scratch_space(links.sparkSession) as keep, Adjacency(distinct_links) as adjacency:
+        no_tally = "CAST(NULL AS array<struct<vote: bigint, n: bigint>>) AS tally"
+        states = adjacency.degrees().selectExpr("*", "degree AS core", "bigint(NULL) AS before", no_tally)
+        fallen = F.count_if(F.col("core") < F.col("before")).alias("fallen")
         while True:
-            for _ in range(_STEPS_PER_WRITE):
-                estimates = _lower_estimates(adjacency, estimates)
-            estimates, measured = materialize_and_measure(estimates, F.sum("core").alias("sum"))
-            if measured["sum"] == estimate_sum:
-                return estimates.select("node", "degree", F.col("core").cast("int"))
-            estimate_sum = measured["sum"]
-
-
-def _lower_estimates(adjacency: Adjacency, estimates: DataFrame) -> DataFrame:
-    # Neighbours are counted by estimate first. A graph of m links has only about sqrt(m) different
-    # estimates, which bounds the window even for the largest hub.
-    votes = adjacency.send(estimates.select("node", "core")).groupBy(F.col("target").alias("node"), "core").count()
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    return (
-        votes.withColumn("supported", F.least("core", at_least))
-        .groupBy("node")
-        .agg(F.sum("count").alias("degree"), F.max("supported").alias("core"))
+            states, measured = materialize_and_measure(_step(adjacency, states), fallen)
+            if not measured["fallen"]:
+                return keep(states.select("node", "degree", F.col("core").cast("int")))
+
+
+def _step(adjacency: Adjacency, states: DataFrame) -> DataFrame:
+    fallen = states.where("NOT core <=> before").select("node", "core", "before")
+    news = adjacency.send(fallen).selectExpr("target AS node", "stack(2, core, 1L, before, -1L) AS (vote, n)")
+    news = news.where("vote IS NOT NULL").groupBy("node", "vote").agg(F.sum("n").alias("n"))
+    told = news.select("node").distinct()
+
+    votes = states.join(told, "node", "left_semi").select("node", F.inline("tally")).union(news)
+    votes = votes.groupBy("node", "vote").agg(F.sum("n").alias("n")).where("n > 0")
+    # A graph of m links has only about sqrt(m) different estimates, which bounds the tally of the largest hub.
+    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("vote")))
+    recounted = votes.withColumn("supported", F.least("vote", at_least)).groupBy("node").agg(
+        F.max("supported").alias("lowered"), F.collect_list(F.struct("vote", "n")).alias("recount")
+    )
+    return states.join(recounted, "node", "left").selectExpr(
+        "node", "degree", "coalesce(lowered, core) AS core", "core AS before", "coalesce(recount, tally) AS tally"
     )

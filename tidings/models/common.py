@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.values import finite
-
-_SCORE_STEPS = 10_000
+from tidings.operators.partitions import range_slices
+from tidings.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -55,16 +55,20 @@ def root_mean_squared_errors(rows: DataFrame, actual: str, predictors: Mapping[s
 def areas_under_roc(rows: DataFrame, actual: str, predictors: Mapping[str, str]) -> DataFrame:
     """``(predictor, row_count, auc)`` for each named column of probabilities, ties counting half.
 
-    Probabilities are rounded to four places, which bounds the window whatever the number of rows.
+    Rows are counted by their exact probability, and the running sum is taken in ordered slices.
     """
-    steps = (
+    counts = (
         _by_predictor(rows, actual, predictors)
-        .groupBy("predictor", F.round(F.col("prediction") * _SCORE_STEPS).alias("step"))
+        .groupBy("predictor", "prediction")
         .agg(F.count_if(actual).cast("double").alias("yes"), F.count_if(~F.col(actual)).cast("double").alias("no"))
     )
-    beaten = F.sum("no").over(Window.partitionBy("predictor").orderBy("step")) - F.col("no") / 2
+    steps = range_slices(materialize(counts, "scores"), ["predictor", "prediction"])
+    earlier = F.sum("no").over(Window.partitionBy("predictor").orderBy("slice")) - F.col("no")
+    slices = steps.groupBy("predictor", "slice").agg(F.sum("no").alias("no"))
+    in_slice = F.sum("no").over(Window.partitionBy("predictor", "slice").orderBy("prediction")) - F.col("no") / 2
     return (
-        steps.withColumn("wins", F.col("yes") * beaten)
+        steps.join(slices.select("predictor", "slice", earlier.alias("earlier")), ["predictor", "slice"])
+        .withColumn("wins", F.col("yes") * (F.col("earlier") + in_slice))
         .groupBy("predictor")
         .agg(
             F.sum(F.col("yes") + F.col("no")).cast("bigint").alias("row_count"),

@@ -17,12 +17,15 @@ _NUMBERS = ["tone"]
 _PRIOR_ROWS = 5
 
 
-def backtest_conflict_classifier(events: DataFrame, model_path: str, last_training_year: int = 2011) -> Scored:
+def backtest_conflict_classifier(
+    events: DataFrame, model_path: str, last_training_year: int = 2011, max_iterations: int = 500
+) -> Scored:
     """Train on the years up to ``last_training_year``, save the model, and score later years with the saved copy.
 
     The model is a logistic regression that sees nothing of the coded action. Its baseline is the
     conflict rate of the first actor's role. Unless both classes occur in training there is no model,
-    and every probability is the training rate, or one half.
+    and every probability is the training rate, or one half. Training runs until it converges;
+    if ``max_iterations`` do not suffice, that is an error and no model is saved.
     """
     labelled = events.where(is_conflict() | is_cooperation()).withColumn("is_conflict", is_conflict())
     earlier = labelled.where(F.col("eventyear") <= last_training_year)
@@ -32,9 +35,12 @@ def backtest_conflict_classifier(events: DataFrame, model_path: str, last_traini
     row_count, rate = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
     if row_count and 0 < rate < 1:
         regression = LogisticRegression(
-            family="binomial", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=25, tol=1e-4
+            family="binomial", regParam=_PRIOR_ROWS / row_count, standardization=False, maxIter=max_iterations, tol=1e-4
         )
-        Pipeline(stages=[*feature_stages(_CATEGORIES, _NUMBERS, 4096), regression]).fit(training).save(model_path)
+        model = Pipeline(stages=[*feature_stages(_CATEGORIES, _NUMBERS, 4096), regression]).fit(training)
+        if model.stages[-1].summary.totalIterations >= max_iterations:
+            raise RuntimeError(f"the classifier has not converged after {max_iterations} iterations")
+        model.save(model_path)
         predictions = predict_conflict(later, model_path)
     else:
         predictions = later.withColumn("conflict_probability", F.lit(rate))

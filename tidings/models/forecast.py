@@ -14,26 +14,24 @@ from tidings.storage.scratch import materialize_and_measure
 
 # Each input is the mean count over this many months before the one to forecast.
 _HORIZONS = {"last_month": 1, "last_year": 12, "last_three_years": 36}
-_TRAINING_MONTHS = 120
 
 
 def backtest_conflict_forecast(events: DataFrame, test_year: int = 2013) -> Scored:
     """Forecast every month of ``test_year``, one month ahead, for each country with conflict before that year.
 
     The model blends last month with the longer-term levels. One blend for all countries is fitted
-    on the ten years before: thin data favours the levels, and thick data the current crisis. The
+    on all earlier months: thin data favours the levels, and thick data the current crisis. The
     baselines are last month's count and last year's mean.
     """
     first_test, last_test = test_year * 12, test_year * 12 + 11
-    first_training = first_test - _TRAINING_MONTHS
-    is_training = F.col("month").between(first_training, first_test - 1)
+    is_training = F.col("month") < first_test
     panel, measured = materialize_and_measure(
-        _panel(monthly_conflict(events), first_training, first_test, last_test),
+        _panel(monthly_conflict(events), first_test, last_test),
         F.count_if(is_training & (F.col("last_three_years") > 0)).alias("informative"),
-        F.count_if(is_training & (F.col("actual_count") > 0)).alias("with_conflict"),
+        F.var_pop(F.when(is_training, F.col("actual_count"))).alias("variance"),
     )
 
-    if measured["informative"] and measured["with_conflict"]:
+    if measured["informative"] and measured["variance"]:
         training = VectorAssembler(inputCols=list(_HORIZONS), outputCol="features").transform(panel.where(is_training))
         regression = LinearRegression(labelCol="actual_count", solver="normal", fitIntercept=False, regParam=1e-4)
         weights = regression.fit(training).coefficients
@@ -49,14 +47,13 @@ def backtest_conflict_forecast(events: DataFrame, test_year: int = 2013) -> Scor
     )
 
 
-def _panel(counts: DataFrame, first_training: int, first_test: int, last_test: int) -> DataFrame:
-    """A row for every month from training to the end of the test, with its count and its inputs."""
+def _panel(counts: DataFrame, first_test: int, last_test: int) -> DataFrame:
+    """A row for every month from a country's first conflict to the end of the test, with its count and its inputs."""
     known = counts.groupBy("country").agg(F.min("month").alias("since")).where(F.col("since") < first_test)
-    earliest = first_training - max(_HORIZONS.values())
-    months = known.select("country", F.explode(F.sequence(F.lit(earliest), F.lit(last_test))).alias("month"))
+    months = known.select("country", F.explode(F.sequence("since", F.lit(last_test))).alias("month"))
     series = months.join(counts, ["country", "month"], "left").select(
         "country", "month", F.coalesce("conflict_count", F.lit(0)).alias("actual_count")
     )
     in_order = Window.partitionBy("country").orderBy("month")
-    means = {name: F.avg("actual_count").over(in_order.rowsBetween(-span, -1)) for name, span in _HORIZONS.items()}
-    return series.withColumns(means).where(F.col("month") >= first_training)
+    sums = {span: F.sum("actual_count").over(in_order.rowsBetween(-span, -1)) for span in _HORIZONS.values()}
+    return series.withColumns({name: F.coalesce(sums[span], F.lit(0)) / span for name, span in _HORIZONS.items()})

@@ -4,36 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.functions.fields import quoted
 from tidings.operators.ranking import top_per_group
 from tidings.storage.scratch import materialize
 
 
 def stratified_sample(table: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows from each stratum of a Parquet table, or all if it has fewer.
+    """Draw ``size`` rows from each stratum, or all if it has fewer.
 
     Adds ``draw_number``, ``stratum_size`` and ``sample_weight``; the weights add up to the row count.
     Null is a value of its own in the strata.
 
-    Each row's lot is a hash of the seed and its place in its file. Copies of a row thus draw
-    separately, and the sample does not depend on the size of the cluster. A first pass reads only
-    the strata to find the last lot that wins, so that whole rows are fetched only for winners.
+    Each row's lot is a hash of the seed, its content and its number among equal rows, and the lowest lots
+    win. Copies of a row thus draw separately, and the sample does not depend on files, order or the size of
+    the cluster. Only hashes are shuffled; whole rows are fetched for the winners alone.
     """
     if size < 1:
         raise ValueError(f"the sample size must be positive, not {size}")
-    place = [F.col(f"_metadata.{name}") for name in ("file_name", "file_size", "row_index")]
-    lots = table.select("*", F.struct(*strata).alias("_stratum"), F.xxhash64(F.lit(seed), *place).alias("_lot"))
-
-    winners = top_per_group(lots.select("_stratum", "_lot"), ["_stratum"], ["_lot"], size, "_rank")
-    last_lots = winners.groupBy("_stratum").agg(F.max("_lot").alias("_last_lot"))
-    sizes = lots.groupBy("_stratum").agg(F.count("*").alias("stratum_size"))
+    # A hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, table.columns))
+    hashed = table.withColumn("_content", F.expr(f"xxhash64({values})"))
+    contents = materialize(hashed.groupBy(F.struct(*strata).alias("_stratum"), "_content").count(), "contents")
+
+    copies = contents.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
+    winners = top_per_group(copies.withColumn("_lot", _lot(seed)), ["_stratum"], ["_lot", "_content"], size, "draw_number")
+    sizes = contents.groupBy("_stratum").agg(F.sum("count").alias("stratum_size"))
     # Written out, so that the planner sees how small it is and can broadcast it.
-    cutoffs = materialize(last_lots.join(sizes, "_stratum"), "cutoffs")
+    drawn = materialize(winners.join(sizes, "_stratum").select("_content", "draw_number", "stratum_size"), "winners")
 
-    drawn = lots.join(cutoffs, "_stratum").where(F.col("_lot") <= F.col("_last_lot"))
+    rows = hashed.join(drawn, "_content", "left_semi").dropDuplicates(["_content"])
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return top_per_group(drawn, ["_stratum"], ["_lot"], size, "draw_number").select(
-        *table.columns, "draw_number", "stratum_size", weight.alias("sample_weight")
-    )
+    return rows.join(drawn, "_content").select(*table.columns, "draw_number", "stratum_size", weight.alias("sample_weight"))
+
+
+def _lot(seed: int) -> Column:
+    """The ``_copy``-th lowest of ``count`` exponential lots, which is a sum of scaled draws (Rényi, 1953).
+
+    Only a row's lowest few lots can win, so even a billion copies need no more than these.
+    """
+
+    def add_gap(total: Column, number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", number), 11) + 0.5) / (1 << 53)
+        return total - F.log(uniform) / (F.col("count") - number + 1)
+
+    return F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_gap)

@@ -28,6 +28,6 @@ def actor_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.cores(world_events(spark, data_dir))
 
 
-def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def actor_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.01) -> DataFrame:
     """Blocs of actors that cooperate much more with each other than with outsiders."""
-    return network.blocs(world_events(spark, data_dir))
+    return network.blocs(world_events(spark, data_dir), min_gain=min_gain)
