@@ -140,3 +140,25 @@ def test_a_run_that_stops_is_resumed_without_loss_or_doubling(spark, tmp_path, m
     raw = unpack_archives(spark, zips, str(tmp_path / "raw"), wave_bytes=1)
     assert_rows(scan_folder(spark, raw), [(f"{year}.csv.gz", f"{year}") for year in years])
     assert finished == set(Path(raw).glob("file_name=1979.csv.gz/part-*"))
+
+
+def test_a_repaired_download_of_the_same_name_is_loaded_exactly_once(spark, tmp_path):
+    whole = zip_bytes({"a.csv": "a\n" * 100})
+    zips = download(tmp_path / "zip s+%", {"1979 +%.zip": whole[:60]})
+    raw = unpack_archives(spark, zips, str(tmp_path / "raw"))
+    assert (bad_archives(spark, raw).count(), scan_folder(spark, raw).count()) == (1, 0)
+
+    for _ in range(2):
+        unpack_archives(spark, download(tmp_path / "zip s+%", {"1979 +%.zip": whole}), raw)
+        assert_rows(unpack.unpack_report(spark, raw), [("1979", 1, 0, 100, 100)])
+    assert bad_archives(spark, raw).isEmpty()
+
+
+def test_an_archive_beyond_two_gibibytes_is_streamed(spark, tmp_path):
+    (tmp_path / "zips").mkdir()
+    # A zip archive is read from its end, so a hole before it makes a large file that takes no space.
+    with open(tmp_path / "zips/1979.zip", "wb") as file:
+        file.seek(3 << 30)
+        file.write(zip_bytes({"a.csv": "a"}))
+    raw = unpack_archives(spark, str(tmp_path / "zips"), str(tmp_path / "raw"))
+    assert_rows(scan_folder(spark, raw), [("1979.csv.gz", "a")])

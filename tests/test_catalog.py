@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of, records, rows_of
@@ -13,6 +14,7 @@ from tidings.schema import NESTED_FIELDS
 from tidings.tables.catalog import (
     TableExistsError,
     append_tables,
+    append_to_table,
     cache_columns,
     create_table,
     fill_cache,
@@ -55,6 +57,43 @@ def test_appended_tables_are_matched_by_name_and_read_from_their_caches(spark):
     assert_rows(append_tables(new, old).select(both.columns), rows_of(both))
 
 
+def counted_numbers(spark):
+    """Ten rows, and a counter of how often one of them has been computed."""
+    computed = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda number: computed.add(1) or number, "long")
+    return spark.range(0, 10, 1, 2).select(count("id").alias("id")), computed
+
+
+def test_replacing_one_name_leaves_the_cache_of_another(spark):
+    numbers = spark.range(7)
+    register_table(numbers, "first", cache=True)
+    register_table(numbers, "second")
+    assert not list_tables(spark)["second"]
+    register_table(spark.range(3), "second")
+    assert list_tables(spark)["first"]
+
+
+@pytest.mark.parametrize("cache", [True, False])
+def test_appending_under_the_same_name_reads_the_old_rows_from_memory(spark, cache):
+    numbers, computed = counted_numbers(spark)
+    register_table(numbers, "ev", cache=True)
+    register_table(append_tables(spark.table("ev"), spark.range(2)), "ev", cache)
+    append_to_table("ev", spark.range(3))
+    assert (spark.sql("SELECT sum(id) FROM ev").first()[0], computed.value) == (45 + 1 + 3, 10)
+    assert list_tables(spark)["ev"] == cache
+
+
+def test_caches_that_nothing_reads_any_more_are_released(spark):
+    def hidden_tables():
+        return spark.sql("SHOW VIEWS LIKE '_tidings_part_*'").count()
+
+    register_table(spark.range(4), "ev", cache=True)
+    append_to_table("ev", spark.range(3))
+    assert hidden_tables() == 2 and not any(name.startswith("_") for name in list_tables(spark))
+    register_table(spark.range(1), "ev")
+    assert hidden_tables() == 0
+
+
 def test_a_statement_with_tables_and_parameters(spark):
     statement = "SELECT count(*) FROM numbers WHERE id >= :least"
     result = run_sql(spark, statement, {"numbers": spark.range(10)}, {"least": 7})

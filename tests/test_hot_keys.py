@@ -6,7 +6,6 @@ from itertools import groupby
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tidings.operators import skew
 from tidings.operators.history import change_history
 from tidings.operators.ordering import save_sorted
-from tidings.operators.partitions import spread
 from tidings.operators.percentiles import exact_percentiles
 from tidings.operators.ranking import number_per_group
 from tidings.schema import FLAT_SCHEMA
@@ -109,12 +107,6 @@ def test_the_copies_of_a_hot_id_are_split_when_the_repeated_ids_cannot_be_broadc
 def test_a_hot_file_is_written_in_several_parts(spark, tmp_path):
     columns = ["string(greatest(id % 6, 3)) AS file_name", "sha2(string(id), 256) AS line"]
     lines = spark.range(0, 150_000, 1, 8).selectExpr(columns)
-    write_parts(save_parquet(lines, str(tmp_path / "lines")), str(tmp_path / "raw"), "gzip")
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        write_parts(save_parquet(lines, str(tmp_path / "lines")), str(tmp_path / "raw"), "gzip")
     assert len(list(tmp_path.glob("raw/file_name=3/part-*"))) >= 4
-
-
-@pytest.mark.parametrize("rows_per_group, is_shuffled", [(100_000, True), (500, False)])
-def test_a_scan_is_spread_only_if_its_row_groups_leave_cores_idle(spark, tmp_path, rows_per_group, is_shuffled):
-    pq.write_table(pa.table({"id": np.arange(100_000)}), tmp_path / "ids.parquet", row_group_size=rows_per_group)
-    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
-        assert ("Exchange" in plan_of(spread(spark.read.parquet(str(tmp_path))))) == is_shuffled

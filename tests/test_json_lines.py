@@ -10,6 +10,7 @@ from tidings import JSON_SCHEMA, load_json_table
 from tidings.plans import loading
 from tidings.plans.expected import with_fragments
 from tidings.sinks.jsonl import to_json_lines
+from tidings.sources.jsonl import infer_table, parse_json
 
 
 def strict_object(line):
@@ -107,3 +108,22 @@ def test_lines_that_fit_the_schema_are_loaded_and_the_others_quarantined(spark,
     assert_rows(loading.load_jsonl_events(spark, any_dir, str(tmp_path / "out")), good)
     quarantine = spark.read.parquet(str(tmp_path / "out")).where("outcome = 'quarantine'")
     assert_rows(quarantine.select("line_id", "line"), bad)
+
+
+def test_a_repeated_key_inside_a_value_is_not_taken_for_an_absent_value(spark):
+    lines = ['{"EventId":{"x":1,"x":2}}', '{"Actor1Code":{"x":1,"x":2},"EventId":5}', '{"Other":{"x":1,"x":2},"EventId":5}']
+    judged = parse_json(lines_frame(spark, lines), JSON_SCHEMA)
+    assert_rows(judged.select("line_id", "is_good"), [(0, False), (1, False), (2, True)])
+
+
+def test_a_repeated_key_inside_a_value_hides_no_key_of_its_line(spark):
+    lines = ['{"a":1,"b":{"x":1,"x":2}}', '{"a":2}', '{"c":[{"}\\"":1,"}\\"":[]}],"a":3,"d":"[{"}']
+    expected = [("a", 1, "bigint", 3), ("b", 2, "string", 1), ("c", 3, "string", 1), ("d", 4, "string", 1)]
+    assert_rows(infer_table(lines_frame(spark, lines)).columns, expected)
+
+
+def test_every_key_is_reported_and_loaded_however_many_there_are(spark):
+    lines = [json.dumps({"id": number, f"key{number:05d}": number}) for number in range(10_000)]
+    table = infer_table(lines_frame(spark, lines), max_columns=2)
+    assert table.columns.agg({"*": "count", "column_position": "max"}).first() == (10_001, 10_001)
+    assert table.rows.where("id = 7").first().asDict() == {"id": 7, "key00000": None, "_other_keys": {"key00007": "7"}}

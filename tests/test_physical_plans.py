@@ -8,7 +8,7 @@ import pytest
 from tests.builders import lines_frame
 from tests.compare import plan_of
 from tidings import parse_flat, parse_nested
-from tidings.plans import reports, shapes, upkeep
+from tidings.plans import loading, reports, shapes, upkeep
 from tidings.plans.registry import PLANS
 from tidings.session import session_settings
 
@@ -69,3 +69,11 @@ def test_a_narrow_question_reads_only_its_years_and_columns(spark, awkward_dir):
     assert re.search(r"PartitionFilters: \[[^]]*eventyear#\d+L >= 2010", plan)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(quadclass,4\), GreaterThanOrEqual\(nummentions,10\)", plan)
     assert "sourceurl" not in plan
+
+
+def test_the_highest_tones_take_one_scan(spark, awkward_dir):
+    assert plan_of(reports.top_tone(spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_json_lines_are_not_parsed_again_for_the_result(spark, awkward_dir):
+    assert "split(" not in plan_of(loading.convert_to_jsonl(spark, awkward_dir))

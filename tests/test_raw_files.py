@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import event_line, frame, lines_frame, write_files
 from tests.compare import assert_rows, plan_of, records, rows_of
-from tidings import nested_schema, parse_nested, scan_folder, scan_years
+from tidings import nested_schema, parse_nested, scan_folder, scan_patterns, scan_years
 from tidings.ingest.load import convert_to_parquet, load_new_files, load_year_table
 from tidings.ingest.screening import screen_lines
 from tidings.plans import audits
-from tidings.sinks.raw_files import write_raw_folder
-from tidings.sources.raw_files import LINES_SCHEMA
+from tidings.sinks.raw_files import write_ordinary_files, write_raw_folder
+from tidings.sources.raw_files import LINES_SCHEMA, stream_folder
 
 FILES = {
     "2004.csv": [event_line(eventid=1, eventyear=2004), ""],
@@ -120,11 +120,65 @@ def test_a_large_gzip_file_is_spread_over_several_tasks(spark, tmp_path):
     assert plan_of(lines).count("RoundRobinPartitioning") >= 1
 
 
-def test_the_large_files_of_a_folder_are_not_loaded_by_one_task(spark, tmp_path):
+@pytest.mark.parametrize("subfolder", ["", "2004/deep"])
+def test_batch_and_stream_refuse_a_zip_archive_at_any_depth(spark, folder, tmp_path, subfolder):
+    write_files(f"{folder}{subfolder}", {"2004.ZIP": ["PK"]})
+    with pytest.raises(ValueError, match="unpack them first"):
+        scan_years(spark, folder, 2004, 2004)
+    with pytest.raises(ValueError, match="unpack them first"):
+        load_new_files(spark, folder, str(tmp_path / "store"), 1)
+
+
+def test_a_zip_archive_that_arrives_later_stops_the_stream(spark, tmp_path):
+    lines = stream_folder(spark, write_files(tmp_path / "inbox", {}))
+    write_files(tmp_path / "inbox", {"2004.zip": ["PK"]})
+    writer = lines.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    with pytest.raises(Exception, match="unpack this zip archive"):
+        writer.start(str(tmp_path / "out")).awaitTermination()
+
+
+def test_a_data_file_that_spark_would_skip_is_reported(spark, tmp_path):
+    write_files(tmp_path, {"1979.csv": ["a"], "_SUCCESS": [], ".DS_Store": ["x"]})
+    assert_rows(scan_folder(spark, str(tmp_path)), [("1979.csv", "a")])
+    write_files(tmp_path, {"_1980.csv": ["b"]})
+    with pytest.raises(ValueError, match="_1980.csv"):
+        scan_folder(spark, str(tmp_path))
+
+
+def test_a_large_gzip_file_in_a_subfolder_is_spread_by_batch_and_stream(spark, tmp_path):
+    write_files(tmp_path / "raw/2005/deep", {"a.csv.gz": [str(number**3) for number in range(5000)]})
+    lines = scan_folder(spark, str(tmp_path / "raw"), gzip_bytes_per_task=5000)
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
+
+    writer = stream_folder(spark, str(tmp_path / "raw"), gzip_bytes_per_task=5000).writeStream.trigger(availableNow=True)
+    writer.option("checkpointLocation", str(tmp_path / "progress")).start(str(tmp_path / "out")).awaitTermination()
+    assert len(list(tmp_path.glob("out/part-*"))) > 2
+
+
+def test_patterns_pick_whole_names_once(spark, tmp_path):
+    names = ["1997.csv", "1997.CSV", "2003.csv", "2003.csv.gz", "200601.csv", "1982.csv.gz", "1985.csv"]
+    folder = write_files(tmp_path, {name: [name] for name in names})
+    picked = scan_patterns(spark, folder, ["{1997,2003}.csv", "198[0-4].csv*", "2006*", "20060?.*"])
+    assert_rows(picked.select("line"), [("1997.csv",), ("2003.csv",), ("1982.csv.gz",), ("200601.csv",)])
+    assert_rows(scan_folder(spark, f"{folder}2006*"), [("200601.csv", "200601.csv")])
+    with pytest.raises(FileNotFoundError, match="1999"):
+        scan_patterns(spark, folder, ["1997*", "1999*"])
+    assert scan_patterns(spark, folder, ["1999*"], allow_unmatched=True).count() == 0
+
+
+def test_lines_are_restored_as_ordinary_files_where_the_name_allows(spark, tmp_path):
+    lines = [("2005.csv.gz", "a"), ("2005.csv.gz", ""), ("2006.csv", "b"), ("_odd:name", "c")]
+    folder = write_ordinary_files(frame(spark, lines, LINES_SCHEMA), str(tmp_path))
+    assert sorted(gzip.decompress(Path(folder, "2005.csv.gz").read_bytes()).splitlines()) == [b"", b"a"]
+    assert_rows(scan_folder(spark, folder), lines)
+
+
+@pytest.mark.parametrize("cache", [True, False])
+def test_the_large_files_of_a_folder_are_not_loaded_by_one_task(spark, tmp_path, cache):
     chance = random.Random(0)
     large = {f"1979_{n}.csv.gz": [f"1\t{chance.randbytes(500).hex()}" for _ in range(1000)] for n in range(4)}
     small = {f"1980_{n}.csv.gz": ["2"] for n in range(60)}
-    events = load_year_table(spark, write_files(tmp_path, large | small), 1979, 1980).rows
+    events = load_year_table(spark, write_files(tmp_path, large | small), 1979, 1980, cache).rows
     assert events.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
 
 
@@ -134,6 +188,9 @@ def test_converting_again_replaces_the_table(spark, folder, tmp_path):
     events = convert_to_parquet(spark, folder, str(tmp_path / "table")).read()
     expected = [(9, 2004), (2, 1999), (3, None), (3, None), (4, 2006), (5, 2006), (None, None)]
     assert_rows(events.select("eventid", "eventyear"), expected)
+    plain = spark.read.parquet(str(tmp_path / "table"))
+    assert sorted(plain.columns) == sorted(events.columns)
+    assert_rows(plain.select("eventid", "eventyear"), expected)
 
 
 def test_the_nested_table_comes_back_from_parquet_unchanged(spark, folder, tmp_path):

@@ -24,6 +24,18 @@ def is_json_object(line: str) -> Column:
     return F.coalesce(F.col(line).rlike(r"\A\s*\{") & error.isNull() & (second == marker), F.lit(False))
 
 
+def without_nested_content(line: str) -> Column:
+    """A valid JSON object with every object or array inside it emptied. This is slow, and meant for rare lines."""
+    tokens = F.regexp_extract_all(line, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\]]|[^"{}\[\]]++'), 0)
+
+    def take(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        text = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["text"], token)).otherwise(state["text"])
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), take)["text"]
+
+
 def kind_of(variant: str) -> str:
     """SQL for the kind of a JSON value: null, 'bigint', 'double', 'boolean' or 'string'.
 

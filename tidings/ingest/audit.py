@@ -55,13 +55,11 @@ def rebalance_lines(lines: DataFrame, folder: str, chunk_count: int) -> DataFram
 
 def check_archives(archives: DataFrame) -> DataFrame:
     """Per ``archive_name``, its downloads, the bad ones among them, and the lines of the others. Nothing is stored."""
-    outcomes = unzip(archives).groupBy("archive_name", "error")
-    counts = outcomes.agg(F.count("*").alias("rows"), F.count("line").alias("lines"))
-    receipts = F.col("rows") - F.col("lines")
-    return counts.groupBy("archive_name", period_of("archive_name").alias("period")).agg(
-        total(receipts).alias("download_count"),
-        total(F.when(F.col("error").isNotNull(), receipts)).alias("bad_count"),
-        total("lines").alias("line_count"),
+    receipts = unzip(archives).where("line IS NULL").withColumnRenamed("archive", "archive_name")
+    return receipts.groupBy("archive_name", period_of("archive_name").alias("period")).agg(
+        F.count("*").alias("download_count"),
+        F.count("error").alias("bad_count"),
+        total("line_count").alias("line_count"),
         F.min("error").alias("damage"),
     )
 

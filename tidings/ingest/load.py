@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.ingest.unpack import unpack_archives
 from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, LAST_MONTHLY_YEAR
-from tidings.session import packed_by_size, tune
+from tidings.session import tune
+from tidings.sources.delimited import InferredColumns, infer_columns, parse_inferred
 from tidings.sources.events import parse_flat, parse_nested
 from tidings.sources.jsonl import InferredTable, infer_table, read_json_lines
-from tidings.sources.raw_files import GZIP_BYTES_PER_TASK, scan_folder, scan_years, stream_folder
+from tidings.sources.raw_files import GZIP_BYTES_PER_TASK, scan_folder, scan_patterns, scan_years, stream_folder
 from tidings.storage.saved_table import SavedTable
 from tidings.tables.catalog import NamedTable, register_table
 
@@ -30,12 +33,25 @@ def load_year_table(
 
     Files are chosen by the year that their name starts with, and may be plain or compressed. The
     folder path must end in '/'. Each line becomes one row of the flat schema, or of the ``nested`` one.
-    With ``archive_names``, ``eventday`` and ``eventyear`` are ``Day`` and ``Year``, as the archive calls them.
+    With ``archive_names``, the columns are spelled as the archive does, with ``Day`` and ``Year`` for
+    ``eventday`` and ``eventyear``.
     """
     lines = scan_years(tune(spark), folder, start_year, end_year, allow_missing_years).select("line")
-    events = parse_nested(lines) if nested else parse_flat(lines)
-    with packed_by_size(spark):
-        return register_table(events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events, table_name, cache)
+    return register_table(_parse(lines, nested, archive_names), table_name, cache)
+
+
+def load_matching_files(
+    spark: SparkSession,
+    folder: str,
+    patterns: Sequence[str],
+    cache: bool = True,
+    table_name: str = "events",
+    allow_unmatched: bool = False,
+    archive_names: bool = False,
+) -> NamedTable:
+    """Load the files that wildcard patterns such as ``2006*`` pick into a flat table, with their ``file_name``."""
+    lines = scan_patterns(tune(spark), folder, patterns, allow_unmatched, GZIP_BYTES_PER_TASK)
+    return register_table(_parse(lines, False, archive_names), table_name, cache)
 
 
 def load_archives(
@@ -45,13 +61,16 @@ def load_archives(
     start_year: int = FIRST_YEAR,
     end_year: int = LAST_MONTHLY_YEAR,
     table_name: str = "events",
+    archive_names: bool = False,
 ) -> NamedTable:
     """The whole way: unpack new archives into the raw folder, then load and cache a range of years.
 
     Years without files add nothing. ``bad_archives`` lists the downloads that were unreadable.
     """
     folder = unpack_archives(tune(spark), archive_folder, raw_folder)
-    return load_year_table(spark, folder, start_year, end_year, table_name=table_name, allow_missing_years=True)
+    return load_year_table(
+        spark, folder, start_year, end_year, True, table_name, allow_missing_years=True, archive_names=archive_names
+    )
 
 
 def load_json_table(spark: SparkSession, path: str, table_name: str) -> InferredTable:
@@ -61,26 +80,41 @@ def load_json_table(spark: SparkSession, path: str, table_name: str) -> Inferred
     return table
 
 
-def convert_to_parquet(spark: SparkSession, raw_folder: str, table_path: str, nested: bool = False) -> SavedTable:
+def load_delimited_table(lines: DataFrame, header: str, table_name: str, min_share: float = 0.95) -> InferredColumns:
+    """Load tab-delimited lines into a named table, given only their header line, and return the types found."""
+    columns = infer_columns(lines, header, min_share)
+    register_table(parse_inferred(lines, columns), table_name)
+    return columns
+
+
+def convert_to_parquet(
+    spark: SparkSession, raw_folder: str, table_path: str, nested: bool = False, archive_names: bool = False
+) -> SavedTable:
     """Parse a whole raw folder once and save it by each line's own year, replacing an earlier table.
 
     The new table is published only if it has exactly as many rows as the folder has lines.
     """
     lines = scan_folder(tune(spark), raw_folder, GZIP_BYTES_PER_TASK).select("line")
+    passing = Observation()
 
     def check(saved: DataFrame) -> None:
-        line_count, row_count = lines.count(), saved.count()
-        if row_count != line_count:
+        row_count = saved.count()
+        # A task that ran twice is observed twice, so a mismatch is settled by reading the files again.
+        if (not row_count or row_count != passing.get["lines"]) and row_count != (line_count := lines.count()):
             raise RuntimeError(f"{raw_folder} has {line_count} lines, but {row_count} rows were saved")
 
-    table = SavedTable(spark, table_path, partition_by="eventyear")
-    with packed_by_size(spark):
-        table.replace(parse_nested(lines) if nested else parse_flat(lines), check=check)
+    table = SavedTable(spark, table_path, ARCHIVE_NAMES["eventyear"] if archive_names else "eventyear")
+    table.replace(_parse(lines.observe(passing, F.count("*").alias("lines")), nested, archive_names), check=check)
     return table
 
 
 def load_new_files(
-    spark: SparkSession, raw_folder: str, folder: str, run_number: int, files_per_batch: int | None = None
+    spark: SparkSession,
+    raw_folder: str,
+    folder: str,
+    run_number: int,
+    files_per_batch: int | None = None,
+    archive_names: bool = False,
 ) -> DataFrame:
     """Append the files that no earlier run has loaded to ``<folder>/events``, and return that table.
 
@@ -88,8 +122,13 @@ def load_new_files(
     stops when it has caught up: ``<folder>/progress`` records which files are loaded, and the table
     shows only committed batches, so a run that is stopped and started again loses and doubles nothing.
     """
-    events = parse_flat(stream_folder(tune(spark), raw_folder, files_per_batch))
+    events = _parse(stream_folder(tune(spark), raw_folder, files_per_batch, GZIP_BYTES_PER_TASK), False, archive_names)
     rows = events.withColumn("run_number", F.lit(run_number))
     writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{folder}/progress")
     writer.trigger(availableNow=True).start(f"{folder}/events").awaitTermination()
     return spark.read.schema(rows.schema).parquet(f"{folder}/events")
+
+
+def _parse(lines: DataFrame, nested: bool, archive_names: bool) -> DataFrame:
+    events = parse_nested(lines) if nested else parse_flat(lines)
+    return events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events

@@ -18,52 +18,57 @@ from pyspark.sql import functions as F
 from tidings.functions.text import period_of
 from tidings.functions.values import total
 from tidings.ingest.audit import count_lines_by_file
-from tidings.session import packed_by_size
+from tidings.session import tune
 from tidings.sinks.raw_files import period_file_name, write_parts
-from tidings.sources.archives import read_archives, unzip
+from tidings.sources.archives import list_archives, unzip
 from tidings.sources.raw_files import PARTS_PREFIX, scan_folder
 from tidings.storage.folder import SUCCESS_MARKER, Folder, literal_path
+from tidings.storage.scratch import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 WAVE_BYTES = 64 << 30
 _WAVES = "_waves"
 _UNPACKED, _REJECTED = "unpacked.jsonl.gz", "rejected.jsonl.gz"
-_RECEIPT_SCHEMA = "archive_name string, period string, error string"
+_RECEIPT_SCHEMA = "archive_name string, period string, length long, modified long, error string"
+_DOWNLOAD = ["archive_name", "length", "modified"]
 
 
 def unpack_archives(spark: SparkSession, archive_folder: str, raw_folder: str, wave_bytes: int = WAVE_BYTES) -> str:
     """Unpack every archive that has not been unpacked yet, and return the raw folder's path.
 
-    A stop costs at most one wave, which takes whole periods up to ``wave_bytes`` of archives. An
-    archive is known by its file name; to try a bad one again, download it under a new name.
+    A stop costs at most one wave, which takes whole periods up to ``wave_bytes`` of archives. A good
+    archive is known by its file name and is unpacked once. A bad one is tried again when its file has changed.
     """
-    target = Folder(spark, raw_folder)
+    target = Folder(tune(spark), raw_folder)
     target.create()
     finished = _finished_waves(target)
     for wave in finished:
         _move_periods(target, wave)
 
-    pending = read_archives(spark, archive_folder)
+    pending = list_archives(spark, archive_folder)
     if finished:
-        pending = pending.join(read_receipts(spark, raw_folder), "archive_name", "left_anti")
+        pending = pending.join(_read_receipts(target, [_UNPACKED]), "archive_name", "left_anti")
+        pending = pending.join(_read_receipts(target, [_REJECTED]), _DOWNLOAD, "left_anti")
     for periods in _plan_waves(pending, wave_bytes):
         wave = f"{_WAVES}/{uuid.uuid4().hex}"
-        with packed_by_size(spark):
-            write_parts(_as_files(unzip(pending.where(F.col("period").isin(periods)))), target / wave, "gzip")
+        with scratch_space(spark):
+            write_parts(_as_files(pending.where(F.col("period").isin(periods))), target / wave, "gzip")
         _move_periods(target, wave)
         log.info("unpacked the periods %s to %s", periods[0], periods[-1])
     return target / ""
 
 
 def read_receipts(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """One row ``(archive_name, period, error)`` per archive that has been dealt with."""
-    return _read_receipts(Folder(spark, raw_folder), [_UNPACKED, _REJECTED])
+    """One row ``(archive_name, period, error)`` per archive that has been dealt with; a success clears the error."""
+    attempts = _read_receipts(Folder(spark, raw_folder), [_UNPACKED, _REJECTED])
+    error = F.when(F.count("error") == F.count("*"), F.max_by("error", "modified"))
+    return attempts.groupBy("archive_name", "period").agg(error.alias("error"))
 
 
 def bad_archives(spark: SparkSession, raw_folder: str) -> DataFrame:
-    """The archives that could not be read to their end, each with the reason."""
-    return _read_receipts(Folder(spark, raw_folder), [_REJECTED])
+    """The archives that no attempt could read to their end, each with the latest reason."""
+    return read_receipts(spark, raw_folder).where(F.col("error").isNotNull())
 
 
 def unpack_report(spark: SparkSession, raw_folder: str) -> DataFrame:
@@ -96,11 +101,21 @@ def _plan_waves(pending: DataFrame, wave_bytes: int) -> list[list[str]]:
     return waves
 
 
-def _as_files(unzipped: DataFrame) -> DataFrame:
-    receipts = F.when(F.col("error").isNull(), _UNPACKED).otherwise(_REJECTED)
-    file_name = F.when(F.col("line").isNotNull(), period_file_name("period")).otherwise(receipts)
-    line = F.coalesce("line", F.to_json(F.struct("archive_name", "period", "error")))
-    return unzipped.select(file_name.alias("file_name"), "block", line.alias("line"))
+def _as_files(archives: DataFrame) -> DataFrame:
+    """The lines of the good archives and all receipts. Damage shows only at an archive's end, so lines wait on disk."""
+    # A file name holds no slash, so the key can be taken apart again.
+    keyed = archives.withColumn("download", F.concat_ws("/", *_DOWNLOAD))
+    inflated = materialize(unzip(keyed, "download"), "inflated")
+    name, length, modified = (F.split("archive", "/")[i] for i in range(len(_DOWNLOAD)))
+    download = name.alias("archive_name"), length.cast("long").alias("length"), modified.cast("long").alias("modified")
+
+    rejected = inflated.where(F.col("error").isNotNull()).select("archive")
+    lines = inflated.where(F.col("line").isNotNull()).join(rejected, "archive", "left_anti")
+    receipt = F.to_json(F.struct(*download, period_of(name).alias("period"), "error"))
+    receipts = inflated.where(F.col("line").isNull()).select(
+        F.when(F.col("error").isNull(), _UNPACKED).otherwise(_REJECTED), "block", receipt
+    )
+    return lines.select(period_file_name(period_of("archive")).alias("file_name"), "block", "line").union(receipts)
 
 
 def _finished_waves(target: Folder) -> list[str]:

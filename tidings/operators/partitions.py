@@ -13,16 +13,6 @@ from tidings.storage.scratch import materialize
 _MERGE_LANES = 128
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that would leave half of them idle. A large input is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy_tasks = scan.rdd.getNumPartitions()
-    if cores / 2 < busy_tasks <= cores * 2:
-        # Parquet is divided only between row groups, so splits may be empty. This reads no column.
-        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if busy_tasks <= cores / 2 else scan
-
-
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """A task count for narrow rows: at most two million each, and no task for a mere handful."""
     worth_a_task = min(spark.sparkContext.defaultParallelism, math.ceil(rows / 50_000))

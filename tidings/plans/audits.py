@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidings.ingest import audit
-from tidings.operators.partitions import spread
-from tidings.plans.common import output_folder, raw_folder
+from tidings.plans.common import ordinary_raw_folder, output_folder, raw_folder
 from tidings.sources.data_folder import read_table
 from tidings.sources.events import parse_flat
 from tidings.sources.raw_files import scan_folder, scan_folders
@@ -14,7 +13,7 @@ from tidings.sources.raw_files import scan_folder, scan_folders
 
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every download to its end before anything is unpacked, to learn which must be fetched again."""
-    return audit.check_archives(spread(read_table(spark, data_dir, "event_archives")))
+    return audit.check_archives(read_table(spark, data_dir, "event_archives"))
 
 
 def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebalance_load(spark: SparkSession, data_dir: str, output: str | None = None, chunk_count: int = 32) -> DataFrame:
     """Rewrite the raw files as evenly sized gzip chunks, so that later loads have no stragglers."""
-    lines = scan_folder(spark, raw_folder(spark, data_dir))
+    lines = scan_folder(spark, ordinary_raw_folder(spark, data_dir))
     return audit.rebalance_lines(lines, output_folder(spark, output, "chunks"), chunk_count)
 
 
@@ -46,10 +45,10 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loader_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per number field how the flat loader's nulls and the nested loader's zeros change the answers."""
-    return audit.loader_disagreement(spread(read_table(spark, data_dir, "event_lines").select("line")))
+    return audit.loader_disagreement(read_table(spark, data_dir, "event_lines").select("line"))
 
 
 def format_size_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare the space that the same events take as text, gzip, JSON Lines and Parquet."""
-    lines = spread(read_table(spark, data_dir, "event_lines").select("line"))
+    lines = read_table(spark, data_dir, "event_lines").select("line")
     return audit.compare_formats(lines, output_folder(spark, output, "formats"))

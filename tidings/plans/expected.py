@@ -111,6 +111,13 @@ _FRAGMENTS = {
         f" 'is_now_null': latest.{name} IS NULL}}"
         for name in EVENT_COLUMNS[1:]
     ),
+    "archive_names": repr([field.key for field in FIELDS]),
+    "as_integer": _flat_integer("field"),
+    "as_decimal": _flat_decimal("field"),
+    "has_bad_number": " OR ".join(
+        f"(fields[{field.position + 1}] != '' AND NOT coalesce(isfinite({field.name}::DOUBLE), false))"
+        for field in NUMBER_FIELDS
+    ),
     "outlet_id": _flat_integer("fields[1]"),
     "reach": _flat_decimal("fields[4]"),
     "event_date": _real_date("eventday::VARCHAR"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +12,21 @@ from tidings.analytics.tone import HIGHEST_TONES_SQL
 from tidings.functions.values import event_count, mean_tone, mention_sum
 from tidings.ingest import load, unpack
 from tidings.ingest.screening import screen_json_lines, screen_lines
-from tidings.operators.partitions import spread
 from tidings.operators.ranking import top_rows
-from tidings.plans.common import output_folder, raw_folder
+from tidings.plans.common import ordinary_raw_folder, output_folder, raw_folder
 from tidings.schema import FIRST_YEAR, JSON_SCHEMA, LAST_MONTHLY_YEAR
 from tidings.sinks.jsonl import to_json_lines, write_json_lines
 from tidings.sinks.raw_files import write_archive_files, write_raw_folder
 from tidings.sources.data_folder import read_table
 from tidings.sources.delimited import parse_delimited
 from tidings.sources.events import parse_flat, parse_nested
-from tidings.storage.scratch import new_folder
+from tidings.storage.scratch import materialize, new_folder
 from tidings.tables.catalog import register_table
 
+_PATTERNS = ("2006*", "198[0-4].csv*", "201?12.*", "{1997,2003}.csv")
+_HEADER = "\t".join(JSON_SCHEMA.names)
+_COLUMN_REPORT = "column_name string, field_position int, data_type string, filled_count bigint, misfit_count bigint"
+
 
 def archives_to_period_gzip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the downloaded zip archives into gzip text by period, and report what each period holds."""
@@ -44,10 +49,22 @@ def archives_to_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 def load_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw files of 1979 to 2005 into the cached table ``early_events``."""
-    folder = raw_folder(spark, data_dir)
+    folder = ordinary_raw_folder(spark, data_dir)
     return load.load_year_table(spark, folder, 1979, 2005, table_name="early_events", allow_missing_years=True).rows
 
 
+def load_file_patterns(spark: SparkSession, data_dir: str, patterns: Sequence[str] = _PATTERNS) -> DataFrame:
+    """Load the raw files that wildcard patterns pick as ``picked_events``, and list each file's years and days."""
+    folder = ordinary_raw_folder(spark, data_dir)
+    load.load_matching_files(spark, folder, patterns, False, "picked_events", allow_unmatched=True, archive_names=True)
+    return spark.sql(
+        """
+        SELECT file_name, Year AS eventyear, count(*) AS event_count, min(Day) AS first_day, max(Day) AS last_day
+        FROM picked_events GROUP BY file_name, Year
+        """
+    )
+
+
 def top_tone_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick start: load the raw files of 1979 to 2005, and ask SQL for the ten events with the highest tone."""
     load_year_table(spark, data_dir)
@@ -87,6 +104,14 @@ def load_delimited(spark: SparkSession, data_dir: str, schema: str = OUTLET_SCHE
     return parse_delimited(read_table(spark, data_dir, "outlet_lines"), schema)
 
 
+def infer_delimited_types(
+    spark: SparkSession, data_dir: str, header: str = _HEADER, min_share: float = 0.95
+) -> DataFrame:
+    """Load the raw lines as ``typed_events``, knowing only their header line, and report each column's type."""
+    lines = read_table(spark, data_dir, "event_lines").select("line")
+    return spark.createDataFrame(load.load_delimited_table(lines, header, "typed_events", min_share), _COLUMN_REPORT)
+
+
 def first_rows(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Preview the first records of the raw files, in the nested form. Only those lines are parsed."""
     first = top_rows(read_table(spark, data_dir, "event_lines"), ["file_name", "line_id"], count, "row_position")
@@ -95,7 +120,7 @@ def first_rows(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
 
 def convert_to_jsonl(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every raw line as one JSON object, and list the objects with their member and null counts."""
-    objects = to_json_lines(_numbered_lines(spark, data_dir, "event_lines"), JSON_SCHEMA)
+    objects = materialize(to_json_lines(_numbered_lines(spark, data_dir, "event_lines"), JSON_SCHEMA), "objects")
     write_json_lines(objects, output_folder(spark, output, "jsonl"))
     return objects
 
@@ -115,7 +140,7 @@ def load_jsonl_events(spark: SparkSession, data_dir: str, output: str | None = N
 
 def validate_event_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Divide the raw lines between a typed table and a quarantine, and list every line's verdict from the two."""
-    lines = spread(read_table(spark, data_dir, "event_lines"))
+    lines = read_table(spark, data_dir, "event_lines")
     screened = screen_lines(lines, output_folder(spark, output, "screened"))
     columns = ["line_id", "file_name", "field_count", "verdict"]
     return screened.clean.select(columns).union(screened.quarantine.select(columns))
@@ -149,7 +174,7 @@ def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: str = "201
 
 
 def _numbered_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, table).select("line_id", "line"))
+    return read_table(spark, data_dir, table).select("line_id", "line")
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> str:

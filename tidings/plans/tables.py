@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.values import event_count, finite, mention_sum
-from tidings.operators.partitions import spread
 from tidings.plans.common import output_folder, world_events
 from tidings.schema import FLAT_SCHEMA
 from tidings.sources.data_folder import read_table
+from tidings.sources.events import parse_flat
 from tidings.storage.scratch import materialize
 from tidings.tables import catalog, timing
 
@@ -63,11 +63,34 @@ def run_sql(spark: SparkSession, data_dir: str, statement: str = CONFLICT_TARGET
 
 def append_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the stored events and the updates, and offer both together as the table ``all_events``."""
-    stored = catalog.register_table(spread(world_events(spark, data_dir)), "stored_events", cache=True)
-    added = catalog.register_table(spread(read_table(spark, data_dir, "event_updates")), "added_events", cache=True)
+    stored = catalog.register_table(world_events(spark, data_dir), "stored_events", cache=True)
+    added = catalog.register_table(read_table(spark, data_dir, "event_updates"), "added_events", cache=True)
     return catalog.register_table(catalog.append_tables(stored.rows, added.rows), "all_events").rows
 
 
+def grow_cached_table(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = ("20140201", "20140301")
+) -> DataFrame:
+    """Append the daily files to the cached ``event_table`` in batches, and count it and ``base_table`` after each."""
+    base = catalog.register_table(world_events(spark, data_dir), "base_table", cache=True)
+    catalog.register_table(base.rows, "event_table")
+    lines = read_table(spark, data_dir, "daily_lines")
+    batch_number = 1 + sum((F.col("file_name") >= cutoff).cast("int") for cutoff in cutoffs)
+
+    reports = []
+    for stage in range(len(cutoffs) + 2):
+        if stage:
+            catalog.append_to_table("event_table", parse_flat(lines.where(batch_number == stage).select("line")))
+        for name in ("event_table", "base_table"):
+            statement = f"""
+                SELECT {stage} AS stage_number, '{name}' AS table_name, quadclass, count(*) AS event_count,
+                    sum(nummentions) AS mention_sum, {catalog.is_served_from_cache(spark, name)} AS is_cached
+                FROM {name} GROUP BY quadclass
+            """
+            reports.append(spark.sql(statement))
+    return materialize(reduce(DataFrame.union, reports))
+
+
 def cache_hot_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = HOT_COLUMNS) -> DataFrame:
     """Cache four often used columns as ``hot_events``, and sum up years and target countries from there."""
     hot = catalog.cache_columns(world_events(spark, data_dir), columns, "hot_events")
@@ -79,7 +102,7 @@ def cache_hot_columns(spark: SparkSession, data_dir: str, columns: Sequence[str]
 def guarded_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the updates under two names in use, once guarded and once not, and report what each name then holds."""
     refusals = {"flat_table": 0, "second_table": 0}
-    catalog.register_table(spread(world_events(spark, data_dir)), "flat_table", cache=True)
+    catalog.register_table(world_events(spark, data_dir), "flat_table", cache=True)
     catalog.register_table(read_table(spark, data_dir, "nested_events"), "second_table")
     updates = read_table(spark, data_dir, "event_updates")
     for name, guard in (("flat_table", True), ("second_table", False)):
@@ -88,8 +111,6 @@ def guarded_register(spark: SparkSession, data_dir: str) -> DataFrame:
         except catalog.TableExistsError as error:
             log.info("refused: %s", error)
             refusals[name] += 1
-    # Spark keeps caches by plan and not by name, so another job may have left one of these very rows.
-    catalog.release_cache(spark, "second_table")
 
     is_cached = catalog.list_tables(spark)
     reports = [
@@ -111,14 +132,15 @@ def insert_into_table(spark: SparkSession, data_dir: str, output: str | None = N
     catalog.create_table(spark, name, FLAT_SCHEMA, f"{output_folder(spark, output, 'tables')}/{name}")
     log.info("created the table %s", name)
 
-    catalog.insert_into(name, spread(world_events(spark, data_dir)))
+    catalog.insert_into(name, world_events(spark, data_dir))
     catalog.fill_cache(spark, name)
     try:
         before = materialize(spark.sql(f"SELECT eventyear, count(*) AS rows_before FROM {name} GROUP BY eventyear"))
         catalog.insert_into(name, read_table(spark, data_dir, "event_updates"))
         after = materialize(spark.sql(f"SELECT eventyear, count(*) AS rows_after FROM {name} GROUP BY eventyear"))
     finally:
-        catalog.release_cache(spark, name)
+        # The files stay, since the table was given a location; only the catalog forgets the name.
+        spark.sql(f"DROP TABLE {name}")
 
     both = after.join(before, after["eventyear"].eqNullSafe(before["eventyear"]), "left")
     return both.select(after["eventyear"], F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after")
@@ -128,7 +150,7 @@ def benchmark_sql_queries(
     spark: SparkSession, data_dir: str, statements: Mapping[str, str] = BENCHMARK_STATEMENTS, iterations: int = 15
 ) -> DataFrame:
     """Time statements on the events, cached as ``timed_events``. Each one's text and times are also logged."""
-    table = catalog.register_table(spread(world_events(spark, data_dir)), "timed_events", cache=True)
+    table = catalog.register_table(world_events(spark, data_dir), "timed_events", cache=True)
     try:
         return timing.benchmark_statements(spark, statements, iterations).drop("query_text", "query_plan")
     finally:

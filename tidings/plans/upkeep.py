@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import sys
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.analytics.overview import totals_by
-from tidings.functions.values import finite, is_material_conflict
+from tidings.functions.values import event_count, finite, is_material_conflict, mention_sum
+from tidings.ingest.load import convert_to_parquet
 from tidings.operators.ordering import save_sorted
 from tidings.plans.common import output_folder, raw_folder, world_events
-from tidings.schema import EVENT_COLUMNS
+from tidings.schema import EVENT_COLUMNS, FLAT_SCHEMA
 from tidings.sinks.parquet import save_parquet
 from tidings.sources.data_folder import read_table
+from tidings.sources.events import parse_flat
+from tidings.storage.compaction import compact, file_counts
+from tidings.storage.folder import literal_path
 from tidings.storage.saved_table import SavedTable
+from tidings.storage.scratch import materialize, new_folder
+from tidings.streaming.refresh import refresh_events
 from tidings.tables import upkeep
 
 
@@ -53,6 +62,59 @@ def reload_one_year(spark: SparkSession, data_dir: str, output: str | None = Non
     return totals_by(table.read(), ["eventyear"])
 
 
+def publish_open_table(spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2005) -> DataFrame:
+    """Convert, replace, merge and reload one Parquet folder, and sum up what a plain reader finds after each step."""
+    folder, raw = output_folder(spark, output, "open"), raw_folder(spark, data_dir)
+    table = convert_to_parquet(spark, raw, f"{folder}/events", archive_names=True)
+    reports = []
+
+    def report() -> None:
+        found = spark.read.parquet(literal_path(table.path))
+        years = found.groupBy(F.col("Year").cast("bigint").alias("eventyear")).agg(event_count(), mention_sum())
+        stage, names = F.lit(len(reports) + 1), F.lit(",".join(sorted(found.columns)))
+        reports.append(materialize(years.select(stage.alias("stage_number"), "*", names.alias("column_names"))))
+
+    report()
+    table.replace(upkeep.named_as_in(table, world_events(spark, data_dir)))
+    report()
+    upkeep.merge_updates(table, read_table(spark, data_dir, "event_updates"), new_folder(spark, "merge_log"))
+    report()
+    upkeep.reload_year(table, raw, year, new_folder(spark, "reload_log"))
+    report()
+    return reduce(DataFrame.union, reports)
+
+
+def refresh_from_feed(spark: SparkSession, data_dir: str, cutoff: str = "20140215") -> DataFrame:
+    """Run the daily job on the feed files before ``cutoff`` and again on all, and list the summary after each run."""
+    folder = new_folder(spark, "refresh")
+    events = _saved_by_year(spark, data_dir, f"{folder}/events")
+    lines, is_early = read_table(spark, data_dir, "daily_lines"), F.col("file_name") < cutoff
+    summaries = []
+    for run, arriving in enumerate([is_early, ~is_early], 1):
+        lines.where(arriving).write.mode("append").parquet(f"{folder}/feed")
+        summary = refresh_events(spark, f"{folder}/feed", events, f"{folder}/job")
+        summaries.append(materialize(summary.select(F.lit(run).alias("run_number"), "*")))
+    return reduce(DataFrame.union, summaries)
+
+
+def compact_saved_table(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Save the feed with a file per day and year, as daily loads would, compact it, and count each year's files."""
+    events = parse_flat(read_table(spark, data_dir, "daily_lines").select("file_name", "line"))
+    table = SavedTable(spark, new_folder(spark, "daily_events"), "eventyear").create(FLAT_SCHEMA)
+    days = sorted(name for (name,) in events.select("file_name").distinct().collect())
+    day = F.array_position(F.lit(days).cast("array<string>"), F.col("file_name")).cast("int") - 1
+    by_day = events.repartitionById(max(len(days), 1), day).drop("file_name")
+    table.replace_partitions(by_day, lambda year: True, rows_per_file=sys.maxsize)
+
+    # A struct is a join key under which null years meet.
+    year = F.struct("eventyear").alias("year")
+    before = materialize(file_counts(table).select(year, F.col("file_count").alias("files_before")))
+    compact(table, rows_per_file)
+    after = file_counts(table).select(year, F.col("file_count").alias("files_after"), "max_file_rows")
+    totals = table.read().groupBy(year).agg(event_count(), mention_sum())
+    return totals.join(before, "year").join(after, "year").select("year.eventyear", "*").drop("year")
+
+
 def dedupe_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one row per event id, and list how many copies and versions each id had."""
     kept = upkeep.dedupe_events(world_events(spark, data_dir), output_folder(spark, output, "deduped")).accepted

@@ -72,7 +72,6 @@ _RECORD = {
 
 # Columns are the keys in lower case, except for the two that are also SQL keywords.
 _COLUMN_NAMES = {"Day": "eventday", "Year": "eventyear"}
-ARCHIVE_NAMES = {name: key for key, name in _COLUMN_NAMES.items()}
 
 
 @dataclass(frozen=True)
@@ -123,6 +122,7 @@ FIELDS = _list_fields()
 NUMBER_FIELDS = tuple(field for field in FIELDS if field.is_number)
 NESTED_FIELDS = tuple(field for field in FIELDS if field.name != "sourceurl")
 EVENT_COLUMNS = [field.name for field in FIELDS]
+ARCHIVE_NAMES = {field.name: field.key for field in FIELDS}
 
 FLAT_SCHEMA = StructType([StructField(field.name, field.data_type) for field in FIELDS])
 JSON_SCHEMA = StructType([StructField(field.key, field.data_type) for field in FIELDS])

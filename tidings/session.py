@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # None of these changes a result, so they are safe to apply to a session that the caller owns.
 _TUNING = {
@@ -20,8 +20,10 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Event rows compress so well that a megabyte of shuffle data is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark counts opening a file as 4 MB of reading, but parsing compressed text is so slow that it is
+    # worth 64 kB. At the usual rate, the largest files of a folder would all go to its first task.
+    "spark.sql.files.openCostInBytes": "64k",
 }
-_SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 1 << 20, 64 << 20
 
 
 def build_session(
@@ -65,25 +67,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def even_tasks(rows: DataFrame) -> AbstractContextManager[None]:
-    """Within the ``with`` block, a rebalance of ``rows`` cuts a hot key into enough pieces for all cores.
-
-    Spark aims at tasks of 64 MB. That suits a large table, whose tasks far outnumber the cores, and
-    is left alone there. A smaller table would wait for the one task that holds its hot key.
-    """
-    spark = rows.sparkSession
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    share = max(estimate // spark.sparkContext.defaultParallelism, _SMALLEST_TASK_BYTES)
-    is_small = share < _USUAL_TASK_BYTES
-    return session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share)} if is_small else {})
-
-
-def packed_by_size(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the ``with`` block, files are shared out among tasks by their size and hardly by their number.
-
-    Spark counts opening a file as 4 MB of reading, but parsing compressed text is so slow that it is
-    worth 64 kB. At the usual rate, the largest files of a folder would all go to its first task.
-    """
-    return session_settings(spark, {"spark.sql.files.openCostInBytes": "64k"})

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.session import even_tasks
+from tidings.sources.archives import open_file_system
+from tidings.sources.raw_files import PARTS_PREFIX
 from tidings.storage.folder import Folder, literal_path
 
 # Executors receive this module's functions with each task and need no copy of the package.
@@ -37,8 +38,7 @@ def write_parts(lines: DataFrame, folder: str, compression: str, mode: str = "er
     keys = [name for name in ("file_name", "block") if name in lines.columns]
     balanced = lines.select(*keys, "line").hint("rebalance", *keys).select("file_name", "line")
     writer = balanced.write.mode(mode).partitionBy("file_name").option("maxRecordsPerFile", LINES_PER_PART)
-    with even_tasks(lines):
-        writer.text(folder, compression=compression)
+    writer.text(folder, compression=compression)
 
 
 def write_raw_folder(lines: DataFrame, folder: str) -> str:
@@ -52,6 +52,23 @@ def write_raw_folder(lines: DataFrame, folder: str) -> str:
     return folder.rstrip("/") + "/"
 
 
+def write_ordinary_files(lines: DataFrame, folder: str) -> str:
+    """Like ``write_raw_folder``, but as ordinary files such as ``2005.csv.gz``, in a new folder.
+
+    A file stays in parts if it is too large for one task to write, or if its name is not a plain one.
+    """
+    parts = Folder(lines.sparkSession, write_raw_folder(lines, f"{folder}/parts"))
+    files = Folder(lines.sparkSession, f"{folder}/files")
+    files.create()
+    for entry in parts.entries():
+        name = entry.name.removeprefix(PARTS_PREFIX)
+        if re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_-]*\.csv(\.gz)?", name) and len(found := parts.entries(entry.name)) == 1:
+            parts.move(f"{entry.name}/{found[0].name}", name, into=files)
+        elif entry.is_folder:
+            parts.move(entry.name, entry.name, into=files)
+    return files / ""
+
+
 def write_even_chunks(lines: DataFrame, folder: str, chunk_count: int) -> DataFrame:
     """Deal the lines out in turn to ``chunk_count`` gzip files; return ``(chunk_number, line)`` as stored."""
     if chunk_count < 1:
@@ -76,11 +93,7 @@ def write_archive_files(archives: DataFrame, folder: str) -> str:
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    scheme, _, location = folder_uri.partition(":")
-    if scheme == "file":
-        files, folder = fs.LocalFileSystem(), location
-    else:
-        files, folder = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, '/:@')}")
+    files, folder = open_file_system(folder_uri)
     for batch in batches:
         for archive_id, name, content in zip(*batch.columns):
             stem = quote(name.as_py().removesuffix(".zip"), safe="")

@@ -8,9 +8,11 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
-from urllib.parse import unquote
+from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,78 +25,87 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHARACTERS_PER_BATCH = 8 << 20
 _CHARACTERS_PER_BLOCK = 256 << 20
 _UNZIPPED = pa.schema(
-    [("archive_name", pa.string()), ("block", pa.int32()), ("line", pa.string()), ("error", pa.string())]
+    {"archive": pa.string(), "block": pa.int32(), "line": pa.string(), "line_count": pa.int64(), "error": pa.string()}
 )
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row ``(archive_name, period, length, content)`` per file of a download folder.
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """One row ``(archive_name, period, length, modified, path)`` per file of a download folder. None is opened.
 
-    A file is opened only if ``content`` is used, and a filter on ``period`` skips whole files.
-    Spark limits a file to 2 GiB.
+    The rows are shared out among tasks by the files' sizes, and a filter on ``period`` skips whole files.
     """
     files = spark.read.format("binaryFile").load(folder)
-    archives = files.select(percent_decoded("_metadata.file_name").alias("archive_name"), "length", "content")
+    name = percent_decoded("_metadata.file_name").alias("archive_name")
+    archives = files.select(name, "length", F.unix_millis("modificationTime").alias("modified"), "_metadata.file_path")
     listed = files.inputFiles()
     if files.count() < len(listed):
         # The scan leaves out files of no length, but an empty download must be reported as bad.
-        names = spark.createDataFrame(pa.table({"archive_name": [unquote(path.rpartition("/")[2]) for path in listed]}))
-        empty = names.join(archives, "archive_name", "left_anti")
-        archives = archives.union(empty.select("archive_name", F.lit(0), F.lit(b"")))
-    return archives.select("archive_name", period_of("archive_name").alias("period"), "length", "content")
+        names = [unquote(path.rpartition("/")[2]) for path in listed]
+        empty = spark.createDataFrame(pa.table({"archive_name": names, "path": listed}))
+        empty = empty.join(archives, "archive_name", "left_anti")
+        archives = archives.union(empty.select("archive_name", F.lit(0), F.lit(0), "path"))
+    period, path = period_of("archive_name").alias("period"), percent_decoded("file_path").alias("path")
+    return archives.select("archive_name", period, "length", "modified", path)
 
 
-def unzip(archives: DataFrame) -> DataFrame:
-    """The lines of all '.csv' members, and after them one receipt per archive, whose ``line`` is null.
+def unzip(archives: DataFrame, key: str = "archive_name") -> DataFrame:
+    """``(archive, block, line, line_count, error)``: the lines of all '.csv' members, then a receipt per archive.
 
-    An archive that cannot be read to its end gives no lines, and its receipt has an ``error``.
-    ``block`` cuts an archive's lines into runs of bounded size, by which a large one can be spread.
+    Archives are streamed from their ``path``, whatever their size, or else taken from a column ``content``. Each is
+    inflated once. ``archive`` holds its ``key``, and ``block`` cuts its lines into runs of bounded size.
+    A receipt has no ``line``. If it has an ``error``, the lines before it are a fragment and must not be used.
     """
-    schema = "archive_name string, block int, line string, error string"
-    rows = archives.select("archive_name", "content").mapInArrow(_unzip_batches, schema)
-    return rows.withColumn("period", period_of("archive_name"))
+    source = archives.select(F.col(key).cast("string"), "path" if "path" in archives.columns else "content")
+    return source.mapInArrow(_unzip_batches, "archive string, block int, line string, line_count long, error string")
+
+
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an unescaped Hadoop path, for use in tasks, and the path within it."""
+    scheme, _, location = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + location.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, '/:@')}")
 
 
 def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for name, content in zip(batch["archive_name"].to_pylist(), batch["content"]):
-            data = io.BytesIO(content.as_py())
-            error = _find_damage(data)
-            if error is None:
-                characters = 0
-                for text in _member_texts(data):
-                    yield _rows(name, characters // _CHARACTERS_PER_BLOCK, text.removesuffix("\n").split("\n"), None)
-                    characters += len(text)
-            yield _rows(name, 0, [None], error)
-
-
-def _find_damage(data: io.BytesIO) -> str | None:
-    """Read the archive once without keeping anything, so that a bad one never emits half its lines."""
+        for key, source in zip(*batch.columns):
+            # A file that cannot be opened fails the task, which is tried again; it does not count as damaged.
+            with _open(source.as_py()) as data:
+                yield from _unzip_one(key.as_py(), data)
+
+
+def _open(source: str | bytes) -> BinaryIO:
+    if isinstance(source, bytes):
+        return io.BytesIO(source)
+    files, path = open_file_system(source)
+    return files.open_input_file(path)
+
+
+def _unzip_one(key: str, data: BinaryIO) -> Iterator[pa.RecordBatch]:
+    characters = line_count = 0
     try:
-        with zipfile.ZipFile(data) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as stream:
-                    while stream.read(_CHARACTERS_PER_BATCH):
-                        pass
+        for text in _member_texts(data):
+            lines = text.removesuffix("\n").split("\n")
+            yield _rows(lines, archive=key, block=characters // _CHARACTERS_PER_BLOCK)
+            characters, line_count = characters + len(text), line_count + len(lines)
     except _DAMAGE as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+        yield _rows([None], archive=key, block=0, line_count=0, error=f"{type(error).__name__}: {error}")
+    else:
+        yield _rows([None], archive=key, block=0, line_count=line_count)
 
 
-def _member_texts(data: io.BytesIO) -> Iterator[str]:
-    """Runs of whole lines, with every kind of line end as a line feed."""
+def _member_texts(data: BinaryIO) -> Iterator[str]:
+    """Runs of whole lines, with every kind of line end as a line feed. Other members are only checked."""
     with zipfile.ZipFile(data) as archive:
         for member in archive.infolist():
-            if member.filename.endswith(".csv"):
-                with io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline=None) as stream:
-                    while text := stream.read(_CHARACTERS_PER_BATCH):
+            with io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline=None) as stream:
+                while text := stream.read(_CHARACTERS_PER_BATCH):
+                    if member.filename.endswith(".csv"):
                         yield text + stream.readline()
 
 
-def _rows(name: str, block: int, lines: list[str | None], error: str | None) -> pa.RecordBatch:
-    def repeated(value, field: str) -> pa.Array:
-        return pa.repeat(pa.scalar(value, _UNZIPPED.field(field).type), len(lines))
-
-    columns = [repeated(name, "archive_name"), repeated(block, "block"), pa.array(lines, pa.string())]
-    return pa.record_batch([*columns, repeated(error, "error")], schema=_UNZIPPED)
+def _rows(lines: list[str | None], **shared) -> pa.RecordBatch:
+    columns = {field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), len(lines)) for field in _UNZIPPED}
+    return pa.record_batch(columns | {"line": pa.array(lines, pa.string())}, schema=_UNZIPPED)

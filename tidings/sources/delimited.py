@@ -5,13 +5,31 @@ Spark's CSV reader cannot do this: it turns empty strings into null and skips bl
 
 from __future__ import annotations
 
+from fractions import Fraction
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidings.functions.fields import field_at, quoted, split_fields, value_or_null
-from tidings.schema import as_schema
+from tidings.functions.fields import field_at, finite_or_null, quoted, split_fields, value_or_null
+from tidings.schema import BIGINT, DOUBLE, as_schema
 
 FIELD_ARRAY = "_fields"
+_NUMBER_TYPES = {"bigint": BIGINT, "double": DOUBLE}
+
+
+class InferredColumn(NamedTuple):
+    """``misfit_count`` counts the filled fields that do not fit the type, and so load as null."""
+
+    column_name: str
+    field_position: int
+    data_type: str
+    filled_count: int
+    misfit_count: int
+
+
+InferredColumns = list[InferredColumn]
 
 
 def split_lines(lines: DataFrame, width: int | None = None) -> DataFrame:
@@ -45,3 +63,40 @@ def parse_delimited(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """
     schema = as_schema(schema)
     return split_lines(lines, len(schema)).selectExpr(*other_columns(lines), *typed_fields(schema))
+
+
+def infer_columns(lines: DataFrame, header: str, min_share: float = 0.95) -> InferredColumns:
+    """A type for each name in the tab-delimited ``header``, from one pass over all lines.
+
+    A column is bigint if ``min_share`` of its filled fields are integers, else double if that many are finite
+    numbers, else string. A field with a leading zero, such as the code ``040``, is no number.
+    """
+    names = header.rstrip("\r\n").split("\t")
+    fields = split_lines(lines, len(names)).select(F.posexplode(F.slice(FIELD_ARRAY, 1, len(names))))
+    fitting = (F.count(F.expr(_number_or_null("col", name))).alias(name) for name in _NUMBER_TYPES)
+    counts = {row.pos: row for row in fields.where("col != ''").groupBy("pos").agg(F.count("*"), *fitting).collect()}
+
+    def column(position: int, name: str) -> InferredColumn:
+        filled = counts[position][1] if position in counts else 0
+        for type_name in _NUMBER_TYPES if filled else ():
+            if counts[position][type_name] >= Fraction(str(min_share)) * filled:
+                return InferredColumn(name, position, type_name, filled, filled - counts[position][type_name])
+        return InferredColumn(name, position, "string", filled, 0)
+
+    return [column(position, name) for position, name in enumerate(names)]
+
+
+def parse_inferred(lines: DataFrame, columns: InferredColumns) -> DataFrame:
+    """Replace ``line`` by the inferred columns, with null for each misfit. No line is dropped."""
+
+    def value(column: InferredColumn) -> str:
+        field = field_at(FIELD_ARRAY, column.field_position)
+        return field if column.data_type == "string" else _number_or_null(field, column.data_type)
+
+    values = (f"{value(column)} AS {quoted(column.column_name)}" for column in columns)
+    return split_lines(lines, len(columns)).selectExpr(*other_columns(lines), *values)
+
+
+def _number_or_null(field: str, type_name: str) -> str:
+    number = value_or_null(field, _NUMBER_TYPES[type_name])
+    return rf"CASE WHEN {field} NOT RLIKE r'\A0[0-9]' THEN {finite_or_null(number) if type_name == 'double' else number} END"

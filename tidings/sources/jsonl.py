@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, VariantType
 
 from tidings.functions.fields import quoted
-from tidings.functions.json_text import STRICT, fits, is_json_object, kind_of
+from tidings.functions.json_text import STRICT, fits, is_json_object, kind_of, without_nested_content
+from tidings.operators.ranking import number_per_group
 from tidings.schema import as_schema
 from tidings.sources.delimited import other_columns
+from tidings.storage.scratch import materialize
 
-MAX_INFERRED_COLUMNS = 10_000
-COLUMN_REPORT_SCHEMA = "column_name string, column_position int, data_type string, non_null_count bigint"
+OTHER_KEYS = "_other_keys"
+# The field in which Spark reports a line that it could read only in part. No ordinary key has this name.
+_UNREADABLE = "\0unreadable"
 
 
 @dataclass(frozen=True)
@@ -38,34 +41,43 @@ def parse_json(lines: DataFrame, schema: StructType | str, names: Sequence[str]
     """
     schema = as_schema(schema)
     values = [f"_value{position}" for position in range(len(schema))]
-    is_good = " AND ".join(["_is_object", *(fits(value, field.dataType) for value, field in zip(values, schema))])
+    kinds_fit = (fits(value, field.dataType) for value, field in zip(values, schema))
+    is_good = " AND ".join(["_is_object", "_unreadable IS NULL", *kinds_fit])
     return _with_values(lines.withColumn("_is_object", is_json_object("line")), schema).selectExpr(
         *other_columns(lines), "line", f"{is_good} AS is_good", *_typed_values(schema, names or schema.names)
     )
 
 
-def infer_table(lines: DataFrame) -> InferredTable:
+def infer_table(lines: DataFrame, max_columns: int = 1000) -> InferredTable:
     """Load the lines that are JSON objects, with one column per key, in code point order.
 
     A column is bigint, double or boolean if all its values are, and otherwise string. Spark's own
     inference differs: it invents a column for bad lines, lets '' pass as a number, drops keys that
     only hold empty objects and refuses keys that differ in case.
+
+    The report in ``columns`` has a row for every key, however many there are. Spark cannot plan very wide tables,
+    so beyond the ``max_columns`` most used keys, values go as text into one map column, ``_other_keys``.
     """
     objects = lines.where(is_json_object("line")).select("line")
-    found = _count_keys(objects).limit(MAX_INFERRED_COLUMNS + 1).collect()
-    if len(found) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"the lines have more than {MAX_INFERRED_COLUMNS} different keys, too many for a table")
-    found.sort(key=lambda row: row.column_name)
+    keys = materialize(_count_keys(objects), "keys")
+    found = keys.orderBy(F.desc("non_null_count"), "column_name").limit(max_columns + 1).collect()
+    widest = sorted(found[:max_columns])
 
-    types = {name: DataType.fromDDL(name) for name in {row.data_type for row in found}}
-    schema = StructType([StructField(row.column_name, types[row.data_type]) for row in found])
-    rows = _with_values(objects, schema).selectExpr(*_typed_values(schema, schema.names)) if found else objects.select()
-    report = [(row.column_name, number, row.data_type, row.non_null_count) for number, row in enumerate(found, 1)]
-    return InferredTable(rows, lines.sparkSession.createDataFrame(report, COLUMN_REPORT_SCHEMA))
+    types = {name: DataType.fromDDL(name) for name in {row.data_type for row in widest}}
+    schema = StructType([StructField(row.column_name, types[row.data_type]) for row in widest])
+    columns = [F.expr(value) for value in _typed_values(schema, schema.names)]
+    if len(found) > max_columns:
+        members = F.from_json("line", "map<string, string>", STRICT)
+        columns.append(F.map_filter(members, lambda key, _: ~key.isin(schema.names)).alias(OTHER_KEYS))
+    numbered = number_per_group(keys.withColumn("all", F.lit(0)), ["all"], ["column_name"], "column_position")
+    report = numbered.select("column_name", F.col("column_position").cast("int"), "data_type", "non_null_count")
+    return InferredTable(_with_values(objects, schema).select(columns), report)
 
 
 def _count_keys(objects: DataFrame) -> DataFrame:
-    parsed = objects.select(F.from_json("line", "map<string, variant>", STRICT).alias("object"))
+    # A variant cannot hold an object with a repeated key. Of a nested value only the kind matters here.
+    attempts = (F.from_json(text, "map<string, variant>", STRICT) for text in ("line", without_nested_content("line")))
+    parsed = objects.select(F.explode(F.array(F.coalesce(*attempts))).alias("object"))
     members = parsed.selectExpr(
         """
         inline(CASE WHEN size(array_distinct(map_keys(object))) = size(object) THEN map_entries(object)
@@ -89,10 +101,11 @@ def _count_keys(objects: DataFrame) -> DataFrame:
 
 def _with_values(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add each key's value as a variant, named by position because keys may differ only in case."""
-    variants = StructType([StructField(field.name, VariantType()) for field in schema])
+    variants = StructType([StructField(field.name, VariantType()) for field in schema]).add(_UNREADABLE, StringType())
     values = [f"_value{position}" for position in range(len(schema))]
     # As in `split_lines`, the generator keeps the optimizer from parsing a line more than once.
-    return lines.select("*", F.inline(F.array(F.from_json("line", variants, STRICT))).alias(*values))
+    parsed = F.from_json("line", variants, {**STRICT, "columnNameOfCorruptRecord": _UNREADABLE})
+    return lines.select("*", F.inline(F.array(parsed)).alias(*values, "_unreadable"))
 
 
 def _typed_values(schema: StructType, names: Sequence[str]) -> list[str]:

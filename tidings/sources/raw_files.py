@@ -8,8 +8,10 @@ Any other subfolder, such as ``2005/``, is chosen by its own name and stands for
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 from urllib.parse import unquote
 
@@ -28,9 +30,17 @@ LINES_SCHEMA = "file_name string, line string"
 # are dealt out to one task per this many compressed bytes, which is about 200 MB of text.
 GZIP_BYTES_PER_TASK = 32 << 20
 
+# What Spark, Hadoop, desktops and this library leave among data files.
+_BOOKKEEPING = re.compile(
+    r"_SUCCESS|_temporary|_waves|_spark_metadata|_(started|committed)_.*|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
+    r"|\.DS_Store|\._.*"
+)
+
 
 @dataclass(frozen=True)
 class RawFile:
+    """``name`` is what the file is chosen by: its own, or that of the top subfolder in which it lies."""
+
     name: str
     folder: str
     entry: str
@@ -43,18 +53,36 @@ class RawFile:
 
 
 def list_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
-    """The files of a raw folder. Names that start with '_' or '.' are bookkeeping, not data."""
+    """The files of a raw folder and of its subfolders at any depth, without known bookkeeping."""
     location = Folder(spark, folder)
     if not location.has(""):
         raise FileNotFoundError(f"there is no folder {folder}")
-    files = []
-    for entry in location.entries():
+    return list(_leaves(location, None))
+
+
+def _leaves(folder: Folder, chosen_by: str | None) -> Iterator[RawFile]:
+    for entry in folder.entries():
         if entry.is_folder and entry.name.startswith(PARTS_PREFIX):
             name = unquote(entry.name.removeprefix(PARTS_PREFIX))
-            files.append(RawFile(name, location.path, entry.name, True, 0))
-        elif not entry.name.startswith(("_", ".")):
-            files.append(RawFile(entry.name, location.path, entry.name, False, entry.size))
-    return files
+            yield RawFile(chosen_by or name, folder.path, entry.name, True, 0)
+        elif _BOOKKEEPING.fullmatch(entry.name):
+            continue
+        elif entry.is_folder:
+            yield from _leaves(Folder(folder.spark, folder / entry.name), chosen_by or entry.name)
+        else:
+            yield RawFile(chosen_by or entry.name, folder.path, entry.name, False, entry.size)
+
+
+def refuse_unreadable(files: Sequence[RawFile]) -> None:
+    """Raise for files that Spark would read as garbage or skip without a word."""
+    if zipped := [file.path for file in files if file.entry.lower().endswith(".zip")]:
+        raise ValueError(f"Spark would read zip archives as garbage; unpack them first: {', '.join(zipped)}")
+    if hidden := [file.path for file in files if file.entry.startswith(("_", "."))]:
+        raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename them: {', '.join(hidden)}")
+
+
+def _is_oversized(file: RawFile, gzip_bytes_per_task: int | None) -> bool:
+    return bool(gzip_bytes_per_task) and file.entry.endswith(".gz") and file.size > gzip_bytes_per_task
 
 
 def scan_files(spark: SparkSession, files: Sequence[RawFile], gzip_bytes_per_task: int | None = None) -> DataFrame:
@@ -63,29 +91,61 @@ def scan_files(spark: SparkSession, files: Sequence[RawFile], gzip_bytes_per_tas
     Pass ``gzip_bytes_per_task`` when real work follows: larger gzip files are then spread over
     several tasks. Only their lines are shuffled.
     """
-    if zipped := [file.name for file in files if file.name.lower().endswith(".zip")]:
-        raise ValueError(f"Spark would read zip archives as garbage; unpack them first: {', '.join(zipped)}")
-
-    def is_oversized(file: RawFile) -> bool:
-        return bool(gzip_bytes_per_task) and file.name.endswith(".gz") and file.size > gzip_bytes_per_task
-
+    refuse_unreadable(files)
     scans = [
         _scan_parts(spark, folder, [file for file in files if file.in_parts and file.folder == folder])
         for folder in sorted({file.folder for file in files if file.in_parts})
     ]
-    if ordinary := [file for file in files if not file.in_parts and not is_oversized(file)]:
+    if ordinary := [file for file in files if not file.in_parts and not _is_oversized(file, gzip_bytes_per_task)]:
         scans.append(_scan_whole(spark, ordinary))
-    if oversized := [file for file in files if is_oversized(file)]:
+    if oversized := [file for file in files if _is_oversized(file, gzip_bytes_per_task)]:
         tasks = math.ceil(sum(file.size for file in oversized) / gzip_bytes_per_task)
         scans.append(_scan_whole(spark, oversized).repartition(tasks))
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], LINES_SCHEMA)
 
 
 def scan_folder(spark: SparkSession, folder: str, gzip_bytes_per_task: int | None = None) -> DataFrame:
-    """Every line of a raw folder, whatever its files are called."""
+    """Every line of a raw folder, whatever its files are called.
+
+    A path such as ``/raw/2006*``, which is no folder, stands for the files that ``scan_patterns`` picks.
+    """
+    parent, _, pattern = str(folder).rpartition("/")
+    if re.search(r"[*?\[{]", pattern) and not Folder(spark, folder).has(""):
+        return scan_patterns(spark, parent or ".", [pattern], gzip_bytes_per_task=gzip_bytes_per_task)
     return scan_files(spark, list_raw_files(spark, folder), gzip_bytes_per_task)
 
 
+def scan_patterns(
+    spark: SparkSession,
+    folder: str,
+    patterns: Sequence[str],
+    allow_unmatched: bool = False,
+    gzip_bytes_per_task: int | None = None,
+) -> DataFrame:
+    """The lines of the files whose whole name matches a pattern, each file once. Others are never opened.
+
+    ``*`` stands for any run of characters, ``?`` for one, ``[0-4]`` for one of a range and ``{a,b}`` for one of
+    the alternatives; case matters. A pattern without files is usually a mistake, and an error unless it is allowed.
+    """
+    files = list_raw_files(spark, folder)
+    matches = {
+        pattern: {file for each in _alternatives(pattern) for file in files if fnmatchcase(file.name, each)}
+        for pattern in patterns
+    }
+    if (unmatched := [pattern for pattern, found in matches.items() if not found]) and not allow_unmatched:
+        raise FileNotFoundError(f"{folder} has no files for {', '.join(unmatched)}")
+    chosen = set().union(*matches.values())
+    return scan_files(spark, [file for file in files if file in chosen], gzip_bytes_per_task)
+
+
+def _alternatives(pattern: str) -> list[str]:
+    braces = re.search(r"\{([^{}]*)\}", pattern)
+    if not braces:
+        return [pattern]
+    choices = (pattern[: braces.start()] + choice + pattern[braces.end() :] for choice in braces[1].split(","))
+    return [each for choice in choices for each in _alternatives(choice)]
+
+
 def scan_folders(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Several raw folders as one input, duplicates kept. ``source`` holds each line's key in ``folders``."""
     scans = [
@@ -118,12 +178,24 @@ def scan_years(
     return scan_files(spark, files, GZIP_BYTES_PER_TASK)
 
 
-def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw folder as a stream of ``(file_name, line)``, in which each file appears once."""
+def stream_folder(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, gzip_bytes_per_task: int | None = None
+) -> DataFrame:
+    """A raw folder as a stream of ``(file_name, line)``, in which each file appears once.
+
+    It is checked like a scan, and a zip archive that turns up later stops the stream before its batch is saved.
+    If the folder holds a gzip file above ``gzip_bytes_per_task``, the lines of each batch are dealt out anew.
+    """
+    files = list_raw_files(spark, folder)
+    refuse_unreadable(files)
     reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
     whole_name = F.regexp_extract("_metadata.file_path", rf"/{PARTS_PREFIX}([^/]*)/[^/]*\z", 1)
     name = F.when(whole_name != "", percent_decoded(whole_name)).otherwise(F.col("_metadata.file_name"))
-    return reader.text(folder).select(percent_decoded(name).alias("file_name"), F.col("value").alias("line"))
+    refusal = F.raise_error(F.concat(F.lit("unpack this zip archive first: "), "_metadata.file_path"))
+    line = F.when(F.col("_metadata.file_name").ilike("%.zip"), refusal).otherwise(F.col("value"))
+    lines = reader.text(literal_path(folder)).select(percent_decoded(name).alias("file_name"), line.alias("line"))
+    oversized = sum(file.size for file in files if _is_oversized(file, gzip_bytes_per_task))
+    return lines.repartition(math.ceil(oversized / gzip_bytes_per_task)) if oversized else lines
 
 
 def _scan_whole(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
