@@ -46,7 +46,7 @@ def documents(spark, rows, partitions=3):
 
 def write_documents(folder, rows):
     """A data folder with ``(doc_id, text, lang)`` rows as its documents."""
-    names = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    names = {"doc_id": pa.int64(), **dict.fromkeys(["text", "lang", "source"], pa.string()), "n_chars": pa.int64()}
     full = [dict(zip(names, (*row, None, None if row[1] is None else len(row[1])))) for row in rows]
     Path(folder).mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(full, pa.schema(names)), f"{folder}/documents.parquet")

@@ -20,7 +20,8 @@ from tidings.llm.tokens import pack_ids
 
 
 def ranks_in(name):
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(tokenizer_file(name)).open("rb"))}
+    lines = Path(tokenizer_file(name)).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def encoder(name, pattern=SPLIT_PATTERN):

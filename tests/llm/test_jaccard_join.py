@@ -15,7 +15,8 @@ from tidings.llm.shingles import Similarity
 def groups_by_hand(rows, similarity):
     def shingles(text):
         words = (text or "").encode().lower().split()
-        return {tuple(words[i : i + similarity.words]) for i in range(max(len(words) - similarity.words + 1, 1)) if words}
+        starts = range(max(len(words) - similarity.words + 1, 1))
+        return {tuple(words[i : i + similarity.words]) for i in starts if words}
 
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     group = {doc_id: doc_id for doc_id, _ in sets}
@@ -54,7 +55,8 @@ def test_components_of_a_corpus(spark, corpus_dir, texts):
 def test_no_link_is_lost_at_any_boundary(spark, monkeypatch, similarity, vocabulary, boundary):
     monkeypatch.setattr(jaccard_join, "_LANE_MEMBERS", 3)
     texts = mutated_texts(vocabulary, 400, vocabulary)
-    rows = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS]) + [(0, texts[0]), (1, texts[2]), (None, texts[3]), (None, texts[3])]
+    rows = numbered([*texts, *ODD_TEXTS, *ODD_TEXTS])
+    rows += [(0, texts[0]), (1, texts[2]), (None, texts[3]), (None, texts[3])]
     assert_rows(near_duplicate_groups(documents(spark, rows), similarity, boundary), groups_by_hand(rows, similarity))
 
 

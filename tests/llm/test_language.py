@@ -20,7 +20,8 @@ def labelled(count):
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    network, windows, labels = ByteNetwork(3, random), random.integers(97, 123, (4, 40)).astype(np.uint8), np.arange(4) % 3
+    network = ByteNetwork(3, random)
+    windows, labels = random.integers(97, 123, (4, 40)).astype(np.uint8), np.arange(4) % 3
 
     def loss():
         return -np.log(network.probabilities(windows)[np.arange(4), labels].astype(float)).mean()
@@ -44,7 +45,8 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     rows = labelled(30)
     relabelled = [(i, text, "cc" if zlib.crc32(str(i).encode()) % 5 == 0 else lang) for i, text, lang in rows]
     first = plans.language_predictions(spark, write_documents(tmp_path / "first", rows))
-    assert_rows(plans.language_predictions(spark, write_documents(tmp_path / "second", relabelled[::-1])), rows_of(first))
+    second = plans.language_predictions(spark, write_documents(tmp_path / "second", relabelled[::-1]))
+    assert_rows(second, rows_of(first))
 
 
 def test_whole_texts_decide_and_odd_rows_are_defined(spark):
@@ -59,6 +61,9 @@ def test_whole_texts_decide_and_odd_rows_are_defined(spark):
     assert [(row.lang, round(row.score, 1)) for row in found if row.doc_id is None] == [("bb", 0.9)] * 2
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(1, "a", None)], [("und", 0.0)]), ([(1, "a", "aa")], [("aa", 1.0)])])
+@pytest.mark.parametrize(
+    "rows, expected", [([], []), ([(1, "a", None)], [("und", 0.0)]), ([(1, "a", "aa")], [("aa", 1.0)])]
+)
 def test_tables_with_no_language_or_one(spark, tmp_path, rows, expected):
-    assert_rows(plans.language_predictions(spark, write_documents(tmp_path, rows)).select("lang_pred", "score"), expected)
+    predictions = plans.language_predictions(spark, write_documents(tmp_path, rows))
+    assert_rows(predictions.select("lang_pred", "score"), expected)

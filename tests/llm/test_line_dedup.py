@@ -36,8 +36,9 @@ def test_digests_of_a_corpus(spark, corpus_dir, texts):
 
 def test_hot_lines_near_misses_repeated_rows_and_null_ids(spark):
     chance = random.Random(0)
-    lines = ["Hot line of all", " HOT LINE OF ALL\r", "Ünïcode Line 1", "ünïcode Line 1", "Ünïcode LINE 1", " Hot line of all"]
-    lines += ["nine char", "ten  chars", "😀" * 9, "", *(f"rarer line {number}" for number in range(150))]
+    lines = ["Hot line of all", " HOT LINE OF ALL\r", "Ünïcode Line 1", "ünïcode Line 1", "Ünïcode LINE 1"]
+    lines += ["\u00a0Hot line of all", "nine char", "ten  chars", "😀" * 9, ""]
+    lines += [f"rarer line {number}" for number in range(150)]
     texts = ["\n".join(chance.choices(lines[:10] * 15 + lines, k=chance.randint(1, 12))) for _ in range(200)]
     rows = numbered([*texts, *ODD_TEXTS, "\n".join(chance.choices(lines, k=20_000))])
     rows += [rows[0], rows[50], (3, texts[70]), (None, texts[1]), (None, "only without id"), (None, "only without id")]

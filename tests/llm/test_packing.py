@@ -39,16 +39,18 @@ def test_the_pieces_of_a_corpus(spark, corpus_dir, word_ids):
 def test_all_three_limits_hold_across_windows(spark, max_gap):
     chance, limits = random.Random(0), Limits(tokens=100, segments=4, loss_tokens=40)
     sizes = [(chance.choice([0, 5, 30, 60, 250]), chance.choice([1, 8, 35, 90])) for _ in range(300)]
-    rows = [(i, pack_ids(range(prompt + answer)), bytes(prompt) + b"\1" * answer) for i, (prompt, answer) in enumerate(sizes)]
+    masks = [bytes(prompt) + b"\1" * answer for prompt, answer in sizes]
+    rows = [(i, pack_ids(range(len(mask))), mask) for i, mask in enumerate(masks)]
     pieces = pack_examples(frame(spark, rows, EXAMPLES), limits, "mask", max_gap, window=37).collect()
 
     for sequence in grouped(pieces, "sequence_id", "offset").values():
         assert len(sequence) <= 4 and sum(piece.length for piece in sequence) <= 100
         assert sum(piece.loss_tokens for piece in sequence) == sum(sum(piece.loss_mask) for piece in sequence) <= 40
     by_example = grouped(pieces, "doc_id", "start")
-    assert [(i, b"".join(p.ids for p in own), b"".join(p.loss_mask for p in own)) for i, own in sorted(by_example.items())] == rows
-    if max_gap is None:
-        assert all(len(by_example[i]) == 1 for i, (prompt, answer) in enumerate(sizes) if prompt + answer <= 100 and answer <= 40)
+    for i, ids, mask in rows:
+        own = by_example[i]
+        assert (b"".join(piece.ids for piece in own), b"".join(piece.loss_mask for piece in own)) == (ids, mask)
+        assert len(own) == 1 or max_gap is not None or len(mask) > 100 or sum(mask) > 40
 
 
 def test_examples_that_complement_each_other_share_a_sequence(spark):
@@ -60,12 +62,13 @@ def test_examples_that_complement_each_other_share_a_sequence(spark):
 
 def test_equal_lengths_are_cut_to_fill_the_gaps_and_a_second_run_agrees(spark):
     examples = frame(spark, [(i, pack_ids([i] * 55), None) for i in range(200)], EXAMPLES)
-    first, second = (sorted(pack_examples(each, Limits(100), max_gap=0).collect()) for each in (examples, examples.repartition(7)))
+    runs = (pack_examples(each, Limits(100), max_gap=0) for each in (examples, examples.repartition(7)))
+    first, second = (sorted(run.collect()) for run in runs)
     assert first == second and len({piece.sequence_id for piece in first}) == 110
 
 
 def test_odd_rows_and_assembled_sequences(spark):
-    rows = [(1, None, None), (2, b"", None), (3, pack_ids([7, 8]), b"\0"), (3, pack_ids([7, 8]), b"\0"), (None, pack_ids([9]), None)]
+    rows = [(1, None, None), (2, b"", None), *[(3, pack_ids([7, 8]), b"\0")] * 2, (None, pack_ids([9]), None)]
     examples = frame(spark, rows, EXAMPLES).selectExpr("*", "0 AS start", "0 AS n", "0 AS turn")
     [sequence] = assemble_sequences(pack_examples(examples, Limits(7), "mask"), 7, pad_id=3).collect()
     assert (sequence.ids, sequence.segment_lengths) == (pack_ids([7, 8, 7, 8, 9, 3, 3]), [2, 2, 1])

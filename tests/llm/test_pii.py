@@ -18,6 +18,7 @@ from tidings.llm.pii_examples import CUE_WORDS, planted_examples
 from tidings.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 
 LINES = prose(0, 4000).split("\n")
+FRAGMENTS = [*"a@.._+- (😀", "0", "12", "255", "256", "1.2.3", "b.c", "4111111111111111"]
 
 
 def spans_by_hand(text):
@@ -33,7 +34,7 @@ def spans_by_hand(text):
         (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and luhn(digits(match))),
         (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
     ]
-    found = [(*m.span(), i) for i, (pattern, check) in enumerate(rules) for m in re.finditer(pattern, text) if check(m[0])]
+    found = [(*m.span(), i) for i, (form, check) in enumerate(rules) for m in re.finditer(form, text) if check(m[0])]
     return [(PATTERN_KINDS[i], start, end) for start, end, i in sorted(found, key=lambda span: (span[0], span[2]))]
 
 
@@ -47,7 +48,7 @@ def added(tagger, text):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a@.._+- (😀", "0", "12", "255", "256", "1.2.3", "b.c", "4111111111111111"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_patterns_equal_their_plain_form(parts):
     assert pattern_spans("".join(parts)) == spans_by_hand("".join(parts))
 
@@ -64,7 +65,8 @@ def test_beliefs_on_a_tree_are_exact():
     for labels in itertools.product(range(3), repeat=4):
         pairs = sum(field.potentials[kind, labels[a], labels[b]] for kind, ends in enumerate(edges) for a, b in ends.T)
         exact[labels, range(4)] += np.exp(field.weights[labels, range(4)].sum() + pairs)
-    assert field.marginals(Graph(np.arange(4)[None], np.full(4, FREE), edges)) == pytest.approx(exact / exact.sum(axis=0))
+    graph = Graph(np.arange(4)[None], np.full(4, FREE), edges)
+    assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0))
 
 
 def test_evidence_reaches_distant_and_similar_mentions_only_through_the_skip_edges(tagger):

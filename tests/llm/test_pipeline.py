@@ -16,7 +16,8 @@ FOOTER = "\nAll rights are reserved by the publisher."
 
 def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, tmp_path):
     one_line = prose(3, 300).replace("\n", " ")
-    given = [prose(1) + FOOTER, prose(2) + FOOTER, one_line, one_line + " More.", prose(4) + " ada@post.example", prose(1)]
+    given = [prose(1) + FOOTER, prose(2) + FOOTER, one_line, one_line + " More."]
+    given += [prose(4) + " ada@post.example", prose(1)]
     rows = [(doc_id, text, None) for doc_id, text in enumerate([*given, prose(5).upper(), *ODD_TEXTS])]
     ids = defaultdict(bytes)
     for piece in corpus_pipeline.run(spark, write_documents(tmp_path, rows)).orderBy("start").collect():
@@ -24,7 +25,7 @@ def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, tmp_path
 
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     expected = {0: given[0], 1: prose(2), 2: one_line, 4: prose(4) + " [EMAIL]", 5: ""}
-    assert ids == {i: pack_ids([*tokenizer.encode(text, add_special_tokens=False).ids, 1]) for i, text in expected.items()}
+    assert ids == {i: pack_ids([*tokenizer.encode(text).ids, 1]) for i, text in expected.items()}
 
 
 def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark):

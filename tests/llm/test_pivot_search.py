@@ -15,14 +15,16 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 def best_by_hand(vectors, query_ids, k):
     def ranked(query):
-        return sorted((-sum(a * b for a, b in zip(vectors[query], other)), i) for i, other in vectors.items() if i != query)
+        return sorted((-sum(a * b for a, b in zip(vectors[query], vectors[i])), i) for i in vectors if i != query)
 
     return [(query, rank, i, -score) for query in query_ids for rank, (score, i) in enumerate(ranked(query)[:k], 1)]
 
 
 def test_the_sample_embeddings(spark, data_dir):
-    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in stored_rows(data_dir, "embeddings")}
-    assert_rows(plans.best_inner_products(spark, data_dir), best_by_hand(vectors, [i for i in vectors if i % 50 == 0], 5))
+    rows = stored_rows(data_dir, "embeddings")
+    vectors = {row["vec_id"]: [math.floor(256 * x) for x in row["embedding"]] for row in rows}
+    expected = best_by_hand(vectors, [i for i in vectors if i % 50 == 0], 5)
+    assert_rows(plans.best_inner_products(spark, data_dir), expected)
 
 
 def test_ties_copies_and_odd_rows_across_blocks(spark):

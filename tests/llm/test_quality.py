@@ -16,7 +16,8 @@ def counted_by_hand(text):
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
     repeated = len({i + offset for i, window in enumerate(windows) if uses[window] > 1 for offset in range(3)})
-    counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated
     return *counts, len(words) < 50 or 100 * repeated > 50 * len(words)
 
 

@@ -83,7 +83,8 @@ def test_every_letter_that_takes_the_shortcut_is_encoded_as_by_the_library(both_
 def test_digests_of_a_corpus(spark, corpus_dir, word_ids):
     starts = itertools.accumulate((len(ids) + 1 for ids in word_ids.values()), initial=0)
     expected = [
-        (doc_id, start, len(ids) + 1, zlib.crc32(pack_ids([*ids, 2]))) for (doc_id, ids), start in zip(word_ids.items(), starts)
+        (doc_id, start, len(ids) + 1, zlib.crc32(pack_ids([*ids, 2])))
+        for (doc_id, ids), start in zip(word_ids.items(), starts)
     ]
     assert_rows(plans.stored_token_digests(spark, corpus_dir), expected)
 
@@ -96,11 +97,11 @@ def test_files_are_in_order_and_odd_rows_come_back(spark, tmp_path):
         docs = frame(spark, rows, "doc_id bigint, ids binary").selectExpr("*", "1 AS bits", "2 AS record")
         TokenStore(spark, tmp_path).write(docs)
 
-    stored = [row for path in sorted(Path(tmp_path, "records").glob("part-*")) for row in pq.read_table(path).to_pylist()]
+    stored = [row for path in sorted(tmp_path.glob("records/part-*")) for row in pq.read_table(path).to_pylist()]
     assert [row["doc_id"] for row in stored] == [*sorted(row[0] for row in rows if row[0] is not None), None]
     assert sum(len(row["bits"]) for row in stored) < sum(len(ids or b"") for _, ids in rows) / 10
     store = TokenStore(spark, tmp_path)
-    assert_rows(store.read().selectExpr("doc_id", "hex(ids)"), [(doc_id, (ids or b"").hex().upper()) for doc_id, ids in rows])
+    assert_rows(store.read().selectExpr("doc_id", "lower(hex(ids))"), [(i, (ids or b"").hex()) for i, ids in rows])
     starts = itertools.accumulate((row["n_tokens"] for row in stored), initial=0)
     assert_rows(store.index().select("doc_id", "start"), [(row["doc_id"], start) for row, start in zip(stored, starts)])
 

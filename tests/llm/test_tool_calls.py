@@ -22,8 +22,8 @@ def result(call_id, content="ok"):
 
 
 def outline(linked, conv_id):
-    rows = sorted((row for row in linked if row.conv_id == conv_id), key=lambda row: (row.turn or 0, row.step, row.json))
-    return [(row.kind, row.call_id, *row.problems) for row in rows]
+    rows = sorted(linked, key=lambda row: (row.turn or 0, row.step, row.json))
+    return [(row.kind, row.call_id, *row.problems) for row in rows if row.conv_id == conv_id]
 
 
 def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
@@ -50,11 +50,13 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
 
 
 def test_every_fault_is_reported_and_no_row_is_lost(spark):
+    circle = call("a", x="$ref:b") + call("b", x="$ref:a")
+    answer, question = ("tool", result("a")), ("assistant", call("a"))
     conversations = {
-        1: [("assistant", call("a", "g") + call("b", x=10, y=1)), ("tool", result("a"))],
-        2: [("assistant", call("a", x="$ref:b") + call("b", x="$ref:a") + call("c", x="$ref:d")), ("assistant", call("d"))],
-        3: [("tool", result("a")), ("assistant", call("a")), ("assistant", call("a")), ("tool", result("a")), ("tool", result("z"))],
-        4: [("assistant", '<tool_call>{"id": "a"'), ("tool", None), (None, None), ("user", call("a")), ("assistant", "x" * 10**6)],
+        1: [("assistant", call("a", "g") + call("b", x=10, y=1)), answer],
+        2: [("assistant", circle + call("c", x="$ref:d")), ("assistant", call("d"))],
+        3: [answer, question, question, answer, ("tool", result("z"))],
+        4: [("assistant", call("a")[:20]), ("tool", None), (None, None), ("user", call("a")), ("user", "x" * 10**6)],
     }
     rows = [(conv_id, i, *turn) for conv_id, turns in conversations.items() for i, turn in enumerate(turns)]
     rows += [(5, None, "assistant", call("a")), (5, None, "assistant", call("a")), (5, 1, "tool", result("a"))]
@@ -82,7 +84,9 @@ def test_calls_and_results_meet_in_a_hash_join(spark):
     assert "ShuffledHashJoin" in plan_of(tool_calls._links(parts))
 
 
-@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 100 + "]" * 100, "[" * 10**5, "{} x"])
+@pytest.mark.parametrize(
+    "text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 100 + "]" * 100, "[" * 10**5, "{} x"], ids=range(7)
+)
 def test_json_that_has_no_canonical_form_is_refused(text):
     with pytest.raises(ValueError):
         strict_json.parse(text)

@@ -9,7 +9,8 @@ Equal sets are collapsed first. Every other set is entered in lists under signat
 The size that divides the two is chosen by estimated cost. Similar sets always meet in a list, and every link is
 verified on the whole sets. Lists are never expanded into all their pairs: members are first compared with their
 list's leader, and afterwards only with members that are not yet in their group. So any number of near copies of
-one text costs time in proportion to that number. No list, partner or candidate is capped.
+one text costs time in proportion to that number. Only texts that nearly all just miss each other are still
+compared pair by pair, by 512-bit summaries and in many tasks. No list, partner or candidate is capped.
 
 A null text or one without words is linked with nothing. Rows that share a ``doc_id`` count as one document,
 which has the links of all its texts. Rows without an id are linked with nothing and have a null group.
@@ -17,6 +18,7 @@ which has the links of all its texts. Rows without an id are linked with nothing
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ from tidings.llm.common import working_space
 from tidings.llm.shingles import Similarity, count_shingles, parity_distance, short_parity_distance, summary
 from tidings.storage.scratch import materialize, materialize_and_measure, scratch_space
 
+log = logging.getLogger(__name__)
+
 # Meeting another set in a list costs joins and checks, worth about this many list entries.
 _MEETING_COST = 8
 # The lengths of one in so many inverted lists are measured to estimate all meetings.
@@ -56,6 +60,7 @@ def near_duplicate_groups(
 
         if boundary is None:
             boundary = cheapest_boundary(_costs_by_size(sets), similarity)
+            log.info("sets of up to %d shingles are joined by their subsets", boundary)
         links = _ListJoin(docs, sets, similarity).spanning_links(_entries(sets, similarity, boundary))
         groups = connected_components(links.unionByName(copies)).select(F.col("node").alias("doc_id"), "component")
         labelled = summaries.join(groups, "doc_id", "left")

@@ -39,7 +39,8 @@ class ByteNetwork:
             return random.normal(0, 0.2, shape).astype(np.float32)
 
         self.embedding, self.filters = noise(256, _EMBEDDING_SIZE), noise(*self._taps.shape) * self._taps
-        self.filter_bias, self.output, self.output_bias = noise(len(widths)), noise(len(widths), classes), noise(classes)
+        self.filter_bias = noise(len(widths))
+        self.output, self.output_bias = noise(len(widths), classes), noise(classes)
         self.parameters = [self.embedding, self.filters, self.filter_bias, self.output, self.output_bias]
 
     def _responses(self, windows: np.ndarray) -> np.ndarray:
@@ -146,7 +147,8 @@ def _training_windows(docs: DataFrame, sample_size: int, max_languages: int, see
     rank = F.pmod(draw, F.lit(1 << 40)) / (1 << 40) / F.try_element_at(rates, "lang")
     slack = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
     window = F.substring(F.col("text").cast("binary"), F.pmod(F.hash(draw), slack) + 1, WINDOW_BYTES + _REACH - 1)
-    drawn = labelled.where((rank < 1) & _has_letter(F.col("text"))).select(rank.alias("rank"), "lang", window.alias("bytes"))
+    readable = labelled.where((rank < 1) & _has_letter(F.col("text")))
+    drawn = readable.select(rank.alias("rank"), "lang", window.alias("bytes"))
 
     samples: dict[str, list[bytes]] = {}
     for _, lang, piece in drawn.distinct().orderBy("rank", "lang", "bytes").limit(sample_size).collect():

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import tune_for_text
@@ -88,12 +88,13 @@ def pack_examples(
     sized = examples.select(F.col("doc_id").cast("long"), "ids", mask.alias("mask"), id_count("ids").alias("n"))
     starts = F.when(F.col("n") > 0, F.sequence(F.lit(0), F.col("n") - 1, F.lit(limits.tokens)))
     start = F.col("start").cast("int")
+    length = F.least(F.col("n").cast("int") - start, F.lit(limits.tokens))
     pieces = sized.withColumn("start", F.explode(starts)).select(
         "doc_id",
         "start",
         F.col("n").alias("doc_tokens"),
-        F.substring("ids", start * ID_BYTES + 1, limits.tokens * ID_BYTES).alias("ids"),
-        F.substring("mask", start + 1, F.least(F.col("n").cast("int") - start, F.lit(limits.tokens))).alias("loss_mask"),
+        F.substring("ids", start * ID_BYTES + 1, length * ID_BYTES).alias("ids"),
+        F.substring("mask", start + 1, length).alias("loss_mask"),
     )
     turn = F.xxhash64("doc_id", "start", F.crc32("ids"))
     dealt = pieces.withColumn("turn", turn).repartition("turn").sortWithinPartitions("turn", *_Piece._fields)
@@ -120,7 +121,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
     sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").cast("int").alias("used"))
     padded = F.when(F.bit_count("used") == 1, F.col("used")).otherwise(length)
 
-    def joined(name: str):
+    def joined(name: str) -> Column:
         return F.aggregate(F.col("parts")[name], F.lit(b""), lambda done, part: F.concat(done, part))
 
     return sequences.select(

@@ -18,10 +18,11 @@ from tidings.llm.common import text_or_empty
 from tidings.llm.pii_patterns import Span, is_card_number
 
 _TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora")
+_OPENINGS = ("Mr.", "Dr.", "Dear", "name is", "Name:", "Patient:", "signed by", "Regards,\n")
 # The first sentence of a story gives an entity away; the others mention it, or its like, without any cue.
 _NAME_CUES = (
     *(f"{title} {{name:last}}" for title in _TITLES),
-    *(f"{cue} {{name:full}}" for cue in ("Mr.", "Dr.", "Dear", "name is", "Name:", "Patient:", "signed by", "Regards,\n")),
+    *(f"{opening} {{name:full}}" for opening in _OPENINGS),
     "Dear {name:first},",
     "{email}",
     "write to {email}",
@@ -36,7 +37,8 @@ _STORIES = (
 )
 _LOOK_ALIKES = (
     *(f"{cue}{{other:last}}" for cue in ("", "in ", "the ", "by ", "is ", "Title: ")),
-    *("{other:full}", "the {other:full}", "{other:shout}", "{other:shout} {other:shout}", "{other:year}", "in {other:year}"),
+    *("{other:full}", "the {other:full}", "{other:shout}", "{other:shout} {other:shout}"),
+    *("{other:year}", "in {other:year}"),
     *("{other:typo}", "order {other:typo}", "{other:tail}", "part {other:tail}", "Version {other:version}"),
     *("commit {other:secret}", "{other:secret}", 'sha1 = "{other:secret}"', "page {other:small}", "call {other:small}"),
 )

@@ -49,5 +49,6 @@ def pattern_spans(text: str) -> list[Span]:
         ips = (match for match in _IP.finditer(text) if match[1])
         found += [Span("ip", *match.span()) for match in ips if all(map(_is_octet, match[0].split(".")))]
         found += [Span("card", *match.span()) for match in _CARD.finditer(text) if is_card_number(digits_of(match[0]))]
-        found += [Span("phone", *match.span()) for match in _PHONE.finditer(text) if 10 <= len(digits_of(match[0])) <= 15]
+        phones = (match for match in _PHONE.finditer(text) if 10 <= len(digits_of(match[0])) <= 15)
+        found += [Span("phone", *match.span()) for match in phones]
     return sorted(found, key=lambda span: span.start)

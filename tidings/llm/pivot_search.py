@@ -93,7 +93,9 @@ class PivotTable:
         self._ids, self._vectors, self._distances = ids, vectors, np.ascontiguousarray(distances.T)
         self._longest = distances.max(initial=0)
 
-    def search(self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    def search(
+        self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ids, their scores, and how many candidates had to be scored."""
         lower = np.abs(self._distances - distances[:, None]).max(axis=0)
         bounds = (distances[0] ** 2 + self._distances[0] ** 2 - lower**2) / 2

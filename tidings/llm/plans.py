@@ -34,7 +34,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words, symbols and repeats, and say whether the quality rules keep it."""
     docs = _documents(spark, data_dir)
     cascade = quality.plan_cascade(docs, quality.STYLE_RULES)
-    counted = docs.select("doc_id", "text", quality.text_statistics().alias("counts")).select("doc_id", "text", "counts.*")
+    counted = docs.withColumn("counts", quality.text_statistics()).select("doc_id", "text", "counts.*")
     # The two rules on substance follow from counts that the report needs anyway.
     is_repetitive = 100 * F.col("n_repeat_words") > quality.MAX_REPEATED_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < quality.MIN_WORDS) | is_repetitive

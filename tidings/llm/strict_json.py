@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 from typing import Any
 
 _MAX_DEPTH = 64
@@ -46,7 +46,7 @@ def walk(value: Any, depth: int = 0) -> Iterator[Any]:
         yield from walk(child, depth + 1)
 
 
-def violations(value: Any, schema: Mapping[str, Any], path: str = "$", exempt: frozenset[str] = frozenset()) -> Iterator[str]:
+def violations(value: Any, schema: Mapping[str, Any], path: str = "$", exempt: Container[str] = ()) -> Iterator[str]:
     """``keyword at path`` for each breach of a JSON Schema. Strings in ``exempt`` stand for any value.
 
     The keywords checked are ``type``, ``enum``, ``minimum``, ``maximum``, ``items``, ``properties``,

@@ -28,11 +28,13 @@ from tidings.storage.scratch import materialize
 
 REFERENCE = "$ref:"
 _CALL_BLOCK = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
-_PARTS = "array<struct<step: int, kind: string, call_id: string, needs: array<string>, problems: array<string>, json: string>>"
+_PART = "step int, kind string, call_id string, needs array<string>, problems array<string>, json string"
 _STRINGS = pa.list_(pa.string())
-_ARROW_PARTS = pa.list_(
-    pa.struct({"step": pa.int32(), "kind": pa.string(), "call_id": pa.string(), "needs": _STRINGS, "problems": _STRINGS, "json": pa.string()})
+_ARROW_PART = pa.struct(
+    {"step": pa.int32(), "kind": pa.string(), "call_id": pa.string()}
+    | {"needs": _STRINGS, "problems": _STRINGS, "json": pa.string()}
 )
+_MESSAGE_COLUMNS = ["conv_id", "turn", "step", "kind", "call_id", "problems", "json"]
 
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
@@ -55,35 +57,13 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping[str, Any]]) ->
     without ``conv_id`` form one conversation. Repeated rows give repeated results; other columns are ignored.
     """
     with working_space(turns.sparkSession) as keep:
-        split = turns.select("conv_id", "turn", _parts(F.struct("role", text_or_empty().alias("text")), tools).alias("parts"))
+        split = turns.select("conv_id", "turn", _parts(tools).alias("parts"))
         parts = materialize(split.select("conv_id", "turn", F.inline("parts")), "parts")
-        links = materialize(_links(parts.where("call_id IS NOT NULL")), "links")
-        named = _join(parts.where("call_id IS NOT NULL"), links, "call_id")
-
-        needs = parts.select("conv_id", "turn", "call_id", "step", F.explode("needs").alias("need"))
-        resolved = _join(needs, links.withColumnRenamed("call_id", "need"), "need")
-        is_earlier = F.col("call").isNotNull() & (F.struct("call.turn") < F.struct("turn"))
-        call = F.struct("turn", "step", "call_id")
-        unresolved = resolved.where(~is_earlier).select("conv_id", call.alias("at"), F.lit(True).alias("unresolved"))
-        named = _join(named.withColumn("at", call), unresolved.distinct(), "at")
-
-        is_call, is_first = F.col("kind") == "call", _place().eqNullSafe(F.when(F.col("kind") == "call", F.col("call")).otherwise(F.col("result")))
-        found = F.array(
-            F.when(~is_first, "repeated_id"),
-            F.when(is_first & F.col("result").isNull(), "no_result"),
-            F.when(F.col("call").isNull(), "no_call"),
-            F.when(F.col("unresolved"), "unknown_reference"),
-        )
-        moves = ~is_call & is_first & F.col("call").isNotNull()
-        linked = named.withColumns(
-            {
-                "turn": F.when(moves, F.col("call.turn")).otherwise(F.col("turn")),
-                "step": F.when(moves, F.col("call.step") + 1).otherwise(F.col("step")),
-                "problems": F.sort_array(F.concat("problems", F.array_compact(found))),
-            }
-        )
-        columns = ["conv_id", "turn", "step", "kind", "call_id", "problems", "json"]
-        return keep(parts.where("call_id IS NULL").select(columns).unionByName(linked.select(columns)))
+        named = parts.where("call_id IS NOT NULL").withColumn("at", F.struct("turn", "step", "call_id"))
+        links = materialize(_links(named), "links")
+        linked = _join(_join(named, links, "call_id"), _unresolved_calls(named, links), "at")
+        others = parts.where("call_id IS NULL")
+        return keep(others.select(_MESSAGE_COLUMNS).unionByName(_in_place(linked).select(_MESSAGE_COLUMNS)))
 
 
 def transcripts(messages: DataFrame, turns_per_record: int = 1000) -> DataFrame:
@@ -111,6 +91,35 @@ def _links(parts: DataFrame) -> DataFrame:
     return _join(calls, results, "call_id", "full")
 
 
+def _unresolved_calls(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The calls that need a result from outside their turn which no earlier turn has asked for."""
+    needs = parts.select("conv_id", "turn", "at", F.explode("needs").alias("call_id"))
+    # Structs compare even if they hold null, which then comes first.
+    is_earlier = F.col("call").isNotNull() & (F.struct("call.turn") < F.struct("turn"))
+    unresolved = _join(needs, links, "call_id").where(~is_earlier)
+    return unresolved.select("conv_id", "at", F.lit(True).alias("unresolved")).distinct()
+
+
+def _in_place(linked: DataFrame) -> DataFrame:
+    """Move each first result behind its call, and add the problems that only the join reveals."""
+    is_call = F.col("kind") == "call"
+    is_first = _place() == F.when(is_call, F.col("call")).otherwise(F.col("result"))
+    found = F.array(
+        F.when(~is_first, "repeated_id"),
+        F.when(is_first & F.col("result").isNull(), "no_result"),
+        F.when(F.col("call").isNull(), "no_call"),
+        F.when(F.col("unresolved"), "unknown_reference"),
+    )
+    moves = ~is_call & is_first & F.col("call").isNotNull()
+    return linked.withColumns(
+        {
+            "turn": F.when(moves, F.col("call.turn")).otherwise(F.col("turn")),
+            "step": F.when(moves, F.col("call.step") + 1).otherwise(F.col("step")),
+            "problems": F.sort_array(F.concat("problems", F.array_compact(found))),
+        }
+    )
+
+
 def _join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A hash join on the conversation, even a null one, and ``key``. ``right`` has one row per key."""
     left, right = (side.withColumn("conversation", F.struct("conv_id")).drop("conv_id") for side in (left, right))
@@ -118,11 +127,12 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> Dat
     return joined.withColumn("conv_id", F.col("conversation.conv_id")).drop("conversation")
 
 
-def _parts(turn: Column, tools: Mapping[str, Mapping[str, Any]]) -> Column:
-    def split_block(block: list[dict]) -> pa.Array:
-        return pa.array([list(_split_turn(each["role"], each["text"], tools)) for each in block], _ARROW_PARTS)
+def _parts(tools: Mapping[str, Mapping[str, Any]]) -> Column:
+    def split_block(turns: list[dict]) -> pa.Array:
+        return pa.array([list(_split_turn(**turn, tools=tools)) for turn in turns], pa.list_(_ARROW_PART))
 
-    return map_blocks(turn, split_block, _PARTS, max_bytes=1 << 14)
+    turn = F.struct("role", text_or_empty().alias("text"))
+    return map_blocks(turn, split_block, f"array<struct<{_PART}>>", max_bytes=1 << 14)
 
 
 def _split_turn(role: str | None, text: str, tools: Mapping[str, Mapping[str, Any]]) -> Iterator[tuple]:
@@ -150,9 +160,10 @@ def _split_turn(role: str | None, text: str, tools: Mapping[str, Mapping[str, An
         if call is None:
             yield step, "call", None, [], ["malformed"], strict_json.canonical({"role": role, "raw": raw_calls[i]})
             continue
-        exempt = frozenset(REFERENCE + each for each in needs[i])
-        schema = tools.get(call["name"])
-        problems = ["unknown_tool"] if schema is None else list(strict_json.violations(call["arguments"], schema, exempt=exempt))
+        problems = ["unknown_tool"]
+        if call["name"] in tools:
+            references = {REFERENCE + each for each in needs[i]}
+            problems = list(strict_json.violations(call["arguments"], tools[call["name"]], exempt=references))
         message = strict_json.canonical({"role": role, "tool_call": call})
         yield step, "call", call["id"], sorted(needs[i].difference(own)), problems + ["cycle"] * (i in cyclic), message
 
