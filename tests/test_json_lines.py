@@ -111,7 +111,8 @@ def test_lines_that_fit_the_schema_are_loaded_and_the_others_quarantined(spark,
 
 
 def test_a_repeated_key_inside_a_value_is_not_taken_for_an_absent_value(spark):
-    lines = ['{"EventId":{"x":1,"x":2}}', '{"Actor1Code":{"x":1,"x":2},"EventId":5}', '{"Other":{"x":1,"x":2},"EventId":5}']
+    lines = ['{"EventId":{"x":1,"x":2}}', '{"Actor1Code":{"x":1,"x":2},"EventId":5}']
+    lines += ['{"Other":{"x":1,"x":2},"EventId":5}']
     judged = parse_json(lines_frame(spark, lines), JSON_SCHEMA)
     assert_rows(judged.select("line_id", "is_good"), [(0, False), (1, False), (2, True)])
 

@@ -150,7 +150,8 @@ def test_a_large_gzip_file_in_a_subfolder_is_spread_by_batch_and_stream(spark, t
     lines = scan_folder(spark, str(tmp_path / "raw"), gzip_bytes_per_task=5000)
     assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000
 
-    writer = stream_folder(spark, str(tmp_path / "raw"), gzip_bytes_per_task=5000).writeStream.trigger(availableNow=True)
+    stream = stream_folder(spark, str(tmp_path / "raw"), gzip_bytes_per_task=5000)
+    writer = stream.writeStream.trigger(availableNow=True)
     writer.option("checkpointLocation", str(tmp_path / "progress")).start(str(tmp_path / "out")).awaitTermination()
     assert len(list(tmp_path.glob("out/part-*"))) > 2
 

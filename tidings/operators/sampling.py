@@ -30,14 +30,15 @@ def stratified_sample(table: DataFrame, strata: Sequence[str], size: int, seed:
     contents = materialize(hashed.groupBy(F.struct(*strata).alias("_stratum"), "_content").count(), "contents")
 
     copies = contents.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))))
-    winners = top_per_group(copies.withColumn("_lot", _lot(seed)), ["_stratum"], ["_lot", "_content"], size, "draw_number")
+    lots = copies.withColumn("_lot", _lot(seed))
+    winners = top_per_group(lots, ["_stratum"], ["_lot", "_content"], size, "draw_number")
     sizes = contents.groupBy("_stratum").agg(F.sum("count").alias("stratum_size"))
     # Written out, so that the planner sees how small it is and can broadcast it.
     drawn = materialize(winners.join(sizes, "_stratum").select("_content", "draw_number", "stratum_size"), "winners")
 
     rows = hashed.join(drawn, "_content", "left_semi").dropDuplicates(["_content"])
-    weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
-    return rows.join(drawn, "_content").select(*table.columns, "draw_number", "stratum_size", weight.alias("sample_weight"))
+    weight = (F.col("stratum_size") / F.least("stratum_size", F.lit(size))).alias("sample_weight")
+    return rows.join(drawn, "_content").select(*table.columns, "draw_number", "stratum_size", weight)
 
 
 def _lot(seed: int) -> Column:

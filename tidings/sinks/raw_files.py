@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps every gzip part small enough for one task to read.
 LINES_PER_PART = 500_000
+_PLAIN_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*\.csv(\.gz)?")
 
 
 def period_file_name(period: Column | str) -> Column:
@@ -62,7 +63,7 @@ def write_ordinary_files(lines: DataFrame, folder: str) -> str:
     files.create()
     for entry in parts.entries():
         name = entry.name.removeprefix(PARTS_PREFIX)
-        if re.fullmatch(r"[0-9A-Za-z][0-9A-Za-z_-]*\.csv(\.gz)?", name) and len(found := parts.entries(entry.name)) == 1:
+        if _PLAIN_NAME.fullmatch(name) and len(found := parts.entries(entry.name)) == 1:
             parts.move(f"{entry.name}/{found[0].name}", name, into=files)
         elif entry.is_folder:
             parts.move(entry.name, entry.name, into=files)

@@ -99,4 +99,5 @@ def parse_inferred(lines: DataFrame, columns: InferredColumns) -> DataFrame:
 
 def _number_or_null(field: str, type_name: str) -> str:
     number = value_or_null(field, _NUMBER_TYPES[type_name])
-    return rf"CASE WHEN {field} NOT RLIKE r'\A0[0-9]' THEN {finite_or_null(number) if type_name == 'double' else number} END"
+    finite = finite_or_null(number) if type_name == "double" else number
+    return rf"CASE WHEN {field} NOT RLIKE r'\A0[0-9]' THEN {finite} END"

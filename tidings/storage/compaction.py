@@ -28,8 +28,8 @@ def compact(table: SavedTable, rows_per_file: int = 1_000_000) -> list[int | Non
         raise ValueError(f"a file must be allowed at least one row, not {rows_per_file}")
     partition = table.partition_by
     fewest_files = F.ceil(F.col("row_count") / rows_per_file)
-    untidy = file_counts(table).where((F.col("max_file_rows") > rows_per_file) | (F.col("file_count") > 2 * fewest_files))
-    sizes = dict(untidy.select(partition, "row_count").collect())
+    is_untidy = (F.col("max_file_rows") > rows_per_file) | (F.col("file_count") > 2 * fewest_files)
+    sizes = dict(file_counts(table).where(is_untidy).select(partition, "row_count").collect())
     if not sizes:
         return []
 

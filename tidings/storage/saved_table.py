@@ -118,7 +118,7 @@ class SavedTable:
         self.replace_partitions(kept.unionByName(changes), values.__contains__, batch)
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(path)).select([quoted(name) for name in schema.names])
+        return self.spark.read.schema(schema).parquet(literal_path(path)).select(list(map(quoted, schema.names)))
 
     def _change_folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}.history/{name}")
