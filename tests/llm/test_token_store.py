@@ -55,7 +55,7 @@ def test_too_few_bits_are_refused():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_library_with_or_without_the_word_cache(spark, name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    ids = token_ids(spark, tokenizer_file(name), end_id=7, cached_words=3)
+    ids = token_ids(spark, tokenizer_file(name), end_id=7, slot_bits=2)
     expected = [pack_ids([*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]) for text in ODD_TEXTS]
     found = documents(spark, numbered(ODD_TEXTS)).select("doc_id", ids).orderBy("doc_id").collect()
     assert [bytes(row[1]) for row in found] == expected
@@ -64,20 +64,27 @@ def test_ids_are_those_of_the_library_with_or_without_the_word_cache(spark, name
 @pytest.fixture(scope="module")
 def both_encoders():
     path = tokenizer_file(plans.WORD_TOKENIZER)
-    return text_encoder(Path(path).read_text("utf-8"), 50), Tokenizer.from_file(path)
+    return text_encoder(Path(path).read_text("utf-8"), slot_bits=4), Tokenizer.from_file(path)
 
 
 @settings(deadline=None, max_examples=1000)
 @given(text=st.text("aBsS'.,!<|>1 \néÉßàíİΣσЖǅ\u0301\u00a0\u2126…") | st.text(st.characters(max_codepoint=0x600)))
 def test_no_shortcut_changes_an_id(both_encoders, text):
     quick, tokenizer = both_encoders
-    assert quick(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert quick([text.encode(), b""]) == [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), b""]
 
 
 def test_every_letter_that_takes_the_shortcut_is_encoded_as_by_the_library(both_encoders):
     quick, tokenizer = both_encoders
     text = " ".join(f"a{chr(point)} {chr(point)}b." for point in range(0x600))
-    assert quick(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert quick([text.encode(), b""]) == [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids), b""]
+
+
+def test_words_that_share_a_start_a_slot_or_a_special_token_stay_apart(both_encoders):
+    quick, tokenizer = both_encoders
+    words = ["a" * 23, "a" * 24, "a" * 25, "a" * 24 + "b", "a", "a\0", "\0" * 24, "<|ENDOFTEXT|>", "A<|endoftext|>."]
+    for text in [*words, " ".join(words), " ".join(words) * 7000]:
+        assert quick([text.encode()]) == [pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)]
 
 
 def test_digests_of_a_corpus(spark, corpus_dir, word_ids):

@@ -6,6 +6,7 @@ integers, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy and Spark
 
 from __future__ import annotations
 
+import functools
 import string
 import struct
 import unicodedata
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
+from tidings.llm.word_table import WordTable
 
 ID_TYPE, ID_BYTES = "<u4", 4
-_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e UNSPELLABLE!?) àß Ωж x1".encode()
+_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e UNSPELLABLE!?) a.b àß Ωж x1".encode()
 _PUNCTUATION = string.punctuation.encode()
 # Byte-level models spell the bytes that are not printable with the characters from 256 on.
 _UNPRINTABLE = (*range(33), *range(127, 161), 173)
@@ -35,44 +37,26 @@ def id_count(ids: Column | str) -> Column:
     return F.shiftright(F.octet_length(ids), 2).cast("long")
 
 
-class _WordCache(dict):
-    """The ids of the words seen so far, in bounded memory. Only valid for a tokenizer that drops white space."""
+def _plain_word_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """For a byte-level tokenizer that lower-cases, and parts letters from the punctuation after them.
 
-    def __init__(self, tokenizer: Tokenizer, max_words: int):
-        self._tokenizer, self._model, self._max_words = tokenizer, tokenizer.model, max_words
-
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self._max_words:
-            self.clear()
-        ids = self[word] = self._learn(word)
-        return ids
-
-    def _learn(self, word: bytes) -> bytes:
-        return _encode_whole(self._tokenizer, word)
-
-
-class _FoldingWordCache(_WordCache):
-    """For a byte-level tokenizer that also lower-cases, and parts letters from the punctuation after them.
-
-    ``Word,`` shares the ids of ``word``, and a word with nothing to normalise or split goes straight to the
-    tokenizer's model, which takes a fifth of the time of its whole pipeline.
+    A word with nothing else to normalise or split goes straight to the tokenizer's model, which takes a fifth
+    of the time of its whole pipeline.
     """
+    tokenize = tokenizer.model.tokenize
+    encode_punctuation = functools.lru_cache(1000)(functools.partial(_encode_whole, tokenizer))
 
-    def _learn(self, word: bytes) -> bytes:
+    def encode(word: bytes) -> bytes:
         stem = word.rstrip(_PUNCTUATION)
         letters = stem.decode()
-        lowered = letters.lower()
-        if not (stem.isalpha() or lowered.isalpha() and _folds_plainly(letters)):
-            return super()._learn(word)
-        if stem != word:
-            return self[lowered.encode()] + self[word[len(stem) :]]
-        if lowered != letters:
-            return self[lowered.encode()]
-        spelled = letters if word.isascii() else word.decode("latin-1").translate(_BYTE_SPELLING)
-        return pack_ids([token.id for token in self._model.tokenize(spelled)])
+        spelled = letters.lower()
+        if not stem.isalpha():
+            if not (spelled.isalpha() and _folds_plainly(letters)):
+                return _encode_whole(tokenizer, word)
+            spelled = spelled.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return pack_ids([token.id for token in tokenize(spelled)]) + encode_punctuation(word[len(stem) :])
+
+    return encode
 
 
 def _folds_plainly(letters: str) -> bool:
@@ -84,24 +68,32 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
     return pack_ids(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
-def text_encoder(definition: str, cached_words: int) -> Callable[[bytes], bytes]:
+def text_encoder(definition: str, slot_bits: int) -> Callable[[list[bytes]], list[bytes]]:
     """The quickest way to this tokenizer's ids. Each shortcut is first tried on a text that has all its cases."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    for cache in (_FoldingWordCache(tokenizer, cached_words), _WordCache(tokenizer, cached_words)):
-        if cache.encode(_PROBE) == _encode_whole(tokenizer, _PROBE):
-            return cache.encode
-    return lambda text: _encode_whole(tokenizer, text)
+    whole = functools.partial(_encode_whole, tokenizer)
+    added_tokens = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
+    folding_table = WordTable(_plain_word_encoder(tokenizer), slot_bits, cut_stops=True)
+
+    def fold(text: bytes) -> bytes:
+        lowered = text.lower()
+        return text if any(token in lowered for token in added_tokens) else lowered
+
+    for shortcut in (lambda texts: folding_table.encode(list(map(fold, texts))), WordTable(whole, slot_bits).encode):
+        if shortcut([_PROBE]) == [whole(_PROBE)]:
+            return shortcut
+    return lambda texts: list(map(whole, texts))
 
 
 def token_ids(
-    spark: SparkSession, tokenizer_path: str, end_id: int, text: Column | str = "text", cached_words: int = 1_300_000
+    spark: SparkSession, tokenizer_path: str, end_id: int, text: Column | str = "text", slot_bits: int = 22
 ) -> Column:
     """The ids of the whole text, without added special tokens, followed by ``end_id``. Null counts as empty.
 
-    If the tokenizer drops white space, each Python worker encodes a word once and remembers up to
-    ``cached_words`` of them, at about 150 bytes each. The file is read where the session runs, not by executors.
+    If the tokenizer drops white space, each Python worker remembers the words that it has encoded, in
+    ``2 ** slot_bits`` slots of 40 bytes. The file is read where the session runs, not by executors.
     """
     shared = tune_for_text(spark).sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     end = pack_ids([end_id])
@@ -110,7 +102,7 @@ def token_ids(
         # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
         state = shared.value
         if "encode" not in state:
-            state["encode"] = text_encoder(state["definition"], cached_words)
-        return pa.array([state["encode"](each) + end for each in texts], pa.binary())
+            state["encode"] = text_encoder(state["definition"], slot_bits)
+        return pa.array([ids + end for ids in state["encode"](texts)], pa.binary())
 
-    return map_blocks(text_or_empty(text).cast("binary"), encode_block, "binary")
+    return map_blocks(text_or_empty(text).cast("binary"), encode_block, "binary", max_bytes=1 << 18)
