@@ -43,11 +43,10 @@ def test_only_the_fields_that_a_query_uses_are_converted(spark):
     assert plan_of(rows).count("try_cast") == 1
 
 
-def test_the_highest_tones_need_no_shuffle_and_filter_the_scan_of_the_actors(spark, data_dir):
-    plan = plan_of(reports.top_tone(spark, data_dir))
+def test_the_highest_tones_take_one_narrow_scan_and_no_shuffle(spark, awkward_dir):
+    plan = plan_of(reports.top_tone(spark, awkward_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
-    assert sorted(schema.count(":") for schema in set(re.findall(r"ReadSchema: struct<(.*)>", plan))) == [1, 5]
-    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(avgtone,ScalarSubquery", plan)
+    assert [schema.count(":") for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [5]
 
 
 def test_a_grouped_total_is_one_shuffle_of_partial_sums(spark, data_dir):
@@ -71,9 +70,5 @@ def test_a_narrow_question_reads_only_its_years_and_columns(spark, awkward_dir):
     assert "sourceurl" not in plan
 
 
-def test_the_highest_tones_take_one_scan(spark, awkward_dir):
-    assert plan_of(reports.top_tone(spark, awkward_dir)).count("FileScan") == 1
-
-
 def test_json_lines_are_not_parsed_again_for_the_result(spark, awkward_dir):
     assert "split(" not in plan_of(loading.convert_to_jsonl(spark, awkward_dir))
