@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -18,11 +19,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 _TUNING = {
     # A few megabytes of text at a time instead of 64 keep a Python worker small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    # A block takes seconds. A worker that is silent for much longer is stuck, and its task is better run again.
-    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
-    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
 }
 _ROW_OVERHEAD_BYTES = 64
+_ROWS_PER_BATCH = 10_000
 
 
 def tune_for_text(spark: SparkSession) -> SparkSession:
@@ -92,3 +91,15 @@ def map_blocks(values: Column, function: Callable[[list], pa.Array], result: str
 
     # The mark keeps the optimizer from copying the call into filters, where it would run a second time.
     return F.arrow_udf(each_block, result).asNondeterministic()(values)
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a task as tuples, converted a batch at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def as_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Narrow rows as the batches that a task returns."""
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), schema=schema)
