@@ -18,12 +18,13 @@ from tidings.llm.packing import Limits, pack_examples
 from tidings.llm.pii import train_tagger
 from tidings.llm.pii_patterns import PATTERN_KINDS
 from tidings.llm.pivot_search import quantized, top_k_by_inner_product
+from tidings.llm.sentence_pieces import SentencePieceCodec
 from tidings.llm.shingles import Similarity
 from tidings.llm.token_store import TokenStore
 from tidings.llm.tokens import id_count, token_ids
 from tidings.storage.scratch import new_folder
 
-WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +72,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE, decode it again, and report digests of both."""
     codec = BytePairCodec(spark, tokenizer_file(BYTE_RANKS))
-    encoded = _documents(spark, data_dir).select("doc_id", codec.round_trip().alias("trip"))
-    return encoded.select(
+    return _round_trip_digests(_documents(spark, data_dir), codec.round_trip())
+
+
+def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with a SentencePiece model, decode it again, and report digests of both."""
+    codec = SentencePieceCodec(spark, tokenizer_file(PIECE_MODEL))
+    return _round_trip_digests(_documents(spark, data_dir), codec.round_trip())
+
+
+def _round_trip_digests(docs: DataFrame, trip: Column) -> DataFrame:
+    return docs.select("doc_id", trip.alias("trip")).select(
         "doc_id",
         id_count("trip.ids").alias("n_tokens"),
         F.sha2("trip.ids", 256).alias("ids_sha256"),
