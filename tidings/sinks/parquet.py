@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tidings.functions.fields import quoted
 from tidings.storage.folder import literal_path
 
+ROWS_PER_LOOKUP_GROUP = 250_000
+# A row group is held against every id of a lookup, so the chance of a false hit must be small for each.
+_FALSE_HIT_RATE = 1e-4
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -27,6 +31,36 @@ def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return saved.select([quoted(name) for name in rows.columns]) if partition_by else saved
 
 
+def write_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    lookup_key: str | None = None,
+    rows_per_file: int | None = None,
+) -> None:
+    """Write the files of a table to a new folder.
+
+    Thin partitions get one file each, and thick ones are spread over many tasks. With ``rows_per_file``, the rows are
+    instead written as they are divided among tasks. With a ``lookup_key``, each file is sorted by it, so that its row
+    groups and pages cover narrow ranges, and each row group gets a Bloom filter.
+    """
+    if partition_by and not rows_per_file:
+        rows = rows.hint("rebalance", partition_by)
+    options = {"maxRecordsPerFile": rows_per_file or 0}
+    if lookup_key:
+        rows = rows.sortWithinPartitions(*filter(None, [partition_by, lookup_key]))
+        options |= {
+            "parquet.block.row.count.limit": ROWS_PER_LOOKUP_GROUP,
+            f"parquet.enable.dictionary#{lookup_key}": False,
+            f"parquet.bloom.filter.enabled#{lookup_key}": True,
+            f"parquet.bloom.filter.fpp#{lookup_key}": _FALSE_HIT_RATE,
+            # The smallest of these sizes that is enough is stored, so a thin year has no megabyte of filter.
+            "parquet.bloom.filter.adaptive.enabled": True,
+            f"parquet.bloom.filter.candidates.number#{lookup_key}": 9,
+        }
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+
+
 def save_screened(
     rows: DataFrame, is_clean: Column, path: str, clean_columns: Sequence[str], quarantine_columns: Sequence[str]
 ) -> Screened:

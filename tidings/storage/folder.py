@@ -15,6 +15,7 @@ class Entry(NamedTuple):
     name: str
     is_folder: bool
     size: int
+    modified_millis: int
 
 
 class Folder:
@@ -23,7 +24,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = self._java("org.apache.hadoop.fs.Path")
         self._location = self._to_path(self.path)
         self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -33,19 +34,35 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
-    def create(self) -> None:
-        self._files.mkdirs(self._location)
+    def create(self, inside: str = "") -> None:
+        self._files.mkdirs(self._to_path(self / inside))
 
-    def remove(self) -> None:
-        """Delete the folder with all that it holds. This is only for folders that the calling job has made."""
-        self._files.delete(self._location, True)
+    def remove(self, name: str = "") -> None:
+        """Delete the folder, or one entry, with all that it holds. This is only for what the calling job has made."""
+        self._files.delete(self._to_path(self / name), True)
+
+    def names(self) -> list[str]:
+        """The names of the ``entries``, in a fixed number of calls however many there are."""
+        if not self.has(""):
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._location))
+        joined = self._java("scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def entries(self, inside: str = "") -> list[Entry]:
         """What lies directly in the folder or one of its subfolders, by name; nothing if it is absent."""
         if not self.has(inside):
             return []
         statuses = self._files.listStatus(self._to_path(self / inside))
-        return sorted(Entry(each.getPath().getName(), each.isDirectory(), each.getLen()) for each in statuses)
+        return sorted(
+            Entry(each.getPath().getName(), each.isDirectory(), each.getLen(), each.getModificationTime())
+            for each in statuses
+        )
+
+    def extent(self) -> tuple[int, int]:
+        """How many files and bytes lie below the folder."""
+        summary = self._files.getContentSummary(self._location)
+        return summary.getFileCount(), summary.getLength()
 
     def data_bytes(self) -> int:
         """The size of everything that Spark wrote to the folder, without its success marker."""
@@ -82,6 +99,9 @@ class Folder:
         """The path with its scheme, such as ``file:/data`` for ``/data``."""
         return self._files.makeQualified(self._location).toString()
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take as a glob."""

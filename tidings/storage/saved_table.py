@@ -1,9 +1,7 @@
-"""A plain Parquet table that is changed without ever being half written."""
+"""A plain Parquet table that is never seen half written, and whose changes can be undone."""
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,72 +9,95 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tidings.functions.fields import quoted
+from tidings.sinks.parquet import write_table
 from tidings.storage.folder import Folder, literal_path
+from tidings.storage.versioned_folder import RenameHook, VersionedFolder
 
-_VERSIONS, _PENDING = "_versions", "pending"
+_NOTES = "_notes"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SavedTable:
     """A folder of Parquet files that any reader can open, optionally stored by a whole-number column.
 
-    Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway
-    leaves neither. Here a change is first written beside the table, and swapped in once it is complete::
-
-        events/eventyear=2005/part-...parquet          the current rows, and nothing else
-        events/_versions/0000000002.json               their schema, and the latest swap
-        events.history/<change>/new/, .../old/         what is about to be swapped in, and what was swapped out
-
-    A swap takes a rename or two per partition. If it is cut short, the next use of the table completes it.
-    Replaced files stay in ``events.history`` for the owner to delete, unless this very object wrote them.
-    There may be one writer at a time, and a DataFrame from before a change must be read anew after it.
+    Spark's overwrite mode deletes a table before it writes the new one, so a job that stops halfway leaves neither.
+    Here every change is a new version of a ``VersionedFolder``: a reader finds all of it or none of it, one that
+    fails is rolled back, and ``restore`` undoes one that was a mistake. With a ``lookup_key``, files are written so
+    that ``lookup_rows`` can skip most of them. A DataFrame from before a change must be read anew after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        lookup_key: str | None = None,
+        keep_versions: bool = False,
+    ):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._partition_by = partition_by
-        self._last_seen = 0
-        self._own_entries: set[str] = set()
-
-    @property
-    def path(self) -> str:
-        return self._folder.path
+        self._folder = VersionedFolder(spark, path, keep_versions)
+        self.path = self._folder.live.path
+        self._chosen = {"partition_by": partition_by, "lookup_key": lookup_key}
 
     @property
     def partition_by(self) -> str:
-        column = self._existing()["partition_by"]
-        if not column:
+        if not (column := self._existing()["partition_by"]):
             raise ValueError(f"the table in {self.path} is not partitioned")
         return column
 
     def exists(self) -> bool:
-        return self._current() is not None or bool(_data_entries(self._folder))
+        return bool(self._properties() or _data_entries(self._folder.live))
 
     def create(self, schema: StructType) -> SavedTable:
         """Start the table empty, unless it exists."""
         if not self.exists():
-            self.replace(self.spark.createDataFrame([], schema))
+            self.replace(self.spark.createDataFrame([], schema).limit(0))
         return self
 
+    def version(self) -> int | None:
+        return current.number if (current := self._folder.current()) else None
+
+    def versions(self) -> list[int]:
+        return self._folder.versions()
+
+    def restore(self, version: int) -> None:
+        """Make one of the ``versions`` the current one. No row is read or written; an unknown number is refused."""
+        self._folder.restore(version)
+
     def last_batch(self) -> int | None:
         """The ``batch`` of the latest change, by which a stream knows a batch that it has applied."""
-        return (self._current() or {}).get("batch")
+        return self._properties().get("batch")
 
     def read(self) -> DataFrame:
         """The current rows, with the column order and types that were written."""
         return self._read(self.path, StructType.fromJson(self._existing()["schema"]))
 
+    def notes(self, schema: str) -> DataFrame:
+        """The side table that was last saved as ``notes``. It changes, and is restored, together with the rows."""
+        if not self.exists() or not self._folder.live.has(_NOTES):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).json(f"{literal_path(self.path)}/{_NOTES}/part-*")
+
     def replace(
-        self, rows: DataFrame, batch: int | None = None, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        batch: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        before_rename: RenameHook | None = None,
     ) -> None:
-        """Make ``rows`` the whole table. ``check`` sees the written rows first, and may raise to refuse them."""
-        before = self._current() or {}
-        partition_by = self._partition_by or before.get("partition_by")
-        change = self._stage(rows, partition_by)
-        if check:
-            check(self._read(change / "new", rows.schema))
-        self._commit(change, rows.schema, partition_by, _data_entries(self._folder), batch)
+        """Make ``rows`` the whole table.
+
+        ``check`` sees the written rows, and ``before_rename`` each step of the swap. Either may raise to call it off.
+        """
+        layout = {key: value or self._properties().get(key) for key, value in self._chosen.items()}
+        if (column := layout["partition_by"]) and not isinstance(rows.schema[column].dataType, IntegralType):
+            raise ValueError(f"a table can only be stored by a whole-number column, which {column} is not")
+        with self._folder.draft() as draft:
+            write_table(rows, draft.path, **layout)
+            if check:
+                check(self._read(draft.path, rows.schema))
+            properties = layout | {"schema": rows.schema.toNullable().jsonValue(), "batch": batch}
+            self._publish(draft, properties, [], before_rename)
 
     def replace_partitions(
         self,
@@ -84,120 +105,76 @@ class SavedTable:
         is_replaced: Callable[[int | None], bool],
         batch: int | None = None,
         rows_per_file: int | None = None,
+        notes: DataFrame | None = None,
     ) -> None:
         """Replace the partitions whose values pass the test, leaving the files of all others alone.
 
         Such a partition becomes empty if there are no rows for it. Rows of other partitions are refused.
         With ``rows_per_file``, the rows are written as they are divided among tasks, in files of at most that size.
         """
-        before, partition_by = self._existing(), self.partition_by
-        schema = StructType.fromJson(before["schema"])
-        change = self._stage(rows.to(schema), partition_by, rows_per_file)
-        written = _data_entries(Folder(self.spark, change / "new"))
-        if strays := [name for name in written if not is_replaced(_partition_value(name))]:
-            raise ValueError(f"the rows of {strays} lie outside the partitions to replace")
-        stored = _data_entries(self._folder)
-        replaced = [name for name in stored if before["is_empty"] or is_replaced(_partition_value(name))]
-        self._commit(change, schema, partition_by, replaced, batch)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+        before, live = self._existing(), self._folder.live
+        stored = [] if before["is_empty"] else _data_entries(live)
+        kept = [name for name in stored if not is_replaced(_partition_value(name))]
+        with self._folder.draft() as draft:
+            conformed = rows.to(StructType.fromJson(before["schema"]))
+            write_table(conformed, draft.path, self.partition_by, before["lookup_key"], rows_per_file)
+            if strays := [name for name in _data_entries(draft) if not is_replaced(_partition_value(name))]:
+                raise ValueError(f"the rows of {strays} lie outside the partitions to replace")
+            if notes is not None:
+                notes.write.json(draft / _NOTES)
+            elif live.has(_NOTES):
+                kept.append(_NOTES)
+            self._publish(draft, before | {"batch": batch}, kept)
+
+    def locate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The keys among ``rows`` that are stored, once for each partition that holds them."""
+        stored = self.read().select(*dict.fromkeys([*keys, self.partition_by]))
+        return stored.join(rows.select(*keys), list(keys), "left_semi").distinct()
+
+    def upsert(
+        self, changes: DataFrame, keys: Sequence[str], batch: int | None = None, located: DataFrame | None = None
+    ) -> set[int | None]:
         """Put ``changes`` in place of all stored rows with the same keys. Null keys match nothing.
 
-        Only the partitions that lose or gain a row are rewritten. ``changes`` is read several
-        times, so it should be a saved or cached table.
+        Only the partitions that lose or gain a row are rewritten, and their values are returned. ``changes`` is read
+        several times, so it should be a saved or cached table. A caller who has ``located`` its keys saves a scan.
         """
         if not self.exists() or self._existing()["is_empty"]:
             self.replace(changes, batch)
-            return
-        partition_by, stored, changed_keys = self.partition_by, self.read(), changes.select(*keys)
+            return {_partition_value(name) for name in _data_entries(self._folder.live) if "=" in name}
+        partition_by = self.partition_by
         touched = changes.select(partition_by)
         if partition_by not in keys:
-            touched = touched.union(stored.join(changed_keys, list(keys), "left_semi").select(partition_by))
+            touched = touched.union((located or self.locate(changes, keys)).select(partition_by))
         values = {row[0] for row in touched.distinct().collect()}
-        kept = stored.where(is_among(partition_by, values)).join(changed_keys, list(keys), "left_anti")
+        kept = self.read().where(is_among(partition_by, values)).join(changes.select(*keys), list(keys), "left_anti")
         self.replace_partitions(kept.unionByName(changes), values.__contains__, batch)
+        return values
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(path)).select(list(map(quoted, schema.names)))
-
-    def _change_folder(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}.history/{name}")
-
-    def _stage(self, rows: DataFrame, partition_by: str | None, rows_per_file: int | None = None) -> Folder:
-        change = self._change_folder(uuid.uuid4().hex)
-        if partition_by and not isinstance(rows.schema[partition_by].dataType, IntegralType):
-            raise ValueError(f"a table can only be stored by a whole-number column, which {partition_by} is not")
-        # Rebalancing gives thin partitions one file each and spreads thick ones over many tasks.
-        dealt = rows.hint("rebalance", partition_by) if partition_by and not rows_per_file else rows
-        dealt.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(change / "new", partitionBy=partition_by)
-        return change
-
-    def _commit(
-        self, change: Folder, schema: StructType, partition_by: str | None, replaced: list[str], batch: int | None
-    ) -> None:
-        new = Folder(self.spark, change / "new")
-        is_empty = not _data_entries(new) and replaced == _data_entries(self._folder)
-        if is_empty and partition_by:
+        return self.spark.read.schema(schema).parquet(literal_path(path)).selectExpr(*map(quoted, schema.names))
+
+    def _publish(self, draft: Folder, properties: dict, kept: list[str], hook: RenameHook | None = None) -> None:
+        is_empty, column = not _data_entries(draft) and kept in ([], [_NOTES]), properties["partition_by"]
+        if is_empty and column:
             # Other readers take the columns from a file, so even an empty table has one.
-            no_rows = self.spark.createDataFrame([], schema).drop(partition_by)
-            no_rows.write.parquet(new / f"{partition_by}={_NULL_PARTITION}")
-        version = {
-            "batch": batch,
-            "partition_by": partition_by,
-            "schema": schema.toNullable().jsonValue(),
-            "is_empty": is_empty,
-            "change": change.path.rpartition("/")[2],
-            "replaced": replaced,
-        }
-        written = _data_entries(new)
-        change.publish_text(_PENDING, "")
-        Folder(self.spark, self._folder / _VERSIONS).publish_text(self._next_version_file(), json.dumps(version))
-        self._swap(version)
-        if self._own_entries.issuperset(replaced):
-            change.remove()
-        self._own_entries = self._own_entries.difference(replaced).union(written)
-
-    def _swap(self, version: dict) -> None:
-        """Carry out a version's renames. Each can be told from the folders, so this may be repeated."""
-        change = self._change_folder(version["change"])
-        if not change.has(_PENDING):
-            return
-        new, old = Folder(self.spark, change / "new"), Folder(self.spark, change / "old")
-        old.create()
-        leaving, arriving = set(version["replaced"]).difference(_data_entries(old)), set(_data_entries(new))
-        for name in sorted(leaving | arriving):
-            if name in leaving:
-                self._folder.move(name, name, into=old)
-            if name in arriving:
-                new.move(name, name, into=self._folder)
-        change.move(_PENDING, "done")
-
-    def _next_version_file(self) -> str:
-        return f"{self._last_seen + 1:010d}.json"
-
-    def _current(self) -> dict | None:
-        # A stream adds a version per batch, so they are listed only once and followed from there.
-        if not self._last_seen:
-            names = [entry.name for entry in self._folder.entries(_VERSIONS) if entry.name.endswith(".json")]
-            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while self._folder.has(f"{_VERSIONS}/{self._next_version_file()}"):
-            self._last_seen += 1
-        if not self._last_seen:
-            return None
-        version = json.loads(self._folder.read_text(f"{_VERSIONS}/{self._last_seen:010d}.json"))
-        self._swap(version)
-        return version
+            no_rows = self.spark.createDataFrame([], StructType.fromJson(properties["schema"])).limit(0).drop(column)
+            no_rows.write.parquet(draft / f"{column}={_NULL_PARTITION}")
+        self._folder.publish(draft, properties | {"is_empty": is_empty}, kept, hook)
+
+    def _properties(self) -> dict:
+        return current.properties if (current := self._folder.current()) else {}
 
     def _existing(self) -> dict:
-        """The latest version; for a folder that another tool has written, one made from its files."""
-        if version := self._current():
-            return version
-        if not _data_entries(self._folder):
+        """What was saved about the table; for a folder that another tool has written, what its files tell."""
+        if properties := self._properties():
+            return properties
+        if not _data_entries(self._folder.live):
             raise FileNotFoundError(f"no table has been saved in {self.path}")
         rows = self.spark.read.parquet(literal_path(self.path))
-        if self._partition_by:
-            rows = rows.withColumn(self._partition_by, F.col(self._partition_by).cast("bigint"))
-        return {"partition_by": self._partition_by, "schema": rows.schema.jsonValue(), "is_empty": False}
+        if column := self._chosen["partition_by"]:
+            rows = rows.withColumn(column, F.col(column).cast("bigint"))
+        return self._chosen | {"schema": rows.schema.jsonValue(), "is_empty": False}
 
 
 def is_among(column: str, values: Collection[int | None]) -> Column:
@@ -207,7 +184,7 @@ def is_among(column: str, values: Collection[int | None]) -> Column:
 
 
 def _data_entries(folder: Folder) -> list[str]:
-    return [entry.name for entry in folder.entries() if not entry.name.startswith(("_", "."))]
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
 def _partition_value(entry: str) -> int | None:

@@ -30,9 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    parent = _open_space.get() or f"{shared_folder(spark)}/tidings"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder; within the open ``scratch_space``, if there is one."""
+    space = _open_space.get()
+    return f"{space}/{label}-{uuid.uuid4().hex}" if space else lasting_folder(spark, label)
+
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, which no ``scratch_space`` removes."""
+    return f"{shared_folder(spark)}/tidings/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager

@@ -71,15 +71,15 @@ def merge_updates(table: SavedTable, updates: DataFrame, log_folder: str) -> Out
     twice changes nothing.
     """
     has_id = F.col("eventid").isNotNull()
-    stored_ids, updated_ids = (rows.select("eventid").distinct() for rows in (table.read(), updates))
-    known = stored_ids.join(updated_ids, "eventid", "left_semi")
-    judged = latest_updates(updates).join(known.withColumn("merge_action", F.lit("updated")), "eventid", "left")
+    located = materialize(table.locate(updates.select("eventid").distinct(), ["eventid"]), "located")
+    known = located.select("eventid", F.lit("updated").alias("merge_action")).distinct()
+    judged = latest_updates(updates).join(known, "eventid", "left")
 
     outcome = Outcome(
         save_parquet(judged.fillna({"merge_action": "inserted"}), f"{log_folder}/merged"),
         save_parquet(updates.where(~has_id), f"{log_folder}/without_id"),
     )
-    table.upsert(named_as_in(table, outcome.accepted.select(EVENT_COLUMNS)), ["eventid"])
+    table.upsert(named_as_in(table, outcome.accepted.select(EVENT_COLUMNS)), ["eventid"], located=located)
     return outcome
 
 
