@@ -15,7 +15,7 @@ from tidings.functions.values import is_filled, is_finite, total
 from tidings.schema import FIRST_MONTHLY_YEAR, FIRST_YEAR, FLAT_SCHEMA, LAST_MONTHLY_YEAR, NUMBER_FIELDS
 from tidings.sinks.parquet import save_parquet
 from tidings.sinks.raw_files import write_even_chunks
-from tidings.sources.archives import unzip
+from tidings.sources.archives import discard_lines, unzip
 from tidings.sources.delimited import FIELD_ARRAY, parse_delimited, split_lines
 from tidings.sources.events import parse_flat
 from tidings.storage.folder import Folder, literal_path
@@ -55,7 +55,7 @@ def rebalance_lines(lines: DataFrame, folder: str, chunk_count: int) -> DataFram
 
 def check_archives(archives: DataFrame) -> DataFrame:
     """Per ``archive_name``, its downloads, the bad ones among them, and the lines of the others. Nothing is stored."""
-    receipts = unzip(archives).where("line IS NULL").withColumnRenamed("archive", "archive_name")
+    receipts = unzip(archives.select("archive_name", "content"), sink=discard_lines)
     return receipts.groupBy("archive_name", period_of("archive_name").alias("period")).agg(
         F.count("*").alias("download_count"),
         F.count("error").alias("bad_count"),

@@ -1,10 +1,9 @@
 """Downloaded zip archives as a raw folder of gzip text, stored by period.
 
-The work is done in waves, each a Spark job that writes the lines of some periods, together with a
-receipt for every archive, to ``<raw folder>/_waves/<id>``. Only when that job has succeeded are the
-periods moved into the raw folder. A later run first completes any such move, and then unpacks the
-archives that have no receipt. So a stop at any point neither loses nor doubles a line, and volumes
-that arrive late are added to their period.
+The work is done in waves of some periods each. A wave stages the lines of its archives in ``<raw folder>/_waves/<id>``
+and writes a receipt for every archive. Only then are the good archives committed, each by one rename. A later run
+first completes any such commits, and then unpacks the archives that have no receipt. So a stop at any point neither
+loses nor doubles a line, no line of a bad archive is ever seen, and volumes that arrive late are added to their period.
 """
 
 from __future__ import annotations
@@ -19,18 +18,18 @@ from tidings.functions.text import period_of
 from tidings.functions.values import total
 from tidings.ingest.audit import count_lines_by_file
 from tidings.session import tune
-from tidings.sinks.raw_files import period_file_name, write_parts
-from tidings.sources.archives import list_archives, unzip
-from tidings.sources.raw_files import PARTS_PREFIX, scan_folder
+from tidings.sinks.archive_parts import commit_archives, stage_archives
+from tidings.sinks.raw_files import period_file_name
+from tidings.sources.archives import list_archives
+from tidings.sources.raw_files import scan_folder
 from tidings.storage.folder import SUCCESS_MARKER, Folder, literal_path
 from tidings.storage.scratch import materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 WAVE_BYTES = 64 << 30
-_WAVES = "_waves"
-_UNPACKED, _REJECTED = "unpacked.jsonl.gz", "rejected.jsonl.gz"
-_RECEIPT_SCHEMA = "archive_name string, period string, length long, modified long, error string"
+_WAVES, _STAGED, _RECEIPTS, _COMMITTED = "_waves", "staged", "receipts", "committed"
+_RECEIPT_SCHEMA = "archive_name string, period string, length long, modified long, line_count long, error string"
 _DOWNLOAD = ["archive_name", "length", "modified"]
 
 
@@ -39,29 +38,30 @@ def unpack_archives(spark: SparkSession, archive_folder: str, raw_folder: str, w
 
     A stop costs at most one wave, which takes whole periods up to ``wave_bytes`` of archives. A good
     archive is known by its file name and is unpacked once. A bad one is tried again when its file has changed.
+    One that cannot be fetched fails the run and gets no receipt, so the next run tries it again.
     """
     target = Folder(tune(spark), raw_folder)
     target.create()
     finished = _finished_waves(target)
     for wave in finished:
-        _move_periods(target, wave)
+        _commit(wave, target)
 
     pending = list_archives(spark, archive_folder)
     if finished:
-        pending = pending.join(_read_receipts(target, [_UNPACKED]), "archive_name", "left_anti")
-        pending = pending.join(_read_receipts(target, [_REJECTED]), _DOWNLOAD, "left_anti")
-    for periods in _plan_waves(pending, wave_bytes):
-        wave = f"{_WAVES}/{uuid.uuid4().hex}"
-        with scratch_space(spark):
-            write_parts(_as_files(pending.where(F.col("period").isin(periods))), target / wave, "gzip")
-        _move_periods(target, wave)
-        log.info("unpacked the periods %s to %s", periods[0], periods[-1])
+        receipts = _read_receipts(spark, finished)
+        pending = pending.join(receipts.where("error IS NULL"), "archive_name", "left_anti")
+        pending = pending.join(receipts.where("error IS NOT NULL"), _DOWNLOAD, "left_anti")
+    with scratch_space(spark):
+        pending = materialize(pending, "downloads")
+        for sizes in _plan_waves(pending, wave_bytes):
+            _run_wave(pending.where(F.col("period").between(min(sizes), max(sizes))), sum(sizes.values()), target)
+            log.info("unpacked the periods %s to %s", min(sizes), max(sizes))
     return target / ""
 
 
 def read_receipts(spark: SparkSession, raw_folder: str) -> DataFrame:
     """One row ``(archive_name, period, error)`` per archive that has been dealt with; a success clears the error."""
-    attempts = _read_receipts(Folder(spark, raw_folder), [_UNPACKED, _REJECTED])
+    attempts = _read_receipts(spark, _finished_waves(Folder(spark, raw_folder)))
     error = F.when(F.count("error") == F.count("*"), F.max_by("error", "modified"))
     return attempts.groupBy("archive_name", "period").agg(error.alias("error"))
 
@@ -89,54 +89,46 @@ def unpack_report(spark: SparkSession, raw_folder: str) -> DataFrame:
     )
 
 
-def _plan_waves(pending: DataFrame, wave_bytes: int) -> list[list[str]]:
-    waves: list[list[str]] = []
-    room = 0
+def _plan_waves(pending: DataFrame, wave_bytes: int) -> list[dict[str, int]]:
+    """Runs of consecutive periods, each with the size of its archives."""
+    waves: list[dict[str, int]] = []
     for period, size in sorted(pending.groupBy("period").agg(F.sum("length")).collect()):
-        if not waves or size > room:
-            waves.append([])
-            room = wave_bytes
-        waves[-1].append(period)
-        room -= size
+        if not waves or sum(waves[-1].values()) + size > wave_bytes:
+            waves.append({})
+        waves[-1][period] = size
     return waves
 
 
-def _as_files(archives: DataFrame) -> DataFrame:
-    """The lines of the good archives and all receipts. Damage shows only at an archive's end, so lines wait on disk."""
-    # A file name holds no slash, so the key can be taken apart again.
-    keyed = archives.withColumn("download", F.concat_ws("/", *_DOWNLOAD))
-    inflated = materialize(unzip(keyed, "download"), "inflated")
-    name, length, modified = (F.split("archive", "/")[i] for i in range(len(_DOWNLOAD)))
-    download = name.alias("archive_name"), length.cast("long").alias("length"), modified.cast("long").alias("modified")
-
-    rejected = inflated.where(F.col("error").isNotNull()).select("archive")
-    lines = inflated.where(F.col("line").isNotNull()).join(rejected, "archive", "left_anti")
-    receipt = F.to_json(F.struct(*download, period_of(name).alias("period"), "error"))
-    receipts = inflated.where(F.col("line").isNull()).select(
-        F.when(F.col("error").isNull(), _UNPACKED).otherwise(_REJECTED), "block", receipt
-    )
-    return lines.select(period_file_name(period_of("archive")).alias("file_name"), "block", "line").union(receipts)
+def _run_wave(archives: DataFrame, total_bytes: int, target: Folder) -> None:
+    wave = Folder(target.spark, target / f"{_WAVES}/{uuid.uuid4().hex}")
+    verdicts = stage_archives(archives, total_bytes, Folder(wave.spark, wave / _STAGED))
+    try:
+        archives.drop("path").join(verdicts, "archive_name").write.json(wave / _RECEIPTS)
+    except Exception:
+        # Receipts must not outlast the lines that they vouch for.
+        wave.remove(_RECEIPTS)
+        wave.remove()
+        raise
+    _commit(wave, target)
+    # What is still staged are the fragments of bad archives.
+    wave.remove(_STAGED)
 
 
-def _finished_waves(target: Folder) -> list[str]:
-    waves = [f"{_WAVES}/{entry.name}" for entry in target.entries(_WAVES)]
-    return [wave for wave in waves if target.has(f"{wave}/{SUCCESS_MARKER}")]
+def _commit(wave: Folder, target: Folder) -> None:
+    if wave.has(_COMMITTED):
+        return
+    receipts = _read_receipts(wave.spark, [wave]).withColumn("file_name", period_file_name("period"))
+    commit_archives(receipts.where("error IS NULL AND line_count > 0"), Folder(wave.spark, wave / _STAGED), target)
+    wave.publish_text(_COMMITTED, "")
 
 
-def _move_periods(target: Folder, wave: str) -> None:
-    for entry in target.entries(wave):
-        if not entry.name.endswith(".csv.gz"):
-            continue
-        if not target.has(entry.name):
-            target.move(f"{wave}/{entry.name}", entry.name)
-            continue
-        for part in target.entries(f"{wave}/{entry.name}"):
-            target.move(f"{wave}/{entry.name}/{part.name}", f"{entry.name}/{part.name}")
+def _finished_waves(target: Folder) -> list[Folder]:
+    waves = Folder(target.spark, target / _WAVES)
+    finished = (name for name in waves.names() if waves.has(f"{name}/{_RECEIPTS}/{SUCCESS_MARKER}"))
+    return [Folder(target.spark, waves / name) for name in finished]
 
 
-def _read_receipts(target: Folder, kinds: list[str]) -> DataFrame:
-    folders = [f"{wave}/{PARTS_PREFIX}{kind}" for wave in _finished_waves(target) for kind in kinds]
-    paths = [literal_path(target / folder) for folder in folders if target.has(folder)]
-    if not paths:
-        return target.spark.createDataFrame([], _RECEIPT_SCHEMA)
-    return target.spark.read.schema(_RECEIPT_SCHEMA).option("recursiveFileLookup", True).json(paths)
+def _read_receipts(spark: SparkSession, waves: list[Folder]) -> DataFrame:
+    if not waves:
+        return spark.createDataFrame([], _RECEIPT_SCHEMA)
+    return spark.read.schema(_RECEIPT_SCHEMA).json([literal_path(wave / _RECEIPTS) for wave in waves])

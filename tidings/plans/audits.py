@@ -23,7 +23,7 @@ def daily_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the plain and gzip files together, and show how unevenly the lines are spread over them."""
-    return audit.file_balance(scan_folder(spark, raw_folder(spark, data_dir)))
+    return audit.file_balance(scan_folder(spark, ordinary_raw_folder(spark, data_dir)))
 
 
 def rebalance_load(spark: SparkSession, data_dir: str, output: str | None = None, chunk_count: int = 32) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import itertools
 import re
 import sys
 from collections.abc import Iterator
@@ -9,20 +11,22 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidings.sources.archives import open_file_system
+from tidings.sources.listing import BOOKKEEPING
 from tidings.sources.raw_files import PARTS_PREFIX
 from tidings.storage.folder import Folder, literal_path
+from tidings.storage.task_files import create_whole, open_file_system
 
 # Executors receive this module's functions with each task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Keeps every gzip part small enough for one task to read.
 LINES_PER_PART = 500_000
-_PLAIN_NAME = re.compile(r"[0-9A-Za-z][0-9A-Za-z_-]*\.csv(\.gz)?")
+_PLAIN_NAME = re.compile(r"[ \w.-]{1,200}\.csv(\.gz)?", re.ASCII)
 
 
 def period_file_name(period: Column | str) -> Column:
@@ -33,11 +37,9 @@ def period_file_name(period: Column | str) -> Column:
 def write_parts(lines: DataFrame, folder: str, compression: str, mode: str = "errorifexists") -> None:
     """Write ``(file_name, line)`` rows as files in parts, all with the same compression.
 
-    Lines are shuffled by file name, so that a thin file has one part and a thick one has many. If
-    one task holds most of a file, a further column ``block`` lets the shuffle divide it.
+    Lines are shuffled by file name, so that a thin file has one part and a thick one has many.
     """
-    keys = [name for name in ("file_name", "block") if name in lines.columns]
-    balanced = lines.select(*keys, "line").hint("rebalance", *keys).select("file_name", "line")
+    balanced = lines.select("file_name", "line").hint("rebalance", "file_name")
     writer = balanced.write.mode(mode).partitionBy("file_name").option("maxRecordsPerFile", LINES_PER_PART)
     writer.text(folder, compression=compression)
 
@@ -53,21 +55,24 @@ def write_raw_folder(lines: DataFrame, folder: str) -> str:
     return folder.rstrip("/") + "/"
 
 
-def write_ordinary_files(lines: DataFrame, folder: str) -> str:
-    """Like ``write_raw_folder``, but as ordinary files such as ``2005.csv.gz``, in a new folder.
+def write_ordinary_files(lines: DataFrame, folder: str, order: str | None = None) -> str:
+    """Like ``write_raw_folder``, but as one ordinary file per name, such as ``2005.csv.gz``, in an empty folder.
 
-    A file stays in parts if it is too large for one task to write, or if its name is not a plain one.
+    Gzip streams may be strung together, so all tasks compress pieces of a thick file, and only copying its bytes is
+    left to one. A file's lines follow the whole-number column ``order``, if there is one. A name that a file
+    cannot safely have becomes that of a file in parts.
     """
-    parts = Folder(lines.sparkSession, write_raw_folder(lines, f"{folder}/parts"))
-    files = Folder(lines.sparkSession, f"{folder}/files")
-    files.create()
-    for entry in parts.entries():
-        name = entry.name.removeprefix(PARTS_PREFIX)
-        if _PLAIN_NAME.fullmatch(name) and len(found := parts.entries(entry.name)) == 1:
-            parts.move(f"{entry.name}/{found[0].name}", name, into=files)
-        elif entry.is_folder:
-            parts.move(entry.name, entry.name, into=files)
-    return files / ""
+    target = Folder(lines.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not empty")
+    target.create()
+    rows = lines.select("file_name", (F.col(order) if order else F.lit(0)).cast("long").alias("place"), "line")
+    rows = rows.repartitionByRange("file_name", "place") if order else rows.hint("rebalance", "file_name")
+    schema = "file_name string, place long, data binary"
+    pieces = rows.sortWithinPartitions("file_name", "place").mapInArrow(_encode_pieces, schema)
+    by_file = pieces.repartition("file_name").sortWithinPartitions("file_name", "place").drop("place")
+    by_file.mapInArrow(partial(_join_pieces, target.qualified()), "files long").agg(F.sum("files")).first()
+    return target / ""
 
 
 def write_even_chunks(lines: DataFrame, folder: str, chunk_count: int) -> DataFrame:
@@ -97,9 +102,34 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     files, folder = open_file_system(folder_uri)
     for batch in batches:
         for archive_id, name, content in zip(*batch.columns):
-            stem = quote(name.as_py().removesuffix(".zip"), safe="")
-            # Spark would take a name that starts with '_' or '.' for bookkeeping.
-            visible = "-" + stem if stem.startswith(("_", ".")) else stem
-            with files.open_output_stream(f"{folder}/{visible}~{archive_id}.zip", compression=None) as stream:
+            file_name = f"{quote(name.as_py().removesuffix('.zip'), safe='')}~{archive_id}.zip"
+            listed_name = "-" + file_name if BOOKKEEPING.fullmatch(file_name) else file_name
+            with files.open_output_stream(f"{folder}/{listed_name}", compression=None) as stream:
                 stream.write(content.as_buffer())
         yield pa.record_batch({"files": [batch.num_rows]})
+
+
+def _encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = pc.run_end_encode(batch["file_name"])
+        bounds = pa.array([0, *names.run_ends.to_pylist()], pa.int32())
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["line"].fill_null("").cast(pa.binary())), b"\n")
+        pieces = [
+            gzip.compress(text + b"\n", 6, mtime=0) if name.endswith(".gz") else text + b"\n"
+            for name, text in zip(names.values.to_pylist(), texts.to_pylist())
+        ]
+        places = batch["place"].take(bounds[:-1])
+        yield pa.record_batch({"file_name": names.values, "place": places, "data": pa.array(pieces, pa.binary())})
+
+
+def _join_pieces(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (piece for batch in batches for piece in zip(batch["file_name"].to_pylist(), batch["data"]))
+    count = 0
+    for name, own in itertools.groupby(pieces, lambda piece: piece[0]):
+        as_part = f"{PARTS_PREFIX}{quote(name, safe='')}/part-0.txt{'.gz' if name.endswith('.gz') else ''}"
+        entry = name if _PLAIN_NAME.fullmatch(name) and not BOOKKEEPING.fullmatch(name) else as_part
+        with create_whole(f"{folder_uri}/{entry}") as file:
+            for _, data in own:
+                file.write(data.as_buffer())
+        count += 1
+    yield pa.record_batch({"files": [count]})

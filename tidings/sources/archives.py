@@ -1,111 +1,165 @@
-"""Zip archives as lines. Spark cannot read zip, so each task inflates its archives in Python."""
+"""Zip archives as lines. Spark cannot read zip, so tasks inflate them in Python, each member by itself.
+
+Damage and bad luck are told apart. What the zip format or a decoder rejects is damage, and is reported in a receipt.
+A failure to fetch the bytes is tried again, and then fails the task; it never condemns an archive.
+"""
 
 from __future__ import annotations
 
+import functools
 import io
+import itertools
 import lzma
+import math
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.text import percent_decoded, period_of
+from tidings.functions.text import period_of
+from tidings.sources.listing import list_files
+from tidings.storage.scratch import materialize, materialize_and_measure
+from tidings.storage.task_files import line_runs, open_resuming
 
 # Executors receive this module's functions with each task and need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHARACTERS_PER_BATCH = 8 << 20
-_CHARACTERS_PER_BLOCK = 256 << 20
+_ZIP_BYTES_PER_TASK = 64 << 20
 _UNZIPPED = pa.schema(
-    {"archive": pa.string(), "block": pa.int32(), "line": pa.string(), "line_count": pa.int64(), "error": pa.string()}
+    {"archive_name": pa.string(), "line": pa.string(), "line_count": pa.int64(), "error": pa.string()}
 )
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError, OverflowError)
 
+# Takes an archive's name, a member's number in it, and that member's runs of whole lines.
+LineSink = Callable[[str, int, Iterator[str]], None]
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """One row ``(archive_name, period, length, modified, path)`` per file of a download folder. None is opened.
 
-    The rows are shared out among tasks by the files' sizes, and a filter on ``period`` skips whole files.
-    """
-    files = spark.read.format("binaryFile").load(folder)
-    name = percent_decoded("_metadata.file_name").alias("archive_name")
-    archives = files.select(name, "length", F.unix_millis("modificationTime").alias("modified"), "_metadata.file_path")
-    listed = files.inputFiles()
-    if files.count() < len(listed):
-        # The scan leaves out files of no length, but an empty download must be reported as bad.
-        names = [unquote(path.rpartition("/")[2]) for path in listed]
-        empty = spark.createDataFrame(pa.table({"archive_name": names, "path": listed}))
-        empty = empty.join(archives, "archive_name", "left_anti")
-        archives = archives.union(empty.select("archive_name", F.lit(0), F.lit(0), "path"))
-    period, path = period_of("archive_name").alias("period"), percent_decoded("file_path").alias("path")
-    return archives.select("archive_name", period, "length", "modified", path)
-
-
-def unzip(archives: DataFrame, key: str = "archive_name") -> DataFrame:
-    """``(archive, block, line, line_count, error)``: the lines of all '.csv' members, then a receipt per archive.
-
-    Archives are streamed from their ``path``, whatever their size, or else taken from a column ``content``. Each is
-    inflated once. ``archive`` holds its ``key``, and ``block`` cuts its lines into runs of bounded size.
-    A receipt has no ``line``. If it has an ``error``, the lines before it are a fragment and must not be used.
-    """
-    source = archives.select(F.col(key).cast("string"), "path" if "path" in archives.columns else "content")
-    return source.mapInArrow(_unzip_batches, "archive string, block int, line string, line_count long, error string")
+class _Damaged(Exception):
+    """What reading an archive has raised, as opposed to an error of the same type from writing its lines."""
 
 
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of an unescaped Hadoop path, for use in tasks, and the path within it."""
-    scheme, _, location = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + location.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, '/:@')}")
+class _Work(NamedTuple):
+    """A member of the archive whose path or content is ``source``. Without a number, it stands for all members."""
 
+    archive_name: str
+    source: str | bytes
+    length: int
+    member: int | None
 
-def _unzip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, source in zip(*batch.columns):
-            # A file that cannot be opened fails the task, which is tried again; it does not count as damaged.
-            with _open(source.as_py()) as data:
-                yield from _unzip_one(key.as_py(), data)
 
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``(archive_name, period, length, modified, path)`` per file of a download folder, whatever it is called."""
+    period = period_of(F.substring_index("entry", "/", -1)).alias("period")
+    return list_files(spark, folder).select(F.col("entry").alias("archive_name"), period, "length", "modified", "path")
 
-def _open(source: str | bytes) -> BinaryIO:
-    if isinstance(source, bytes):
-        return io.BytesIO(source)
-    files, path = open_file_system(source)
-    return files.open_input_file(path)
 
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``(archive_name, line)`` for the '.csv' members of all archives of a folder that can be read to their end."""
+    archives, measured = materialize_and_measure(list_archives(spark, folder), F.sum("length").alias("bytes"))
+    # Damage may show only in the last member, so the lines wait on disk.
+    inflated = materialize(unzip(archives, measured["bytes"] or 0), "inflated")
+    lines, rejected = inflated.where("line IS NOT NULL"), inflated.where("error IS NOT NULL").select("archive_name")
+    return lines.join(rejected, "archive_name", "left_anti").select("archive_name", "line")
 
-def _unzip_one(key: str, data: BinaryIO) -> Iterator[pa.RecordBatch]:
-    characters = line_count = 0
-    try:
-        for text in _member_texts(data):
-            lines = text.removesuffix("\n").split("\n")
-            yield _rows(lines, archive=key, block=characters // _CHARACTERS_PER_BLOCK)
-            characters, line_count = characters + len(text), line_count + len(lines)
-    except _DAMAGE as error:
-        yield _rows([None], archive=key, block=0, line_count=0, error=f"{type(error).__name__}: {error}")
+
+def unzip(archives: DataFrame, total_bytes: int = 0, sink: LineSink | None = None) -> DataFrame:
+    """``(archive_name, line, line_count, error)``: the lines of all '.csv' members, and receipts, which have no line.
+
+    Archives with a ``path`` are planned from their directories: the members are dealt out to as many tasks as
+    ``total_bytes`` call for, and each gets a receipt. An archive in a column ``content`` is read where it is, and gets
+    one receipt. If any receipt of an archive has an ``error``, its lines are a fragment and must not be used.
+    With a ``sink``, the lines go there, and only receipts are returned.
+    """
+    if "path" in archives.columns:
+        work = _plan_members(archives, total_bytes)
     else:
-        yield _rows([None], archive=key, block=0, line_count=line_count)
+        work = archives.selectExpr("archive_name", "content", "length(content) AS length", "int(null) AS member")
+    schema = "archive_name string, line string, line_count long, error string"
+    return work.mapInArrow(functools.partial(_unzip_batches, sink), schema)
+
+
+def discard_lines(archive_name: str, member: int, runs: Iterator[str]) -> None:
+    """The sink for checking archives."""
+    for _ in runs:
+        pass
+
+
+def _plan_members(archives: DataFrame, total_bytes: int) -> DataFrame:
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    files = archives.select("archive_name", "path", "length").repartition(cores)
+    members = files.mapInArrow(_read_directories, "archive_name string, path string, length long, members int")
+    # An archive without a readable directory is tried once as a whole, which reports what is wrong with it.
+    numbers = F.explode_outer(F.when(F.col("members") > 0, F.sequence(F.lit(0), F.col("members") - 1)))
+    work = members.select("archive_name", "path", "length", numbers.alias("member"))
+    tasks = max(cores, math.ceil(total_bytes / _ZIP_BYTES_PER_TASK))
+    return work.repartition(tasks).sortWithinPartitions("path", "member")
 
 
-def _member_texts(data: BinaryIO) -> Iterator[str]:
-    """Runs of whole lines, with every kind of line end as a line feed. Other members are only checked."""
-    with zipfile.ZipFile(data) as archive:
-        for member in archive.infolist():
-            with io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline=None) as stream:
-                while text := stream.read(_CHARACTERS_PER_BATCH):
-                    if member.filename.endswith(".csv"):
-                        yield text + stream.readline()
+def _read_directories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def member_count(path: str) -> int:
+        with open_resuming(path) as data:
+            try:
+                return len(zipfile.ZipFile(data).infolist())
+            except _DAMAGE:
+                return 0
+
+    for batch in batches:
+        yield batch.append_column("members", pa.array(map(member_count, batch["path"].to_pylist()), pa.int32()))
+
+
+def _unzip_batches(sink: LineSink | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    work = (_Work(*(value.as_py() for value in row)) for batch in batches for row in zip(*batch.columns))
+    for source, members in itertools.groupby(work, lambda each: each.source):
+        with io.BytesIO(source) if isinstance(source, bytes) else open_resuming(source) as data:
+            length, open_archive = data.seek(0, io.SEEK_END), functools.cache(functools.partial(zipfile.ZipFile, data))
+            for each in members:
+                try:
+                    if length != each.length:
+                        raise _Damaged("the file has changed since it was listed")
+                    with _reading():
+                        archive = open_archive()
+                    yield from _unzip_members(archive, each, sink)
+                except _Damaged as error:
+                    yield _rows([None], each.archive_name, line_count=0, error=str(error))
+
+
+def _unzip_members(archive: zipfile.ZipFile, work: _Work, sink: LineSink | None) -> Iterator[pa.RecordBatch]:
+    members, line_count = archive.infolist(), 0
+
+    def runs_of(member: zipfile.ZipInfo) -> Iterator[str]:
+        """Members that hold no events are read too, since their checksums may reveal damage."""
+        nonlocal line_count
+        with _reading():
+            for text in line_runs(archive.open(member), "utf-8"):
+                if member.filename.endswith(".csv"):
+                    line_count += text.count("\n")
+                    yield text
+
+    for number in range(len(members)) if work.member is None else [work.member]:
+        runs = runs_of(members[number])
+        if sink:
+            sink(work.archive_name, number, runs)
+        else:
+            yield from (_rows(text[:-1].split("\n"), work.archive_name) for text in runs)
+    yield _rows([None], work.archive_name, line_count=line_count)
+
+
+@contextmanager
+def _reading() -> Iterator[None]:
+    try:
+        yield
+    except _DAMAGE as error:
+        raise _Damaged(f"{type(error).__name__}: {error}") from error
 
 
-def _rows(lines: list[str | None], **shared) -> pa.RecordBatch:
+def _rows(lines: list[str | None], archive_name: str, **receipt) -> pa.RecordBatch:
+    shared = {"archive_name": archive_name, **receipt}
     columns = {field.name: pa.repeat(pa.scalar(shared.get(field.name), field.type), len(lines)) for field in _UNZIPPED}
     return pa.record_batch(columns | {"line": pa.array(lines, pa.string())}, schema=_UNZIPPED)

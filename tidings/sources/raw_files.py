@@ -7,21 +7,30 @@ Any other subfolder, such as ``2005/``, is chosen by its own name and stands for
 
 from __future__ import annotations
 
+import codecs
 import math
 import re
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.text import percent_decoded
 from tidings.schema import FIRST_YEAR
 from tidings.sources.file_stream import file_stream
+from tidings.sources.listing import list_files
 from tidings.storage.folder import Folder, literal_path
+from tidings.storage.task_files import line_runs, open_resuming
+
+# Executors receive this module's functions with each task and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARTS_PREFIX = "file_name="
 LINES_SCHEMA = "file_name string, line string"
@@ -30,77 +39,66 @@ LINES_SCHEMA = "file_name string, line string"
 # are dealt out to one task per this many compressed bytes, which is about 200 MB of text.
 GZIP_BYTES_PER_TASK = 32 << 20
 
-# What Spark, Hadoop, desktops and this library leave among data files.
-_BOOKKEEPING = re.compile(
-    r"_SUCCESS|_temporary|_waves|_spark_metadata|_(started|committed)_.*|\.spark-staging-.*|\..*\.crc|.*\._COPYING_"
-    r"|\.DS_Store|\._.*"
-)
+# Whatever the session allows, a file that cannot be read must fail the job and not pass for a shorter one.
+_READER_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+_IN_PARTS = re.compile(rf"((?:.*/)?{PARTS_PREFIX}[^/]*)/(.*)", re.DOTALL)
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 
 @dataclass(frozen=True)
 class RawFile:
-    """``name`` is what the file is chosen by: its own, or that of the top subfolder in which it lies."""
+    """A file, or a part of one. ``entry`` is its path within the raw folder, and ``modified`` counts nanoseconds."""
 
-    name: str
-    folder: str
     entry: str
-    in_parts: bool
-    size: int
+    length: int
+    modified: int
+    path: str
 
     @property
-    def path(self) -> str:
-        return f"{self.folder}/{self.entry}"
+    def name(self) -> str:
+        """What the file is chosen by: its own name, or that of the top subfolder in which it lies."""
+        top, is_folder, _ = self.entry.partition("/")
+        return _name_of_parts(top) if is_folder and top.startswith(PARTS_PREFIX) else top
 
+    @property
+    def file_name(self) -> str:
+        """The name that its lines carry."""
+        parts = _IN_PARTS.fullmatch(self.entry)
+        return _name_of_parts(parts[1].rpartition("/")[2]) if parts else self.entry.rpartition("/")[2]
 
-def list_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
-    """The files of a raw folder and of its subfolders at any depth, without known bookkeeping."""
-    location = Folder(spark, folder)
-    if not location.has(""):
-        raise FileNotFoundError(f"there is no folder {folder}")
-    return list(_leaves(location, None))
-
-
-def _leaves(folder: Folder, chosen_by: str | None) -> Iterator[RawFile]:
-    for entry in folder.entries():
-        if entry.is_folder and entry.name.startswith(PARTS_PREFIX):
-            name = unquote(entry.name.removeprefix(PARTS_PREFIX))
-            yield RawFile(chosen_by or name, folder.path, entry.name, True, 0)
-        elif _BOOKKEEPING.fullmatch(entry.name):
-            continue
-        elif entry.is_folder:
-            yield from _leaves(Folder(folder.spark, folder / entry.name), chosen_by or entry.name)
-        else:
-            yield RawFile(chosen_by or entry.name, folder.path, entry.name, False, entry.size)
-
-
-def refuse_unreadable(files: Sequence[RawFile]) -> None:
-    """Raise for files that Spark would read as garbage or skip without a word."""
-    if zipped := [file.path for file in files if file.entry.lower().endswith(".zip")]:
-        raise ValueError(f"Spark would read zip archives as garbage; unpack them first: {', '.join(zipped)}")
-    if hidden := [file.path for file in files if file.entry.startswith(("_", "."))]:
-        raise ValueError(f"Spark skips files whose names start with '_' or '.'; rename them: {', '.join(hidden)}")
+    @property
+    def path_for_spark(self) -> str | None:
+        """Its own path or that of all its parts; None if Spark would skip the name, or Hadoop refuse it."""
+        parts = _IN_PARTS.fullmatch(self.entry)
+        below = parts[2] if parts else self.entry.rpartition("/")[2]
+        if ":" in self.entry or any(name.startswith(("_", ".")) for name in below.split("/")):
+            return None
+        return self.path.removesuffix(f"/{below}") if parts else self.path
 
 
-def _is_oversized(file: RawFile, gzip_bytes_per_task: int | None) -> bool:
-    return bool(gzip_bytes_per_task) and file.entry.endswith(".gz") and file.size > gzip_bytes_per_task
+def list_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
+    """The files of a raw folder and of its subfolders at any depth, without known bookkeeping."""
+    return [RawFile(**row) for row in list_files(spark, folder).toArrow().sort_by("entry").to_pylist()]
 
 
 def scan_files(spark: SparkSession, files: Sequence[RawFile], gzip_bytes_per_task: int | None = None) -> DataFrame:
     """One row ``(file_name, line)`` per line of the files, blank lines included.
 
-    Pass ``gzip_bytes_per_task`` when real work follows: larger gzip files are then spread over
-    several tasks. Only their lines are shuffled.
+    Spark's reader takes all files that it can. Those that it would skip for their names, such as ``_x.csv``, are
+    opened by Python tasks, and read alike. Pass ``gzip_bytes_per_task`` when real work follows: larger files that
+    cannot be split are then spread over several tasks. Only their lines are shuffled.
     """
-    refuse_unreadable(files)
-    scans = [
-        _scan_parts(spark, folder, [file for file in files if file.in_parts and file.folder == folder])
-        for folder in sorted({file.folder for file in files if file.in_parts})
-    ]
-    if ordinary := [file for file in files if not file.in_parts and not _is_oversized(file, gzip_bytes_per_task)]:
-        scans.append(_scan_whole(spark, ordinary))
-    if oversized := [file for file in files if _is_oversized(file, gzip_bytes_per_task)]:
-        tasks = math.ceil(sum(file.size for file in oversized) / gzip_bytes_per_task)
-        scans.append(_scan_whole(spark, oversized).repartition(tasks))
+    _refuse_zip_archives(files)
+    groups: dict[tuple[bool, bool], list[RawFile]] = {}
+    for file in files:
+        groups.setdefault((bool(file.path_for_spark), _is_oversized(file, gzip_bytes_per_task)), []).append(file)
+    scans = []
+    for (is_for_spark, is_oversized), group in groups.items():
+        lines = _scan_with_spark(spark, group) if is_for_spark else _scan_with_python(spark, group)
+        if is_oversized:
+            lines = lines.repartition(math.ceil(sum(file.length for file in group) / gzip_bytes_per_task))
+        scans.append(lines)
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame([], LINES_SCHEMA)
 
 
@@ -179,31 +177,73 @@ def scan_years(
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, gzip_bytes_per_task: int | None = None
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    gzip_bytes_per_task: int | None = None,
+    with_blocks: bool = False,
 ) -> DataFrame:
     """A raw folder as a stream of ``(file_name, line)``, in which each file appears once.
 
-    It is checked like a scan, and a zip archive that turns up later stops the stream before its batch is saved.
-    If the folder holds a gzip file above ``gzip_bytes_per_task``, the lines of each batch are dealt out anew.
+    Spark's streams cannot read names that start with '_' or '.', so those are refused. A zip archive that turns up
+    later stops the stream before its batch is saved. If the folder holds a gzip file above ``gzip_bytes_per_task``,
+    the lines of each batch are dealt out anew. ``with_blocks`` adds ``block``, which orders the pieces of a file.
     """
     files = list_raw_files(spark, folder)
-    refuse_unreadable(files)
-    reader = file_stream(spark, files_per_batch).option("recursiveFileLookup", True)
-    whole_name = F.regexp_extract("_metadata.file_path", rf"/{PARTS_PREFIX}([^/]*)/[^/]*\z", 1)
-    name = F.when(whole_name != "", percent_decoded(whole_name)).otherwise(F.col("_metadata.file_name"))
+    _refuse_zip_archives(files)
+    if hidden := [file.path for file in files if not file.path_for_spark]:
+        raise ValueError(f"a stream would skip these files; rename them, or use sync_folder: {', '.join(hidden)}")
+    reader = file_stream(spark, files_per_batch).options(**_READER_OPTIONS)
     refusal = F.raise_error(F.concat(F.lit("unpack this zip archive first: "), "_metadata.file_path"))
     line = F.when(F.col("_metadata.file_name").ilike("%.zip"), refusal).otherwise(F.col("value"))
-    lines = reader.text(literal_path(folder)).select(percent_decoded(name).alias("file_name"), line.alias("line"))
-    oversized = sum(file.size for file in files if _is_oversized(file, gzip_bytes_per_task))
+    block = [F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")] if with_blocks else []
+    lines = reader.text(literal_path(folder)).select(_file_name(), line.alias("line"), *block)
+    oversized = sum(file.length for file in files if _is_oversized(file, gzip_bytes_per_task))
     return lines.repartition(math.ceil(oversized / gzip_bytes_per_task)) if oversized else lines
 
 
-def _scan_whole(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
-    lines = spark.read.option("recursiveFileLookup", True).text([literal_path(file.path) for file in files])
-    return lines.select(percent_decoded("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+def _refuse_zip_archives(files: Sequence[RawFile]) -> None:
+    if zipped := [file.path for file in files if file.entry.lower().endswith(".zip")]:
+        raise ValueError(f"Spark would read zip archives as garbage; unpack them first: {', '.join(zipped)}")
+
+
+def _is_oversized(file: RawFile, bytes_per_task: int | None) -> bool:
+    if not bytes_per_task or file.length <= bytes_per_task:
+        return False
+    return file.path_for_spark is None or (file.path_for_spark == file.path and file.entry.endswith(".gz"))
+
+
+def _name_of_parts(folder_name: str) -> str:
+    return unquote(folder_name.removeprefix(PARTS_PREFIX).replace(_EMPTY_NAME, ""))
+
+
+def _file_name() -> Column:
+    """``RawFile.file_name`` for the rows of a scan, whose paths are escaped once more."""
+    path, marker = F.col("_metadata.file_path"), f"/{PARTS_PREFIX}"
+    parts = F.replace(F.substring_index(F.substring_index(path, marker, -1), "/", 1), F.lit(_EMPTY_NAME))
+    name = F.when(path.contains(marker), percent_decoded(parts)).otherwise(F.col("_metadata.file_name"))
+    return percent_decoded(name).alias("file_name")
+
+
+def _scan_with_spark(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
+    # PySpark would hand a list to the JVM one element at a time, so the paths cross over as one string.
+    joined = "\0".join(dict.fromkeys(literal_path(file.path_for_spark) for file in files))
+    paths = spark._jvm.java.util.regex.Pattern.compile("\0").split(joined)
+    lines = DataFrame(spark.read.options(**_READER_OPTIONS)._jreader.text(paths), spark)
+    return lines.select(_file_name(), F.col("value").alias("line"))
+
+
+def _scan_with_python(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame:
+    listed = pa.table({"file_name": [file.file_name for file in files], "path": [file.path for file in files]})
+    tasks = max(spark.sparkContext.defaultParallelism, sum(file.length for file in files) // GZIP_BYTES_PER_TASK)
+    dealt = spark.createDataFrame(listed).repartition(min(tasks, len(files)))
+    return dealt.mapInArrow(_read_lines, "file_name string, line binary").withColumn("line", F.expr("string(line)"))
 
 
-def _scan_parts(spark: SparkSession, folder: str, files: Sequence[RawFile]) -> DataFrame:
-    reader = spark.read.schema("line string, file_name string").option("basePath", folder)
-    lines = reader.text([literal_path(file.path) for file in files])
-    return lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line")
+def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As Spark does, this keeps a line's bytes whether or not they are UTF-8, and drops a leading byte order mark."""
+    for file in (row for batch in batches for row in batch.to_pylist()):
+        data, codec = open_resuming(file["path"]), _CODECS.get(file["path"].rpartition(".")[2])
+        for number, text in enumerate(line_runs(pa.CompressedInputStream(data, codec) if codec else data, "latin-1")):
+            lines = text.encode("latin-1").removeprefix(b"" if number else codecs.BOM_UTF8)[:-1].split(b"\n")
+            yield pa.record_batch({"file_name": pa.repeat(file["file_name"], len(lines)), "line": lines})
