@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidings.ingest.unpack import unpack_archives
 from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, LAST_MONTHLY_YEAR
 from tidings.session import tune
+from tidings.sinks.parquet import Screened
 from tidings.sources.delimited import InferredColumns, infer_columns, parse_inferred
 from tidings.sources.events import parse_flat, parse_nested
+from tidings.sources.json_records import save_records
 from tidings.sources.jsonl import InferredTable, infer_table, read_json_lines
 from tidings.sources.raw_files import GZIP_BYTES_PER_TASK, scan_folder, scan_patterns, scan_years, stream_folder
 from tidings.storage.saved_table import SavedTable
@@ -73,13 +75,25 @@ def load_archives(
     )
 
 
-def load_json_table(spark: SparkSession, path: str, table_name: str) -> InferredTable:
-    """Load JSON Lines without a schema into a named table. Lines that are not objects are skipped."""
-    table = infer_table(read_json_lines(spark, path))
+def load_json_table(
+    spark: SparkSession, path: str, table_name: str, columns: Sequence[str] | None = None
+) -> InferredTable:
+    """Load JSON Lines without a schema into a named table. Lines that are not objects are skipped.
+
+    Every key becomes a column, unless ``columns`` names some: then the whole ``record`` follows those, as a VARIANT.
+    """
+    table = infer_table(read_json_lines(spark, path), columns)
     register_table(table.rows, table_name)
     return table
 
 
+def store_json_table(lines: DataFrame, folder: str, table_name: str) -> Screened:
+    """Save JSON lines as typed records in a table of fixed shape, quarantine the others, and name the table."""
+    saved = save_records(lines, folder)
+    register_table(saved.clean, table_name)
+    return saved
+
+
 def load_delimited_table(lines: DataFrame, header: str, table_name: str, min_share: float = 0.95) -> InferredColumns:
     """Load tab-delimited lines into a named table, given only their header line, and return the types found."""
     columns = infer_columns(lines, header, min_share)
@@ -88,11 +102,17 @@ def load_delimited_table(lines: DataFrame, header: str, table_name: str, min_sha
 
 
 def convert_to_parquet(
-    spark: SparkSession, raw_folder: str, table_path: str, nested: bool = False, archive_names: bool = False
+    spark: SparkSession,
+    raw_folder: str,
+    table_path: str,
+    nested: bool = False,
+    archive_names: bool = False,
+    for_lookups: bool = False,
 ) -> SavedTable:
     """Parse a whole raw folder once and save it by each line's own year, replacing an earlier table.
 
-    The new table is published only if it has exactly as many rows as the folder has lines.
+    The new table is published only if it has exactly as many rows as the folder has lines. With
+    ``for_lookups``, it is laid out for ``lookup_events``, and stays so through later changes.
     """
     lines = scan_folder(tune(spark), raw_folder, GZIP_BYTES_PER_TASK).select("line")
     passing = Observation()
@@ -103,7 +123,8 @@ def convert_to_parquet(
         if (not row_count or row_count != passing.get["lines"]) and row_count != (line_count := lines.count()):
             raise RuntimeError(f"{raw_folder} has {line_count} lines, but {row_count} rows were saved")
 
-    table = SavedTable(spark, table_path, ARCHIVE_NAMES["eventyear"] if archive_names else "eventyear")
+    year, event_id = (ARCHIVE_NAMES[name] if archive_names else name for name in ("eventyear", "eventid"))
+    table = SavedTable(spark, table_path, year, lookup_key=event_id if for_lookups else None)
     table.replace(_parse(lines.observe(passing, F.count("*").alias("lines")), nested, archive_names), check=check)
     return table
 

@@ -14,9 +14,9 @@ from tidings.functions.json_text import STRICT, fits, is_json_object, kind_of, w
 from tidings.operators.ranking import number_per_group
 from tidings.schema import as_schema
 from tidings.sources.delimited import other_columns
+from tidings.sources.json_records import RECORD, record_value, with_records
 from tidings.storage.scratch import materialize
 
-OTHER_KEYS = "_other_keys"
 # The field in which Spark reports a line that it could read only in part. No ordinary key has this name.
 _UNREADABLE = "\0unreadable"
 
@@ -48,30 +48,40 @@ def parse_json(lines: DataFrame, schema: StructType | str, names: Sequence[str]
     )
 
 
-def infer_table(lines: DataFrame, max_columns: int = 1000) -> InferredTable:
+def infer_table(lines: DataFrame, columns: Sequence[str] | None = None) -> InferredTable:
     """Load the lines that are JSON objects, with one column per key, in code point order.
 
     A column is bigint, double or boolean if all its values are, and otherwise string. Spark's own
     inference differs: it invents a column for bad lines, lets '' pass as a number, drops keys that
     only hold empty objects and refuses keys that differ in case.
 
-    The report in ``columns`` has a row for every key, however many there are. Spark cannot plan very wide tables,
-    so beyond the ``max_columns`` most used keys, values go as text into one map column, ``_other_keys``.
+    Spark plans tables of thousands of columns slowly. For such data, name the keys that are to be ``columns``, or
+    none. They are followed by the VARIANT column ``record``, from which ``record_value`` reads any key with its
+    type. The result's report has a row for every key in either layout.
     """
     objects = lines.where(is_json_object("line")).select("line")
     keys = materialize(_count_keys(objects), "keys")
-    found = keys.orderBy(F.desc("non_null_count"), "column_name").limit(max_columns + 1).collect()
-    widest = sorted(found[:max_columns])
-
-    types = {name: DataType.fromDDL(name) for name in {row.data_type for row in widest}}
-    schema = StructType([StructField(row.column_name, types[row.data_type]) for row in widest])
-    columns = [F.expr(value) for value in _typed_values(schema, schema.names)]
-    if len(found) > max_columns:
-        members = F.from_json("line", "map<string, string>", STRICT)
-        columns.append(F.map_filter(members, lambda key, _: ~key.isin(schema.names)).alias(OTHER_KEYS))
+    chosen = keys if columns is None else keys.where(F.col("column_name").isin(*columns))
+    type_names = dict(sorted(chosen.select("column_name", "data_type").collect()))
+    rows = _in_columns(objects, type_names) if columns is None else _in_records(lines, columns, type_names)
+
     numbered = number_per_group(keys.withColumn("all", F.lit(0)), ["all"], ["column_name"], "column_position")
     report = numbered.select("column_name", F.col("column_position").cast("int"), "data_type", "non_null_count")
-    return InferredTable(_with_values(objects, schema).select(columns), report)
+    return InferredTable(rows, report)
+
+
+def _in_columns(objects: DataFrame, type_names: dict[str, str]) -> DataFrame:
+    types = {name: DataType.fromDDL(name) for name in set(type_names.values())}
+    schema = StructType([StructField(key, types[name]) for key, name in type_names.items()])
+    return _with_values(objects, schema).selectExpr(*_typed_values(schema, schema.names))
+
+
+def _in_records(lines: DataFrame, columns: Sequence[str], type_names: dict[str, str]) -> DataFrame:
+    if unfit := [key for key in columns if key not in type_names or key.lower() == RECORD]:
+        raise ValueError(f"these keys occur in no line, or would clash with the column {RECORD}: {unfit}")
+    with with_records(lines) as parsed:
+        records = materialize(parsed.select(RECORD), "records").where(F.col(RECORD).isNotNull())
+    return records.select(*(record_value(key, type_names[key]).alias(key) for key in columns), RECORD)
 
 
 def _count_keys(objects: DataFrame) -> DataFrame:
