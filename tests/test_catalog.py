@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of, records, rows_of
-from tidings import benchmark_statements
+from tidings import benchmark_statements, scratch_space
 from tidings.plans import shapes, tables
 from tidings.plans.common import world_events
 from tidings.schema import NESTED_FIELDS
@@ -94,6 +94,41 @@ def test_caches_that_nothing_reads_any_more_are_released(spark):
     assert hidden_tables() == 0
 
 
+@pytest.mark.parametrize("cache", [True, False])
+@pytest.mark.parametrize("released, other", [("base", "grown"), ("grown", "base")])
+def test_releasing_one_name_leaves_the_other_cached(spark, cache, released, other):
+    numbers, computed = counted_numbers(spark)
+    register_table(register_table(numbers, "base", cache=True).rows, "grown", cache)
+    append_to_table("grown", spark.range(0))
+    release_cache(spark, released)
+    assert (list_tables(spark)[released], list_tables(spark)[other]) == (False, True)
+    assert (spark.sql(f"SELECT sum(id) FROM {other}").first()[0], computed.value) == (45, 10)
+
+    release_cache(spark, other)
+    assert (spark.sql(f"SELECT sum(id) FROM {other}").first()[0], computed.value) == (45, 20)
+
+
+def test_a_hundred_appends_leave_a_plan_of_few_leaves(spark):
+    numbers, computed = counted_numbers(spark)
+    register_table(numbers, "ev", cache=True)
+    with scratch_space(spark):
+        for number in range(100):
+            batch = spark.range(number, number + 1, 1, 1)
+            append_to_table("ev", batch.withColumn("late", F.lit("x")) if number == 50 else batch)
+
+    plans = spark.table("ev")._jdf.queryExecution()
+    assert plans.analyzed().collectLeaves().size() == plans.optimizedPlan().collectLeaves().size() <= 10
+    assert_rows(spark.sql("SELECT count(*), sum(id), count(late) FROM ev"), [(110, 45 + 4950, 1)])
+    assert (computed.value, list_tables(spark)["ev"], spark.table("ev").columns) == (10, True, ["id", "late"])
+
+
+def test_a_batch_that_fails_leaves_the_table_as_it_was(spark):
+    register_table(spark.range(4), "ev", cache=True)
+    with pytest.raises(Exception, match="lost"):
+        append_to_table("ev", spark.range(1).where(F.raise_error("lost").isNull()))
+    assert (spark.table("ev").count(), spark.catalog.isCached("ev")) == (4, True)
+
+
 def test_a_statement_with_tables_and_parameters(spark):
     statement = "SELECT count(*) FROM numbers WHERE id >= :least"
     result = run_sql(spark, statement, {"numbers": spark.range(10)}, {"least": 7})

@@ -1,33 +1,22 @@
-"""Tables by name: registering, caching, appending and querying them.
-
-Spark keeps a cache per plan, and drops it with any name that has that plan. So each registration marks its plan
-with a tag of its own, in a filter that the optimizer removes, and thereby owns its cache. When a cached table is
-replaced, it lives on under a hidden name for as long as another table reads from it.
-"""
+"""Tables by name: registering, caching, appending and querying them."""
 
 from __future__ import annotations
 
 import logging
-import re
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidings.functions.fields import quoted
 from tidings.operators.reshape import select_fields
 from tidings.schema import as_schema
-from tidings.session import session_settings
+from tidings.tables.cached_parts import HIDDEN_PREFIX, cached_parts, union_by_name, with_own_plan
 
 log = logging.getLogger(__name__)
 
-_HIDDEN, _TAG = "_tidings_part_", "tidings_tag_"
-
 
 class TableExistsError(ValueError):
     """A guarded registration met a name that is in use."""
@@ -48,38 +37,35 @@ def register_table(
     """Make the rows available to SQL under ``name``, optionally filling their cache at once.
 
     An older table of that name is replaced, unless ``guard`` is set: then ``TableExistsError`` is raised and
-    nothing changes. Its cache is released once neither the new rows nor another table read from it.
+    nothing changes. Rows that are a cached table, or ``append_tables`` of such, share those caches and keep them
+    alive; with ``cache`` the name gets one of its own. The old table's cache is released once no name shares it.
     """
     spark = rows.sparkSession
     if guard and spark.catalog.tableExists(name):
         raise TableExistsError(f"the table name {name} is in use")
-    views = _temporary_views(spark)
-    is_cached = name.lower() in views and spark.catalog.isCached(name)
-    if is_cached:
-        spark.sql(f"ALTER VIEW {quoted(name)} RENAME TO {_HIDDEN}{uuid.uuid4().hex}")
-    else:
-        # Replacing the view in one step would also drop every cache that was filled under this name.
-        spark.catalog.dropTempView(name)
-    _tagged(rows).createTempView(name)
-
-    has_parts = is_cached or any(view.startswith(_HIDDEN) for view in views)
-    is_read_from = has_parts and _release_unread_parts(spark)
-    cached_rows = fill_cache(spark, name, compressed) if cache else None
-    if cache and is_read_from:
-        _release_unread_parts(spark)
-    return NamedTable(name, spark.table(name), cached_rows)
+    shared = cached_parts(spark).of(rows)
+    _replace_view(name, rows)
+    if cache:
+        row_count = fill_cache(spark, name, compressed)
+        return NamedTable(name, spark.table(name), row_count)
+    cached_parts(spark).assign(name, shared)
+    return NamedTable(name, spark.table(name))
 
 
 def append_to_table(name: str, batch: DataFrame, compressed: bool = True) -> NamedTable:
     """Add a batch to a registered table under its own name, matching columns as ``append_tables`` does.
 
-    The batch is cached by itself. Rows that were cached before stay where they are, and are not read again.
+    The batch is cached by itself, and cached rows are never read from their source again. Batches of like size are
+    merged from time to time, so the table's plan stays small however many are appended.
     """
     spark = batch.sparkSession
-    stored, part = spark.table(name), f"{_HIDDEN}{uuid.uuid4().hex}"
-    _tagged(batch).createTempView(part)
-    fill_cache(spark, part, compressed)
-    return register_table(append_tables(stored, spark.table(part)), name)
+    caches, stored = cached_parts(spark), spark.table(name)
+    columns = union_by_name([stored, batch]).columns
+    parts = [caches.fill(name, compressed)] if spark.catalog.isCached(name) else caches.of(stored)
+    parts = caches.merge_tiers([*parts, caches.add(batch, compressed)], compressed)
+    _replace_view(name, union_by_name([part.rows for part in parts]).selectExpr(*map(quoted, columns)))
+    caches.assign(name, parts)
+    return NamedTable(name, spark.table(name))
 
 
 def fill_cache(spark: SparkSession, name: str, compressed: bool = True) -> int:
@@ -87,11 +73,10 @@ def fill_cache(spark: SparkSession, name: str, compressed: bool = True) -> int:
 
     The cache spills to disk, and the share of a lost executor is rebuilt from the source.
     """
-    with session_settings(spark, {"spark.sql.inMemoryColumnarStorage.compressed": str(compressed).lower()}):
-        spark.catalog.cacheTable(name)
-        row_count = spark.table(name).count()
-    log.info("cached %d rows as %s", row_count, name)
-    return row_count
+    whole = cached_parts(spark).fill(name, compressed)
+    cached_parts(spark).assign(name, [whole])
+    log.info("cached %d rows as %s", whole.row_count, name)
+    return whole.row_count
 
 
 def cache_columns(table: DataFrame, columns: Sequence[str], name: str, compressed: bool = True) -> NamedTable:
@@ -100,25 +85,23 @@ def cache_columns(table: DataFrame, columns: Sequence[str], name: str, compresse
 
 
 def release_cache(spark: SparkSession, name: str) -> None:
-    """Free a table's cache. The table stays, and is read from its source again."""
-    spark.catalog.uncacheTable(name)
-    _release_unread_parts(spark, ignoring=name)
+    """Give up a table's caches; the table itself stays. A cache that another name shares lives on for that name."""
+    if spark.catalog.getTable(name).isTemporary:
+        _replace_view(name, spark.table(name))
+    else:
+        spark.catalog.uncacheTable(name)
+    cached_parts(spark).assign(name, [])
 
 
 def list_tables(spark: SparkSession) -> dict[str, bool]:
     """The registered tables and those of the current database, each with whether caches serve all its rows."""
     names = sorted(row.tableName for row in spark.sql("SHOW TABLES").collect())
-    return {name: is_served_from_cache(spark, name) for name in names if not name.startswith(_HIDDEN)}
+    return {name: is_served_from_cache(spark, name) for name in names if not name.startswith(HIDDEN_PREFIX)}
 
 
 def is_served_from_cache(spark: SparkSession, name: str) -> bool:
-    """Whether the table is cached, or is put together from registered tables that all are."""
-    if spark.catalog.isCached(name):
-        return True
-    if len(_tags(spark, name)) < 2 or spark.table(name).isStreaming:
-        return False
-    sources = spark.table(name)._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return all(sources.apply(i).nodeName() == "InMemoryRelation" for i in range(sources.size()))
+    """Whether the table is cached, or is put together from parts that all are."""
+    return spark.catalog.isCached(name) or all(part.is_cached for part in cached_parts(spark).of(spark.table(name)))
 
 
 def append_tables(*tables: DataFrame) -> DataFrame:
@@ -126,7 +109,7 @@ def append_tables(*tables: DataFrame) -> DataFrame:
 
     Nothing is copied, and inputs that are cached are read from their caches.
     """
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    return cached_parts(tables[0].sparkSession).union(tables)
 
 
 def run_sql(
@@ -153,27 +136,6 @@ def insert_into(name: str, rows: DataFrame) -> None:
     spark.sql(f"INSERT INTO {name} SELECT * FROM {{batch}}", batch=rows.select(spark.table(name).columns))
 
 
-def _tagged(rows: DataFrame) -> DataFrame:
-    return rows.where(F.lit(f"{_TAG}{uuid.uuid4().hex}").isNotNull())
-
-
-def _tags(spark: SparkSession, name: str) -> list[str]:
-    """The tag of the table itself, and then those of the tables that it reads."""
-    return re.findall(rf"{_TAG}\w+", spark.table(name)._jdf.queryExecution().analyzed().toString())
-
-
-def _temporary_views(spark: SparkSession) -> list[str]:
-    return [row.viewName.lower() for row in spark.sql("SHOW VIEWS").collect() if row.isTemporary]
-
-
-def _release_unread_parts(spark: SparkSession, ignoring: str = "") -> bool:
-    """Drop the hidden tables that no table needs, and say whether any is left. A cached table needs none."""
-    views = _temporary_views(spark)
-    parts = {view for view in views if view.startswith(_HIDDEN)}
-    cached = {part for part in parts if spark.catalog.isCached(part)}
-    readers = [view for view in views if cached and view not in parts and view != ignoring.lower()]
-    read = {tag for view in readers if not spark.catalog.isCached(view) for tag in _tags(spark, view)}
-    needed = {part for part in cached if read.intersection(_tags(spark, part)[:1])}
-    for part in parts - needed:
-        spark.catalog.dropTempView(part)
-    return bool(needed)
+def _replace_view(name: str, rows: DataFrame) -> None:
+    cached_parts(rows.sparkSession).vacate(name)
+    with_own_plan(rows).createTempView(name)
