@@ -1,20 +1,26 @@
 """Zip archives to gzip text by period. The archives built here are made up, and some are damaged on purpose."""
 
+import gzip
 import io
+import itertools
+import random
 import re
 import zipfile
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import write_data_folder, zip_bytes
 from tests.compare import assert_matches_sql, assert_rows, records
-from tidings import bad_archives, scan_folder, scan_years, unpack_archives
+from tidings import bad_archives, scan_archives, scan_folder, scan_years, unpack_archives
 from tidings.ingest import unpack
 from tidings.plans import audits, loading
 from tidings.plans.expected import with_fragments
+from tidings.sinks import archive_parts
 from tidings.sources import archives
+from tidings.storage import task_files
 
 
 def lines_in(content):
@@ -102,25 +108,27 @@ def test_members_line_ends_and_damage(spark, tmp_path):
 
 
 def test_lines_are_whole_across_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "_CHARACTERS_PER_BATCH", 7)
-    monkeypatch.setattr(archives, "_CHARACTERS_PER_BLOCK", 50)
-    lines = ["é" * (number % 13) for number in range(60)]
+    monkeypatch.setattr(task_files, "_CHARACTERS_PER_RUN", 7)
+    monkeypatch.setattr(archive_parts, "_CHARACTERS_PER_PART", 50)
+    lines = ["\ufeffmarked", *("é" * (number % 13) for number in range(60))]
     zips = download(tmp_path / "zips", {"1979.zip": zip_bytes({"a.csv": "\r\n".join(lines)})})
     raw = unpack_archives(spark, zips, str(tmp_path / "raw"))
     assert_rows(scan_folder(spark, raw).select("line"), [(line,) for line in lines])
+    assert len(list(Path(raw).glob("file_name=1979.csv.gz/*/part-*"))) > 4
 
 
 def test_a_late_volume_is_added_and_finished_periods_are_left_alone(spark, tmp_path):
     zips = download(tmp_path / "zips", {"1979_1.zip": zip_bytes({"a.csv": "a"}), "1980.zip": zip_bytes({"a.csv": "b"})})
     raw = unpack_archives(spark, zips, str(tmp_path / "raw"))
-    parts = set(Path(raw).glob("file_name=*/part-*"))
+    parts = set(Path(raw).glob("file_name=*/*/part-*"))
 
     unpack_archives(spark, download(tmp_path / "zips", {"1979_2.zip": zip_bytes({"a.csv": "a"})}), raw)
     assert_rows(scan_folder(spark, raw), [("1979.csv.gz", "a"), ("1979.csv.gz", "a"), ("1980.csv.gz", "b")])
-    assert [path.parent.name for path in set(Path(raw).glob("file_name=*/part-*")) - parts] == ["file_name=1979.csv.gz"]
+    added = set(Path(raw).glob("file_name=*/*/part-*")) - parts
+    assert [path.parts[-3] for path in added] == ["file_name=1979.csv.gz"]
 
 
-@pytest.mark.parametrize("step", ["write_parts", "_move_periods"])
+@pytest.mark.parametrize("step", ["stage_archives", "commit_archives"])
 def test_a_run_that_stops_is_resumed_without_loss_or_doubling(spark, tmp_path, monkeypatch, step):
     years = range(1979, 1982)
     zips = download(tmp_path / "zips", {f"{year}.zip": zip_bytes({"a.csv": f"{year}"}) for year in years})
@@ -130,16 +138,16 @@ def test_a_run_that_stops_is_resumed_without_loss_or_doubling(spark, tmp_path, m
         calls.append(arguments)
         if len(calls) == 2:
             raise InterruptedError
-        real_step(*arguments)
+        return real_step(*arguments)
 
     monkeypatch.setattr(unpack, step, stop_in_the_second_wave)
     with pytest.raises(InterruptedError):
         unpack_archives(spark, zips, str(tmp_path / "raw"), wave_bytes=1)
-    finished = set((tmp_path / "raw").glob("file_name=*/part-*"))
+    finished = set((tmp_path / "raw").glob("file_name=*/*/part-*"))
 
     raw = unpack_archives(spark, zips, str(tmp_path / "raw"), wave_bytes=1)
     assert_rows(scan_folder(spark, raw), [(f"{year}.csv.gz", f"{year}") for year in years])
-    assert finished == set(Path(raw).glob("file_name=1979.csv.gz/part-*"))
+    assert finished and finished == set(Path(raw).glob("file_name=1979.csv.gz/*/part-*"))
 
 
 def test_a_repaired_download_of_the_same_name_is_loaded_exactly_once(spark, tmp_path):
@@ -162,3 +170,52 @@ def test_an_archive_beyond_two_gibibytes_is_streamed(spark, tmp_path):
         file.write(zip_bytes({"a.csv": "a"}))
     raw = unpack_archives(spark, str(tmp_path / "zips"), str(tmp_path / "raw"))
     assert_rows(scan_folder(spark, raw), [("1979.csv.gz", "a")])
+
+
+def test_the_members_of_one_archive_are_read_by_many_tasks(spark, tmp_path):
+    members = {f"{number}.csv": f"line {number}\n" for number in range(40)}
+    damaged = bytearray(zip_bytes(members, zipfile.ZIP_STORED))
+    damaged[damaged.index(b"line 39")] ^= 1
+    zips = download(tmp_path / "zips", {"_1979.zip": zip_bytes(members), "1980.zip": bytes(damaged)})
+
+    receipts = archives.unzip(archives.list_archives(spark, zips).where("period = ''")).where("line IS NULL")
+    assert receipts.select(F.spark_partition_id()).distinct().count() == min(spark.sparkContext.defaultParallelism, 40)
+    assert_rows(scan_archives(spark, zips), [("_1979.zip", text.strip()) for text in members.values()])
+
+    raw = Path(unpack_archives(spark, zips, str(tmp_path / "raw")))
+    stored = [gzip.decompress(path.read_bytes()).decode() for path in raw.rglob("*.txt.gz")]
+    assert sorted(stored) == sorted(members.values())
+
+
+def test_a_broken_connection_is_retried_and_never_taken_for_damage(spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    lines = [chance.randbytes(50).hex() for _ in range(4000)]
+    zips, raw = download(tmp_path / "zips", {"1979.zip": zip_bytes({"a.csv": "\n".join(lines)})}), str(tmp_path / "raw")
+
+    def break_connections_after(good_reads):
+        class Connection(io.FileIO):
+            def read(self, size):
+                if next(self.__dict__.setdefault("reads", itertools.count())) >= good_reads:
+                    raise ConnectionResetError("connection reset")
+                return super().read(size)
+
+        monkeypatch.setattr(task_files, "_connect", lambda uri: Connection(uri.removeprefix("file:")))
+
+    break_connections_after(0)
+    with pytest.raises(Exception, match="TransferError.*connection reset"):
+        unpack_archives(spark, zips, raw)
+    assert bad_archives(spark, raw).isEmpty()
+
+    break_connections_after(1)
+    assert_rows(scan_folder(spark, unpack_archives(spark, zips, raw)).select("line"), [(line,) for line in lines])
+
+
+def test_a_full_disk_is_not_taken_for_damage(spark, tmp_path, monkeypatch):
+    def refuse(uri):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(archive_parts, "create_whole", refuse)
+    zips = download(tmp_path / "zips", {"1979.zip": zip_bytes({"a.csv": "a"})})
+    with pytest.raises(Exception, match="no space left"):
+        unpack_archives(spark, zips, str(tmp_path / "raw"))
+    assert bad_archives(spark, str(tmp_path / "raw")).isEmpty()

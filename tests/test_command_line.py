@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import event_line, zip_bytes
+from tests.builders import event_line, write_files, zip_bytes
 from tests.compare import assert_rows, records
 from tidings.__main__ import main
 from tidings.plans.registry import PLANS
@@ -23,6 +23,20 @@ def test_unpack_query_and_convert(spark, tmp_path, capsys):
     assert_rows(spark.read.parquet(answer), [(1979, 3, None, 1.0)])
 
 
+def test_sync_look_up_restore_and_export(spark, tmp_path, capsys):
+    raw, table = write_files(tmp_path / "raw", {"20140101.csv": [event_line(eventid=7)]}), str(tmp_path / "table")
+    main(["sync", raw, table])
+    write_files(raw, {"20140101.csv": []})
+    main(["sync", raw, table])
+    assert "changed" in capsys.readouterr().out
+
+    main(["versions", table, "--restore", "2"])
+    main(["lookup", table, "7", "8", "--save", str(tmp_path / "found")])
+    assert_rows(spark.read.parquet(str(tmp_path / "found")).select("requested_id", "is_found"), [(7, True), (8, False)])
+    main(["export", table, str(tmp_path / "export")])
+    assert "undated.csv.gz" in capsys.readouterr().out
+
+
 def test_a_plan_by_name(spark, awkward_dir, tmp_path):
     main(["run", "count_events", awkward_dir, "--save", str(tmp_path / "count")])
     assert_rows(spark.read.parquet(str(tmp_path / "count")), [(len(records(awkward_dir, "world_events")),)])

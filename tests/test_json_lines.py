@@ -4,14 +4,20 @@ import json
 import math
 from collections import Counter, defaultdict
 
-from tests.builders import lines_frame
+from tests.builders import awkward_json_lines, lines_frame
 from tests.compare import assert_rows, duck, records, rows_of
-from tidings import JSON_SCHEMA, load_json_table
+from tidings import JSON_SCHEMA, load_json_table, profile_keys, record_value, store_json_table
 from tidings.plans import loading
 from tidings.plans.expected import with_fragments
 from tidings.sinks.jsonl import to_json_lines
 from tidings.sources.jsonl import infer_table, parse_json
 
+ODD_RECORDS = [
+    '{"n":1,"N":"other","it\'s \\"?\\"":3,"list":[1,null],"big":123456789012345678901234567890}',
+    '{"n":1.5,"text":"\\uffee","list":[],"inner":{"x":1}}',
+    '{"n":"1","text":"\\ud83d\\ude00","list":null,"inner":{}}',
+]
+
 
 def strict_object(line):
     """The line's members, or None unless it is one valid JSON object."""
@@ -125,6 +131,51 @@ def test_a_repeated_key_inside_a_value_hides_no_key_of_its_line(spark):
 
 def test_every_key_is_reported_and_loaded_however_many_there_are(spark):
     lines = [json.dumps({"id": number, f"key{number:05d}": number}) for number in range(10_000)]
-    table = infer_table(lines_frame(spark, lines), max_columns=2)
+    table = infer_table(lines_frame(spark, [*lines, "cut {"]), columns=["id"])
     assert table.columns.agg({"*": "count", "column_position": "max"}).first() == (10_001, 10_001)
-    assert table.rows.where("id = 7").first().asDict() == {"id": 7, "key00000": None, "_other_keys": {"key00007": "7"}}
+    assert table.rows.dtypes == [("id", "bigint"), ("record", "variant")] and table.rows.count() == 10_000
+    values = [record_value(key, "bigint") for key in ("key00000", "key00007")]
+    assert_rows(table.rows.where("id = 7").select(values), [(None, 7)])
+
+
+def test_no_number_of_keys_changes_the_layout(spark):
+    record = {f"k{number:04d}": number for number in range(1001)}
+    rows = infer_table(lines_frame(spark, [json.dumps(record)])).rows
+    assert rows.dtypes == [(key, "bigint") for key in record]
+    assert_rows(rows.select("k1000"), [(1000,)])
+
+
+def test_both_layouts_give_every_key_with_its_reported_type(spark):
+    lines = lines_frame(spark, [*awkward_json_lines(), *ODD_RECORDS])
+    wide, packed = infer_table(lines), infer_table(lines, columns=[])
+    reported = sorted(packed.columns.select("column_name", "data_type").collect())
+    read = packed.rows.select([record_value(key, data_type) for key, data_type in reported])
+    assert [data_type for _, data_type in read.dtypes] == [data_type for _, data_type in reported]
+    assert_rows([tuple(row) for row in read.collect()], wide.rows.collect())
+
+
+def profile_of(lines):
+    kinds = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array"}
+    values = defaultdict(list)
+    for line in lines:
+        for key, value in (strict_object(line) or {}).items():
+            values[key, kinds.get(type(value), "object")].append(value)
+    for (key, kind), found in values.items():
+        numbers = (float(min(found)), float(max(found))) if kind == "number" else (None, None)
+        yield key, kind, len(found), *numbers, *((min(found), max(found)) if kind == "string" else (None, None))
+
+
+def test_stored_records_keep_every_kind_and_other_lines_are_quarantined(spark, any_dir, tmp_path):
+    lines = {row["line_id"]: row["line"] for row in records(any_dir, "event_json")}
+    assert_rows(loading.store_json_records(spark, any_dir, str(tmp_path / "out")), profile_of(lines.values()))
+    assert spark.table("json_records").dtypes == [("line_id", "bigint"), ("record", "variant")]
+    quarantine = spark.read.parquet(str(tmp_path / "out")).where("outcome = 'quarantine'")
+    assert_rows(quarantine.select("line_id", "line"), [row for row in lines.items() if strict_object(row[1]) is None])
+
+
+def test_any_key_of_a_stored_record_is_read_without_coercion(spark, tmp_path):
+    saved = store_json_table(lines_frame(spark, ODD_RECORDS), str(tmp_path / "out"), "odd_records").clean
+    assert_rows(profile_keys(saved), profile_of(ODD_RECORDS))
+    values = [record_value("n", data_type) for data_type in ("bigint", "double", "boolean", "string")]
+    expected = [(1, 1.0, None, "1", 3), (None, 1.5, None, "1.5", None), (None, None, None, "1", None)]
+    assert_rows(saved.select(*values, record_value("it's \"?\"", "bigint")), expected)

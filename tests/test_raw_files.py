@@ -15,6 +15,7 @@ from tidings import nested_schema, parse_nested, scan_folder, scan_patterns, sca
 from tidings.ingest.load import convert_to_parquet, load_new_files, load_year_table
 from tidings.ingest.screening import screen_lines
 from tidings.plans import audits
+from tidings.session import session_settings
 from tidings.sinks.raw_files import write_ordinary_files, write_raw_folder
 from tidings.sources.raw_files import LINES_SCHEMA, stream_folder
 
@@ -137,12 +138,43 @@ def test_a_zip_archive_that_arrives_later_stops_the_stream(spark, tmp_path):
         writer.start(str(tmp_path / "out")).awaitTermination()
 
 
-def test_a_data_file_that_spark_would_skip_is_reported(spark, tmp_path):
-    write_files(tmp_path, {"1979.csv": ["a"], "_SUCCESS": [], ".DS_Store": ["x"]})
-    assert_rows(scan_folder(spark, str(tmp_path)), [("1979.csv", "a")])
-    write_files(tmp_path, {"_1980.csv": ["b"]})
-    with pytest.raises(ValueError, match="_1980.csv"):
-        scan_folder(spark, str(tmp_path))
+def test_files_that_spark_would_skip_read_like_any_other(spark, tmp_path):
+    data = b"\xef\xbb\xbfa\r\nb\r\xc3\xa9\x85\xff\n\nd"
+    packed = {"csv": data, "csv.gz": gzip.compress(data[:5]) + gzip.compress(data[5:]), "csv.bz2": bz2.compress(data)}
+    files = {f"{stem}.{ending}": packed[ending] for stem in ("x", "_x", ".x", "12:00") for ending in packed}
+    folder = write_files(tmp_path / "raw/_sub", {"_SUCCESS": ["no"], ".DS_Store": ["no"], "_empty.csv": []})
+    for name, content in files.items():
+        Path(folder, name).write_bytes(content)
+
+    lines = scan_folder(spark, str(tmp_path / "raw")).selectExpr("file_name", "binary(line)")
+    assert_rows(lines, [(name, line) for name in files for line in (b"a", b"b", b"\xc3\xa9\x85\xff", b"", b"d")])
+    with pytest.raises(ValueError, match="a stream would skip"):
+        stream_folder(spark, folder)
+
+
+def test_the_driver_makes_no_call_per_file(spark, tmp_path, monkeypatch):
+    client, calls = type(spark.sparkContext._gateway._gateway_client), []
+    send = client.send_command
+
+    def counted(self, command, *arguments, **options):
+        # Commands that start with 'm' only release objects, whenever Python's collector happens to run.
+        calls.append(not command.startswith("m"))
+        return send(self, command, *arguments, **options)
+
+    def calls_for(count):
+        folder = write_files(tmp_path / str(count), {f"{number}.csv": ["a"] for number in range(count)})
+        calls.clear()
+        assert scan_folder(spark, folder).count() == count
+        return sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert calls_for(2) + 20 > calls_for(200)
+
+
+def test_a_file_system_that_only_hadoop_knows(spark, folder):
+    write_files(f"{folder}2003", {"a.csv": ["a"]})
+    with session_settings(spark, {"fs.viewfs.mounttable.default.link./raw": f"file://{folder}"}):
+        assert_rows(scan_years(spark, "viewfs:/raw/", 2003, 2003), [("a.csv", "a")])
 
 
 def test_a_large_gzip_file_in_a_subfolder_is_spread_by_batch_and_stream(spark, tmp_path):
@@ -174,6 +206,12 @@ def test_lines_are_restored_as_ordinary_files_where_the_name_allows(spark, tmp_p
     assert_rows(scan_folder(spark, folder), lines)
 
 
+def test_a_thick_file_is_compressed_in_pieces_and_stays_one_file_in_order(spark, tmp_path):
+    lines = spark.range(30_000).selectExpr("'_2005.csv.gz' AS file_name", "string(id) AS line", "-id AS place")
+    folder = write_ordinary_files(lines, str(tmp_path), order="place")
+    assert _lines_in(Path(folder, "_2005.csv.gz")) == [str(number) for number in reversed(range(30_000))]
+
+
 @pytest.mark.parametrize("cache", [True, False])
 def test_the_large_files_of_a_folder_are_not_loaded_by_one_task(spark, tmp_path, cache):
     chance = random.Random(0)

@@ -1,5 +1,8 @@
 """Saved tables and their upkeep: what is written, what is left alone, and what a stop leaves behind."""
 
+import itertools
+import math
+from contextlib import suppress
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, NEW_YEAR, event_line, events_frame, frame, write_files
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tidings import SavedTable, compact, refresh_events
+from tidings import SavedTable, compact, lookup_events, refresh_events
 from tidings.plans import upkeep
 from tidings.plans.expected import with_fragments
+from tidings.sinks import parquet
 from tidings.sources.data_folder import SCHEMAS
-from tidings.storage import scratch
+from tidings.storage import scratch, versioned_folder
 from tidings.storage.folder import Folder
+from tidings.storage.lookup import rows_with_ids
 from tidings.tables.upkeep import dedupe_events, merge_updates, reload_year
 
 COLUMNS = ["eventid", "eventyear", "nummentions"]
@@ -92,20 +97,80 @@ def test_a_write_that_its_check_refuses_is_not_published(table):
     assert_rows(seen_by_other_tools(table), STORED)
 
 
-@pytest.mark.parametrize("renames", [1, 2, 5])
-def test_a_swap_that_is_cut_short_is_completed_by_the_next_reader(spark, table, monkeypatch, renames):
-    real_move, moved = Folder.move, []
+def break_renames(patch, first, last):
+    """Let the renames with these numbers fail. If all later ones do, it is as if the process had died."""
+    real_move, numbers = Folder.move, itertools.count()
 
-    def stop_early(folder, name, new_name, into=None):
-        if into and len(moved) == renames:
+    def move(*arguments, **options):
+        if first <= next(numbers) <= last:
             raise InterruptedError
-        moved.extend([name] if into else [])
-        real_move(folder, name, new_name, into)
-
+        real_move(*arguments, **options)
+
+    patch.setattr(Folder, "move", move)
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_a_failure_at_any_rename_leaves_a_plain_reader_the_old_rows(table, monkeypatch, whole):
+    def change():
+        zeroed = table.read().withColumn("nummentions", F.lit(0).cast("long"))
+        if whole:
+            table.replace(zeroed)
+        else:
+            table.replace_partitions(zeroed.where("eventyear < 2006"), lambda year: year in (2004, 2005))
+
+    for failing in itertools.count():
+        with monkeypatch.context() as patch, suppress(InterruptedError):
+            break_renames(patch, failing, failing)
+            change()
+            break
+        assert_rows(seen_by_other_tools(table), STORED)
+        assert table.versions() == [1]
+    assert failing >= 4
+    changed = [(*row[:2], 0) if whole or row[1] in (2004, 2005) else row for row in STORED]
+    assert_rows(seen_by_other_tools(table), changed)
+
+
+@pytest.mark.parametrize("renames", [3, 4, 5])
+def test_a_writer_that_dies_leaves_no_mix_and_the_next_use_rolls_back(spark, table, monkeypatch, renames):
+    monkeypatch.setattr(versioned_folder, "PATIENCE_SECONDS", 0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move", stop_early)
-        table.replace(table.read().withColumn("nummentions", F.lit(0).cast("long")))
-    assert_rows(SavedTable(spark, table.path).read().select(COLUMNS), [(*row[:2], 0) for row in STORED])
+        break_renames(patch, renames, math.inf)
+        table.replace_partitions(table.read().limit(0), lambda year: year in (2004, 2005))
+    assert not Path(table.path).exists()
+    assert_rows(SavedTable(spark, table.path).read().select(COLUMNS), STORED)
+    assert_rows(seen_by_other_tools(table), STORED)
+
+
+def test_every_version_can_be_restored_after_every_other(spark, table):
+    kept = SavedTable(spark, table.path, keep_versions=True)
+    contents = {1: STORED}
+    for change in (
+        lambda: kept.upsert(events_frame(spark, [{"eventid": 2, "eventyear": 2007}]), ["eventid"]),
+        lambda: kept.replace_partitions(kept.read().limit(0), lambda year: year == 2006),
+        lambda: kept.replace(kept.read().limit(0)),
+    ):
+        change()
+        contents[kept.version()] = seen_by_other_tools(kept)
+    assert [len(rows) for rows in contents.values()] == [7, 7, 5, 0]
+
+    for version in itertools.chain(*itertools.permutations(contents, 2)):
+        kept.restore(version)
+        assert (kept.version(), kept.versions()) == (version, [1, 2, 3, 4])
+        assert_rows(seen_by_other_tools(kept), contents[version])
+    with pytest.raises(ValueError, match="no version 5"):
+        kept.restore(5)
+    assert_rows(kept.read().select(COLUMNS), contents[3])
+    kept.replace(kept.read())
+    assert kept.version() == 5
+
+
+def test_a_version_whose_files_were_deleted_is_refused(spark, table):
+    later = SavedTable(spark, table.path)
+    later.replace_partitions(later.read().limit(0), lambda year: year == 2006)
+    Path(f"{table.path}.history/version-1/eventyear=2006").rename(Path(table.path).with_name("taken away"))
+    assert later.versions() == [2]
+    with pytest.raises(ValueError, match="no version 1"):
+        later.restore(1)
 
 
 def test_only_files_that_the_same_writer_made_are_deleted(spark, table):
@@ -130,6 +195,10 @@ def test_compaction_rewrites_only_untidy_years_of_any_parquet_folder(spark, tmp_
     assert max(pq.read_metadata(each).num_rows for each in Path(path).rglob("*.parquet")) <= 10
     assert compact(table, rows_per_file=10) == []
 
+    table.restore(0)
+    assert len(files_of(table, 2004)) == 12
+    assert_rows(table.read(), before)
+
 
 def test_the_files_of_daily_loads_are_merged(spark, awkward_dir):
     statement = """
@@ -143,22 +212,58 @@ def test_the_files_of_daily_loads_are_merged(spark, awkward_dir):
 
 
 def test_a_late_feed_file_does_not_undo_a_later_one_and_a_stop_doubles_nothing(spark, table, tmp_path, monkeypatch):
-    def deliver(file_name, mentions):
-        sound = event_line(eventid=2, eventday=20050101, eventyear=2005, nummentions=mentions)
-        lines = [(1, file_name, NEW_YEAR, sound), (2, file_name, NEW_YEAR, "cut")]
-        frame(spark, lines, SCHEMAS["daily_lines"]).write.mode("append").parquet(str(tmp_path / "feed"))
+    def deliver(file_name, mentions, year=2005):
+        sound = [event_line(eventid=2, eventday=20050101, eventyear=year, nummentions=each) for each in mentions]
+        write_files(tmp_path / "feed", {file_name: [*sound, "cut"]})
 
     def refresh():
-        return refresh_events(spark, str(tmp_path / "feed"), table, str(tmp_path / "job"))
+        summary = refresh_events(spark, str(tmp_path / "feed"), table, str(tmp_path / "job"))
+        return dict(summary.groupBy("eventyear").sum("mention_sum").collect())
 
-    deliver("20140102.csv", 20)
+    deliver("20140102.csv.gz", [30, 20])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
         patch.setattr(table, "upsert", lambda *arguments: 1 / 0)
         refresh()
-    deliver("20140101.csv", 10)
-    assert refresh().where("eventyear = 2005").agg(F.sum("mention_sum")).first()[0] == 1 + 20 + 3
+    deliver("20140101.csv", [10])
+    assert refresh() == {2004: 1, 2005: 1 + 20 + 3, 2006: 8, None: 5}
     quarantine = spark.read.parquet(str(tmp_path / "job/quarantine"))
-    assert_rows(quarantine.select("file_name", "line"), [("20140101.csv", "cut"), ("20140102.csv", "cut")])
+    assert_rows(quarantine.select("file_name", "line"), [("20140101.csv", "cut"), ("20140102.csv.gz", "cut")])
+
+    deliver("20140103.csv", [7], year=2007)
+    moved = {2004: 1, 2005: 1 + 3, 2006: 8, 2007: 7, None: 5}
+    assert refresh() == moved
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "read", lambda: pytest.fail("a run without new files has read the events"))
+        assert refresh() == moved
+    table.replace(table.read().where("eventyear = 2004"))
+    assert refresh() == {2004: 1}
+
+
+def test_a_lookup_reads_only_the_row_groups_that_hold_its_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "ROWS_PER_LOOKUP_GROUP", 1000)
+    rows = spark.range(60_000).selectExpr("id * 7919 % 60000 * 2 AS EventId", "id % 3 AS Year")
+    SavedTable(spark, str(tmp_path / "events"), "Year", lookup_key="EventId").replace(rows)
+    # The layout belongs to the table, so a writer that knows nothing of it keeps it.
+    table = SavedTable(spark, str(tmp_path / "events"))
+    table.replace_partitions(table.read().where("Year = 1"), lambda year: year == 1)
+
+    def rows_found_and_read(ids):
+        found = rows_with_ids(table.read(), "EventId", ids)
+        count, scan = len(found.collect()), found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return count, scan.metrics().apply("numOutputRows").value()
+
+    # Every year has a row group whose range takes in each id, so only Bloom filters can rule those out.
+    assert rows_found_and_read([10, 50_000, 119_000]) == (3, 3000)
+    assert rows_found_and_read([11, 50_001, 119_001]) == (0, 0)
+    assert rows_found_and_read(list(range(0, 120_000, 401)))[0] == 150
+
+
+def test_a_lookup_answers_for_every_id(spark, table):
+    found = lookup_events(spark, table.path, [3, None, 1, 3, 2**32 + 1, -(2**63)])
+    expected = [(row[0], True, *row) for row in STORED if row[0] in (1, 3)]
+    expected += [(absent, False, None, None, None) for absent in (2**32 + 1, -(2**63))]
+    assert_rows(found.select("requested_id", "is_found", *COLUMNS), expected)
+    assert lookup_events(spark, table.path, []).isEmpty()
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(table):

@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidings.analytics.overview import totals_by
 from tidings.ingest import load, unpack
+from tidings.ingest.audit import count_lines_by_file
+from tidings.ingest.export import export_events
+from tidings.ingest.sync import sync_folder
 from tidings.plans.registry import PLANS
 from tidings.session import build_session
+from tidings.sources.raw_files import scan_folder
+from tidings.storage.lookup import lookup_events
+from tidings.storage.saved_table import SavedTable
 from tidings.tables.timing import benchmark_statements
 
 
@@ -31,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tidings").setLevel(logging.INFO)
     try:
         result = options.action(build_session(f"tidings {options.command}", options.master), options)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tidings: {error}\n")
     if options.save:
         result.write.parquet(options.save)
@@ -49,10 +55,32 @@ def _unpack(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    table = load.convert_to_parquet(spark, options.raw_folder, options.table, options.nested)
+    table = load.convert_to_parquet(spark, options.raw_folder, options.table, options.nested, False, options.lookups)
     return totals_by(table.read(), ["eventyear"]).orderBy("eventyear")
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return sync_folder(spark, options.raw_folder, options.table).changes
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return lookup_events(spark, options.table, options.ids)
+
+
+def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table = SavedTable(spark, options.table)
+    if options.restore is not None:
+        table.restore(options.restore)
+    current = table.version()
+    versions = [(number, number == current) for number in table.versions()]
+    return spark.createDataFrame(versions, "version int, is_current boolean")
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    export = export_events(SavedTable(spark, options.table).read(), options.folder)
+    return count_lines_by_file(scan_folder(spark, export.raw_folder)).orderBy("file_name")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     # A cache pays off only for a table that is queried more than once.
     load.load_year_table(
@@ -93,6 +121,23 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("raw_folder")
     command.add_argument("table")
     command.add_argument("--nested", action="store_true", help="save actors and places as structs")
+    command.add_argument("--lookups", action="store_true", help="lay the table out for lookups by event id")
+
+    command = add("sync", _sync, "make a Parquet table equal to a raw folder whose files come, change and go")
+    command.add_argument("raw_folder")
+    command.add_argument("table")
+
+    command = add("lookup", _lookup, "fetch events from a saved table by their ids")
+    command.add_argument("table")
+    command.add_argument("ids", type=int, nargs="+", metavar="id")
+
+    command = add("versions", _versions, "list the versions of a saved table")
+    command.add_argument("table")
+    command.add_argument("--restore", type=int, metavar="VERSION", help="first make this version the current one")
+
+    command = add("export", _export, "write a saved table back out as gzip text by period")
+    command.add_argument("table")
+    command.add_argument("folder")
 
     command = add("sql", _sql, "load a range of years as the table 'events' and run a statement on it")
     command.add_argument("raw_folder")

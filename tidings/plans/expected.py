@@ -111,6 +111,16 @@ _FRAGMENTS = {
         f" 'is_now_null': latest.{name} IS NULL}}"
         for name in EVENT_COLUMNS[1:]
     ),
+    "text_columns": ", ".join(field.name for field in FIELDS if not field.is_number),
+    "last_filled_position": "greatest({})".format(
+        ", ".join(f"CASE WHEN {field.name}::VARCHAR != '' THEN {field.position} END" for field in FIELDS)
+    ),
+    "columns_up_to_last_filled": ",\n".join(
+        field.name
+        if field.is_number
+        else f"CASE WHEN {field.position} <= last_filled THEN coalesce({field.name}, '') END AS {field.name}"
+        for field in FIELDS
+    ),
     "archive_names": repr([field.key for field in FIELDS]),
     "as_integer": _flat_integer("field"),
     "as_decimal": _flat_decimal("field"),

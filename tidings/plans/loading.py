@@ -11,15 +11,18 @@ from tidings.analytics.news import OUTLET_SCHEMA
 from tidings.analytics.tone import HIGHEST_TONES_SQL
 from tidings.functions.values import event_count, mean_tone, mention_sum
 from tidings.ingest import load, unpack
+from tidings.ingest.export import export_events
 from tidings.ingest.screening import screen_json_lines, screen_lines
 from tidings.operators.ranking import top_rows
-from tidings.plans.common import ordinary_raw_folder, output_folder, raw_folder
+from tidings.plans.common import ordinary_raw_folder, output_folder, raw_folder, world_events
 from tidings.schema import FIRST_YEAR, JSON_SCHEMA, LAST_MONTHLY_YEAR
 from tidings.sinks.jsonl import to_json_lines, write_json_lines
 from tidings.sinks.raw_files import write_archive_files, write_raw_folder
 from tidings.sources.data_folder import read_table
 from tidings.sources.delimited import parse_delimited
 from tidings.sources.events import parse_flat, parse_nested
+from tidings.sources.json_records import profile_keys
+from tidings.sources.raw_files import scan_folder
 from tidings.storage.scratch import materialize, new_folder
 from tidings.tables.catalog import register_table
 
@@ -132,6 +135,13 @@ def scan_jsonl_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_json_table(spark, folder, "inferred_events").columns
 
 
+def store_json_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the JSON objects whole as the table ``json_records``, and report the kinds and extremes under each key."""
+    lines = _numbered_lines(spark, data_dir, "event_json")
+    load.store_json_table(lines, output_folder(spark, output, "json_records"), "json_records")
+    return profile_keys(spark.table("json_records"))
+
+
 def load_jsonl_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the JSON lines that fit the event schema, and quarantine the others."""
     lines = _numbered_lines(spark, data_dir, "event_json")
@@ -159,6 +169,13 @@ def convert_to_parquet(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def export_raw_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the events back out as gzip text by period, and list what the loaders read from those files."""
+    export = export_events(world_events(spark, data_dir), output_folder(spark, output, "export"))
+    lines = scan_folder(spark, export.raw_folder)
+    return parse_flat(lines.select(F.substring_index("file_name", ".", 1).alias("period"), "line"))
+
+
 def incremental_file_load(spark: SparkSession, data_dir: str, cutoff: str = "20140215") -> DataFrame:
     """Replay the daily files into a folder, loading once before ``cutoff`` and twice after; report each file."""
     inbox, store = new_folder(spark, "inbox"), new_folder(spark, "daily_events")

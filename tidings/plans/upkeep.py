@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from contextlib import suppress
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.analytics.overview import totals_by
 from tidings.functions.values import event_count, finite, is_material_conflict, mention_sum
 from tidings.ingest.load import convert_to_parquet
+from tidings.ingest.sync import sync_folder
 from tidings.operators.ordering import save_sorted
 from tidings.plans.common import output_folder, raw_folder, world_events
 from tidings.schema import EVENT_COLUMNS, FLAT_SCHEMA
 from tidings.sinks.parquet import save_parquet
+from tidings.sinks.raw_files import write_ordinary_files
 from tidings.sources.data_folder import read_table
 from tidings.sources.events import parse_flat
+from tidings.sources.raw_files import list_raw_files
 from tidings.storage.compaction import compact, file_counts
-from tidings.storage.folder import literal_path
+from tidings.storage.folder import Folder, literal_path
+from tidings.storage.lookup import lookup_events
 from tidings.storage.saved_table import SavedTable
-from tidings.storage.scratch import materialize, new_folder
+from tidings.storage.scratch import materialize, materialize_and_measure, new_folder
 from tidings.streaming.refresh import refresh_events
 from tidings.tables import upkeep
 
@@ -37,6 +43,14 @@ def scan_parquet(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def lookup_events_by_id(spark: SparkSession, data_dir: str, output: str | None = None, latest: int = 50) -> DataFrame:
+    """Save the events for lookups, and fetch those that the ``latest`` updates are about, skipping all other data."""
+    table = SavedTable(spark, output_folder(spark, output, "events"), "eventyear", lookup_key="eventid")
+    table.replace(world_events(spark, data_dir))
+    updates = read_table(spark, data_dir, "event_updates").orderBy(F.desc("update_id")).limit(latest)
+    return lookup_events(spark, table.path, [row.eventid for row in updates.select("eventid").collect()])
+
+
 def preview_event_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per column how many stored values the updates would change or erase, before they are merged."""
     return upkeep.preview_merge(world_events(spark, data_dir), read_table(spark, data_dir, "event_updates"))
@@ -84,6 +98,61 @@ def publish_open_table(spark: SparkSession, data_dir: str, output: str | None =
     return reduce(DataFrame.union, reports)
 
 
+def restore_table_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: break off a load, repeat it, undo and redo it, and sum up what a plain reader finds."""
+    table = SavedTable(spark, f"{new_folder(spark, 'drill')}/events", "eventyear", keep_versions=True)
+    feed = parse_flat(read_table(spark, data_dir, "daily_lines").select("line"))
+
+    def break_off(source: str, target: str) -> None:
+        if target == "events":
+            raise InterruptedError("the old rows are out of the way, and the new ones are not yet in place")
+
+    def failing_load() -> None:
+        with suppress(InterruptedError):
+            table.replace(feed, before_rename=break_off)
+
+    stages = [lambda: table.replace(world_events(spark, data_dir)), failing_load, lambda: table.replace(feed)]
+    reports = []
+    for number, stage in enumerate([*stages, lambda: table.restore(1), lambda: table.restore(2)], 1):
+        stage()
+        found = spark.read.parquet(literal_path(table.path))
+        keys = F.lit(number).alias("stage_number"), F.col("eventyear").cast("bigint").alias("eventyear")
+        years = found.groupBy(*keys, F.lit(table.version()).alias("version_number"))
+        reports.append(materialize(years.agg(event_count(), mention_sum())))
+    return reduce(DataFrame.union, reports)
+
+
+def sync_raw_folder(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: str = "2014-02-14T12:00:00Z",
+    withdrawn_before: str = "20140108",
+    compressed_before: str = "20140201",
+) -> DataFrame:
+    """Replay the feed as files that arrive, grow, get compressed and go, and list each file after each of four runs."""
+    folder, lines = new_folder(spark, "sync"), read_table(spark, data_dir, "daily_lines")
+    feed, name = Folder(spark, f"{folder}/feed"), F.col("file_name")
+    is_late = F.col("arrived_at") >= F.lit(first_run).cast("timestamp")
+    reports = []
+
+    def run() -> None:
+        sync = sync_folder(spark, feed.path, f"{folder}/events")
+        saved = sync.table.read().groupBy("file_name").agg(event_count(), mention_sum())
+        files = sync.changes.drop("line_count").join(saved, "file_name", "full").fillna({"event_count": 0})
+        reports.append(materialize(files.select(F.lit(len(reports) + 1).alias("run_number"), "*")))
+
+    write_ordinary_files(lines.where(~is_late), feed.path)
+    run()
+    _deliver(lines.join(lines.where(is_late).select("file_name").distinct(), "file_name", "left_semi"), feed)
+    run()
+    _withdraw(feed, lambda file_name: file_name < max(withdrawn_before, compressed_before))
+    compressed = lines.where((name >= withdrawn_before) & (name < compressed_before))
+    _deliver(compressed.withColumn("file_name", F.concat(name, F.lit(".gz"))), feed)
+    run()
+    run()
+    return reduce(DataFrame.union, reports)
+
+
 def refresh_from_feed(spark: SparkSession, data_dir: str, cutoff: str = "20140215") -> DataFrame:
     """Run the daily job on the feed files before ``cutoff`` and again on all, and list the summary after each run."""
     folder = new_folder(spark, "refresh")
@@ -91,7 +160,7 @@ def refresh_from_feed(spark: SparkSession, data_dir: str, cutoff: str = "2014021
     lines, is_early = read_table(spark, data_dir, "daily_lines"), F.col("file_name") < cutoff
     summaries = []
     for run, arriving in enumerate([is_early, ~is_early], 1):
-        lines.where(arriving).write.mode("append").parquet(f"{folder}/feed")
+        write_ordinary_files(lines.where(arriving), f"{folder}/feed/delivery-{run}", order="line_id")
         summary = refresh_events(spark, f"{folder}/feed", events, f"{folder}/job")
         summaries.append(materialize(summary.select(F.lit(run).alias("run_number"), "*")))
     return reduce(DataFrame.union, summaries)
@@ -101,9 +170,10 @@ def compact_saved_table(spark: SparkSession, data_dir: str, rows_per_file: int =
     """Save the feed with a file per day and year, as daily loads would, compact it, and count each year's files."""
     events = parse_flat(read_table(spark, data_dir, "daily_lines").select("file_name", "line"))
     table = SavedTable(spark, new_folder(spark, "daily_events"), "eventyear").create(FLAT_SCHEMA)
-    days = sorted(name for (name,) in events.select("file_name").distinct().collect())
-    day = F.array_position(F.lit(days).cast("array<string>"), F.col("file_name")).cast("int") - 1
-    by_day = events.repartitionById(max(len(days), 1), day).drop("file_name")
+    names = read_table(spark, data_dir, "daily_lines").select("file_name").distinct()
+    # The window sees one row per file.
+    days, measured = materialize_and_measure(names.withColumn("day", F.row_number().over(Window.orderBy("file_name"))))
+    by_day = events.join(days, "file_name").repartitionById(max(measured["rows"], 1), "day").drop("file_name", "day")
     table.replace_partitions(by_day, lambda year: True, rows_per_file=sys.maxsize)
 
     # A struct is a join key under which null years meet.
@@ -144,3 +214,20 @@ def _saved_by_year(spark: SparkSession, data_dir: str, path: str) -> SavedTable:
     table = SavedTable(spark, path, partition_by="eventyear")
     table.replace(world_events(spark, data_dir))
     return table
+
+
+def _deliver(lines: DataFrame, feed: Folder) -> None:
+    """Put whole files into a replayed feed, in place of those with the same names."""
+    parcel = Folder(feed.spark, write_ordinary_files(lines, new_folder(feed.spark, "parcel")))
+    _withdraw(feed, {file.name for file in list_raw_files(feed.spark, parcel.path)}.__contains__)
+    for entry in parcel.names():
+        parcel.move(entry, entry, into=feed)
+
+
+def _withdraw(feed: Folder, is_leaving: Callable[[str], bool]) -> None:
+    """Move files out of a replayed feed, to a folder beside it."""
+    aside = Folder(feed.spark, new_folder(feed.spark, "withdrawn"))
+    aside.create()
+    leaving = [file for file in list_raw_files(feed.spark, feed.path) if is_leaving(file.name)]
+    for entry in {file.entry.partition("/")[0] for file in leaving}:
+        feed.move(entry, entry, into=aside)

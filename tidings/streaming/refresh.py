@@ -2,48 +2,88 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.values import event_count, mean_tone, mention_sum
 from tidings.ingest.screening import judge_lines
 from tidings.operators.ranking import top_per_group
-from tidings.schema import EVENT_COLUMNS
-from tidings.sources.data_folder import SCHEMAS
-from tidings.sources.file_stream import file_stream
-from tidings.storage.folder import literal_path
-from tidings.storage.saved_table import SavedTable
+from tidings.schema import ARCHIVE_NAMES, EVENT_COLUMNS, FLAT_SCHEMA
+from tidings.session import tune
+from tidings.sources.raw_files import stream_folder
+from tidings.storage.folder import Folder, literal_path
+from tidings.storage.saved_table import SavedTable, is_among
 from tidings.storage.scratch import materialize, scratch_space
 from tidings.streaming.job import start
+from tidings.tables.upkeep import named_as_in
 
-_ORIGIN = ["file_name", "line_id"]
+_ORIGIN = ["file_name", "position"]
 
 
 def refresh_events(spark: SparkSession, feed_folder: str, events: SavedTable, folder: str) -> DataFrame:
     """Merge the feed files that no earlier run has loaded into ``events``, and return the refreshed summary.
 
-    The feed folder holds Parquet files of ``(line_id, file_name, line)``. For each event id, the last sound line
-    so far, by file name and line id, replaces all stored rows; a file that comes late cannot undo a later one.
-    ``folder`` gets the tables ``accepted``, ``quarantine`` (other lines, verbatim) and ``summary`` (by year and
-    country). Every step can be repeated, so a run that is stopped and started again loses and doubles nothing.
+    The feed is a raw folder of plain and gzip text. For each event id, the last sound line so far, by file name and
+    place in the file, replaces all stored rows; a file that comes late cannot undo a later one. ``folder`` gets the
+    tables ``accepted``, ``quarantine`` (other lines, verbatim) and ``summary`` (by year and country).
+
+    Only the years that change are rewritten and summed up anew, and a run without new files reads no events. Every
+    step can be repeated, so a run that is stopped and started again loses and doubles nothing.
     """
-    accepted, quarantine = (SavedTable(spark, f"{folder}/{name}", "batch") for name in ("accepted", "quarantine"))
+    job, summary = Folder(tune(spark), folder), SavedTable(spark, f"{folder}/summary")
+    events.create(FLAT_SCHEMA)
 
     def merge(lines: DataFrame, batch: int) -> None:
         with scratch_space(spark):
-            judged = materialize(judge_lines(lines.select(*_ORIGIN, "line")).withColumn("batch", F.lit(batch)))
-            sound = judged.where("verdict = 'ok'").select("batch", *_ORIGIN, *EVENT_COLUMNS)
-            damaged = judged.where("verdict != 'ok'").select("batch", *_ORIGIN, "verdict", "line")
-            for log, rows in ((accepted, sound), (quarantine, damaged)):
-                log.upsert(rows, ["batch"])
-            versions = accepted.read().join(sound.select("eventid").distinct(), "eventid", "left_semi")
-            latest = top_per_group(versions, ["eventid"], [F.desc(name) for name in _ORIGIN], 1, "rank")
-            events.upsert(materialize(latest.select(EVENT_COLUMNS)), ["eventid"])
-
-    feed = file_stream(spark).schema(SCHEMAS["daily_lines"]).parquet(literal_path(feed_folder))
-    start(spark, feed.writeStream.foreachBatch(merge), folder, None).awaitTermination()
+            latest = _log_and_pick_latest(lines, batch, job)
+            if latest is not None:
+                was_in_step = summary.last_batch() == events.version()
+                years = events.upsert(named_as_in(events, latest), ["eventid"])
+                if was_in_step:
+                    _sum_up(events, summary, years)
 
-    summary = SavedTable(spark, f"{folder}/summary")
-    by_country = events.read().groupBy("eventyear", "actiongeo_countrycode")
-    summary.replace(by_country.agg(event_count(), mention_sum(), mean_tone()))
+    feed = stream_folder(spark, feed_folder, with_blocks=True)
+    start(spark, feed.writeStream.foreachBatch(merge), folder, None).awaitTermination()
+    # So it is on the first run, after a stop between the two tables, and when another job has changed the events.
+    if summary.last_batch() != events.version():
+        _sum_up(events, summary)
     return summary.read()
+
+
+def _log_and_pick_latest(lines: DataFrame, batch: int, job: Folder) -> DataFrame | None:
+    """The event that now counts for each id of a batch; None if it has no sound line."""
+    # A task reads a block from its start, so its running number orders the lines within the block.
+    position = F.struct("block.*", F.monotonically_increasing_id().alias("number"))
+    placed = lines.select("file_name", position.alias("position"), "line").hint("rebalance")
+    judged = materialize(judge_lines(placed))
+    sound = judged.where("verdict = 'ok'").select(*_ORIGIN, *EVENT_COLUMNS)
+    _log_once(sound, job, "accepted", batch)
+    _log_once(judged.where("verdict != 'ok'").select(*_ORIGIN, "verdict", "line"), job, "quarantine", batch)
+
+    if (first_file := sound.agg(F.min("file_name")).first()[0]) is None:
+        return None
+    # Only lines of later files can outrank the batch. Unless a file is late, Parquet skips all earlier batches.
+    accepted = lines.sparkSession.read.schema(sound.schema).parquet(literal_path(job / "accepted"))
+    ids = sound.select("eventid").distinct()
+    rivals = accepted.where(F.col("file_name") >= first_file).join(ids, "eventid", "left_semi")
+    latest = top_per_group(rivals, ["eventid"], [F.desc(name) for name in _ORIGIN], 1, "rank")
+    return materialize(latest.select(EVENT_COLUMNS))
+
+
+def _log_once(rows: DataFrame, job: Folder, log: str, batch: int) -> None:
+    if not job.has(f"{log}/batch={batch}"):
+        draft = f"{log}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(job / draft)
+        job.move(draft, f"{log}/batch={batch}")
+
+
+def _sum_up(events: SavedTable, summary: SavedTable, years: set[int | None] | None = None) -> None:
+    """Recompute some years of the summary, or all, and note which version of the events it shows."""
+    is_stale = F.lit(True) if years is None else is_among("eventyear", years)
+    stored = events.read().withColumnRenamed(ARCHIVE_NAMES["eventyear"], "eventyear").where(is_stale)
+    fresh = stored.groupBy("eventyear", "actiongeo_countrycode").agg(event_count(), mention_sum(), mean_tone())
+    if years is not None:
+        fresh = fresh.union(summary.read().where(~is_stale.eqNullSafe(True)))
+    summary.replace(fresh.hint("rebalance"), batch=events.version())
