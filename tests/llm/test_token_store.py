@@ -1,6 +1,9 @@
 """The Huffman code and the files made with it."""
 
 import itertools
+import string
+import sys
+import unicodedata
 import zlib
 from pathlib import Path
 
@@ -118,3 +121,12 @@ def test_stores_of_no_id_or_one(spark, tmp_path, rows):
     store = TokenStore(spark, tmp_path).write(frame(spark, rows, "doc_id bigint, ids binary"))
     assert [(row.doc_id, bytes(row.ids)) for row in store.read().collect()] == rows
     assert store.index().count() == len(rows)
+
+
+def test_every_capital_before_every_combining_mark():
+    definition = Path(tokenizer_file(plans.WORD_TOKENIZER)).read_text("utf-8")
+    marks = [chr(point) for point in range(sys.maxunicode) if unicodedata.combining(chr(point))]
+    texts = [" ".join(f"{capital}{mark}a" for capital in string.ascii_uppercase) for mark in marks]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    found = text_encoder(definition, slot_bits=12)([text.encode() for text in texts])
+    assert not [text for text, ids, encoding in zip(texts, found, expected) if ids != pack_ids(encoding.ids)]

@@ -7,6 +7,8 @@ integers, which ``numpy.frombuffer(ids, "<u4")`` reads without a copy and Spark
 from __future__ import annotations
 
 import functools
+import json
+import re
 import string
 import struct
 import unicodedata
@@ -22,7 +24,32 @@ from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
 from tidings.llm.word_table import WordTable
 
 ID_TYPE, ID_BYTES = "<u4", 4
-_PROBE = "One  two,\tthree's\n\n4 56 \x0bÉé.\r\n e UNSPELLABLE!?) a.b àß Ωж x1".encode()
+# The declared steps of the published word-level vocabulary, the only ones for which the shortcuts below hold.
+_WORD_LEVEL_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+_MARKER_TOKEN = re.compile(r"<\|[a-z]+\|>")
+# The first bytes of the combining marks U+0300 to U+036F.
+_MARK_LEADS = (0xCC, 0xCD)
 _PUNCTUATION = string.punctuation.encode()
 # Byte-level models spell the bytes that are not printable with the characters from 256 on.
 _UNPRINTABLE = (*range(33), *range(127, 161), 173)
@@ -69,22 +96,23 @@ def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 def text_encoder(definition: str, slot_bits: int) -> Callable[[list[bytes]], list[bytes]]:
-    """The quickest way to this tokenizer's ids. Each shortcut is first tried on a text that has all its cases."""
-    tokenizer = Tokenizer.from_str(definition)
+    """The quickest way to this tokenizer's ids: word by word if its declared steps allow, and else text by text."""
+    tokenizer, declared = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole = functools.partial(_encode_whole, tokenizer)
-    added_tokens = [token.content.encode().lower() for token in tokenizer.get_added_tokens_decoder().values()]
-    folding_table = WordTable(_plain_word_encoder(tokenizer), slot_bits, cut_stops=True)
+    added = [token["content"] for token in declared["added_tokens"]]
+    has_known_steps = all(declared[stage] == steps for stage, steps in _WORD_LEVEL_STEPS.items())
+    if not has_known_steps or declared["model"].get("dropout") or not all(map(_MARKER_TOKEN.fullmatch, added)):
+        return lambda texts: [_encode_whole(tokenizer, text) for text in texts]
+    table = WordTable(_plain_word_encoder(tokenizer), slot_bits, cut_stops=True)
+    # Lowering the case beforehand could spell an added token, or let a mark compose that does not with the capital.
+    obstacles = [*_MARK_LEADS, *(token.encode() for token in added)]
 
     def fold(text: bytes) -> bytes:
         lowered = text.lower()
-        return text if any(token in lowered for token in added_tokens) else lowered
+        return text if any(obstacle in lowered for obstacle in obstacles) else lowered
 
-    for shortcut in (lambda texts: folding_table.encode(list(map(fold, texts))), WordTable(whole, slot_bits).encode):
-        if shortcut([_PROBE]) == [whole(_PROBE)]:
-            return shortcut
-    return lambda texts: list(map(whole, texts))
+    return lambda texts: table.encode(list(map(fold, texts)))
 
 
 def token_ids(
@@ -92,7 +120,7 @@ def token_ids(
 ) -> Column:
     """The ids of the whole text, without added special tokens, followed by ``end_id``. Null counts as empty.
 
-    If the tokenizer drops white space, each Python worker remembers the words that it has encoded, in
+    With the word-level vocabulary, each Python worker remembers the words that it has encoded, in
     ``2 ** slot_bits`` slots of 40 bytes. The file is read where the session runs, not by executors.
     """
     shared = tune_for_text(spark).sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
