@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import sys
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered
 from tidings.llm import plans
 from tidings.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, MergeTable, encode_words
+from tidings.llm.character_classes import class_stand_ins, split_words
 from tidings.llm.common import tokenizer_file
 from tidings.llm.tokens import pack_ids
 
@@ -64,3 +66,26 @@ def test_small_shards_odd_rows_and_unknown_ids(spark):
 
     ids = frame(spark, [(None,), (pack_ids([64, 99_999]),), (pack_ids([64]),)], "ids binary")
     assert_rows(ids.select(codec.decode(F.col("ids")).cast("string")), [(None,), (None,), ("a",)])
+
+
+def test_every_code_point_is_split_as_by_tiktoken():
+    # With these merges, the ids show whether a character stays with the letter, digit or sign after it.
+    pairs = [bytes([byte, follower]) for byte in range(256) for follower in b"a1!"]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *pairs])}
+    split, given = (
+        tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (SPLIT_PATTERN, r"[^\x00]+")
+    )
+    for first in range(1, sys.maxunicode, 1 << 14):
+        points = (point for point in range(first, first + (1 << 14)) if not 0xD800 <= point < 0xE000)
+        text = "".join("{0}a{0}1{0}!".format(chr(point)) for point in points if point <= sys.maxunicode)
+        words = split_words(text, SPLIT_PATTERN, class_stand_ins())
+        is_same = given.encode_ordinary("\0".join(words)) == split.encode_ordinary(text)
+        assert is_same, hex(first)
+
+
+def test_letters_of_the_latest_unicode_versions(spark):
+    texts = [f"{chr(point)}'s 1{chr(point)}2" for point in [0x323B0, *list(class_stand_ins())[::50]]]
+    codec, encode = BytePairCodec(spark, tokenizer_file(plans.BYTE_RANKS)), encoder(plans.BYTE_RANKS)
+    found = documents(spark, numbered(texts)).select("doc_id", codec.encode())
+    assert_rows(found, numbered(pack_ids(encode(text)) for text in texts))

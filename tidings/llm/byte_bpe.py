@@ -5,7 +5,8 @@ from every token pair to its positions, so each merge is applied to all words at
 the neighbours of the merged positions are indexed anew. Nothing is shuffled.
 
 The ids equal those of ``tiktoken`` without special tokens. Null counts as empty and has no ids. Rows are
-encoded independently of each other, so repeats, ids and other columns play no part.
+encoded independently of each other, so repeats, ids and other columns play no part, and an empty table gives
+an empty one.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 
+from tidings.llm.character_classes import class_stand_ins, split_words
 from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
 from tidings.llm.tokens import ID_TYPE
 
@@ -149,11 +150,18 @@ class BytePairCodec:
         return map_blocks(text_or_empty(text), both, "ids binary, decoded binary", shard_bytes)
 
     def _encoder(self) -> Callable[[list[str]], pa.Array]:
-        table, pattern = MergeTable(self._ranks), self._pattern
+        table, pattern, stand_ins = MergeTable(self._ranks), self._pattern, class_stand_ins()
+
+        def number_words(texts: list[str], replaced: dict[int, str]) -> tuple[dict[str, int], list[np.ndarray]]:
+            numbers = defaultdict(itertools.count().__next__)
+            split = (split_words(text, pattern, replaced) for text in texts)
+            return numbers, [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in split]
 
         def encode_shard(texts: list[str]) -> pa.Array:
-            split, numbers = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
-            documents = [np.fromiter(map(numbers.__getitem__, split(each)), np.int32) for each in texts]
+            numbers, documents = number_words(texts, {})
+            # Characters that need a stand-in are rare, and sooner found among the distinct words than in the texts.
+            if not stand_ins.keys().isdisjoint(map(ord, set("".join(numbers)))):
+                numbers, documents = number_words(texts, stand_ins)
             word_ids = encode_words([word.encode() for word in numbers], table)
             ids = (word_ids.take(words).flatten().to_numpy().astype(ID_TYPE).tobytes() for words in documents)
             return pa.array(ids, pa.binary())
