@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.builders import INF, NAN, frame
 from tests.compare import assert_rows
@@ -49,9 +50,19 @@ def test_most_clustered_candidates_are_never_scored():
 
 
 def test_vectors_that_cannot_be_scored(spark):
-    rows = [([0.5, -0.001],), ([NAN],), ([INF],), ([None, 1.0],), (None,), ([1e30],), ([],)]
+    rows = [([0.5, -0.001],), ([NAN],), ([INF],), ([None, 1.0],), (None,), ([1e7],), ([],)]
     found = frame(spark, rows, "x array<float>").select(quantized("x")).collect()
-    assert [row[0] for row in found] == [[128, -1], None, None, None, None, None, []]
+    assert [row[0] for row in found] == [[128, -1], None, None, None, None, [2_560_000_000], []]
+    with pytest.raises(Exception, match="component exceeds 64 bits"):
+        frame(spark, [([1e30],)], "x array<float>").select(quantized("x")).collect()
+
+
+def test_a_very_long_vector_is_ranked_unless_its_score_in_the_result_overflows(spark):
+    vectors = {0: [256, 0], 1: [2_560_000_000, 0], 2: [3, 2**62], 3: [-(2**62), 0], 4: [1, 1]}
+    table = frame(spark, list(vectors.items()), VECTORS)
+    assert_rows(top_k_by_inner_product(table.where("vec_id = 0"), table, 3), best_by_hand(vectors, [0], 3))
+    with pytest.raises(Exception, match="score exceeds 64 bits"):
+        top_k_by_inner_product(table.where("vec_id = 0"), table, 4)
 
 
 def test_few_candidates_or_none(spark):

@@ -22,18 +22,23 @@ from pyspark.sql import functions as F
 from tidings.llm.common import working_space
 from tidings.storage.scratch import materialize_and_measure
 
-# Below this squared length, no inner product overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# While the product of two vectors' lengths is below this, their inner product cannot overflow 64 bits.
+_SAFE_PRODUCT = 2.0**62
+# Stands for any score of this size or more.
+_OVERFLOW = 2**63 - 1
 # Bounds are widened by this share of the lengths involved, which is far more than rounding can move them.
 _ROUNDING = 1e-6
 _FIRST_BATCH = 32
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null if one is null or not finite, or if scores could overflow."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < _MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    """``floor(scale * x)`` for each component; null if one is null or not finite. Beyond 64 bits it is an error."""
+
+    def floor(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("a component exceeds 64 bits"))
+
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, floor))
 
 
 def top_k_by_inner_product(
@@ -51,7 +56,8 @@ def top_k_by_inner_product(
     ``pivot_sample`` candidates; they affect the time, never the result.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest vector counts.
-    A short vector is read as if it ended in zeros. If either table is empty, so is the result.
+    A short vector is read as if it ended in zeros. If either table is empty, so is the result. Other columns are
+    ignored. No vector is left out for its length, but a score in the result that does not fit 64 bits is an error.
     """
     if min(k, n_pivots, pivot_sample, block_rows) < 1:
         raise ValueError("k and all sizes must be positive")
@@ -68,7 +74,9 @@ def top_k_by_inner_product(
         found = cells.applyInArrow(lambda a, b: _search_cell(a, b, k, width), "query_id long, vec_id long, score long")
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return keep(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error("a score exceeds 64 bits"))
+        return keep(best.withColumn("score", score))
 
 
 def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
@@ -107,7 +115,7 @@ class PivotTable:
         while len(queue):
             batch, queue = np.split(queue, [max(_FIRST_BATCH, 3 * scored)])
             scored += len(batch)
-            fresh = self._vectors[batch] @ vector
+            fresh = _inner_products(self._vectors[batch], vector, self._longest * distances[0] < _SAFE_PRODUCT)
             entering = fresh >= scores[-1] if len(scores) == k else slice(None)
             ids, scores = np.append(ids, self._ids[batch[entering]]), np.append(scores, fresh[entering])
             best = np.lexsort((ids, -scores))[:k]
@@ -118,6 +126,12 @@ class PivotTable:
         return ids, scores, scored
 
 
+def _inner_products(vectors: np.ndarray, vector: np.ndarray, is_safe: bool) -> np.ndarray:
+    if is_safe:
+        return vectors @ vector
+    return np.clip(vectors.astype(object) @ vector.astype(object), -_OVERFLOW, _OVERFLOW).astype(np.int64)
+
+
 def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     whole = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
