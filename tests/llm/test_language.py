@@ -67,3 +67,10 @@ def test_whole_texts_decide_and_odd_rows_are_defined(spark):
 def test_tables_with_no_language_or_one(spark, tmp_path, rows, expected):
     predictions = plans.language_predictions(spark, write_documents(tmp_path, rows))
     assert_rows(predictions.select("lang_pred", "score"), expected)
+
+
+def test_no_language_is_left_out_however_many_there_are(spark):
+    docs = spark.range(501).selectExpr("concat('word ', id) AS text", "concat('l', id) AS lang")
+    assert len(train_language_model(docs, steps=1).languages) == 501
+    with pytest.raises(ValueError, match="too small"):
+        train_language_model(docs, sample_size=1000)

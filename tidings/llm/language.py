@@ -25,6 +25,7 @@ _REACH = max(_FILTER_WIDTHS)
 # This byte never occurs in UTF-8.
 _PADDING = b"\xff"
 _BATCH_WINDOWS = 64
+_LEAST_QUOTA = 20
 _PREDICTION = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
 
@@ -110,16 +111,14 @@ class LanguageModel:
         return pa.array(predictions, _PREDICTION)
 
 
-def train_language_model(
-    docs: DataFrame, sample_size: int = 20_000, max_languages: int = 500, steps: int = 600, seed: int = 0
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, sample_size: int = 20_000, steps: int = 600, seed: int = 0) -> LanguageModel:
     """Fit the network on one window from each of at most ``sample_size`` rows of ``(text, lang)``.
 
-    The sample is shared evenly among the ``max_languages`` most frequent languages, and is drawn by a hash of
-    the text, so it does not depend on partitions or ids. Rows without a language or a letter teach nothing,
-    and repeated rows count once.
+    The sample is shared evenly among all languages, and one that is too small to give each 20 rows is refused. It is
+    drawn by a hash of the text, so it does not depend on partitions or ids. Rows without a language or a letter
+    teach nothing, and repeated rows count once.
     """
-    samples = _training_windows(docs, sample_size, max_languages, seed)
+    samples = _training_windows(docs, sample_size, seed)
     languages = tuple(sorted(samples))
     random = np.random.default_rng(seed)
     network = ByteNetwork(max(len(languages), 1), random)
@@ -134,10 +133,13 @@ def train_language_model(
     return LanguageModel(languages, network)
 
 
-def _training_windows(docs: DataFrame, sample_size: int, max_languages: int, seed: int) -> dict[str, list[bytes]]:
+def _training_windows(docs: DataFrame, sample_size: int, seed: int) -> dict[str, list[bytes]]:
     tune_for_text(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    most_languages = sample_size // _LEAST_QUOTA
+    counts = labelled.groupBy("lang").count().orderBy("lang").limit(most_languages + 1).collect()
+    if len(counts) > most_languages:
+        raise ValueError(f"a sample of {sample_size} rows is too small for over {most_languages} languages")
     if not counts:
         return {}
     quota = math.ceil(sample_size / len(counts))
