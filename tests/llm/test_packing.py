@@ -75,3 +75,31 @@ def test_odd_rows_and_assembled_sequences(spark):
     assert list(sequence.loss_mask) == [0, 1, 0, 1, 1, 0, 0]
     assert len(assemble_sequences(pack_examples(examples.where("doc_id = 3")), 7).first().ids) == 16
     assert assemble_sequences(pack_examples(frame(spark, [], EXAMPLES))).isEmpty()
+
+
+def test_short_documents_that_use_up_the_segments_need_no_padding(spark):
+    rows = [(i, pack_ids(range(9 + i % 5)), None) for i in range(5000)]
+    pieces = pack_examples(frame(spark, rows, EXAMPLES), Limits(), max_gap=16).collect()
+    by_document, sequences = grouped(pieces, "doc_id", "start"), grouped(pieces, "sequence_id", "offset").values()
+    assert [b"".join(piece.ids for piece in by_document[i]) for i, _, _ in rows] == [ids for _, ids, _ in rows]
+    lengths = [sum(piece.length for piece in sequence) for sequence in sequences]
+    assert max(map(len, sequences)) <= 64
+    assert sum(lengths) > 0.95 * sum(length if length.bit_count() == 1 else 2048 for length in lengths)
+
+
+def test_sequences_are_those_of_a_plain_dot_product_packer(spark):
+    chance, capacity = random.Random(0), (997, 4, 401)
+    waiting = {i: (length, 1, chance.randint(1, min(length, 300))) for i, length in enumerate(range(40, 700, 7))}
+    rows = [(i, pack_ids(range(n)), bytes(n - loss) + b"\1" * loss) for i, (n, _, loss) in waiting.items()]
+    expected = []
+    while waiting:
+        expected.append([])
+        free = capacity
+        while fitting := [i for i, demand in waiting.items() if all(d <= f for d, f in zip(demand, free))]:
+            best = max(fitting, key=lambda i: sum(d * f / c**2 for d, f, c in zip(waiting[i], free, capacity)))
+            free = [f - d for f, d in zip(free, waiting.pop(best))]
+            expected[-1].append(best)
+
+    pieces = pack_examples(frame(spark, rows, EXAMPLES), Limits(*capacity), "mask").collect()
+    sequences = grouped(pieces, "sequence_id", "offset").values()
+    assert sorted([piece.doc_id for piece in sequence] for sequence in sequences) == sorted(expected)

@@ -77,11 +77,13 @@ def pack_examples(
     Returns ``(doc_id, start, doc_tokens, ids, loss_mask, length, loss_tokens, sequence_id, offset)`` per piece.
     ``loss_mask`` names a binary column with a byte per id, 0 where it bears no loss; ids that it does not cover
     bear loss. An example is cut if it exceeds a limit by itself. With ``max_gap``, one is also cut to fill a
-    sequence that would otherwise have more unused tokens than that, which suits plain documents.
+    sequence that would otherwise have more unused tokens than that, which suits plain documents. A sequence that
+    runs out of segments before then is cut back to a power of two, at which it needs no padding.
 
     Pieces are dealt out by hash, which mixes the sources, and each task packs ``window`` of them at a time in
     a fixed order, so a retried task gives the same sequences. Sequence ids are unique but not consecutive.
     Examples with null or empty ids give no piece. Rows with equal or null ``doc_id`` are packed like any other.
+    Other columns are ignored, and an empty table gives an empty one.
     """
     tune_for_text(examples.sparkSession)
     mask = F.col(loss_mask) if loss_mask else F.lit(None).cast("binary")
@@ -167,9 +169,26 @@ def _pack(pieces: list[_Piece], limits: Limits, max_gap: int | None) -> Iterator
                 break
             sequence.append(piece)
             free -= piece.demand
+        if max_gap is not None and free[0] > max_gap and not free[1]:
+            pieces[waiting:] = returned = _cut_back(sequence, int(capacity[0] - free[0]))
+            demands = np.column_stack([demands[:, :waiting], *(piece.demand for piece in returned)])
+            waiting = len(pieces)
         yield sequence
 
 
+def _cut_back(sequence: list[_Piece], length: int) -> list[_Piece]:
+    """Take pieces off the end of a sequence until its length is a power of two, and return them."""
+    excess, taken = length - (1 << (length.bit_length() - 1)), []
+    while excess:
+        piece = sequence.pop()
+        if piece.demand[0] > excess:
+            head, piece = piece.cut(piece.demand[0] - excess)
+            sequence.append(head)
+        taken.append(piece)
+        excess -= piece.demand[0]
+    return taken
+
+
 def _placed(sequence: list[_Piece], sequence_id: int) -> Iterator[tuple]:
     offset = 0
     for piece in sequence:
