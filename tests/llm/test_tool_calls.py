@@ -55,8 +55,9 @@ def test_every_fault_is_reported_and_no_row_is_lost(spark):
     conversations = {
         1: [("assistant", call("a", "g") + call("b", x=10, y=1)), answer],
         2: [("assistant", circle + call("c", x="$ref:d")), ("assistant", call("d"))],
-        3: [answer, question, question, answer, ("tool", result("z"))],
+        3: [answer, question, question, answer, answer, ("tool", result("z"))],
         4: [("assistant", call("a")[:20]), ("tool", None), (None, None), ("user", call("a")), ("user", "x" * 10**6)],
+        6: [("assistant", call("a", "g", x="</tool_call>") + call("b", x=json.loads("[" * 70 + "]" * 70)))],
     }
     rows = [(conv_id, i, *turn) for conv_id, turns in conversations.items() for i, turn in enumerate(turns)]
     rows += [(5, None, "assistant", call("a")), (5, None, "assistant", call("a")), (5, 1, "tool", result("a"))]
@@ -73,9 +74,10 @@ def test_every_fault_is_reported_and_no_row_is_lost(spark):
         ("call", "d", "no_result"),
     ]
     repeats = [("call", "a", "repeated_id"), ("result", "a", "repeated_id"), ("result", "z", "no_call")]
-    assert outline(linked, 3) == [("call", "a"), ("result", "a"), *repeats]
+    assert outline(linked, 3) == [("result", "a", "before_call"), ("call", "a"), ("result", "a"), *repeats]
     assert outline(linked, 4) == [("call", None, "malformed"), ("result", None, "malformed"), *[("message", None)] * 3]
     assert outline(linked, 5) == [("call", "a"), ("call", "a"), ("result", "a")]
+    assert outline(linked, 6) == [("call", "a", "no_result", "unknown_tool"), ("call", None, "too_deep")]
 
 
 def test_calls_and_results_meet_in_a_hash_join(spark):
@@ -99,5 +101,14 @@ def test_schema_keywords():
     assert list(found) == ["required at $.z", "type at $.a[2]", "minimum at $.a[3]", "enum at $.b", "type at $.c"]
 
 
+def test_no_keyword_is_passed_over():
+    rules = {"a": {"pattern": "^x", "maxLength": 2}, "b": {"anyOf": [{"const": 1}, {"type": "string"}]}}
+    found = strict_json.violations({"a": "yes", "b": 2}, {"properties": rules})
+    assert list(found) == ["maxLength at $.a", "pattern at $.a", "anyOf at $.b"]
+    assert not list(strict_json.violations({"a": "x", "b": 1}, {"properties": rules}))
+    with pytest.raises(ValueError, match="multipleOf"):
+        strict_json.refuse_unknown_keywords({"properties": {"a": {"anyOf": [{"multipleOf": 2}]}}})
+
+
 def test_an_empty_table(spark):
     assert transcripts(link_tool_calls(frame(spark, [], TURNS), TOOLS)).isEmpty()

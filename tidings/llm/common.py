@@ -70,12 +70,13 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def blocks(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[list]:
-    """Regroup strings or bytes into lists of about ``max_bytes``. A longer value is never cut."""
+    """Regroup strings, bytes or structs of them into lists of about ``max_bytes``. A longer value is never cut."""
     block, size = [], 0
     for batch in batches:
         for value in batch.to_pylist():
             block.append(value)
-            size += len(value or "") + _ROW_OVERHEAD_BYTES
+            fields = value.values() if isinstance(value, dict) else [value]
+            size += sum(map(len, filter(None, fields))) + _ROW_OVERHEAD_BYTES
             if size >= max_bytes:
                 yield block
                 block, size = [], 0

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import math
+import operator
+import re
 from collections.abc import Container, Iterator, Mapping
 from typing import Any
 
-_MAX_DEPTH = 64
 _TYPES = {
     "object": (dict,),
     "array": (list,),
@@ -17,17 +18,36 @@ _TYPES = {
     "boolean": (bool,),
     "null": (type(None),),
 }
+# The keywords that hold a value against their argument: the type that each applies to, and what it demands.
+_DEMANDS = {
+    "minimum": ("number", operator.ge),
+    "maximum": ("number", operator.le),
+    "exclusiveMinimum": ("number", operator.gt),
+    "exclusiveMaximum": ("number", operator.lt),
+    "minLength": ("string", lambda text, least: len(text) >= least),
+    "maxLength": ("string", lambda text, most: len(text) <= most),
+    "pattern": ("string", lambda text, pattern: re.search(pattern, text)),
+    "minItems": ("array", lambda items, least: len(items) >= least),
+    "maxItems": ("array", lambda items, most: len(items) <= most),
+}
+_COMBINATIONS = {"allOf": all, "anyOf": any, "oneOf": lambda fits: sum(fits) == 1}
+_STRUCTURE = ("type", "enum", "const", "items", "properties", "required", "additionalProperties")
+_ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format")
+
+
+class TooDeepError(ValueError):
+    """The text may well be JSON, but is nested more deeply than allowed."""
 
 
-def parse(text: str) -> Any:
+def parse(text: str, max_depth: int = 64) -> Any:
     """Raises ``ValueError`` for repeated keys, numbers that are not finite, half surrogates and very deep nesting."""
     try:
         value = json.loads(text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number)
+        for each in walk(value, max_depth):
+            if isinstance(each, str):
+                each.encode()
     except RecursionError as error:
-        raise ValueError("nested too deeply") from error
-    for each in walk(value):
-        if isinstance(each, str):
-            each.encode()
+        raise TooDeepError("nested too deeply") from error
     return value
 
 
@@ -36,34 +56,43 @@ def canonical(value: Any) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def walk(value: Any, depth: int = 0) -> Iterator[Any]:
+def walk(value: Any, max_depth: float = math.inf) -> Iterator[Any]:
     """The value and all keys and values inside it."""
-    if depth > _MAX_DEPTH:
-        raise ValueError("nested too deeply")
+    if max_depth < 0:
+        raise TooDeepError("nested too deeply")
     yield value
     children = (*value, *value.values()) if isinstance(value, dict) else value if isinstance(value, list) else ()
     for child in children:
-        yield from walk(child, depth + 1)
+        yield from walk(child, max_depth - 1)
 
 
-def violations(value: Any, schema: Mapping[str, Any], path: str = "$", exempt: Container[str] = ()) -> Iterator[str]:
-    """``keyword at path`` for each breach of a JSON Schema. Strings in ``exempt`` stand for any value.
+def refuse_unknown_keywords(schema: Mapping[str, Any]) -> None:
+    """Raise ``ValueError`` for a schema that demands something which ``violations`` would not check."""
+    if unknown := schema.keys() - {*_DEMANDS, *_COMBINATIONS, *_STRUCTURE, *_ANNOTATIONS}:
+        raise ValueError(f"these schema keywords are not supported: {', '.join(sorted(unknown))}")
+    inner = [schema.get("items"), schema.get("additionalProperties"), *schema.get("properties", {}).values()]
+    for each in (*inner, *(option for keyword in _COMBINATIONS for option in schema.get(keyword, ()))):
+        if isinstance(each, Mapping):
+            refuse_unknown_keywords(each)
+
 
-    The keywords checked are ``type``, ``enum``, ``minimum``, ``maximum``, ``items``, ``properties``,
-    ``required`` and ``additionalProperties``. Others are ignored.
-    """
+def violations(value: Any, schema: Mapping[str, Any], path: str = "$", exempt: Container[str] = ()) -> Iterator[str]:
+    """``keyword at path`` for each breach of a JSON Schema. Strings in ``exempt`` stand for any value."""
     if isinstance(value, str) and value in exempt:
         return
+    for keyword, (applies_to, holds) in _DEMANDS.items():
+        if keyword in schema and type(value) in _TYPES[applies_to] and not holds(value, schema[keyword]):
+            yield f"{keyword} at {path}"
+    for keyword, holds in _COMBINATIONS.items():
+        if keyword in schema and not holds(not any(violations(value, each, path, exempt)) for each in schema[keyword]):
+            yield f"{keyword} at {path}"
     types = schema.get("type", list(_TYPES))
     if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
         yield f"type at {path}"
     elif "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"enum at {path}"
-    elif type(value) in (int, float):
-        if value < schema.get("minimum", value):
-            yield f"minimum at {path}"
-        if value > schema.get("maximum", value):
-            yield f"maximum at {path}"
+    elif "const" in schema and canonical(value) != canonical(schema["const"]):
+        yield f"const at {path}"
     elif isinstance(value, list):
         for i, item in enumerate(value):
             yield from violations(item, schema.get("items", {}), f"{path}[{i}]", exempt)

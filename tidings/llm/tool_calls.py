@@ -14,8 +14,9 @@ place, so a conversation may be of any length.
 from __future__ import annotations
 
 import heapq
-import re
+import json
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tidings.llm.common import map_blocks, text_or_empty, working_space
 from tidings.storage.scratch import materialize
 
 REFERENCE = "$ref:"
-_CALL_BLOCK = re.compile(r"<tool_call>(.*?)(?:</tool_call>|\Z)", re.DOTALL)
+_OPENING, _CLOSING = "<tool_call>", "</tool_call>"
 _PART = "step int, kind string, call_id string, needs array<string>, problems array<string>, json string"
 _STRINGS = pa.list_(pa.string())
 _ARROW_PART = pa.struct(
@@ -37,27 +38,32 @@ _ARROW_PART = pa.struct(
 _MESSAGE_COLUMNS = ["conv_id", "turn", "step", "kind", "call_id", "problems", "json"]
 
 
-def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+def link_tool_calls(turns: DataFrame, tools: Mapping[str, Mapping[str, Any]], max_depth: int = 64) -> DataFrame:
     """``(conv_id, turn, step, kind, call_id, problems, json)`` for every message, call and result.
 
-    ``tools`` holds the JSON Schema of each tool's arguments. Ordered by ``turn`` and ``step``, a turn's message
-    comes first, each call follows the calls that it refers to, and each result follows its call directly,
-    taking over its ``turn``. Calls that could go either way keep their written order.
+    ``tools`` holds the JSON Schema of each tool's arguments; one with a keyword that cannot be checked is refused.
+    Ordered by ``turn`` and ``step``, a turn's message comes first, each call follows the calls that it refers to, and
+    each result follows its call directly, taking over its ``turn``. Calls that could go either way keep their order.
 
     Nothing is dropped. What is wrong with a row is listed in ``problems``, in alphabetical order:
 
     - ``malformed``: no such JSON object as above; ``json`` then holds the raw text.
+    - ``too_deep``: likewise, but because it is nested more than ``max_depth`` levels deep.
     - ``unknown_tool``, or a breach of the schema such as ``required at $.city``.
     - ``cycle``: the call is in, or depends on, a circle of references; such calls come last.
     - ``unknown_reference``: it refers to no call of this or an earlier turn.
     - ``repeated_id``: an earlier call, or an earlier result, has this identifier. Only the first are linked.
+    - ``before_call``: the result comes from a turn before its call's, and is not linked.
     - ``no_result`` or ``no_call``: the other half is missing.
 
     A null text counts as empty, a null role is written as null, and a null turn comes before all others. Rows
     without ``conv_id`` form one conversation. Repeated rows give repeated results; other columns are ignored.
+    An empty table gives an empty one.
     """
+    for schema in tools.values():
+        strict_json.refuse_unknown_keywords(schema)
     with working_space(turns.sparkSession) as keep:
-        split = turns.select("conv_id", "turn", _parts(tools).alias("parts"))
+        split = turns.select("conv_id", "turn", _parts(tools, max_depth).alias("parts"))
         parts = materialize(split.select("conv_id", "turn", F.inline("parts")), "parts")
         named = parts.where("call_id IS NOT NULL").withColumn("at", F.struct("turn", "step", "call_id"))
         links = materialize(_links(named), "links")
@@ -83,12 +89,19 @@ def _place() -> Column:
 
 
 def _links(parts: DataFrame) -> DataFrame:
-    """The places of the first ``call`` and the first ``result`` of each identifier."""
-    calls, results = (
-        parts.where(F.col("kind") == kind).groupBy("conv_id", "call_id").agg(F.min(_place()).alias(kind))
-        for kind in ("call", "result")
-    )
-    return _join(calls, results, "call_id", "full")
+    """The places of the first ``call`` of each identifier, and of the first ``result`` that is not before it."""
+
+    def first(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("conv_id", "call_id").agg(F.min("place").alias(name))
+
+    places = parts.select("conv_id", "call_id", "kind", "turn", _place().alias("place"))
+    calls = first(places.where("kind = 'call'"), "call")
+    results = _join(places.where("kind = 'result'"), calls, "call_id").where(~_is_before_call())
+    return _join(calls, first(results, "result"), "call_id", "full")
+
+
+def _is_before_call() -> Column:
+    return F.col("call").isNotNull() & (F.struct("turn") < F.struct("call.turn"))
 
 
 def _unresolved_calls(parts: DataFrame, links: DataFrame) -> DataFrame:
@@ -105,7 +118,7 @@ def _in_place(linked: DataFrame) -> DataFrame:
     is_call = F.col("kind") == "call"
     is_first = _place() == F.when(is_call, F.col("call")).otherwise(F.col("result"))
     found = F.array(
-        F.when(~is_first, "repeated_id"),
+        F.when(_is_before_call(), "before_call").when(~is_first, "repeated_id"),
         F.when(is_first & F.col("result").isNull(), "no_result"),
         F.when(F.col("call").isNull(), "no_call"),
         F.when(F.col("unresolved"), "unknown_reference"),
@@ -127,38 +140,39 @@ def _join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> Dat
     return joined.withColumn("conv_id", F.col("conversation.conv_id")).drop("conversation")
 
 
-def _parts(tools: Mapping[str, Mapping[str, Any]]) -> Column:
+def _parts(tools: Mapping[str, Mapping[str, Any]], max_depth: int) -> Column:
     def split_block(turns: list[dict]) -> pa.Array:
-        return pa.array([list(_split_turn(**turn, tools=tools)) for turn in turns], pa.list_(_ARROW_PART))
+        parts = [list(_split_turn(turn["role"], turn["text"], tools, max_depth)) for turn in turns]
+        return pa.array(parts, pa.list_(_ARROW_PART))
 
     turn = F.struct("role", text_or_empty().alias("text"))
-    return map_blocks(turn, split_block, f"array<struct<{_PART}>>", max_bytes=1 << 14)
+    return map_blocks(turn, split_block, f"array<struct<{_PART}>>", max_bytes=1 << 18)
 
 
-def _split_turn(role: str | None, text: str, tools: Mapping[str, Mapping[str, Any]]) -> Iterator[tuple]:
+def _split_turn(role: str | None, text: str, tools: Mapping[str, Mapping[str, Any]], max_depth: int) -> Iterator[tuple]:
     if role == "tool":
-        result = _parse_with_id(text)
+        result, problem = _parse_part(text, False, max_depth)
         if result is None:
-            yield 0, "result", None, [], ["malformed"], strict_json.canonical({"role": role, "raw": text})
+            yield 0, "result", None, [], [problem], strict_json.canonical({"role": role, "raw": text})
         else:
             message = {"role": role, "tool_call_id": result["id"], "content": result.get("content")}
             yield 0, "result", result["id"], [], [], strict_json.canonical(message)
         return
 
-    raw_calls = _CALL_BLOCK.findall(text) if role == "assistant" else []
-    content = _CALL_BLOCK.sub("", text).strip() if raw_calls else text
+    content, raw_calls = _cut_out_calls(text) if role == "assistant" and _OPENING in text else (text, [])
     if content or not raw_calls:
         yield 0, "message", None, [], [], strict_json.canonical({"role": role, "content": content})
-    calls = list(map(_parse_call, raw_calls))
+    parsed = [_parse_part(raw, True, max_depth) for raw in raw_calls]
+    calls = [call for call, _ in parsed]
     needs = [_references(call["arguments"]) if call else set() for call in calls]
     own = {call["id"]: i for i, call in reversed(list(enumerate(calls))) if call}
     ordered = _topological_order([{own[each] for each in need if each in own} for need in needs])
     cyclic = set(range(len(calls))) - set(ordered)
     for rank, i in enumerate([*ordered, *sorted(cyclic)]):
         # Calls take the odd steps, which leaves the even ones to their results.
-        step, call = 2 * rank + 1, calls[i]
+        step, (call, problem) = 2 * rank + 1, parsed[i]
         if call is None:
-            yield step, "call", None, [], ["malformed"], strict_json.canonical({"role": role, "raw": raw_calls[i]})
+            yield step, "call", None, [], [problem], strict_json.canonical({"role": role, "raw": raw_calls[i]})
             continue
         problems = ["unknown_tool"]
         if call["name"] in tools:
@@ -168,25 +182,38 @@ def _split_turn(role: str | None, text: str, tools: Mapping[str, Mapping[str, An
         yield step, "call", call["id"], sorted(needs[i].difference(own)), problems + ["cycle"] * (i in cyclic), message
 
 
-def _parse_with_id(text: str) -> dict | None:
-    try:
-        value = strict_json.parse(text)
-    except ValueError:
-        return None
-    return value if isinstance(value, dict) and isinstance(value.get("id"), str) else None
-
-
-def _parse_call(text: str) -> dict | None:
-    """Arguments may also be a string that holds their JSON, as some chat interfaces log them."""
-    call = _parse_with_id(text)
-    if call is None or not isinstance(call.get("name"), str):
-        return None
-    arguments = call.get("arguments", {})
+def _cut_out_calls(text: str) -> tuple[str, list[str]]:
+    """The text around the call blocks, and their contents. A closing tag inside a block's JSON does not close it."""
+    around, blocks, position = [], [], 0
+    while (opening := text.find(_OPENING, position)) >= 0:
+        around.append(text[position:opening])
+        start = json_end = opening + len(_OPENING)
+        while text[json_end : json_end + 1].isspace():
+            json_end += 1
+        with suppress(ValueError, RecursionError):
+            json_end = json.JSONDecoder().raw_decode(text, json_end)[1]
+        end = closing if (closing := text.find(_CLOSING, json_end)) >= 0 else len(text)
+        blocks.append(text[start:end])
+        position = end + len(_CLOSING)
+    return "".join([*around, text[position:]]).strip(), blocks
+
+
+def _parse_part(text: str, is_call: bool, max_depth: int) -> tuple[dict | None, str | None]:
+    """A call or a result, or else its problem. Arguments may be a string that holds their JSON, as some chats log."""
     try:
-        arguments = strict_json.parse(arguments) if isinstance(arguments, str) else arguments
+        part = strict_json.parse(text, max_depth)
+        names = ("id", "name") if is_call else ("id",)
+        if not isinstance(part, dict) or not all(isinstance(part.get(name), str) for name in names):
+            return None, "malformed"
+        if is_call:
+            arguments = part.get("arguments", {})
+            arguments = strict_json.parse(arguments, max_depth) if isinstance(arguments, str) else arguments
+            part = {"id": part["id"], "name": part["name"], "arguments": arguments}
+        return part, None
+    except strict_json.TooDeepError:
+        return None, "too_deep"
     except ValueError:
-        return None
-    return {"id": call["id"], "name": call["name"], "arguments": arguments}
+        return None, "malformed"
 
 
 def _references(arguments: Any) -> set[str]:
