@@ -7,10 +7,12 @@ were given. What each does with nulls, repeats and empty tables is stated in the
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import read_corpus_table
+from tidings.llm.common import WHITE_SPACE, read_corpus_table
 from tidings.llm.jaccard_join import drop_near_duplicates
 from tidings.llm.line_dedup import drop_repeated_lines
 from tidings.llm.pii import redact_documents
@@ -26,8 +28,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the lines that an earlier document holds. Every document stays, even with no line left."""
-    return _with_current_length(drop_repeated_lines(docs))
+    """Drop the lines that an earlier document holds. A document that thereby loses all its words goes too."""
+    lost = f"lost_lines_{uuid.uuid4().hex}"
+    is_emptied = (F.col(lost) > 0) & (F.ltrim("text", F.lit(WHITE_SPACE)) == "")
+    return _with_current_length(drop_repeated_lines(docs, dropped_column=lost).where(~is_emptied).drop(lost))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
