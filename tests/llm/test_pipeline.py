@@ -24,7 +24,7 @@ def test_the_decisions_of_every_stage_reach_the_packed_sequences(spark, tmp_path
         ids[piece.doc_id] += piece.ids
 
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
-    expected = {0: given[0], 1: prose(2), 2: one_line, 4: prose(4) + " [EMAIL]", 5: ""}
+    expected = {0: given[0], 1: prose(2), 2: one_line, 4: prose(4) + " [EMAIL]"}
     assert ids == {i: pack_ids([*tokenizer.encode(text).ids, 1]) for i, text in expected.items()}
 
 
@@ -36,10 +36,19 @@ def test_each_stage_takes_odd_rows_and_keeps_the_columns(spark):
         result = stage(spark, docs, "unused")
         assert result.dtypes == docs.dtypes
         found = result.collect()
-        assert len(found) == (4 if name == "quality_rules" else len(rows))
+        # Line dedup leaves nothing of the copy without an id.
+        assert len(found) == {"quality_rules": 4, "line_dedup": len(rows) - 1}.get(name, len(rows))
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in found)
     assert packing(spark, docs, "unused").where("start = 0").count() == len(rows)
 
 
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+
+
+def test_a_text_of_megabytes_passes_every_stage_whole(spark, tmp_path):
+    text = prose(6, 300_000)
+    pieces = corpus_pipeline.run(spark, write_documents(tmp_path, [(1, text, None), (2, text, None)]))
+    ids = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode(text).ids
+    is_whole = b"".join(piece.ids for piece in pieces.orderBy("doc_id", "start").collect()) == pack_ids([*ids, 1])
+    assert is_whole

@@ -6,6 +6,7 @@ others keep none. Shorter keys than ``min_chars`` always stay. Only built-in fun
 
 A null or empty text is one empty line and stays as it is. Rows that share an id count as one document, so
 repeated rows do not erase each other. Rows without an id are one document that comes after all others.
+Other columns pass through, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
