@@ -1,13 +1,17 @@
 """How tab-delimited lines become flat and nested rows. All lines are made up, also the damaged ones."""
 
+import itertools
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
 from tests.builders import INF, NAN, event_line, lines_frame
 from tests.compare import assert_rows
 from tidings import FLAT_SCHEMA, JSON_SCHEMA, nested_schema, parse_delimited, parse_flat, parse_nested
+from tidings.functions import fields
 from tidings.operators.reshape import flatten_events, nest_events
 from tidings.schema import NUMBER_FIELDS
 
@@ -139,3 +143,20 @@ def test_any_record_survives_being_written_and_parsed(spark, records):
     lines = ["\t".join("" if value is None else str(value) for value in record) for record in records]
     rows = parse_delimited(lines_frame(spark, lines), "id bigint, name string, score double, tag string")
     assert_rows(rows, [(number, *record) for number, record in enumerate(records)])
+
+
+def test_the_shortcut_for_plain_numbers_changes_no_value(spark):
+    symbols = [*"07-+./ exXpf\x00\x1f\x7f٣", "NaN", "inf", "9" * 19]
+    texts = ["".join(drawn) for length in range(5) for drawn in itertools.product(symbols, repeat=length)]
+    rows = lines_frame(spark, [*texts, "0x1p3", "-0X1P3", "0x.8p-1"]).repartition(8)
+    rules = [
+        (fields.value_or_null("line", LongType()), fields._FLAT_INTEGER, "bigint", "NULL"),
+        (fields.value_or_null("line", DoubleType()), fields._FLAT_DECIMAL, "double", "NULL"),
+        (fields.value_or_default("line", IntegerType()), fields._INTEGER, "int", "0"),
+        (fields.value_or_default("line", FloatType()), fields._NESTED_DECIMAL, "float", "0F"),
+    ]
+    agreements = [
+        rf"{value} <=> coalesce(try_cast(if(line RLIKE r'\A{pattern}\z', line, NULL) AS {name}), {default})"
+        for value, pattern, name, default in rules
+    ]
+    assert rows.where(f"NOT ({' AND '.join(agreements)})").collect() == []

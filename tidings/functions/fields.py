@@ -3,9 +3,9 @@
 These builders take and return SQL text, for ``selectExpr`` or ``F.expr``. An event has 58 fields,
 and assembling that many expressions from ``Column`` calls costs a second of calls to the JVM.
 
-Numbers are checked against a pattern before they are cast. Spark's cast alone accepts more than
-the file format does (hexadecimal floats, control characters), and it throws and catches an
-exception for every empty field.
+Numbers are checked before they are cast. Spark's cast alone accepts more than the file format does
+(hexadecimal floats, control characters), and it throws and catches an exception for every empty
+field. Fields of plain digits go straight to it, and only the others are held against a pattern.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def value_or_default(field: str, data_type: DataType) -> str:
     if isinstance(data_type, StringType):
         return or_default(field, data_type)
     pattern = _INTEGER if isinstance(data_type, IntegralType) else _NESTED_DECIMAL
-    return or_default(_matching(field, pattern), data_type)
+    return or_default(_castable(field, pattern, data_type), data_type)
 
 
 def or_default(value: str, data_type: DataType) -> str:
@@ -81,9 +81,12 @@ def finite_or_null(number: str) -> str:
     return f"CASE WHEN abs({number}) <= {sys.float_info.max!r}D THEN {number} END"
 
 
-def _matching(field: str, pattern: str) -> str:
-    return rf"CASE WHEN {field} RLIKE r'\A{pattern}\z' THEN {field} END"
+def _castable(field: str, pattern: str, data_type: DataType) -> str:
+    """The field, unless a cast would take it although the pattern does not. On plain characters the two agree."""
+    plain = "0123456789-" if isinstance(data_type, IntegralType) else ".0123456789-"
+    is_plain = f"trim(LEADING '{plain}' FROM {field}) = ''"
+    return rf"CASE WHEN {field} > '' AND ({is_plain} OR {field} RLIKE r'\A{pattern}\z') THEN {field} END"
 
 
 def _cast_matching(field: str, pattern: str, data_type: DataType) -> str:
-    return f"try_cast({_matching(field, pattern)} AS {data_type.simpleString()})"
+    return f"try_cast({_castable(field, pattern, data_type)} AS {data_type.simpleString()})"
