@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidings.sinks.raw_files import write_ordinary_files, write_raw_folder
+from tidings.sinks.raw_files import write_ordinary_files
 from tidings.sources.data_folder import read_table
 from tidings.storage.scratch import new_folder
 
@@ -21,9 +21,4 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
 
 def raw_folder(spark: SparkSession, data_dir: str, table: str = "event_lines") -> str:
     """A table of archived lines, restored to the plain and gzip files in which they were delivered."""
-    return write_raw_folder(read_table(spark, data_dir, table), new_folder(spark, table))
-
-
-def ordinary_raw_folder(spark: SparkSession, data_dir: str) -> str:
-    """The back files as a download would leave them: one unsplittable file per name, not one in parts."""
-    return write_ordinary_files(read_table(spark, data_dir, "event_lines"), new_folder(spark, "event_lines"))
+    return write_ordinary_files(read_table(spark, data_dir, table), new_folder(spark, table))
