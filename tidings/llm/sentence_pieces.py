@@ -30,6 +30,7 @@ from tidings.llm.tokens import ID_TYPE, pack_ids
 
 _BLOCK_BYTES = 2 << 20
 _REMEMBERED_PAIRS = 1 << 18
+_SHORT_WORD = 40
 # Python's escapes for bytes that are not UTF-8, each of which is decoded as the replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -81,12 +82,12 @@ class Backtracker:
 
 
 class PieceEncoder:
-    """Encodes blocks of UTF-8 texts, and remembers the ids of the most recent words."""
+    """Encodes blocks of UTF-8 texts, and remembers the ids of the most recent short words."""
 
     def __init__(self, model: PieceModel, remembered_words: int):
         self._model, self._split = model, Backtracker(model.scores).split
         self._packed = {piece: pack_ids([number]) for piece, number in model.ids.items()}
-        self._word_ids = functools.lru_cache(remembered_words)(self._encode_word)
+        self._remembered = functools.lru_cache(remembered_words)(self._encode_word)
         # A text may be cut between two bytes that are neighbours in no piece, though not inside a character.
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[:, 0x80:0xC0] = False
@@ -98,7 +99,7 @@ class PieceEncoder:
         spaced = [text and lead + text.replace(WORD_MARK.encode(), b" ") for text in texts]
         words, firsts = self._words(spaced)
         distinct = words.dictionary_encode()
-        word_ids = pa.array(map(self._word_ids, distinct.dictionary.to_pylist()), pa.binary())
+        word_ids = self._word_ids(distinct.dictionary.to_pylist())
         ids = pc.binary_join(pa.ListArray.from_arrays(firsts, word_ids.take(distinct.indices)), b"")
         if not add_ends:
             return ids
@@ -114,6 +115,11 @@ class PieceEncoder:
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, cuts.searchsorted(text_bounds).astype(np.int32)
 
+    def _word_ids(self, words: list[str]) -> pa.Array:
+        remembered, encode = self._remembered, self._encode_word
+        ids = [remembered(word) if len(word) <= _SHORT_WORD else encode(word) for word in words]
+        return pa.array(ids, pa.binary())
+
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._packed.get(token) or self._spell_in_bytes(token) for token in self._split(word)])
 
