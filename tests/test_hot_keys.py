@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, frame
+from tests.builders import INF, NAN, frame, write_data_folder
 from tests.compare import assert_rows, plan_of, rows_of
+from tidings.analytics.tone import highest_tones
 from tidings.operators import skew
 from tidings.operators.history import change_history
 from tidings.operators.ordering import save_sorted
@@ -20,6 +21,7 @@ from tidings.operators.ranking import number_per_group
 from tidings.schema import FLAT_SCHEMA
 from tidings.session import session_settings
 from tidings.sinks.parquet import save_parquet
+from tidings.sources.data_folder import read_table
 from tidings.sinks.raw_files import write_parts
 from tidings.tables.upkeep import best_copies
 
@@ -110,3 +112,12 @@ def test_a_hot_file_is_written_in_several_parts(spark, tmp_path):
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
         write_parts(save_parquet(lines, str(tmp_path / "lines")), str(tmp_path / "raw"), "gzip")
     assert len(list(tmp_path.glob("raw/file_name=3/part-*"))) >= 4
+
+
+@pytest.mark.parametrize("probe_rows", [2, 3, 20, 1000])
+def test_a_probe_for_the_floor_changes_no_ranking(spark, tmp_path, probe_rows):
+    tones = [0.0, 0.0, 0.0, None, NAN, INF, *[-1.0] * 30, 5.0, -0.0]
+    rows = [{"eventid": -number, "actor2code": str(number), "avgtone": tone} for number, tone in enumerate(tones)]
+    events = read_table(spark, write_data_folder(tmp_path, world_events=rows), "world_events")
+    ranked = highest_tones(events, 3, probe_rows).select("tone_rank", "actor2code")
+    assert_rows(ranked, [(1, "36"), (2, "37"), (3, "2")])

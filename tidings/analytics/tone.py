@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,18 @@ HIGHEST_TONES_SQL = """
 """
 
 
-def highest_tones(events: DataFrame, count: int = 10) -> DataFrame:
-    """The second actors of the events with the highest tone. Ties go to the smaller id, then by actor."""
+def highest_tones(events: DataFrame, count: int = 10, probe_rows: int = 0) -> DataFrame:
+    """The second actors of the events with the highest tone. Ties go to the smaller id, then by actor.
+
+    For a saved or cached table, pass ``probe_rows``. The tone that it takes to rank among that many rows is a floor
+    for the whole table, and lets the scan discard nearly all rows unsorted. This changes the time, never the result.
+    """
     toned = events.where(is_finite("avgtone")).select("eventid", *SECOND_ACTOR, "avgtone")
+    if probe_rows:
+        probed = sorted(tone for (tone,) in toned.select("avgtone").take(probe_rows))
+        if 0 < count <= len(probed):
+            # Just below it, since Parquet ranks -0.0 under 0.0 where Spark sees a tie.
+            toned = toned.where(F.col("avgtone") >= math.nextafter(probed[-count], -math.inf))
     order = [F.desc("avgtone"), *(F.asc_nulls_last(name) for name in ["eventid", *SECOND_ACTOR])]
     return top_rows(toned, order, count, "tone_rank").drop("eventid")
 

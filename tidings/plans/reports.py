@@ -35,7 +35,7 @@ def unlisted_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_tone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second actors of the ten events with the highest tone."""
-    return tone.highest_tones(world_events(spark, data_dir))
+    return tone.highest_tones(world_events(spark, data_dir), probe_rows=4096)
 
 
 def tone_extremes_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
