@@ -77,6 +77,16 @@ def test_from_archives_to_a_cached_table(spark, any_dir, tmp_path):
     assert spark.catalog.isCached("unpacked_events")
 
 
+def test_events_straight_from_the_archives(spark, any_dir, tmp_path):
+    found = itertools.chain(*archives_by_period(any_dir).values())
+    lines_dir = write_data_folder(tmp_path, event_lines=[{"line": line} for lines in found for line in lines or []])
+    statement = """
+        SELECT eventyear, count(*) AS event_count, sum(nummentions)::BIGINT AS mention_sum, avg($tone) AS mean_tone
+        FROM (SELECT $flat_columns FROM (SELECT $fields FROM event_lines)) GROUP BY ALL
+    """
+    assert_matches_sql(loading.scan_zip_archives(spark, any_dir), lines_dir, with_fragments(statement))
+
+
 def test_the_check_names_the_bad_downloads(spark, any_dir):
     downloads = defaultdict(list)
     for row in records(any_dir, "event_archives"):

@@ -39,6 +39,7 @@ def all_lines(files):
 
 def test_plain_and_gzip_files_are_read_together(spark, folder):
     assert_rows(scan_folder(spark, folder), all_lines(FILES))
+    assert_rows(scan_folder(spark, f"{folder}notes.txt"), [("notes.txt", "not an event")])
 
 
 def test_bzip2_and_every_kind_of_line_end(spark, tmp_path):

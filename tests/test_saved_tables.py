@@ -80,6 +80,12 @@ def test_a_reader_follows_the_changes_of_a_writer(spark, table, tmp_path):
     assert (reader.read().count(), reader.last_batch()) == (3, 1)
 
 
+def test_a_cache_of_the_table_does_not_hide_a_change(table):
+    assert table.read().cache().count() == len(STORED)
+    table.replace(table.read().where("eventyear = 2006"))
+    assert table.read().count() == 2
+
+
 def test_a_write_that_fails_leaves_the_old_table(table):
     failing = table.read().withColumn("nummentions", F.when(F.col("eventid") == 3, F.raise_error("lost")).otherwise(0))
     with pytest.raises(Exception, match="lost"):

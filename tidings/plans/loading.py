@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.analytics.news import OUTLET_SCHEMA
+from tidings.analytics.overview import totals_by
 from tidings.analytics.tone import HIGHEST_TONES_SQL
 from tidings.functions.values import event_count, mean_tone, mention_sum
 from tidings.ingest import load, unpack
@@ -18,6 +19,7 @@ from tidings.plans.common import output_folder, raw_folder, world_events
 from tidings.schema import FIRST_YEAR, JSON_SCHEMA, LAST_MONTHLY_YEAR
 from tidings.sinks.jsonl import to_json_lines, write_json_lines
 from tidings.sinks.raw_files import write_archive_files, write_raw_folder
+from tidings.sources.archives import scan_archives
 from tidings.sources.data_folder import read_table
 from tidings.sources.delimited import parse_delimited
 from tidings.sources.events import parse_flat, parse_nested
@@ -31,6 +33,11 @@ _HEADER = "\t".join(JSON_SCHEMA.names)
 _COLUMN_REPORT = "column_name string, field_position int, data_type string, filled_count bigint, misfit_count bigint"
 
 
+def scan_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the events straight from the good downloads, without a raw folder, and sum them up by year."""
+    return totals_by(parse_flat(scan_archives(spark, _downloads(spark, data_dir)).select("line")), ["eventyear"])
+
+
 def archives_to_period_gzip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the downloaded zip archives into gzip text by period, and report what each period holds."""
     folder = unpack.unpack_archives(spark, _downloads(spark, data_dir), output_folder(spark, output, "raw"))

@@ -34,16 +34,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``entry`` is the path within the folder, and ``modified`` counts nanoseconds. One task lists the folder itself, and
     its subfolders are shared out. Only a file system that PyArrow cannot reach is walked by the driver instead.
+    The path of a single file gives that file.
     """
     location = Folder(spark, folder)
     if not location.has(""):
         raise FileNotFoundError(f"there is no folder {folder}")
-    root = location.qualified()
-    if _is_reachable_by_tasks(root):
+    is_file = location.is_file()
+    root = location.qualified().rpartition("/")[0] if is_file else location.qualified()
+    if not is_file and _is_reachable_by_tasks(root):
         start = spark.range(0, 1, 1, 1).selectExpr("'' AS entry", "bigint(null) AS length", "bigint(null) AS modified")
         top = start.mapInArrow(partial(_expand_folders, root, False), _ENTRIES_DDL)
-        lane = F.when(F.isnull("length"), F.col("entry"))
-        shared_out = top.repartition(spark.sparkContext.defaultParallelism, lane)
+        shared_out = top.repartition(spark.sparkContext.defaultParallelism, "entry")
         files = shared_out.mapInArrow(partial(_expand_folders, root, True), _ENTRIES_DDL)
     else:
         files = spark.createDataFrame(pa.Table.from_pylist(list(_walk(location, "")), _ENTRIES))
@@ -53,12 +54,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def _is_reachable_by_tasks(uri: str) -> bool:
     try:
         files, path = open_file_system(uri)
-        kind = files.get_file_info(path).type
+        return files.get_file_info(path).type == fs.FileType.Directory
     except (OSError, pa.ArrowException):
         return False
-    if kind == fs.FileType.File:
-        raise ValueError(f"{uri} is a file, not a folder")
-    return kind == fs.FileType.Directory
 
 
 def _expand_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -34,6 +34,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
+    def is_file(self) -> bool:
+        return self._files.getFileStatus(self._location).isFile()
+
     def create(self, inside: str = "") -> None:
         self._files.mkdirs(self._to_path(self / inside))
 

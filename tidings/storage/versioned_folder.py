@@ -125,6 +125,7 @@ class VersionedFolder:
             self._history.remove(_SWAP)
             raise
         self._history.remove(_SWAP)
+        self.live.spark.catalog.refreshByPath(self.live.path)
 
     def _undo(self, renames: list[tuple[str, str]]) -> None:
         for source, target in reversed(renames):
