@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import pickle
 import random
 import sys
 from pathlib import Path
@@ -108,6 +109,10 @@ def test_null_and_unknown_ids_decode_to_null(spark, path):
     assert_rows(decoded, numbered([None, "", None, "a"]))
 
 
+def test_the_broadcast_can_be_read_by_executors_without_this_package(spark, path):
+    assert b"tidings.llm" not in pickle.dumps(SentencePieceCodec(spark, path)._shared.value)
+
+
 def test_other_settings_are_followed_or_refused(path, tmp_path):
     def with_setting(field):
         # A field that is appended to a message overrides the earlier one.

@@ -165,7 +165,8 @@ class SentencePieceCodec:
     """
 
     def __init__(self, spark: SparkSession, model_path: str, remembered_words: int = 400_000):
-        self._shared = tune_for_text(spark).sparkContext.broadcast({"model": read_piece_model(model_path)})
+        # A broadcast carries no code, so it holds plain values only.
+        self._shared = tune_for_text(spark).sparkContext.broadcast({"model": vars(read_piece_model(model_path))})
         self._remembered_words = remembered_words
 
     def encode(self, text: Column | str = "text", add_ends: bool = True) -> Column:
@@ -192,7 +193,8 @@ class SentencePieceCodec:
             # A worker keeps a broadcast value from task to task, and with it the automaton and the known words.
             state = shared.value
             if "coders" not in state:
-                state["coders"] = PieceEncoder(state["model"], remembered_words), PieceDecoder(state["model"])
+                model = PieceModel(**state["model"])
+                state["coders"] = PieceEncoder(model, remembered_words), PieceDecoder(model)
             return work(*state["coders"], block)
 
         return map_blocks(values, each_block, result, _BLOCK_BYTES)
