@@ -8,7 +8,7 @@ import pytest
 from tests.builders import INF, NAN, frame
 from tests.compare import assert_rows
 from tests.llm.corpus import stored_rows
-from tidings.llm import plans
+from tidings.llm import pivot_search, plans
 from tidings.llm.pivot_search import PivotTable, farthest_first, pivot_distances, quantized, top_k_by_inner_product
 
 VECTORS = "vec_id bigint, vector array<bigint>"
@@ -38,11 +38,43 @@ def test_ties_copies_and_odd_rows_across_blocks(spark):
     assert_rows(found, best_by_hand(vectors, [i for i in vectors if i % 7 == 0 or i >= 300], 4))
 
 
-def test_most_clustered_candidates_are_never_scored():
+def clustered_vectors():
     random = np.random.default_rng(0)
     centres = random.normal(size=(20, 32))
     vectors = (250 * centres / np.linalg.norm(centres, axis=1, keepdims=True)).repeat(200, axis=0)
-    vectors = (vectors + random.normal(0, 4, vectors.shape)).astype(np.int64)
+    return (vectors + random.normal(0, 4, vectors.shape)).astype(np.int64)
+
+
+def test_batches_of_queries_are_bounded_and_shuffle_no_candidate(spark, monkeypatch):
+    real_search, passes = pivot_search._searched, []
+
+    def recording(table, batch, *sizes):
+        found = real_search(table, batch, *sizes)
+        passes.append((sum(part.nbytes for part in batch.value), found._jdf.queryExecution().executedPlan().toString()))
+        return found
+
+    monkeypatch.setattr(pivot_search, "_searched", recording)
+    vectors = dict(enumerate(clustered_vectors()[::10].tolist()))
+    table = frame(spark, list(vectors.items()), VECTORS)
+    found = top_k_by_inner_product(table.where("vec_id % 10 = 0"), table, 3, 8, 50, block_rows=16, batch_bytes=3360)
+    assert_rows(found, best_by_hand(vectors, range(0, 400, 10), 3))
+    assert len(passes) >= 4 and all(size <= 3360 and "Exchange" not in plan for size, plan in passes)
+
+
+def test_seeded_queries_skip_most_blocks_of_clustered_candidates():
+    ids, vectors = np.arange(4000), clustered_vectors()
+    distances = pivot_distances(vectors, farthest_first(vectors, 32))
+    floors = pivot_search.seed_floors(ids[::50], vectors[::50], ids[::20], vectors[::20], 5)
+    blocks = map(PivotTable, *(np.split(each, 40) for each in (ids, vectors, distances)))
+    queries = pivot_search.Queries(ids[::50], vectors[::50], distances[::50], floors)
+    found, visits = pivot_search.search_blocks(blocks, queries, 5)
+    expected = best_by_hand(dict(enumerate(vectors.tolist())), range(0, 4000, 50), 5)
+    assert sorted(found.T.tolist()) == sorted([query, i, score] for query, _, i, score in expected)
+    assert visits < 0.1 * 80 * 40
+
+
+def test_most_clustered_candidates_are_never_scored():
+    vectors = clustered_vectors()
     distances = pivot_distances(vectors, farthest_first(vectors, 32))
     ids, _, scored = PivotTable(np.arange(4000), vectors, distances).search(0, vectors[0], distances[0], 5)
     assert ids.tolist() == (1 + np.argsort(-(vectors[1:] @ vectors[0]), kind="stable")[:5]).tolist()

@@ -4,23 +4,28 @@ Every vector's distances to a few dozen pivots are computed once. By the triangl
 difference between a query's and a candidate's distances is a lower bound on their own distance, and so gives
 an upper bound on their score. Candidates are scored in the order of that bound, until none can enter the top k.
 
-Queries and candidates are cut into blocks, and each pair of blocks is one task's unit of work. Neither side is
-broadcast, and blocks are dealt by id, so equal vectors never pile up. How much is eliminated depends on the
-data: most on clustered vectors of few effective dimensions, next to nothing on evenly spread ones.
+The table is stored once, sorted by nearest pivot, so that a block of it covers narrow ranges of distances. Queries
+pass by it in batches of a bounded size, and no candidate is shuffled again. Each query starts with the k-th score
+that it reaches in a sample, raises that floor from block to block, and skips the blocks whose ranges cannot beat it.
+Equal vectors are sorted by id, so they never pile up. How much is eliminated depends on the data: most on clustered
+vectors of few effective dimensions, next to nothing on evenly spread ones.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.llm.common import working_space
-from tidings.storage.scratch import materialize_and_measure
+from tidings.storage.folder import literal_path
+from tidings.storage.scratch import materialize, materialize_and_measure, new_folder
 
 # While the product of two vectors' lengths is below this, their inner product cannot overflow 64 bits.
 _SAFE_PRODUCT = 2.0**62
@@ -29,6 +34,16 @@ _OVERFLOW = 2**63 - 1
 # Bounds are widened by this share of the lengths involved, which is far more than rounding can move them.
 _ROUNDING = 1e-6
 _FIRST_BATCH = 32
+_SEEDED_AT_ONCE = 512
+_FOUND = "query_id long, vec_id long, score long"
+
+
+class Queries(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    distances: np.ndarray
+    floors: np.ndarray
+    """For each query, a score that ``k`` candidates are known to reach."""
 
 
 def quantized(vector: Column | str, scale: int = 256) -> Column:
@@ -48,30 +63,37 @@ def top_k_by_inner_product(
     n_pivots: int = 32,
     pivot_sample: int = 2048,
     block_rows: int = 4096,
+    batch_bytes: int = 32 << 20,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, other than the one with its own id.
 
     Both tables are ``(vec_id, vector)``, with vectors of integers as ``quantized`` makes them. Ties go to the
     smaller id, and a query gets fewer rows if there are fewer candidates. Pivots are chosen among at most
-    ``pivot_sample`` candidates; they affect the time, never the result.
+    ``pivot_sample`` candidates, and queries are broadcast ``batch_bytes`` at a time. These and the other sizes affect
+    the time, never the result.
 
     Rows with a null id, vector or component take no part. Of rows that share an id, the greatest vector counts.
     A short vector is read as if it ended in zeros. If either table is empty, so is the result. Other columns are
     ignored. No vector is left out for its length, but a score in the result that does not fit 64 bits is an error.
     """
-    if min(k, n_pivots, pivot_sample, block_rows) < 1:
+    if min(k, n_pivots, pivot_sample, block_rows, batch_bytes) < 1:
         raise ValueError("k and all sizes must be positive")
-    with working_space(candidates.sparkSession) as keep:
-        (asked, query_count, query_width), (stored, count, width) = _usable(queries), _usable(candidates)
+    spark = candidates.sparkSession
+    with working_space(spark) as keep:
+        (asked, query_width), (stored, width) = _usable(queries), _usable(candidates)
         width = max(width, query_width, 1)
         sample = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivot_sample).toArrow()
-        pivots = farthest_first(_matrix(sample["vector"], width), n_pivots)
-
-        query_blocks, blocks = (max(math.ceil(rows / block_rows), 1) for rows in (query_count, count))
-        left = _dealt(_with_distances(asked, pivots), "query_block", query_blocks, "block", blocks)
-        right = _dealt(_with_distances(stored, pivots), "block", blocks, "query_block", query_blocks)
-        cells = left.groupBy("query_block", "block").cogroup(right.groupBy("query_block", "block"))
-        found = cells.applyInArrow(lambda a, b: _search_cell(a, b, k, width), "query_id long, vec_id long, score long")
+        sample_ids, sample = sample["vec_id"].to_numpy(), _matrix(sample["vector"], width)
+        pivots = farthest_first(sample, n_pivots)
+        table = _stored_by_nearest_pivot(stored, pivots, block_rows)
+        asked = materialize(_seeded(asked, pivots, sample_ids, sample, k).sortWithinPartitions("vec_id"), "queries")
+
+        folder = new_folder(spark, "found")
+        for batch in _query_batches(asked, pivots, batch_bytes):
+            shared = spark.sparkContext.broadcast(tuple(batch))
+            _searched(table, shared, k, block_rows).write.mode("append").parquet(folder)
+            shared.destroy()
+        found = spark.read.schema(_FOUND).parquet(literal_path(folder))
 
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -94,50 +116,88 @@ def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.linalg.norm(vectors - pivot, axis=1) for pivot in pivots], axis=1)
 
 
+def seed_floors(ids: np.ndarray, vectors: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """Just below each query's k-th score in a sample of the candidates; minus infinity if the sample is too small."""
+    if len(sample) < k:
+        return np.full(len(ids), -np.inf)
+    vectors, sample = vectors.astype(float), sample.astype(float)
+    margins = _ROUNDING * np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(sample, axis=1))
+    scores = np.where(ids[:, None] == sample_ids, -np.inf, vectors @ sample.T - margins)
+    return np.partition(scores, -k, axis=1)[:, -k].clip(max=_SAFE_PRODUCT)
+
+
 class PivotTable:
     """One block of candidates."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self._ids, self._vectors, self._distances = ids, vectors, np.ascontiguousarray(distances.T)
-        self._longest = distances.max(initial=0)
+        self._nearest, self._farthest = distances.min(axis=0), distances.max(axis=0)
+        self._longest = self._farthest.max()
+
+    def highest_scores(self, distances: np.ndarray) -> np.ndarray:
+        """For each query, by its pivot distances, a score that no candidate of the block exceeds."""
+        lower = np.maximum(self._nearest - distances, distances - self._farthest).max(axis=1).clip(min=0)
+        bounds = (distances[:, 0] ** 2 + self._farthest[0] ** 2 - lower**2) / 2
+        return bounds + _ROUNDING * (self._longest + distances.max(axis=1)) ** 2
 
     def search(
-        self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int
+        self, own_id: int, vector: np.ndarray, distances: np.ndarray, k: int, floor: float = -math.inf
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and how many candidates had to be scored."""
-        lower = np.abs(self._distances - distances[:, None]).max(axis=0)
+        """The best ids that reach ``floor``, their scores, and how many candidates had to be scored."""
+        gaps = self._distances - distances[:, None]
+        lower = np.abs(gaps, out=gaps).max(axis=0)
         bounds = (distances[0] ** 2 + self._distances[0] ** 2 - lower**2) / 2
         bounds += _ROUNDING * (self._longest + distances.max()) ** 2
-        queue = np.argsort(-bounds)
-        queue = queue[self._ids[queue] != own_id]
+        queue = np.flatnonzero((bounds >= floor) & (self._ids != own_id))
+        queue = queue[np.argsort(-bounds[queue])]
 
         ids, scores, scored = self._ids[:0], np.zeros(0, np.int64), 0
         while len(queue):
             batch, queue = np.split(queue, [max(_FIRST_BATCH, 3 * scored)])
             scored += len(batch)
             fresh = _inner_products(self._vectors[batch], vector, self._longest * distances[0] < _SAFE_PRODUCT)
-            entering = fresh >= scores[-1] if len(scores) == k else slice(None)
-            ids, scores = np.append(ids, self._ids[batch[entering]]), np.append(scores, fresh[entering])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
+            entering = fresh >= (scores[-1] if len(scores) == k else floor)
+            ids, scores = _best(np.append(ids, self._ids[batch[entering]]), np.append(scores, fresh[entering]), k)
             if len(scores) == k:
                 # A candidate that can only tie must still be scored, since its id may be smaller.
                 queue = queue[bounds[queue] >= scores[-1]]
         return ids, scores, scored
 
 
+def search_blocks(blocks: Iterable[PivotTable], queries: Queries, k: int) -> tuple[np.ndarray, int]:
+    """Rows of query ids, candidate ids and scores with each query's best, and how often a query entered a block."""
+    floors, nothing, visits = queries.floors.copy(), np.zeros(0, np.int64), 0
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for block in blocks:
+        for i in np.flatnonzero(block.highest_scores(queries.distances) >= floors).tolist():
+            visits += 1
+            ids, scores, _ = block.search(queries.ids[i], queries.vectors[i], queries.distances[i], k, floors[i])
+            if len(ids):
+                earlier_ids, earlier_scores = best.get(i, (nothing, nothing))
+                _, scores = best[i] = _best(np.append(earlier_ids, ids), np.append(earlier_scores, scores), k)
+                if len(scores) == k and scores[-1] > -_OVERFLOW:
+                    floors[i] = scores[-1]
+    found = [np.stack([np.full(len(ids), queries.ids[i]), ids, scores]) for i, (ids, scores) in best.items()]
+    return np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1), visits
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((ids, -scores))[:k]
+    return ids[order], scores[order]
+
+
 def _inner_products(vectors: np.ndarray, vector: np.ndarray, is_safe: bool) -> np.ndarray:
     if is_safe:
         return vectors @ vector
     return np.clip(vectors.astype(object) @ vector.astype(object), -_OVERFLOW, _OVERFLOW).astype(np.int64)
 
 
-def _usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
+def _usable(vectors: DataFrame) -> tuple[DataFrame, int]:
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     whole = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     unique = whole.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     saved, measured = materialize_and_measure(unique, F.max(F.size("vector")).alias("width"), label="vectors")
-    return saved, measured["rows"], measured["width"] or 0
+    return saved, measured["width"] or 0
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -148,31 +208,58 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def _slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(first, rows) for batch in batches for first in range(0, len(batch), rows))
+
+
+def _with_distances(batch: pa.RecordBatch, pivots: np.ndarray) -> pa.RecordBatch:
+    distances = pivot_distances(_matrix(batch["vector"], pivots.shape[1]), pivots)
+    return batch.append_column("distances", pa.array(list(distances), pa.list_(pa.float64())))
+
+
+def _arrays(rows: pa.Table | pa.RecordBatch, width: int, n_pivots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), _matrix(rows["vector"], width), _matrix(rows["distances"], n_pivots)
+
+
+def _stored_by_nearest_pivot(vectors: DataFrame, pivots: np.ndarray, block_rows: int) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distances = pivot_distances(_matrix(batch["vector"], pivots.shape[1]), pivots)
-            yield batch.append_column("distances", pa.array(list(distances), pa.list_(pa.float64())))
-
-    return vectors.mapInArrow(measure, "vec_id long, vector array<bigint>, distances array<double>")
-
-
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row in one block of its own side, and send it to every block of the other."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int")
-    return rows.withColumn(own, block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
-
-
-def _search_cell(queries: pa.Table, candidates: pa.Table, k: int, width: int) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
-    if len(queries) and len(candidates):
-        n_pivots = len(queries["distances"][0])
-        asked, stored = (
-            (side["vec_id"].to_numpy(), _matrix(side["vector"], width), _matrix(side["distances"], n_pivots))
-            for side in (queries, candidates)
-        )
-        table = PivotTable(*stored)
-        for query_id, vector, distances in zip(*asked):
-            ids, scores, _ = table.search(query_id, vector, distances, k)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        return (_with_distances(block, pivots) for block in _slices(batches, block_rows))
+
+    # A sort reads its input twice, so the distances are written first.
+    measured = materialize(vectors.mapInArrow(measure, "vec_id long, vector array<bigint>, distances array<double>"))
+    # Vectors of one length would all be nearest to the origin, which therefore does not count here.
+    others = F.slice("distances", 2, len(pivots))
+    order = F.array_position(others, F.array_min(others)), F.array_min(others), "vec_id"
+    return materialize(measured.orderBy(*order), "pivots")
+
+
+def _seeded(queries: DataFrame, pivots: np.ndarray, sample_ids: np.ndarray, sample: np.ndarray, k: int) -> DataFrame:
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches, _SEEDED_AT_ONCE):
+            vectors = _matrix(batch["vector"], pivots.shape[1])
+            floors = seed_floors(batch["vec_id"].to_numpy(), vectors, sample_ids, sample, k)
+            yield _with_distances(batch, pivots).append_column("floor", pa.array(floors))
+
+    return queries.mapInArrow(seed, "vec_id long, vector array<bigint>, distances array<double>, floor double")
+
+
+def _query_batches(queries: DataFrame, pivots: np.ndarray, batch_bytes: int) -> Iterator[Queries]:
+    """All queries by ascending id, in one batch or more. A batch exceeds ``batch_bytes`` only if one query does."""
+    n_pivots, width = pivots.shape
+    batch_rows, waiting = max(batch_bytes // (8 * (width + n_pivots + 2)), 1), queries
+    while True:
+        rows = waiting.orderBy("vec_id").limit(batch_rows).toArrow()
+        yield Queries(*_arrays(rows, width, n_pivots), rows["floor"].to_numpy())
+        if len(rows) < batch_rows:
+            return
+        waiting = queries.where(F.col("vec_id") > rows["vec_id"][-1].as_py())
+
+
+def _searched(table: DataFrame, batch: Broadcast, k: int, block_rows: int) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = Queries(*batch.value)
+        shape = queries.vectors.shape[1], queries.distances.shape[1]
+        blocks = (PivotTable(*_arrays(block, *shape)) for block in _slices(batches, block_rows))
+        yield pa.record_batch(list(search_blocks(blocks, queries, k)[0]), ["query_id", "vec_id", "score"])
+
+    return table.mapInArrow(search, _FOUND)
