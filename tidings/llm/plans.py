@@ -1,4 +1,4 @@
-"""Ready-made jobs on the ``documents`` and ``embeddings`` of a data folder.
+"""Ready-made jobs on the ``documents``, ``conversations`` and ``embeddings`` of a data folder.
 
 Each runs one operator over a whole table and reports counts and digests in place of bulky texts and ids.
 """
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidings.llm import quality
 from tidings.llm.byte_bpe import BytePairCodec
-from tidings.llm.common import read_corpus_table, text_or_empty, tokenizer_file
+from tidings.llm.chat_examples import chat_examples
+from tidings.llm.common import read_corpus_table, text_or_empty, tokenizer_file, working_space
 from tidings.llm.jaccard_join import near_duplicate_groups
 from tidings.llm.language import train_language_model
 from tidings.llm.line_dedup import drop_repeated_lines
@@ -22,9 +23,12 @@ from tidings.llm.sentence_pieces import SentencePieceCodec
 from tidings.llm.shingles import Similarity
 from tidings.llm.token_store import TokenStore
 from tidings.llm.tokens import id_count, token_ids
-from tidings.storage.scratch import new_folder
+from tidings.storage.scratch import materialize, new_folder
 
 WORD_TOKENIZER, BYTE_RANKS, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+WORD_END_OF_TEXT = 49407
+# A cap on the loss-bearing tokens evens out the weight that sequences have in a training step.
+CHAT_LIMITS = Limits(tokens=4096, segments=8, loss_tokens=3200)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,16 @@ def packed_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir)).drop("ids")
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all conversations for instruction tuning, with loss on the assistant's tokens alone: a row per piece."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    with working_space(spark) as keep:
+        examples = materialize(chat_examples(turns, tokenizer_file(WORD_TOKENIZER), WORD_END_OF_TEXT), "examples")
+        pieces = pack_examples(examples, CHAT_LIMITS, "loss_mask")
+        placed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
+        return keep(examples.select("doc_id", "conv_id", "first_turn").join(placed, "doc_id").drop("doc_id"))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the personal data in each document: counts and a digest of the pattern matches, and all spans."""
     docs = _documents(spark, data_dir)
