@@ -14,6 +14,19 @@ from tidings.llm.language import ByteNetwork, train_language_model
 SYLLABLES = {"aa": ("ka", "lo", "mi", "tu"), "bb": ("ak", "ol", "im", "ut")}
 
 
+def test_the_network_equals_a_convolution_in_plain_loops():
+    random = np.random.default_rng(0)
+    network, windows = ByteNetwork(3, random), random.integers(256, size=(4, 24), dtype=np.uint8)
+    for window, found in zip(windows, network.probabilities(windows)):
+        pooled = []
+        for number, width in enumerate(np.repeat([2, 3, 4, 5], 12)):
+            taps = network.filters[:, number].reshape(5, -1)
+            responses = [sum(taps[i] @ network.embedding[window[at + i]] for i in range(width)) for at in range(20)]
+            pooled.append(max(max(responses) + network.filter_bias[number], 0))
+        odds = np.exp(np.array(pooled) @ network.output + network.output_bias)
+        assert found == pytest.approx(odds / odds.sum(), rel=1e-4)
+
+
 def labelled(count):
     return [(number, prose(number, 30, SYLLABLES[lang]), lang) for number, lang in enumerate(["aa", "bb"] * count)]
 

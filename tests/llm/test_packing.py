@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from tests.builders import frame
-from tidings.llm import plans
+from tidings.llm import packing, plans
 from tidings.llm.packing import Limits, assemble_sequences, pack_examples
 from tidings.llm.tokens import pack_ids
 
@@ -53,6 +53,24 @@ def test_all_three_limits_hold_across_windows(spark, max_gap):
         assert len(own) == 1 or max_gap is not None or len(mask) > 100 or sum(mask) > 40
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_a_window_is_packed_as_by_the_plain_dot_product_rule(seed):
+    chance, capacity = random.Random(seed), (1009, 5, 401)
+    demands = [(length, 1, chance.randint(0, min(length, 300))) for length in chance.sample(range(1, 700), 80)]
+    waiting, expected = dict(enumerate(demands)), []
+    while waiting:
+        free, sequence = capacity, []
+        while fitting := [i for i in waiting if all(need <= room for need, room in zip(waiting[i], free))]:
+            matches = {i: sum(d * f / c**2 for d, f, c in zip(waiting[i], free, capacity)) for i in fitting}
+            sequence.append(max(matches, key=matches.get))
+            free = [room - need for room, need in zip(free, waiting.pop(sequence[-1]))]
+        expected.append(sequence)
+
+    masks = [(b"\1" * loss).ljust(length, b"\0") for length, _, loss in demands]
+    pieces = [packing._Piece(i, 0, len(mask), pack_ids(list(mask)), mask) for i, mask in enumerate(masks)]
+    assert [[piece.doc_id for piece in each] for each in packing._pack(pieces, Limits(*capacity), None)] == expected
+
+
 def test_examples_that_complement_each_other_share_a_sequence(spark):
     masks = [bytes(65) + b"\1" * 5, b"\1" * 30] * 20
     rows = [(i, pack_ids([i] * len(mask)), mask) for i, mask in enumerate(masks)]

@@ -1,6 +1,8 @@
 """Tool-call linking. All chat turns here are made up for the test, and some are broken on purpose."""
 
+import itertools
 import json
+import random
 
 import pytest
 
@@ -26,6 +28,26 @@ def outline(linked, conv_id):
     return [(row.kind, row.call_id, *row.problems) for row in rows if row.conv_id == conv_id]
 
 
+def test_random_calls_take_the_first_of_all_orders_that_respect_their_references(spark):
+    chance, rows, expected = random.Random(0), [], {}
+    tools = {"f": {"type": "object"}}
+    for conv_id in range(60):
+        names = chance.sample("abcdef", chance.randint(1, 6))
+        needs = {name: chance.sample(names[:i], chance.randint(0, min(i, 2))) for i, name in enumerate(names)}
+        written, answered = chance.sample(names, len(names)), chance.sample(names, chance.randint(0, len(names)))
+        calls = (call(name, **{other: f"$ref:{other}" for other in needs[name]}) for name in written)
+        rows.append((conv_id, 0, "assistant", "".join(calls)))
+        rows += [(conv_id, turn, "tool", result(name)) for turn, name in enumerate([*answered, "z"], 1)]
+
+        orders = itertools.permutations(written)
+        order = next(each for each in orders if all(set(needs[name]) <= set(each[:i]) for i, name in enumerate(each)))
+        steps = {name: [("call", name), ("result", name)] for name in answered}
+        expected[conv_id] = [step for name in order for step in steps.get(name, [("call", name, "no_result")])]
+        expected[conv_id].append(("result", "z", "no_call"))
+    linked = link_tool_calls(frame(spark, rows, TURNS), tools).collect()
+    assert {conv_id: outline(linked, conv_id) for conv_id in expected} == expected
+
+
 def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
     turns = [
         (0, "user", "é?"),
