@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -10,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows
+from tests.llm.annotated_sentences import precision_and_recall
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tidings.llm import plans
 from tidings.llm.crf import FREE, Graph, RandomField
 from tidings.llm.pii import PiiTagger, fit_tagger, redact_documents
-from tidings.llm.pii_examples import CUE_WORDS, planted_examples
+from tidings.llm.pii_examples import CUE_WORDS, UNSURE, planted_examples, training_examples, weakly_labelled
 from tidings.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 
 LINES = prose(0, 4000).split("\n")
@@ -69,6 +71,63 @@ def test_beliefs_on_a_tree_are_exact():
     assert field.marginals(graph) == pytest.approx(exact / exact.sum(axis=0))
 
 
+def marginals_by_enumeration(field, graph):
+    n_labels, n_nodes = field.weights.shape
+    exact = np.zeros((n_labels, n_nodes))
+    for labels in map(np.array, itertools.product(range(n_labels), repeat=n_nodes)):
+        if all((graph.known == FREE) | (graph.known == labels)):
+            pairs = sum(table[*labels[ends]].sum() for table, ends in zip(field.potentials, graph.edges))
+            exact[labels, range(n_nodes)] += np.exp(field.weights[labels, range(n_nodes)].sum() + pairs)
+    return exact / exact.sum(axis=0)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_beliefs_and_labels_on_a_graph_with_loops_are_close_to_enumeration(seed):
+    random = np.random.default_rng(seed)
+    field = RandomField(random.normal(size=(3, 7)), 0.8 * np.eye(3) + random.normal(0, 0.3, (2, 3, 3)))
+    # A name of two words that is mentioned three times, and a pattern match that is similar to both words.
+    edges = [np.array([[0, 2, 4], [1, 3, 5]]), np.array([[0, 0, 1, 1, 6, 6], [2, 4, 3, 5, 0, 1]])]
+    graph = Graph(np.arange(7)[None], np.array([FREE] * 6 + [2]), edges)
+    exact = marginals_by_enumeration(field, graph)
+    assert field.marginals(graph) == pytest.approx(exact, abs=0.02)
+    assert exact[field.decode(graph), range(7)] == pytest.approx(exact.max(axis=0), abs=0.02)
+
+
+def test_evidence_travels_any_distance_until_the_beliefs_settle():
+    field = RandomField(np.array([[0.02], [0.0]]), 9 * (np.eye(2) - 1)[None])
+    chain = Graph(np.zeros((1, 30), int), np.array([1] + [FREE] * 29), [np.array([range(29), range(1, 30)])])
+    assert field.decode(chain).tolist() == [1] * 30
+
+
+def test_weak_labels_leave_open_what_the_rules_cannot_tell():
+    text = 'Rain fell on Main Street, said Dr. Quill. the main password = "0a1b2c3d4e5f6a7b8c" is from 2004'
+    [(_, spans)] = weakly_labelled([text])
+    labelled = {text[start:end]: kind for kind, start, end in spans}
+    assert labelled == {"Street": UNSURE, "Dr": UNSURE, "Quill": "name", "0a1b2c3d4e5f6a7b8c": "secret"}
+
+
+def test_the_default_training_on_sentences_from_no_template():
+    tagger = fit_tagger(training_examples(LINES, 2400), CUE_WORDS)
+    precision, recall = precision_and_recall(tagger)
+    assert precision >= 0.8 and recall >= 0.5
+    assert added(tagger, "John Smith lives at 12 Main Street") == [("name", "John Smith")]
+    assert added(tagger, "Dear Customer, or Dear Sir, please contact Sales.") == []
+
+
+def test_a_text_gets_the_same_spans_in_any_block(tagger):
+    texts = [text for text, _ in planted_examples(LINES, 100, seed=2)]
+    assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts]
+
+
+def test_a_long_table_takes_a_few_hundred_bytes_a_token(tagger):
+    table = "\n".join(f"Row{i} {i % 977} Total {i * 7}" for i in range(40_000))
+    tracemalloc.start()
+    spans = added(tagger, f"we met Dr. Okafor.\n{table}\nand Okafor left")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert spans == [("name", "Okafor")] * 2 and peak < 400 * 160_000
+
+
 def test_evidence_reaches_distant_and_similar_mentions_only_through_the_skip_edges(tagger):
     far = f" {prose(5, 3000)} "
     cases = {

@@ -1,11 +1,12 @@
 """A conditional random field over any graph, with loopy belief propagation (Sutton and McCallum, 2004).
 
 Arrays have the labels on their first axis and the nodes or edges on their last, so that many documents
-are handled side by side as one graph of separate parts.
+are handled side by side as one graph of separate parts. Each part settles on its own, whatever lies beside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,9 +15,13 @@ import numpy as np
 from tidings.llm.descent import Adam, softmax
 
 FREE = -1
-_SWEEPS = 4
-_CERTAINTY = 1000.0
-_ANCHOR_DOUBT = 0.3
+# The feature that says nothing: it picks the last column of a fitted field's weights, which holds zeros.
+SILENT = -1
+_CERTAINTY = 1e9
+# Descent starts from near agreement. From zero it would stop while one doubtful node still outweighs an edge.
+_FIRST_DISAGREEMENT = -8.0
+# Nodes and edges are worked through this many at a time, which keeps all temporary arrays small.
+_PIECE = 1 << 15
 
 
 class Graph(NamedTuple):
@@ -28,76 +33,100 @@ class Graph(NamedTuple):
     """For each kind of edge: its two ends. All edges of a kind share one table of potentials."""
 
 
+def _pieces(count: int) -> Iterator[slice]:
+    return (slice(first, first + _PIECE) for first in range(0, count, _PIECE))
+
+
 @dataclass(frozen=True)
 class RandomField:
     weights: np.ndarray
     """By label and feature."""
     potentials: np.ndarray
     """By kind of edge, label of its first end and label of its second."""
+    tolerance: float = 1e-2
+    """A node has settled once a sweep moves none of its log beliefs by more than this."""
+    max_sweeps: int = 100
+    """Messages can circle a loop for ever. A part that still moves after this many sweeps keeps its last beliefs."""
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The probability of each label at each node."""
         return softmax(self._propagate(graph)[0], axis=0)
 
     def decode(self, graph: Graph) -> np.ndarray:
-        """The likeliest label of each node, where label 0 is the background.
-
-        Edges only pass evidence on. A node stays in the background unless messages reach it from one whose own
-        features clearly set it apart; otherwise a large clique could talk itself into any label.
-        """
-        reached = softmax(self._local_scores(graph), axis=0)[0] < _ANCHOR_DOUBT
-        all_ends = np.concatenate(graph.edges, axis=1)
-        for _ in range(_SWEEPS):
-            reached[all_ends[:, reached[all_ends].any(axis=0)]] = True
-        numbers = np.cumsum(reached) - 1
-        edges = [numbers[ends[:, reached[ends].all(axis=0)]] for ends in graph.edges]
-        labels = np.zeros(len(reached), np.int64)
-        labels[reached] = self.marginals(Graph(graph.features[:, reached], graph.known[reached], edges)).argmax(axis=0)
-        return labels
+        """The likeliest label of each node."""
+        return self._propagate(graph)[0].argmax(axis=0)
 
     def _local_scores(self, graph: Graph) -> np.ndarray:
-        scores = sum(self.weights.take(template, axis=1) for template in graph.features)
+        scores = np.zeros((len(self.weights), len(graph.known)), self.weights.dtype)
+        for piece in _pieces(len(graph.known)):
+            scores[:, piece] = sum(self.weights.take(template, axis=1) for template in graph.features[:, piece])
         held = np.flatnonzero(graph.known != FREE)
         scores[graph.known[held], held] += _CERTAINTY
         return scores
 
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The nodes' beliefs and the last messages into both ends of each edge, as logarithms."""
-        beliefs = local = self._local_scores(graph)
-        messages = [np.zeros((len(local), *ends.shape), local.dtype) for ends in graph.edges]
-        for _ in range(_SWEEPS):
-            updated = local.copy()
+        """The nodes' beliefs and the last messages into both ends of each edge, as logarithms.
+
+        The first sweep passes messages along every edge, and each later one along those with an unsettled end.
+        """
+        beliefs = self._local_scores(graph)
+        messages = [np.zeros((len(beliefs), *ends.shape), beliefs.dtype) for ends in graph.edges]
+        change, moving = np.empty_like(beliefs), np.ones(len(graph.known), bool)
+        for _ in range(self.max_sweeps):
+            change[:] = 0
             for ends, table, into in zip(graph.edges, np.exp(self.potentials), messages):
-                senders = softmax(beliefs.take(ends, axis=1) - into, axis=0)
-                into[:, 0], into[:, 1] = np.log(table @ senders[:, 1]), np.log(table.T @ senders[:, 0])
-                for belief, arriving in zip(updated, into):
-                    belief += np.bincount(ends.ravel(), arriving.ravel(), len(belief))
-            beliefs = updated
+                for piece in _pieces(ends.shape[1]):
+                    due = piece.start + np.flatnonzero(moving[ends[:, piece]].any(axis=0))
+                    nodes, old = ends[:, due], into.take(due, axis=2)
+                    senders = softmax(beliefs.take(nodes, axis=1) - old, axis=0)
+                    into[:, :, due] = new = np.log(np.stack([table @ senders[:, 1], table.T @ senders[:, 0]], axis=1))
+                    for total, arriving in zip(change, new - old):
+                        np.add.at(total, nodes.ravel(), arriving.ravel())
+            beliefs += change
+            moving = np.abs(change, out=change).max(axis=0) > self.tolerance
+            if not moving.any():
+                break
         return beliefs, messages
 
-    def _gradients(self, graph: Graph, truth: np.ndarray) -> list[np.ndarray]:
-        """Expected minus observed counts of all features and of all pairs of labels."""
+    def _expected_counts(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+        """Of each label at each node, and of each pair of labels on each kind of edge."""
         beliefs, messages = self._propagate(graph)
-        surplus = softmax(beliefs, axis=0) - truth
-        features, size = graph.features.ravel(), self.weights.shape[1]
-        by_feature = np.stack([np.bincount(features, np.tile(each, len(graph.features)), size) for each in surplus])
         by_pair = []
         for ends, table, into in zip(graph.edges, np.exp(self.potentials), messages):
             first, second = softmax(beliefs.take(ends, axis=1) - into, axis=0).swapaxes(0, 1)
-            total = (first * (table @ second)).sum(axis=0)
-            by_pair.append(table * ((first / total) @ second.T) - truth[:, ends[0]] @ truth[:, ends[1]].T)
-        return [by_feature, np.stack(by_pair)]
+            by_pair.append(table * ((first / (first * (table @ second)).sum(axis=0)) @ second.T))
+        return softmax(beliefs, axis=0), np.stack(by_pair)
 
 
 def fit_random_field(
-    graph: Graph, labels: np.ndarray, n_labels: int, n_features: int, steps: int = 80, penalty: float = 0.2
+    graph: Graph,
+    labels: np.ndarray,
+    n_labels: int,
+    n_features: int,
+    impartial: Sequence[int] = (),
+    steps: int = 60,
+    penalty: float = 0.6,
 ) -> RandomField:
-    """Maximise the likelihood of ``labels``, as far as belief propagation approximates it, with an L2 ``penalty``."""
-    shapes = (n_labels, n_features), (len(graph.edges), n_labels, n_labels)
-    parameters = [np.zeros(shape, np.float32) for shape in shapes]
-    field, optimizer = RandomField(*parameters), Adam(parameters, rate=0.2, steps=steps)
-    truth = np.eye(n_labels, dtype=np.float32)[:, labels]
+    """Maximise the likelihood of ``labels``, as far as belief propagation approximates it, with an L2 ``penalty``.
+
+    A node whose label is ``FREE`` may have any, so weak labels need not cover a whole text. On an edge, equal
+    labels score zero and others no more. The ``impartial`` kinds of edges also charge the same for any disagreement.
+    They pass evidence on but make none up, so a large group of linked nodes cannot talk itself into a label.
+    """
+    shapes = (n_labels, n_features + 1), (len(graph.edges), n_labels, n_labels)
+    weights, potentials = parameters = [np.zeros(shape, np.float32) for shape in shapes]
+    # Rough beliefs are enough to point a step of descent the right way.
+    rough = RandomField(weights, potentials, tolerance=0.3, max_sweeps=8)
+    optimizer, observed = Adam(parameters, rate=0.3, steps=steps), graph._replace(known=labels)
+    features = graph.features.ravel().astype(np.intp) % (n_features + 1)
+    differ = ~np.eye(n_labels, dtype=bool)
+    potentials[list(impartial)] = _FIRST_DISAGREEMENT * differ
     for _ in range(steps):
-        gradients = field._gradients(graph, truth)
-        optimizer.step([gradient + penalty * each for gradient, each in zip(gradients, parameters)])
-    return field
+        by_node, by_pair = map(np.subtract, rough._expected_counts(graph), rough._expected_counts(observed))
+        by_feature = [np.bincount(features, np.tile(each, len(graph.features)), n_features + 1) for each in by_node]
+        for kind in impartial:
+            by_pair[kind] = by_pair[kind][differ].sum()
+        optimizer.step([by_feature + penalty * weights, by_pair + penalty / differ.sum() * potentials])
+        np.minimum(potentials, 0, out=potentials)
+        potentials[:, ~differ] = weights[:, SILENT] = 0
+    return RandomField(weights, potentials)

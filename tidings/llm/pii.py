@@ -1,19 +1,16 @@
 """Personal data in text, found by a skip-chain conditional random field on top of exact patterns.
 
 Pattern matches are always reported. They also become nodes with a fixed label in each document's graph, beside
-the tokens that could be personal: those that start with a capital or hold a digit. Edges join neighbours,
-repeats of a token however far apart, and similar tokens, such as a name and the e-mail address that contains it
-or two spellings of a number. Belief propagation then carries the evidence of one mention to the others.
+the tokens that could be personal. Edges join neighbours, repeats of a token however far apart, and similar tokens.
+Belief propagation runs over all of them until it settles, and carries the evidence of one mention to the others.
 
 Texts are read whole, each on its own. A null text counts as empty and has no spans; redaction leaves it null.
-Repeated rows get the same result, and other columns play no part.
+Repeated rows get the same result, other columns play no part, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,95 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import map_blocks, text_or_empty, tune_for_text
-from tidings.llm.crf import FREE, Graph, RandomField, fit_random_field
-from tidings.llm.pii_examples import CUE_WORDS, context_words, planted_examples, sample_lines
-from tidings.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, is_card_number, pattern_spans
-
-KINDS = (*PATTERN_KINDS, "name", "secret")
-_LABELS = {kind: label for label, kind in enumerate(("other", *KINDS))}
-_NEIGHBOUR, _REPEAT, _SIMILAR = range(3)
-# A node's features: its shape, that with the gap before it, its own word, two words before it, the next character.
-_TEMPLATES, _CONTEXT_TEMPLATES = 6, (3, 4)
-_CONTEXT_CHARS = 32
-
-# The capitals of the Latin, Greek and Cyrillic alphabets.
-_CAPITALS = "".join(filter(str.isupper, map(chr, range(0x530))))
-_TOKEN = re.compile(rf"\b(?:[{_CAPITALS}]|[^\W0-9]*+[0-9])[\w-]*")
-_NAME_PART = re.compile(r"[a-z]{3,}")
-_JOINERS = (" ", ") ")
+from tidings.llm.crf import FREE, SILENT, RandomField, fit_random_field
+from tidings.llm.pii_examples import CUE_WORDS, UNSURE, sample_passages, training_examples
+from tidings.llm.pii_graph import JOINERS, KINDS, LABELS, REPEAT, TEMPLATES, MentionGraph
+from tidings.llm.pii_patterns import Span
+
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
 
-def _shape(token: str) -> str:
-    if token.isalpha():
-        return "title" if token.istitle() else "capitals" if token.isupper() else "mixed"
-    digits = digits_of(token)
-    if len(digits) + token.count("-") == len(token):
-        return "card" if is_card_number(digits) else f"{min(len(digits), 20)} digits, {'-' in token}"
-    return f"{'code' if digits else 'compound'} of {min(len(token) // 8, 3)}"
-
-
-def _nodes(text: str, matches: Sequence[Span]) -> Iterator[tuple[int, int, str | None]]:
-    """``(start, end, kind)`` of the pattern matches and, without a kind, of the tokens between them."""
-    done = 0
-    for kind, start, end in (*matches, (None, len(text), len(text))):
-        if start > done:
-            yield from ((*token.span(), None) for token in _TOKEN.finditer(text, done, start))
-        if kind:
-            yield start, end, kind
-        done = max(done, end)
-
-
-class _Documents:
-    """The graph of many texts, whose features are still strings."""
-
-    def __init__(self, texts: Sequence[str]):
-        self.matches = [pattern_spans(text) for text in texts]
-        self.places: list[tuple[int, int, int]] = []
-        self.features: list[tuple[str, ...]] = []
-        self._known: list[int] = []
-        self._edges: list[list[tuple[int, int]]] = [[], [], []]
-        for row, text in enumerate(texts):
-            self._add(row, text)
-
-    def graph(self, vocabularies: Sequence[dict[str, int]]) -> Graph:
-        """A feature that its template's vocabulary lacks gets the template's own number."""
-        features = [[known.get(each[i], i) for each in self.features] for i, known in enumerate(vocabularies)]
-        edges = [np.array(ends, np.int64).reshape(-1, 2).T for ends in self._edges]
-        return Graph(np.array(features, np.int64), np.array(self._known, np.int64), edges)
-
-    def _add(self, row: int, text: str) -> None:
-        mentions: dict[str, list[int]] = {}
-        holders: dict[str, int] = {}
-        last_end = None
-        for node, (start, end, kind) in enumerate(_nodes(text, self.matches[row]), len(self.places)):
-            token, left = text[start:end], text[max(start - _CONTEXT_CHARS, 0) : start]
-            key, shape = token.lower(), kind or _shape(token)
-            before = ("", "", *context_words(left))
-            gap = left[-2:] if not left[-2:-1].isalpha() else left[-1]
-            self.features.append((shape, shape + gap, key, before[-1], before[-2], text[end : end + 1]))
-            self.places.append((row, start, end))
-            self._known.append(_LABELS[kind] if kind else FREE)
-
-            if last_end is not None and start - last_end <= 2 and text[last_end:start] in _JOINERS:
-                self._edges[_NEIGHBOUR].append((node - 1, node))
-            last_end = end
-            earlier = mentions.setdefault(key, [])
-            if earlier:
-                # Edges to the first and the latest mention close loops, and stay linear in the number of mentions.
-                self._edges[_REPEAT] += [(other, node) for other in {earlier[0], earlier[-1]}]
-            earlier.append(node)
-
-            if kind == "email":
-                holders |= dict.fromkeys(_NAME_PART.findall(key.partition("@")[0]), node)
-            elif len(token) >= 7 and not token.isalpha() and len(digits := digits_of(token)) >= 7:
-                if (holder := holders.setdefault(digits[-7:], node)) != node and len(earlier) == 1:
-                    self._edges[_SIMILAR].append((holder, node))
-        for part, holder in holders.items():
-            self._edges[_SIMILAR] += [(holder, node) for node in mentions.get(part, ()) if part.isalpha()]
-
-
 @dataclass(frozen=True)
 class PiiTagger:
     vocabularies: list[dict[str, int]]
@@ -138,51 +55,67 @@ class PiiTagger:
 
     def tag(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
         """The spans of a block of texts. Neighbouring tokens with the same label form one span."""
-        documents = _Documents(texts)
-        graph = documents.graph(self.vocabularies)
-        labels = self.field.decode(graph)
+        mentions = MentionGraph(texts, self._numbered)
+        labels = self.field.decode(mentions.graph)
         added: list[list[Span]] = [[] for _ in texts]
-        for node in np.flatnonzero((labels != _LABELS["other"]) & (graph.known == FREE)):
-            (row, start, end), kind = documents.places[node], KINDS[labels[node] - 1]
-            if added[row] and (last := added[row][-1]).kind == kind and texts[row][last.end : start] in _JOINERS:
+        for node in np.flatnonzero((labels != LABELS["other"]) & (mentions.graph.known == FREE)):
+            (row, start, end), kind = mentions.places[node].tolist(), KINDS[labels[node] - 1]
+            if added[row] and (last := added[row][-1]).kind == kind and texts[row][last.end : start] in JOINERS:
                 start = added[row].pop().start
             added[row].append(Span(kind, start, end))
         return [
             sorted([(*span, True) for span in matches] + [(*span, False) for span in more], key=lambda span: span[1])
-            for matches, more in zip(documents.matches, added)
+            for matches, more in zip(mentions.matches, added)
         ]
 
+    def _numbered(self, values: Sequence[str], first: int) -> Iterable[int]:
+        """A feature that its template's vocabulary lacks gets the template's own number."""
+        return map(dict.get, self.vocabularies[first:], values, range(first, len(TEMPLATES)))
+
 
 def fit_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], cue_words: Collection[str] | None = None, min_texts: int = 4
+    examples: Sequence[tuple[str, Sequence[Span]]], cue_words: Collection[str] | None = None, min_texts: int = 12
 ) -> PiiTagger:
-    """Learn from texts in which all spans are marked. Features of fewer than ``min_texts`` texts count as unknown.
+    """Learn from texts in which all spans are marked; a span of the kind ``UNSURE`` may be anything.
 
-    With ``cue_words``, no other word before a token may speak for or against it.
+    Features of fewer than ``min_texts`` texts count as unknown. With ``cue_words``, any other word before a token
+    speaks for or against it only through its class.
     """
-    documents = _Documents([text for text, _ in examples])
-    texts_with = defaultdict(set)
-    for (row, _, _), features in zip(documents.places, documents.features):
-        for template, value in enumerate(features):
-            if cue_words is None or template not in _CONTEXT_TEMPLATES or value in cue_words:
-                texts_with[template, value].add(row)
-    common = sorted(feature for feature, rows in texts_with.items() if len(rows) >= min_texts)
-    vocabularies: list[dict[str, int]] = [{} for _ in range(_TEMPLATES)]
-    for number, (template, value) in enumerate(common, _TEMPLATES):
-        vocabularies[template][value] = number
-
-    def label(row: int, start: int, end: int) -> int:
-        return next((_LABELS[span.kind] for span in examples[row][1] if span.start < end and start < span.end), 0)
-
-    graph = documents.graph(vocabularies)
-    labels = np.where(graph.known == FREE, np.array([label(*place) for place in documents.places], int), graph.known)
-    return PiiTagger(vocabularies, fit_random_field(graph, labels, len(_LABELS), _TEMPLATES + len(common)))
+    seen: dict[tuple[int, str], int] = {}
 
+    def numbered(values: Sequence[str], first: int) -> list[int]:
+        return [seen.setdefault(feature, len(seen)) for feature in enumerate(values, first)]
 
-def train_tagger(docs: DataFrame, sample_size: int = 1000, examples: int = 1200) -> PiiTagger:
-    """Fit a tagger on texts with invented people, planted among at most ``sample_size`` lines of ``docs``."""
+    def label(row: int, start: int, end: int) -> int:
+        kind = next((span.kind for span in examples[row][1] if span.start < end and start < span.end), "other")
+        return FREE if kind == UNSURE else LABELS[kind]
+
+    mentions = MentionGraph([text for text, _ in examples], numbered)
+    graph, rows = mentions.graph, mentions.places[:, 0].astype(np.int64)
+    occurrences = np.unique((rows * len(seen) + graph.features)[graph.features != SILENT])
+    n_texts = np.bincount(occurrences % len(seen), minlength=len(seen))
+    vocabularies: list[dict[str, int]] = [{} for _ in TEMPLATES]
+    size = len(TEMPLATES)
+    for (template, value), count in zip(seen, n_texts):
+        if count >= min_texts and (cue_words is None or TEMPLATES[template] != "word before" or value in cue_words):
+            vocabularies[template][value] = size
+            size += 1
+
+    renumbered = np.array([vocabularies[template].get(value, template) for template, value in seen] + [SILENT])
+    marked = np.array([label(*place) for place in mentions.places.tolist()], int)
+    labels = np.where(graph.known == FREE, marked, graph.known)
+    field = fit_random_field(graph._replace(features=renumbered[graph.features]), labels, len(LABELS), size, [REPEAT])
+    return PiiTagger(vocabularies, field)
+
+
+def train_tagger(docs: DataFrame, sample_size: int = 1000, passage_chars: int = 400, examples: int = 2400) -> PiiTagger:
+    """Fit a tagger without annotations, on at most ``sample_size`` passages of ``passage_chars`` from ``docs``.
+
+    It learns from the weak labels that rules give these passages, and from ``examples`` texts in which invented
+    people are planted among their lines.
+    """
     tune_for_text(docs.sparkSession)
-    return fit_tagger(planted_examples(sample_lines(docs, sample_size), examples), CUE_WORDS)
+    return fit_tagger(training_examples(sample_passages(docs, sample_size, passage_chars), examples), CUE_WORDS)
 
 
 def redact_documents(docs: DataFrame, tagger: PiiTagger | None = None) -> DataFrame:

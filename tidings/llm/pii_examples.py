@@ -1,7 +1,7 @@
-"""Annotated training texts for the tagger of personal data, for those who have none of their own.
+"""Training texts for the tagger of personal data, for those who have no annotated ones.
 
-Invented people and numbers are planted between lines of the corpus, so the tagger also learns what the corpus's
-ordinary words look like. All names, numbers and keys here are drawn at random; none is real.
+Passages of the corpus get weak labels from a few rules, which leave open what they cannot tell. And invented people
+and numbers are planted between its lines. All names, numbers and keys here are drawn at random; none is real.
 """
 
 from __future__ import annotations
@@ -15,102 +15,170 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import text_or_empty
-from tidings.llm.pii_patterns import Span, is_card_number
+from tidings.llm.pii_graph import TOKEN, context_words, name_parts, word_class
+from tidings.llm.pii_patterns import Span, is_card_number, pattern_spans
+from tidings.llm.pii_words import FAMILY_ENDINGS, THING_ENDINGS, WORDS_OF
 
-_TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora")
-_OPENINGS = ("Mr.", "Dr.", "Dear", "name is", "Name:", "Patient:", "signed by", "Regards,\n")
+UNSURE = "unsure"
+Example = tuple[str, list[Span]]
+
+# ``{kind:form}`` stands for an invented value, and ``<class>`` for any word of a class, with a capital if it has one.
 # The first sentence of a story gives an entity away; the others mention it, or its like, without any cue.
 _NAME_CUES = (
-    *(f"{title} {{name:last}}" for title in _TITLES),
-    *(f"{opening} {{name:full}}" for opening in _OPENINGS),
-    "Dear {name:first},",
-    "{email}",
-    "write to {email}",
+    *(f"{title} {{name:{form}}}" for title in ("<Title>.", "<Title>") for form in ("last", "last", "full")),
+    *(f"{cue} {{name:full}}" for cue in ("<Greeting>", "<Greeting>,\n", "<Field>:", "name is", "signed by")),
+    *(f"{cue} {{name:full}}" for cue in ("<relation>", "<relation>,", "<approach>", "<Approach>")),
+    *("{name:full} <act>", "{name:full} <act>", "<Opener> {name:full} <act>", "<act> {name:full}"),
+    *(f"{cue}{{name:familiar}}" for cue in ("", "", "<link> ", "<link> ", "<Opener> ")),
+    *("<Greeting> {name:first},", "<relation> {name:first}"),
+    *("{email}", "{email}", "write to {email}", "write to {email}"),
 )
+_NAME_STORY = (_NAME_CUES, ("{name:first}", "{name:last}", "{name:last},", "<link> {name:last}", "{name:full}"))
 _STORIES = (
-    (_NAME_CUES, ("{name:first}", "{name:last}", "{name:last},", "{name:full}")),
-    (("phone: {phone:local}", "Tel. {phone:local}", "call {phone:local}", "mobile {phone:local}"), ("{phone:tail}",)),
+    *[_NAME_STORY] * 6,
+    (("<dial>: {phone:local}", "<Dial>. {phone:local}", "call {phone:local}"), ("{phone:tail}",)),
     (("{phone:world}",), ("{phone:local}", "{phone:tail}")),
     (("{card}", "12 {card}", "card {card:typo}", "Visa: {card:typo}"), ("{card}",)),
-    (('token = "{secret}"', "api_key={secret}", "password: {secret}", "Bearer {secret}"), ("{secret}",)),
+    (('<key> = "{secret}"', "<key>={secret}", "<key>: {secret}", "<Key> {secret}"), ("{secret}",)),
     (("{ip}",), ("{ip}",)),
 )
 _LOOK_ALIKES = (
-    *(f"{cue}{{other:last}}" for cue in ("", "in ", "the ", "by ", "is ", "Title: ")),
-    *("{other:full}", "the {other:full}", "{other:shout}", "{other:shout} {other:shout}"),
-    *("{other:year}", "in {other:year}"),
+    *(f"{cue}{{other:thing}}" for cue in ("", "<locator> ", "<article> ", "<link> ", "is ", "Title: ")),
+    *(f"{cue}{{other:things}}" for cue in ("", "<locator> ", "<article> ", "<Article> ", "<link> ")),
+    *("{other:last} <Head>", "<article> {other:full} <Head>", "{other:small} {other:last} <Head>"),
+    *("<Modifier> {other:thing}", "<link> <Modifier> <Head>", "{other:thing} <Head> <act>", "<locator> <Time>"),
+    *("<Greeting> <Role>,", "<Greeting>,\n<Role> <Role>", "<Approach> <Role>", "<approach> {other:thing} <Role>"),
+    *("<Role> <act>", "<Opener> <act>", "<approach> <Time>", ". {other:given}", "<locator> {other:given}"),
+    *("{other:shout}", "{other:shout} {other:shout}", "{other:year}", "in {other:year}"),
     *("{other:typo}", "order {other:typo}", "{other:tail}", "part {other:tail}", "Version {other:version}"),
     *("commit {other:secret}", "{other:secret}", 'sha1 = "{other:secret}"', "page {other:small}", "call {other:small}"),
 )
-_SLOT = re.compile(r"\{(\w+)(?::(\w+))?\}")
+_ECHOES = (
+    ("{other:last}",),
+    ("{other:thing}", "{other:thing},", "<link> {other:thing}"),
+    ("so. {other:thing}", "so.\n{other:thing}", "so. {other:thing},"),
+    ("so.\n{other:first}", "so. {other:first}"),
+)
+_SLOT, _CLASS_SLOT = re.compile(r"\{(\w+)(?::(\w+))?\}"), re.compile(r"<(\w+)>")
 _PLAIN_LINES = ("It was late, and the train had not come.", "We read the report twice. Then we left", "and so on")
 _PHRASES = (*(cue for cues, _ in _STORIES for cue in cues), *_LOOK_ALIKES)
+_ENDINGS = (" ", " ", ". ", ", ", "\n", " <link> ", " <locator> ")
+_SHORTEST_SECRET = 16
+
+CUE_WORDS = frozenset(context_words(_CLASS_SLOT.sub(" ", _SLOT.sub(" ", " ".join(_PHRASES))).lower()))
+
 
+def sample_passages(docs: DataFrame, sample_size: int, passage_chars: int) -> list[str]:
+    """At most ``sample_size`` passages. Both the documents and the places in them are drawn by hash."""
+    rate = min(1.0, 2 * sample_size / max(docs.count(), 1))
+    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
+    start = F.pmod(F.hash("text"), F.greatest(F.length(text_or_empty()) - passage_chars + 1, F.lit(1)))
+    passages = drawn.select(F.substring(text_or_empty(), start + 1, passage_chars).alias("passage")).distinct()
+    return [row.passage for row in passages.orderBy(F.xxhash64("passage"), "passage").limit(sample_size).collect()]
 
-def context_words(text: str) -> list[str]:
-    """Words keep their dots and colons, as in ``dr.``, but the signs of an assignment do not count as words."""
-    return text.lower().replace("=", " ").replace('"', " ").split()
 
+def training_examples(passages: Sequence[str], planted: int) -> list[Example]:
+    """The weakly labelled passages, and ``planted`` texts made from those of their lines that are surely clean."""
+    weak = weakly_labelled(passages)
+    clean = (line for text, spans in weak if not spans for line in text.split("\n"))
+    return weak + planted_examples([line for line in clean if re.fullmatch(r"[^0-9@]+", line)], planted)
 
-CUE_WORDS = frozenset(word for phrase in _PHRASES for word in context_words(_SLOT.sub(" ", phrase)))
 
+def weakly_labelled(passages: Sequence[str]) -> list[Example]:
+    """Label tokens by rules.
 
-def sample_lines(docs: DataFrame, sample_size: int) -> list[str]:
-    """The starts of at most ``sample_size`` lines without digits or ``@``, drawn by hash from all documents."""
-    rate = min(1.0, 2 * sample_size / max(docs.count(), 1))
-    lines = F.split(text_or_empty(), "\n")
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < rate * (1 << 30))
-    picked = drawn.select(F.get(lines, F.pmod(F.hash("text"), F.size(lines))).substr(1, 300).alias("line"))
-    usable = picked.where(F.col("line").rlike(r"\A[^0-9@]+\z")).distinct()
-    return [row.line for row in usable.orderBy(F.xxhash64("line"), "line").limit(sample_size).collect()]
+    A long value after a word such as ``password`` is a secret. A word is ordinary if the passages also have it in
+    lower case. Otherwise it is a name after a title or within an e-mail address of its passage, and ordinary if it
+    only starts a sentence. Short tokens with digits are ordinary too, and all others are ``UNSURE``.
+    """
+    ordinary = {word for passage in passages for word in re.findall(r"\w+", passage) if word.islower()}
 
+    def kind_of(token: re.Match, mailed: set[str]) -> str | None:
+        word, left, right = token[0], token.string[: token.start()], token.string[token.end() :]
+        before = word_class(("", *context_words(left))[-1])
+        if before == "key" and len(word) >= _SHORTEST_SECRET:
+            return "secret"
+        if not word.isalpha():
+            return UNSURE if len(word) > 6 else None
+        if word.lower() in mailed or (before == "title" and word.lower() not in ordinary):
+            return "name" if word_class(word) in ("capital", "given") else None
+        starts_sentence = left.rstrip(" ")[-1:] in ".!?\n" and not re.match(" [A-Z]", right)
+        return None if starts_sentence or word.lower() in ordinary else UNSURE
 
-def planted_examples(lines: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    def spans_of(text: str) -> list[Span]:
+        emails = (text[start:end] for kind, start, end in pattern_spans(text) if kind == "email")
+        mailed = {part for email in emails if len(parts := name_parts(email)) > 1 for part in parts}
+        return [Span(kind, *token.span()) for token in TOKEN.finditer(text) if (kind := kind_of(token, mailed))]
+
+    return [(passage, spans_of(passage)) for passage in passages]
+
+
+def planted_examples(lines: Sequence[str], count: int, seed: int = 0) -> list[Example]:
     """``count`` texts and their spans. Each tells of one entity and of look-alikes that are not personal."""
     draw = random.Random(seed)
-    lines = [*lines, *_PLAIN_LINES]
+    lines = [line.split() for line in (*lines, *_PLAIN_LINES)]
+
+    def class_word(slot: re.Match) -> str:
+        word = draw.choice(WORDS_OF[slot[1].lower()])
+        return word.title() if slot[1].istitle() else word
+
     examples = []
     for _ in range(count):
-        cues, mentions = draw.choice([_STORIES[0], _STORIES[0], *_STORIES])
-        cue = draw.choice(cues)
-        if "{name:" in cue and "full" not in cue:
-            mentions = (_SLOT.search(cue)[0],)
-        person, stranger = _invent(draw), _invent(draw)
-        phrases = [(each, person) for each in (cue, *draw.choices(mentions, k=draw.choice([0, 1, 1, 2, 3, 6])))]
-        phrases += [(each, stranger) for each in draw.choices(_LOOK_ALIKES, k=draw.randint(1, 4))]
-        # Places and common words repeat as well, so repetition alone must prove nothing.
-        phrases += [("{other:last}", _invent(draw))] * draw.choice([1, 2, 2, 3, 4, 8])
-        draw.shuffle(phrases)
-
         text, spans = "", []
-        for phrase, values in phrases:
-            words = draw.choice(lines).split()
-            first = draw.randrange(len(words) or 1)
-            text += " ".join(words[first : first + draw.randint(1, 10)]) + draw.choice([" ", " ", " ", ". ", ".\n"])
-            parts = _SLOT.split(phrase)
+        for phrase, values in _story(draw):
+            if text or draw.random() < 0.6:
+                words = draw.choice(lines)
+                first = draw.randrange(len(words) or 1)
+                text += " ".join(words[first : first + draw.randint(1, 8)]) + draw.choice([" ", " ", " ", ". ", ".\n"])
+            parts = _SLOT.split(_CLASS_SLOT.sub(class_word, phrase))
             for before, kind, form in zip(parts[::3], parts[1::3], parts[2::3]):
                 text += before + values[form or kind]
                 if kind != "other":
                     spans.append(Span(kind, len(text) - len(values[form or kind]), len(text)))
-            text += parts[-1] + draw.choice([" ", " ", ". ", "\n"])
-        examples.append((text, spans))
+            text += parts[-1] + _CLASS_SLOT.sub(class_word, draw.choice(_ENDINGS))
+        examples.append((text.rstrip(), spans))
     return examples
 
 
+def _story(draw: random.Random) -> list[tuple[str, dict[str, str]]]:
+    """The phrases of one text, each with the values for its slots."""
+    cues, mentions = draw.choice(_STORIES)
+    cue = draw.choice(cues)
+    if "{name:" in cue and "full" not in cue:
+        mentions = ("{name:last}" if "familiar" in cue else _SLOT.search(cue)[0],)
+    person, stranger, is_long = _invent(draw), _invent(draw), draw.random() < 0.015
+    repeats = draw.randint(8, 90) if is_long else draw.choice([0, 0, 0, 1, 1, 2, 3, 6])
+    phrases = [(each, person) for each in (cue, *draw.choices(mentions, k=repeats))]
+    phrases += [(each, stranger) for each in draw.choices(_LOOK_ALIKES, k=draw.randint(1, 4))]
+    # Places and common words repeat as well, and in the same settings, so repetition alone must prove nothing.
+    repeats = draw.randint(8, 90) if is_long else draw.choice([1, 2, 2, 3, 4, 5, 7, 8])
+    echoes = draw.choices(draw.choice(_ECHOES), k=repeats)
+    phrases += zip([" ".join(echoes)] if draw.random() < 0.1 else echoes, [_invent(draw)] * repeats)
+    draw.shuffle(phrases)
+    return phrases
+
+
 def _invent(draw: random.Random) -> dict[str, str]:
-    def word() -> str:
-        return "".join(draw.choice("bdfgklmnprstvz") + draw.choice("aeiou") for _ in range(4))[: draw.randint(3, 8)]
+    def word(endings: Sequence[str] = ("",)) -> str:
+        syllables = map(str.__add__, draw.choices("bcdfghklmnprstvwyz", k=4), draw.choices("aeiou", k=4))
+        return "".join(syllables)[: draw.randint(3, 8)] + draw.choice(["", draw.choice(endings)])
 
     def digits(count: int) -> str:
         return "".join(draw.choices(string.digits, k=count))
 
-    first, last, area, tail, stem = word(), word(), digits(3), f"{digits(3)}-{digits(4)}", f"4{digits(14)}"
+    given, thing = draw.choice(WORDS_OF["given"]), word(THING_ENDINGS)
+    first, last = draw.choice([given, word()]), word(FAMILY_ENDINGS)
+    area, tail, stem = digits(3), f"{digits(3)}-{digits(4)}", f"4{digits(14)}"
     card = next(stem + digit for digit in string.digits if is_card_number(stem + digit))
     alphabet = draw.choice(["0123456789abcdef", string.ascii_letters + string.digits])
     return {
         "first": first.title(),
         "last": last.title(),
         "full": f"{first} {last}".title(),
+        "given": given.title(),
+        "familiar": f"{given} {last}".title(),
+        "thing": thing.title(),
+        "things": f"{word(THING_ENDINGS)} {thing}".title(),
         "shout": word().upper(),
         "email": f"{first}.{last}{digits(draw.randint(0, 2))}@{word()}.example",
         "world": f"+1 ({area}) {tail}",
