@@ -132,7 +132,7 @@ def test_evidence_reaches_distant_and_similar_mentions_only_through_the_skip_edg
     far = f" {prose(5, 3000)} "
     cases = {
         f"we met Dr. Okafor in Lisbon.{far}and Okafor left Lisbon": [("name", "Okafor")] * 2,
-        f"as Keller said,{far}write to maria.keller@post.example": [("name", "Keller")],
+        f"as Keller left,{far}write to maria.keller@post.example": [("name", "Keller")],
         f"see 555-3436 and see 123-4567 and{far}at +1 (974) 555-3436": [("phone", "555-3436")],
     }
     potentials = tagger.field.potentials * np.array([1, 0, 0], np.float32)[:, None, None]

@@ -30,6 +30,7 @@ _NAME_CUES = (
     *(f"{cue} {{name:full}}" for cue in ("<relation>", "<relation>,", "<approach>", "<Approach>")),
     *("{name:full} <act>", "{name:full} <act>", "<Opener> {name:full} <act>", "<act> {name:full}"),
     *(f"{cue}{{name:familiar}}" for cue in ("", "", "<link> ", "<link> ", "<Opener> ")),
+    *(f"{cue}{{name:surnamed}}" for cue in ("", "", "<link> ", "<link> ", "<Opener> ")),
     *("<Greeting> {name:first},", "<relation> {name:first}"),
     *("{email}", "{email}", "write to {email}", "write to {email}"),
 )
@@ -145,7 +146,7 @@ def _story(draw: random.Random) -> list[tuple[str, dict[str, str]]]:
     cues, mentions = draw.choice(_STORIES)
     cue = draw.choice(cues)
     if "{name:" in cue and "full" not in cue:
-        mentions = ("{name:last}" if "familiar" in cue else _SLOT.search(cue)[0],)
+        mentions = ("{name:last}" if "familiar" in cue or "surnamed" in cue else _SLOT.search(cue)[0],)
     person, stranger, is_long = _invent(draw), _invent(draw), draw.random() < 0.015
     repeats = draw.randint(8, 90) if is_long else draw.choice([0, 0, 0, 1, 1, 2, 3, 6])
     phrases = [(each, person) for each in (cue, *draw.choices(mentions, k=repeats))]
@@ -177,6 +178,7 @@ def _invent(draw: random.Random) -> dict[str, str]:
         "full": f"{first} {last}".title(),
         "given": given.title(),
         "familiar": f"{given} {last}".title(),
+        "surnamed": f"{first} {last}".title() if last.endswith(FAMILY_ENDINGS) else f"{given} {last}".title(),
         "thing": thing.title(),
         "things": f"{word(THING_ENDINGS)} {thing}".title(),
         "shout": word().upper(),

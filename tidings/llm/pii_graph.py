@@ -16,7 +16,7 @@ from xxhash import xxh3_64_intdigest
 
 from tidings.llm.crf import FREE, SILENT, Graph
 from tidings.llm.pii_patterns import PATTERN_KINDS, Span, digits_of, is_card_number, pattern_spans
-from tidings.llm.pii_words import CLASS_OF
+from tidings.llm.pii_words import CLASS_OF, FAMILY_ENDINGS
 
 KINDS = (*PATTERN_KINDS, "name", "secret")
 LABELS = {kind: label for label, kind in enumerate(("other", *KINDS))}
@@ -72,12 +72,13 @@ def _features(text: str, start: int, end: int, kind: str | None) -> tuple[bool,
     following = text[end + 1 : end + _CONTEXT_CHARS].split(None, 1) if sign == " " else None
     own, before = CLASS_OF.get(key, shape), "itself" if first.rstrip(_SIGNS) == token else word_class(first)
     after = "" if not following else "itself" if following[0] == token else word_class(following[0])
+    own = "surname" if own == before == "capital" and key.endswith(FAMILY_ENDINGS) else own
     # The dot of a title ends no sentence.
     gap = left[-1] if left[-2:-1].isalnum() or before == "title" else left[-2:]
     farther = word_class(second)
     is_full_name = (own, after) == ("given", "capital") or (before == "capital" and farther not in _MUTE_BEFORE)
     has_cue = before not in _MUTE_BEFORE or after in _TELLING_AFTER or farther == "field" or is_full_name
-    return has_cue, (
+    return has_cue or own == "surname", (
         *(shape, shape + gap, own + gap, key, key[-2:], key[-3:]),
         *(first.lower(), f"{before} {own}", f"{farther} {before == 'capital'}", f"{before}{gap}{after}"),
         *(sign or "\n", f"{own} {after}"),

@@ -39,5 +39,7 @@ WORD_CLASSES = {
 WORDS_OF = {name: words.split() for name, words in WORD_CLASSES.items()}
 CLASS_OF = {word: name for name, words in WORDS_OF.items() for word in words}
 
-FAMILY_ENDINGS = "son sen ez ski ska ov ova mann berg stein ini elli etti escu ic ley ford oglu awa moto".split()
+FAMILY_ENDINGS = tuple(
+    "son sen ez ski ska ov ova mann berg stein ini elli etti escu ic ley ford oglu awa moto".split()
+)
 THING_ENDINGS = "tion ment ing ity ware ance ics ism ure ies ers ts al ville burg land stan ia tech soft".split()
