@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, numbered
-from tidings.llm import jaccard_join, plans
+from tidings.llm import crowded_lists, jaccard_join, plans
 from tidings.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
 from tidings.llm.shingles import Similarity
 
@@ -42,6 +42,26 @@ def mutated_texts(seed, count, vocabulary):
     return [" ".join(words) for words in texts]
 
 
+def templated_texts(count):
+    """One template with 12 words replaced in each text, so that most pairs just miss 90% of three-word shingles."""
+    chance, places = random.Random(count), range(1200)
+    replaced = (set(chance.sample(places, 12)) for _ in range(count))
+    return [" ".join(f"own{i}x{at}" if at in own else f"w{at}" for at in places) for i, own in enumerate(replaced)]
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of candidate pairs that each verification is given."""
+    real_verification, counts = jaccard_join._ListJoin._verified, []
+
+    def counting(join, pairs):
+        counts.append(pairs.select("doc_id", "other_doc_id").distinct().count())
+        return real_verification(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._ListJoin, "_verified", counting)
+    return counts
+
+
 def test_components_of_a_corpus(spark, corpus_dir, texts):
     expected = groups_by_hand(texts.items(), Similarity(3, 90))
     assert any(doc_id != component for doc_id, _, component in expected)
@@ -66,16 +86,9 @@ def test_long_texts_whose_parities_differ_in_length(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows)), groups_by_hand(rows, Similarity()))
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, compared):
     words = [f"w{number}" for number in range(300)]
     copies = [" ".join([*words[: number % 300], f"own{number}", *words[number % 300 + 1 :]]) for number in range(1500)]
-    real_verification, compared = jaccard_join._ListJoin._verified, []
-
-    def counting(join, pairs):
-        compared.append(pairs.select("doc_id", "other_doc_id").distinct().count())
-        return real_verification(join, pairs)
-
-    monkeypatch.setattr(jaccard_join._ListJoin, "_verified", counting)
     docs = documents(spark, numbered([*copies, "", "", "another text"]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -83,6 +96,29 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
     assert sum(compared) < 20 * len(copies)
 
 
+def test_candidates_among_near_misses_of_a_template_grow_with_the_texts_not_their_pairs(spark, compared):
+    rows, similarity = numbered(templated_texts(200)), Similarity(3, 90)
+    expected = groups_by_hand(rows, similarity)
+    assert 100 < len({component for *_, component in expected}) < len(rows)
+    assert_rows(near_duplicate_groups(documents(spark, rows), similarity), expected)
+
+    of_few = sum(compared)
+    compared.clear()
+    near_duplicate_groups(documents(spark, numbered(templated_texts(4 * len(rows)))), similarity)
+    assert sum(compared) < 8 * of_few
+
+
+@pytest.mark.parametrize("similarity, vocabulary, boundary", [(Similarity(2, 80), 6, 0), (Similarity(1, 70), 300, 30)])
+def test_no_link_is_lost_when_all_lists_are_scanned_in_lanes(spark, monkeypatch, similarity, vocabulary, boundary):
+    monkeypatch.setattr(jaccard_join, "_PAIRS_PER_SET", 0)
+    monkeypatch.setattr(jaccard_join, "_SCAN_SPEEDUP", 1e9)
+    monkeypatch.setattr(crowded_lists, "_LANE_SHINGLES", 1500)
+    texts = mutated_texts(vocabulary, 400, vocabulary)
+    rows = numbered([*texts, *ODD_TEXTS])
+    rows += [rows[5], (0, texts[0]), (1, texts[2]), (6, ""), (7, None), (None, texts[3])]
+    assert_rows(near_duplicate_groups(documents(spark, rows), similarity, boundary), groups_by_hand(rows, similarity))
+
+
 def test_the_boundary_rises_with_the_cost_of_the_inverted_lists():
     def costs(meetings):
         return [(size, size**2, size, meetings) for size in (10, 100, 1000)]

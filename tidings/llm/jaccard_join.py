@@ -9,11 +9,12 @@ Equal sets are collapsed first. Every other set is entered in lists under signat
 The size that divides the two is chosen by estimated cost. Similar sets always meet in a list, and every link is
 verified on the whole sets. Lists are never expanded into all their pairs: members are first compared with their
 list's leader, and afterwards only with members that are not yet in their group. So any number of near copies of
-one text costs time in proportion to that number. Only texts that nearly all just miss each other are still
-compared pair by pair, by 512-bit summaries and in many tasks. No list, partner or candidate is capped.
+one text costs time in proportion to that number. A list of texts that nearly all just miss each other would still
+give a candidate for most pairs, so ``crowded_lists`` scans it in place. No list, partner or candidate is capped.
 
 A null text or one without words is linked with nothing. Rows that share a ``doc_id`` count as one document,
-which has the links of all its texts. Rows without an id are linked with nothing and have a null group.
+which has the links of all its texts. Rows without an id are linked with nothing and have a null group. Other
+columns play no part, and ``drop_near_duplicates`` passes them through. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidings.graph.components import connected_components
 from tidings.llm.common import working_space
+from tidings.llm.crowded_lists import scanned_links
 from tidings.llm.shingles import Similarity, count_shingles, parity_distance, short_parity_distance, summary
 from tidings.storage.scratch import materialize, materialize_and_measure, scratch_space
 
@@ -36,6 +38,11 @@ _MEETING_COST = 8
 # The lengths of one in so many inverted lists are measured to estimate all meetings.
 _MEASURED_LISTS = 32
 _LANE_MEMBERS = 256
+# Sending a member's whole set to a scan costs as much as this many candidate pairs.
+_PAIRS_PER_SET = 64
+# A scan spends nanoseconds on a pair, where a candidate that is shuffled and joined takes microseconds.
+_SCAN_SPEEDUP = 1024
+_SHAPE = ["signature", "other_size", "other_reach"]
 
 
 def near_duplicate_groups(
@@ -155,28 +162,49 @@ class _ListJoin:
 
         labelled = followers.select(members.columns).join(labels, "doc_id", "left")
         rest = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")), "followers")
-        return labels.toDF("source", "target").unionByName(self._verified(self._pairs_across_groups(rest)))
+        return labels.toDF("source", "target").unionByName(self._links_across_groups(rest))
 
-    def _pairs_across_groups(self, members: DataFrame) -> DataFrame:
-        """Members outside their list's largest group probe the others, but only those of a fitting size and reach."""
+    def _links_across_groups(self, members: DataFrame) -> DataFrame:
+        """Lists that still hold several groups give candidate pairs, or are scanned where that is cheaper."""
         votes = members.groupBy("signature", "label").count()
-        largest = F.max(F.struct("count", "label"))["label"]
-        lists = votes.groupBy("signature").agg(largest.alias("largest"), F.count("*").alias("groups"))
-        divided = members.join(materialize(lists.where("groups > 1").drop("groups"), "lists"), "signature")
+        largest, length = F.max(F.struct("count", "label"))["label"], F.sum("count")
+        outsiders = (length - F.max("count")).alias("outsiders")
+        lists = votes.groupBy("signature").agg(largest.alias("largest"), length.alias("length"), outsiders)
+        lists = materialize(lists.where("outsiders > 0"), "lists")
         parities = self._sets.select("doc_id", "size", "short_parity")
-        members = materialize(divided.join(parities, ["doc_id", "size"]), "divided")
-
-        shape = ["signature", "other_size", "other_reach"]
-        others = _other(members.drop("largest"), "signature")
-        shapes = materialize(others.groupBy(shape).agg(F.ceil(F.count("*") / _LANE_MEMBERS).alias("lanes")), "shapes")
-        lane = F.pmod(F.xxhash64("other_doc_id"), "lanes")
-        others = others.join(shapes, shape).withColumn("lane", lane).drop("lanes")
-        probes = members.where("label != largest").join(shapes, "signature").where(self._within_reach())
-        probes = probes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        divided = members.join(lists.select("signature", "largest"), "signature").join(parities, ["doc_id", "size"])
+        members = materialize(divided, "divided")
+        shapes = materialize(_other(members, "signature").groupBy(_SHAPE).count(), "shapes")
+
+        crowded, measured = materialize_and_measure(self._crowded(lists, members, shapes), label="crowded")
+        if not measured["rows"]:
+            return self._verified(self._pairs_across_groups(members, shapes))
+        paired = self._verified(self._pairs_across_groups(members.join(crowded, "signature", "left_anti"), shapes))
+        scanned = scanned_links(members.join(crowded, "signature", "left_semi"), self._docs, self._similarity)
+        return paired.unionByName(scanned)
+
+    def _probes(self, members: DataFrame, shapes: DataFrame) -> DataFrame:
+        """Members outside their list's largest group probe the others, but only those of a fitting size and reach."""
+        return members.where("label != largest").join(shapes, "signature").where(self._within_reach())
+
+    def _crowded(self, lists: DataFrame, members: DataFrame, shapes: DataFrame) -> DataFrame:
+        """The signatures of the lists whose candidate pairs, counted without being made, cost more than a scan."""
+        long_lists = lists.where(F.col("outsiders") > _PAIRS_PER_SET)
+        probes = self._probes(members.join(long_lists, "signature", "left_semi"), shapes)
+        counted = probes.groupBy("signature").agg(F.sum("count").alias("pairs")).join(long_lists, "signature")
+        scan_cost = F.col("length") * (_PAIRS_PER_SET + F.col("outsiders") / _SCAN_SPEEDUP)
+        return counted.where(F.col("pairs") > scan_cost).select("signature")
+
+    def _pairs_across_groups(self, members: DataFrame, shapes: DataFrame) -> DataFrame:
+        """The pairs of a probe and a member of another group that their short parities let pass."""
+        shapes = shapes.select(*_SHAPE, F.ceil(F.col("count") / _LANE_MEMBERS).alias("lanes"))
+        others = _other(members.drop("largest"), "signature").join(shapes, _SHAPE)
+        others = others.withColumn("lane", F.pmod(F.xxhash64("other_doc_id"), "lanes")).drop("lanes")
+        probes = self._probes(members, shapes).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
 
         is_new = (F.col("other_label") == F.col("largest")) | (F.col("label") < F.col("other_label"))
         distance = short_parity_distance(F.col("short_parity"), F.col("other_short_parity"))
-        return probes.join(others, [*shape, "lane"]).where(is_new & self._within(distance))
+        return probes.join(others, [*_SHAPE, "lane"]).where(is_new & self._within(distance))
 
     def _within_reach(self) -> Column:
         return self._similarity.allows(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
