@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import event_line, frame, lines_frame, write_files
 from tests.compare import assert_rows, plan_of, records, rows_of
+from tests.event_log import bytes_to_driver, logged_events
 from tidings import nested_schema, parse_nested, scan_folder, scan_patterns, scan_years
 from tidings.ingest.load import convert_to_parquet, load_new_files, load_year_table
 from tidings.ingest.screening import screen_lines
@@ -172,6 +173,34 @@ def test_the_driver_makes_no_call_per_file(spark, tmp_path, monkeypatch):
     assert calls_for(2) + 20 > calls_for(200)
 
 
+def files_in_many_parts(folder, count):
+    """Two years, each with a subfolder per archive, as unpacking leaves them."""
+    for year in (1979, 1980):
+        for number in range(count):
+            write_files(folder / f"file_name={year}.csv.gz/archive-{number}", {"part-0.txt.gz": [str(number)]})
+    return f"{folder}/"
+
+
+def test_a_scan_sends_the_driver_little_for_each_part(spark, tmp_path):
+    def bytes_for(count):
+        folder = files_in_many_parts(tmp_path / f"raw-{count}", count)
+        with logged_events(spark, tmp_path / f"log-{count}") as events:
+            lines = scan_folder(spark, folder)
+        assert_rows(lines, [(f"{year}.csv.gz", str(number)) for year in (1979, 1980) for number in range(count)])
+        return bytes_to_driver(events)
+
+    assert bytes_for(300) - bytes_for(50) < 2 * 250 * 1000
+
+
+def test_odd_files_among_parts_are_still_read_or_refused(spark, tmp_path):
+    parts = tmp_path / "file_name=1979.csv"
+    write_files(parts, {"part-0": ["a"], "part-1": ["b"], "_part-2": ["c"], "_part-3": ["d"]})
+    assert_rows(scan_folder(spark, str(tmp_path)), [("1979.csv", line) for line in "abcd"])
+    write_files(parts, {"part-4.zip": ["PK"], "part-5.zip": ["PK"]})
+    with pytest.raises(ValueError, match="unpack them first: .*part-4.zip, .*part-5.zip"):
+        scan_folder(spark, str(tmp_path))
+
+
 def test_a_file_system_that_only_hadoop_knows(spark, folder):
     write_files(f"{folder}2003", {"a.csv": ["a"]})
     with session_settings(spark, {"fs.viewfs.mounttable.default.link./raw": f"file://{folder}"}):

@@ -14,6 +14,8 @@ _TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A folder holds about a hundred periods, which are listed sooner than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A listing job would otherwise start a task per subfolder, each of which reports kilobytes to the driver.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Sketches per country would otherwise fall back to sorting their input after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Otherwise a join keeps a hot key in one task whenever a grouping by the same key follows.

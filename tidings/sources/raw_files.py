@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import percent_decoded
 from tidings.schema import FIRST_YEAR
+from tidings.session import session_settings
 from tidings.sources.file_stream import file_stream
 from tidings.sources.listing import list_files
 from tidings.storage.folder import Folder, literal_path
@@ -41,6 +42,8 @@ GZIP_BYTES_PER_TASK = 32 << 20
 
 # Whatever the session allows, a file that cannot be read must fail the job and not pass for a shorter one.
 _READER_OPTIONS = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+# Spark would walk folders of parts on the driver, and start a job for each one that has many subfolders.
+_LIST_IN_ONE_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}
 _IN_PARTS = re.compile(rf"((?:.*/)?{PARTS_PREFIX}[^/]*)/(.*)", re.DOTALL)
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
@@ -67,6 +70,10 @@ class RawFile:
         parts = _IN_PARTS.fullmatch(self.entry)
         return _name_of_parts(parts[1].rpartition("/")[2]) if parts else self.entry.rpartition("/")[2]
 
+    @property
+    def is_zip(self) -> bool:
+        return self.entry.lower().endswith(".zip")
+
     @property
     def path_for_spark(self) -> str | None:
         """Its own path or that of all its parts; None if Spark would skip the name, or Hadoop refuse it."""
@@ -79,7 +86,7 @@ class RawFile:
 
 def list_raw_files(spark: SparkSession, folder: str) -> list[RawFile]:
     """The files of a raw folder and of its subfolders at any depth, without known bookkeeping."""
-    return [RawFile(**row) for row in list_files(spark, folder).toArrow().sort_by("entry").to_pylist()]
+    return _collect_files(list_files(spark, folder))
 
 
 def scan_files(spark: SparkSession, files: Sequence[RawFile], gzip_bytes_per_task: int | None = None) -> DataFrame:
@@ -110,7 +117,7 @@ def scan_folder(spark: SparkSession, folder: str, gzip_bytes_per_task: int | Non
     parent, _, pattern = str(folder).rpartition("/")
     if re.search(r"[*?\[{]", pattern) and not Folder(spark, folder).has(""):
         return scan_patterns(spark, parent or ".", [pattern], gzip_bytes_per_task=gzip_bytes_per_task)
-    return scan_files(spark, list_raw_files(spark, folder), gzip_bytes_per_task)
+    return scan_files(spark, _list_for_scan(spark, folder), gzip_bytes_per_task)
 
 
 def scan_patterns(
@@ -202,8 +209,30 @@ def stream_folder(
     return lines.repartition(math.ceil(oversized / gzip_bytes_per_task)) if oversized else lines
 
 
+def _list_for_scan(spark: SparkSession, folder: str) -> list[RawFile]:
+    """Like ``list_raw_files``, but one part stands for all that Spark reads by the path of their folder."""
+    files = list_files(spark, folder)
+    return _collect_files(files.mapInArrow(_first_parts, files.schema))
+
+
+def _first_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = set()
+    for batch in batches:
+        kept = []
+        for file in (RawFile(**row) for row in batch.to_pylist()):
+            # A zip archive among the parts must still be seen, to be refused.
+            path = file.path if file.is_zip else file.path_for_spark or file.path
+            kept.append(path not in seen)
+            seen.add(path)
+        yield batch.filter(pa.array(kept, pa.bool_()))
+
+
+def _collect_files(files: DataFrame) -> list[RawFile]:
+    return [RawFile(**row) for row in files.toArrow().sort_by("entry").to_pylist()]
+
+
 def _refuse_zip_archives(files: Sequence[RawFile]) -> None:
-    if zipped := [file.path for file in files if file.entry.lower().endswith(".zip")]:
+    if zipped := [file.path for file in files if file.is_zip]:
         raise ValueError(f"Spark would read zip archives as garbage; unpack them first: {', '.join(zipped)}")
 
 
@@ -229,7 +258,9 @@ def _scan_with_spark(spark: SparkSession, files: Sequence[RawFile]) -> DataFrame
     # PySpark would hand a list to the JVM one element at a time, so the paths cross over as one string.
     joined = "\0".join(dict.fromkeys(literal_path(file.path_for_spark) for file in files))
     paths = spark._jvm.java.util.regex.Pattern.compile("\0").split(joined)
-    lines = DataFrame(spark.read.options(**_READER_OPTIONS)._jreader.text(paths), spark)
+    has_parts = any(file.path_for_spark != file.path for file in files)
+    with session_settings(spark, _LIST_IN_ONE_JOB if has_parts else {}):
+        lines = DataFrame(spark.read.options(**_READER_OPTIONS)._jreader.text(paths), spark)
     return lines.select(_file_name(), F.col("value").alias("line"))
 
 
