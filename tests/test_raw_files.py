@@ -201,6 +201,15 @@ def test_odd_files_among_parts_are_still_read_or_refused(spark, tmp_path):
         scan_folder(spark, str(tmp_path))
 
 
+def test_choosing_years_fetches_a_row_per_period_and_not_per_part(spark, tmp_path, monkeypatch):
+    folder, frames, fetched = files_in_many_parts(tmp_path, 40), type(spark.range(0)), []
+    fetch = frames.toArrow
+    monkeypatch.setattr(frames, "toArrow", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    table = load_year_table(spark, folder, 1980, 1980)
+    assert [len(listing) for listing in fetched] == [2]
+    assert_rows(table.rows.select("eventid"), [(number,) for number in range(40)])
+
+
 def test_a_file_system_that_only_hadoop_knows(spark, folder):
     write_files(f"{folder}2003", {"a.csv": ["a"]})
     with session_settings(spark, {"fs.viewfs.mounttable.default.link./raw": f"file://{folder}"}):

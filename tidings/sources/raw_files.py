@@ -132,7 +132,7 @@ def scan_patterns(
     ``*`` stands for any run of characters, ``?`` for one, ``[0-4]`` for one of a range and ``{a,b}`` for one of
     the alternatives; case matters. A pattern without files is usually a mistake, and an error unless it is allowed.
     """
-    files = list_raw_files(spark, folder)
+    files = _list_for_scan(spark, folder)
     matches = {
         pattern: {file for each in _alternatives(pattern) for file in files if fnmatchcase(file.name, each)}
         for pattern in patterns
@@ -176,7 +176,7 @@ def scan_years(
         raise ValueError(f"the archive begins in {FIRST_YEAR}, not in {start_year}")
 
     years = tuple(str(year) for year in range(start_year, end_year + 1))
-    files = [file for file in list_raw_files(spark, folder) if file.name.startswith(years)]
+    files = [file for file in _list_for_scan(spark, folder) if file.name.startswith(years)]
     missing = [year for year in years if not any(file.name.startswith(year) for file in files)]
     if missing and not allow_missing_years:
         raise FileNotFoundError(f"{folder} has no files for {', '.join(missing)}; allow missing years to load the rest")
@@ -196,7 +196,7 @@ def stream_folder(
     later stops the stream before its batch is saved. If the folder holds a gzip file above ``gzip_bytes_per_task``,
     the lines of each batch are dealt out anew. ``with_blocks`` adds ``block``, which orders the pieces of a file.
     """
-    files = list_raw_files(spark, folder)
+    files = _list_for_scan(spark, folder)
     _refuse_zip_archives(files)
     if hidden := [file.path for file in files if not file.path_for_spark]:
         raise ValueError(f"a stream would skip these files; rename them, or use sync_folder: {', '.join(hidden)}")
