@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, NEW_YEAR, event_line, events_frame, frame, write_files
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.event_log import logged_events, task_metrics
 from tidings import SavedTable, compact, lookup_events, refresh_events
 from tidings.plans import upkeep
 from tidings.plans.expected import with_fragments
@@ -206,6 +207,28 @@ def test_compaction_rewrites_only_untidy_years_of_any_parquet_folder(spark, tmp_
     assert_rows(table.read(), before)
 
 
+def test_a_task_of_a_compaction_streams_the_rows_of_one_file(spark, tmp_path):
+    rows = spark.range(0, 18_000, 1, 1).selectExpr("id", "nullif(id div 4500, 3) AS eventyear")
+    rows.write.partitionBy("eventyear").parquet(str(tmp_path / "events"))
+    table = SavedTable(spark, str(tmp_path / "events"), "eventyear")
+    with logged_events(spark, tmp_path / "log") as events:
+        compact(table, rows_per_file=1100)
+
+    writers = [task for task in task_metrics(events) if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+    assert len(writers) == 20 and max(task["Output Metrics"]["Records Written"] for task in writers) <= 1100
+    assert_rows(table.read(), rows_of(rows))
+
+
+def test_a_compacted_table_stays_sorted_by_its_lookup_key(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path / "events"), "eventyear", lookup_key="id")
+    table.replace(spark.range(3000).selectExpr("id * 7919 % 3000 AS id", "id % 2 AS eventyear"))
+    assert set(compact(table, rows_per_file=400)) == {0, 1}
+    files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in Path(table.path).rglob("*.parquet")]
+    assert all(ids == sorted(ids) and len(ids) <= 400 for ids in files)
+    assert sorted(itertools.chain(*files)) == list(range(3000))
+
+
 def test_the_files_of_daily_loads_are_merged(spark, awkward_dir):
     statement = """
         SELECT eventyear, count(*) AS event_count, sum(nummentions)::BIGINT AS mention_sum,

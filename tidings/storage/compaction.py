@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidings.session import session_settings
 from tidings.storage.saved_table import SavedTable, is_among
 
+# Spark sorts all rows of a task by partition before it writes them, unless the task may open more files than it needs.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def file_counts(table: SavedTable) -> DataFrame:
     """Per partition, its ``row_count``, its ``file_count`` and the ``max_file_rows`` of its fullest file."""
@@ -23,6 +28,7 @@ def compact(table: SavedTable, rows_per_file: int = 1_000_000) -> list[int | Non
     """Rewrite the partitions that have a file above ``rows_per_file``, or over twice the files that they need.
 
     Returns their values. No row changes, other partitions are not touched, and a second run finds nothing to do.
+    A task gets about one file's rows, and streams them; it sorts them only if the table has a ``lookup_key``.
     """
     if rows_per_file < 1:
         raise ValueError(f"a file must be allowed at least one row, not {rows_per_file}")
@@ -33,12 +39,18 @@ def compact(table: SavedTable, rows_per_file: int = 1_000_000) -> list[int | Non
     if not sizes:
         return []
 
-    # Each partition is dealt to as many lanes as it needs files, so a thick one is written by many tasks.
+    # Each partition is dealt to as many lanes as it needs files, and each lane has a task to itself.
     lanes = {value: math.ceil(size / rows_per_file) for value, size in sizes.items()}
-    lane_counts = F.create_map(*(F.lit(each) for value, count in lanes.items() for each in (str(value), count)))
-    lane_count = lane_counts[F.coalesce(F.col(partition).cast("string"), F.lit(str(None)))]
-    lane = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), lane_count)
-    rows = table.read().where(is_among(partition, sizes)).withColumn("_lane", lane)
-    dealt = rows.repartition(sum(lanes.values()), partition, "_lane").drop("_lane")
-    table.replace_partitions(dealt, sizes.__contains__, rows_per_file=rows_per_file)
+    first_lanes = dict(zip(lanes, itertools.accumulate(lanes.values(), initial=0)))
+    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    lane = _number_of(partition, first_lanes) + F.pmod(lot, _number_of(partition, lanes))
+    rows = table.read().where(is_among(partition, sizes)).withColumn("_lane", lane.cast("int"))
+    dealt = rows.repartitionById(sum(lanes.values()), "_lane").drop("_lane")
+    with session_settings(table.spark, _WRITE_UNSORTED):
+        table.replace_partitions(dealt, sizes.__contains__, rows_per_file=rows_per_file)
     return list(sizes)
+
+
+def _number_of(partition: str, numbers: dict[int | None, int]) -> Column:
+    by_text = F.create_map(*(F.lit(each) for value, number in numbers.items() for each in (str(value), number)))
+    return by_text[F.coalesce(F.col(partition).cast("string"), F.lit(str(None)))]
