@@ -64,7 +64,7 @@ def blocs(events: DataFrame, seed: int = 0, min_gain: float = 0.01) -> DataFrame
 
     for end in ("source", "target"):
         bloc = found.members.selectExpr(f"node AS {end}", f"community AS {end}_bloc")
-        links = skew_join(links, bloc, [end], max_key_rows=link_count)
+        links = skew_join(links, bloc, [end], max_key_rows=link_count, broadcast=False)
     ties = links.selectExpr(
         "stack(2, source, source_bloc, target, target_bloc) AS (actor_name, bloc)",
         "weight",
@@ -79,6 +79,6 @@ def blocs(events: DataFrame, seed: int = 0, min_gain: float = 0.01) -> DataFrame
         F.min(F.struct(-F.col("cooperation_count"), "actor_name"))["actor_name"].alias("bloc_name"),
         F.count("*").alias("bloc_size"),
     )
-    return skew_join(members, summaries, ["bloc"], max_key_rows=measured["rows"]).select(
+    return skew_join(members, summaries, ["bloc"], max_key_rows=measured["rows"], broadcast=False).select(
         "actor_name", "bloc_name", "bloc_size", "cooperation_count", "inside_share"
     )

@@ -21,13 +21,14 @@ class Adjacency:
     """Distinct links, cached in partitions by source, so that an iteration shuffles nodes and never links.
 
     The links of a hub are divided among several partitions, and its state is sent to each of them.
+    Neither links nor states are broadcast, so the driver's load does not grow with the graph.
     ``links`` is the saved copy from which a lost partition is rebuilt. Use it in a ``with`` block.
     """
 
     def __init__(self, links: DataFrame):
         self.links, measured = materialize_and_measure(links, label="links")
         self.link_count = measured["rows"]
-        self._salting = Salting(self.links, ["source"], self.link_count)
+        self._salting = Salting(self.links, ["source"], self.link_count, broadcast=False)
         keys = self._salting.join_keys
         partitions = partitions_for(links.sparkSession, self.link_count)
         self._cached = self._salting.scatter(self.links).repartition(partitions, *keys).sortWithinPartitions(*keys)

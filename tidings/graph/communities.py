@@ -38,7 +38,7 @@ def find_communities(links: DataFrame, seed: int = 0, min_gain: float = 0.01) ->
             members, node_count = level, level_size
         else:
             renamed = level.selectExpr("node AS community", "community AS merged")
-            regrouped = skew_join(members, renamed, ["community"], max_key_rows=node_count)
+            regrouped = skew_join(members, renamed, ["community"], max_key_rows=node_count, broadcast=False)
             members = materialize(regrouped.selectExpr("node", "merged AS community"))
         if modularity is not None and reached - modularity < min_gain:
             return Communities(members, reached)
@@ -68,7 +68,7 @@ def _move_nodes(adjacency: Adjacency, seed: int, min_gain: float) -> tuple[DataF
 
 def _best_moves(adjacency: Adjacency, states: DataFrame, node_count: int, all_strength: int, lot: Column) -> DataFrame:
     volumes = states.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = skew_join(states, volumes, ["community"], max_key_rows=node_count).withColumn("lot", lot)
+    placed = skew_join(states, volumes, ["community"], max_key_rows=node_count, broadcast=False).withColumn("lot", lot)
     sent = adjacency.send(placed.select("node", "community", "volume", "lot"))
     offers = (
         sent.selectExpr(

@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, measured = materialize_and_measure(pairs.distinct(), F.count("*").alias("moved"))
     while measured["moved"]:
         # The large-star step keeps each edge's higher end, so the hot ones among those are known before it.
-        salting = Salting(edges, ["high"], measured["rows"])
+        salting = Salting(edges, ["high"], measured["rows"], broadcast=False)
         rewired = _small_star(_large_star(edges, measured["rows"]), salting)
         edges, measured = materialize_and_measure(rewired, F.count_if("moved").alias("moved"))
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, edge_count: int) -> DataFrame:
     """Link the larger neighbours of each node to its smallest neighbour, if that is smaller than the node."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
-    joined = skew_join(edges.select("high", "low"), smallest, ["low"], "left", edge_count)
+    joined = skew_join(edges.select("high", "low"), smallest, ["low"], "left", edge_count, broadcast=False)
     # The old end stays in the row, which keeps the rows distinct for the next join's salt.
     return joined.select("high", F.coalesce("lower", "low").alias("low"), F.col("low").alias("was"))
 

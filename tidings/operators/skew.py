@@ -23,10 +23,14 @@ class Salting:
     the rows of any key, such as the size of the table, a low ``max_key_rows`` saves counting them.
     Hot keys are few, one per ``ROWS_PER_KEY`` rows at most; they are written out, so the planner
     knows their size when it decides whether to broadcast them.
+
+    Without ``broadcast``, the two sides always meet by a shuffle. A loop needs that: a table that is
+    small enough to broadcast once would pass through the driver again in every iteration.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], max_key_rows: int | None = None):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_key_rows: int | None = None, broadcast: bool = True):
         self._keys = list(keys)
+        self._broadcast = broadcast
         self._hot = None
         if max_key_rows is None or max_key_rows > ROWS_PER_KEY:
             salts = F.ceil(F.count("*") / ROWS_PER_KEY).alias("_salts")
@@ -43,7 +47,8 @@ class Salting:
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of the other side for all salts of its key."""
-        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+        copies = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+        return copies if self._broadcast else copies.hint("merge")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of the skewed side with the other."""
@@ -56,7 +61,12 @@ class Salting:
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_key_rows: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_key_rows: int | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join of distinct ``rows``, whose keys may be hot, with a ``lookup`` of any size."""
-    return Salting(rows, keys, max_key_rows).join(rows, lookup, how)
+    return Salting(rows, keys, max_key_rows, broadcast).join(rows, lookup, how)
