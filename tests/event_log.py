@@ -29,5 +29,10 @@ def task_metrics(events):
     return [event["Task Metrics"] for event in events if "Task Metrics" in event]
 
 
+def shuffle_written(events, unit):
+    """The 'Records' or 'Bytes' that all tasks have written to shuffles."""
+    return sum(task["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in task_metrics(events))
+
+
 def bytes_to_driver(events):
     return sum(task["Result Size"] for task in task_metrics(events))

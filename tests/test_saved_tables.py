@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import NAN, NEW_YEAR, event_line, events_frame, frame, write_files
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.event_log import logged_events, task_metrics
-from tidings import SavedTable, compact, lookup_events, refresh_events
+from tests.event_log import logged_events, shuffle_written, task_metrics
+from tidings import SavedTable, compact, convert_to_parquet, lookup_events, refresh_events
 from tidings.plans import upkeep
 from tidings.plans.expected import with_fragments
+from tidings.session import session_settings
 from tidings.sinks import parquet
 from tidings.sources.data_folder import SCHEMAS
-from tidings.storage import scratch, versioned_folder
+from tidings.sources.events import parse_flat
+from tidings.sources.raw_files import scan_folder
+from tidings.storage import saved_table, scratch, versioned_folder
 from tidings.storage.folder import Folder
 from tidings.storage.lookup import rows_with_ids
 from tidings.tables.upkeep import dedupe_events, merge_updates, reload_year
@@ -73,6 +76,74 @@ def test_a_merge_rewrites_only_the_years_that_change(spark, table, tmp_path):
     assert_rows(table.read().select(COLUMNS), merged)
 
 
+def writing_tasks(events):
+    return [task for task in task_metrics(events) if task["Output Metrics"]["Records Written"]]
+
+
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("10m", 0), ("-1", 1)])
+def test_a_merge_shuffles_the_rows_that_stay_at_most_once(spark, tmp_path, monkeypatch, broadcast_limit, shuffles):
+    monkeypatch.setattr(saved_table, "_ROWS_PER_BLOCK", 1000, raising=False)
+    # A fifth of the rows share one id, a fifth have none, and a quarter have no year.
+    event_id = "CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS eventid"
+    rows = spark.range(8000).selectExpr(event_id, "nullif(id % 4, 3) AS eventyear")
+    table = SavedTable(spark, str(tmp_path / "events"), "eventyear")
+    table.replace(rows)
+    changed = [(0, 7), (None, 1), (-1, None), *((number, 2) for number in range(2, 8000, 185))]
+    changes = frame(spark, changed, "eventid bigint, eventyear bigint")
+    located = scratch.materialize(table.locate(changes, ["eventid"]))
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with session_settings(spark, settings), logged_events(spark, tmp_path / "log") as events:
+        table.upsert(changes, ["eventid"], located=located)
+
+    replaced = {row[0] for row in changed} - {None}
+    assert_rows(table.read(), [*changed, *(row for row in rows_of(rows) if row[0] not in replaced)])
+    assert shuffle_written(events, "Records") < shuffles * 8000 + 200
+    assert not any("SortMergeJoin" in event.get("physicalPlanDescription", "") for event in events)
+    # Each year has two blocks, and its changes get a file of their own.
+    assert all(len(files_of(table, year)) <= 3 for year in range(3))
+
+
+def test_a_conversion_shuffles_lines_instead_of_parsed_rows(spark, tmp_path):
+    lines = [event_line(eventid=number, eventyear=2000 + number % 3) for number in range(3000)]
+    # Damaged lines, made up for the test.
+    lines += ["", "cut", event_line(eventyear="x"), event_line(eventyear=" 2001 "), lines[0]]
+    raw = write_files(tmp_path / "raw", {"2000.csv": lines[::2], "2001.csv.gz": lines[1::2]})
+    parsed = parse_flat(scan_folder(spark, raw).select("line"))
+    with logged_events(spark, tmp_path / "parsed") as as_rows:
+        SavedTable(spark, str(tmp_path / "plain"), "eventyear").replace(parsed)
+    with logged_events(spark, tmp_path / "lines") as as_lines:
+        table = convert_to_parquet(spark, raw, str(tmp_path / "events"))
+
+    assert_rows(table.read(), rows_of(parsed))
+    assert len(table.read().inputFiles()) == 4
+    assert shuffle_written(as_lines, "Bytes") < 0.8 * shuffle_written(as_rows, "Bytes")
+    assert {task["Peak Execution Memory"] for task in writing_tasks(as_lines)} == {0}
+
+
+@pytest.mark.parametrize(
+    "year, is_grouped, files", [("nullif(id div 100, 0)", True, 20), ("id % 20", False, 20), ("id % 70", False, 70)]
+)
+def test_only_rows_that_mix_their_years_are_shuffled_for_saving(spark, tmp_path, year, is_grouped, files):
+    rows = spark.range(0, 2000, 1, 4).selectExpr("id", f"{year} AS eventyear")
+    assert parquet.is_grouped_by(rows, "eventyear") == is_grouped
+    assert parquet.is_grouped_by(rows.where("id < 0"), "eventyear")
+
+    table = SavedTable(spark, str(tmp_path / "events"), "eventyear")
+    with logged_events(spark, tmp_path / "log") as events:
+        table.replace(rows, grouped=is_grouped)
+    assert_rows(table.read(), rows_of(rows))
+    assert (shuffle_written(events, "Records"), len(table.read().inputFiles())) == (0 if is_grouped else 2000, files)
+    assert not is_grouped or {task["Peak Execution Memory"] for task in writing_tasks(events)} == {0}
+
+
+def test_a_reloaded_year_is_not_shuffled(spark, table, tmp_path):
+    raw = write_files(tmp_path / "raw", {"2005.csv": [event_line(eventid=7, eventyear=2005)] * 100})
+    with logged_events(spark, tmp_path / "log") as events:
+        reload_year(table, raw, 2005, str(tmp_path / "reload"))
+    assert table.read().where("eventyear = 2005").count() == 100 > shuffle_written(events, "Records")
+
+
 def test_a_reader_follows_the_changes_of_a_writer(spark, table, tmp_path):
     reader = SavedTable(spark, str(tmp_path / "events [1]"))
     assert reader.read().count() == len(STORED)

publish_open_table: stop shuffling whole rows before every write

Symptom: Keeping one Parquet table through conversion, replacement, merge and reload shuffled eight times the bytes of its input.
Evidence: On 0.08 GB, 536 of 653 shuffled MB came from rebalancing 58-column rows by year before each of the four writes, also where they already lay by year.
Fix: Rows that are grouped by year are streamed to their files: a conversion groups the text lines before parsing, a replacement probes the year column and still shuffles mixed rows, and a merge leaves the stored rows in place, or shuffles them once if its ids exceed the session's broadcast limit.
Effect: at 1 GB of input CPU 1087 -> 915 s, shuffle 6.55 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.98 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4697 -> 3849 s, shuffle 41.36 -> 25.40 GB, spill 3.57 -> 0.99 GB, read 11.81 -> 11.84 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 1185 -> 999 s, shuffle 6.57 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.98 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.ingest.unpack import unpack_archives
-from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, LAST_MONTHLY_YEAR
+from tidings.schema import ARCHIVE_NAMES, FIRST_YEAR, FLAT_SCHEMA, LAST_MONTHLY_YEAR
 from tidings.session import tune
 from tidings.sinks.parquet import Screened
-from tidings.sources.delimited import InferredColumns, infer_columns, parse_inferred
+from tidings.sources.delimited import InferredColumns, infer_columns, parse_delimited, parse_inferred
 from tidings.sources.events import parse_flat, parse_nested
 from tidings.sources.json_records import save_records
 from tidings.sources.jsonl import InferredTable, infer_table, read_json_lines
@@ -125,7 +125,9 @@ def convert_to_parquet(
 
     year, event_id = (ARCHIVE_NAMES[name] if archive_names else name for name in ("eventyear", "eventid"))
     table = SavedTable(spark, table_path, year, lookup_key=event_id if for_lookups else None)
-    table.replace(_parse(lines.observe(passing, F.count("*").alias("lines")), nested, archive_names), check=check)
+    counted = lines.observe(passing, F.count("*").alias("lines"))
+    events = _parse(counted if for_lookups else _group_by_year(counted), nested, archive_names)
+    table.replace(events, check=check, grouped=not for_lookups)
     return table
 
 
@@ -150,6 +152,13 @@ def load_new_files(
     return spark.read.schema(rows.schema).parquet(f"{folder}/events")
 
 
+def _group_by_year(lines: DataFrame) -> DataFrame:
+    """Shuffle the lines by their own year while they are text, which takes half the bytes of their parsed rows."""
+    up_to_year = FLAT_SCHEMA[: FLAT_SCHEMA.names.index("eventyear") + 1]
+    dated = parse_delimited(lines.withColumn("raw_line", F.col("line")), up_to_year)
+    return dated.select("eventyear", F.col("raw_line").alias("line")).hint("rebalance", "eventyear").select("line")
+
+
 def _parse(lines: DataFrame, nested: bool, archive_names: bool) -> DataFrame:
     events = parse_nested(lines) if nested else parse_flat(lines)
     return events.withColumnsRenamed(ARCHIVE_NAMES) if archive_names else events

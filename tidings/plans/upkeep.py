@@ -17,7 +17,7 @@ from tidings.ingest.sync import sync_folder
 from tidings.operators.ordering import save_sorted
 from tidings.plans.common import output_folder, raw_folder, world_events
 from tidings.schema import EVENT_COLUMNS, FLAT_SCHEMA
-from tidings.sinks.parquet import save_parquet
+from tidings.sinks.parquet import is_grouped_by, save_parquet
 from tidings.sinks.raw_files import write_ordinary_files
 from tidings.sources.data_folder import read_table
 from tidings.sources.events import parse_flat
@@ -89,7 +89,8 @@ def publish_open_table(spark: SparkSession, data_dir: str, output: str | None =
         reports.append(materialize(years.select(stage.alias("stage_number"), "*", names.alias("column_names"))))
 
     report()
-    table.replace(upkeep.named_as_in(table, world_events(spark, data_dir)))
+    events = upkeep.named_as_in(table, world_events(spark, data_dir))
+    table.replace(events, grouped=is_grouped_by(events, table.partition_by))
     report()
     upkeep.merge_updates(table, read_table(spark, data_dir, "event_updates"), new_folder(spark, "merge_log"))
     report()

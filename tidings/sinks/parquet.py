@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.fields import quoted
+from tidings.session import session_settings
 from tidings.storage.folder import literal_path
 
 ROWS_PER_LOOKUP_GROUP = 250_000
 # A row group is held against every id of a lookup, so the chance of a false hit must be small for each.
 _FALSE_HIT_RATE = 1e-4
 
+MAX_OPEN_FILES = 64
+# Every open file buffers a page of each column.
+_SMALL_PAGES = {"parquet.page.size": 64 << 10, "parquet.page.row.count.limit": 4000}
+# Rows swell in a shuffle, so it too would spread the rows of one scan task over several files.
+_FILES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -31,22 +39,38 @@ def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return saved.select([quoted(name) for name in rows.columns]) if partition_by else saved
 
 
+def is_grouped_by(rows: DataFrame, column: str) -> bool:
+    """Whether tasks hold so few values of the column that storing the rows by it needs no shuffle to keep files large.
+
+    This reads the column once, so it is meant for rows that come straight from a saved table.
+    """
+    files = rows.select(F.spark_partition_id().alias("task"), column).distinct().groupBy("task").count()
+    tasks, total, most = files.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    # Thin partitions lie together in the fullest task, and would get a file each in any case.
+    return not tasks or (most <= MAX_OPEN_FILES and total - most <= _FILES_PER_TASK * tasks)
+
+
 def write_table(
     rows: DataFrame,
     path: str,
     partition_by: str | None = None,
     lookup_key: str | None = None,
     rows_per_file: int | None = None,
+    grouped: bool = False,
 ) -> None:
     """Write the files of a table to a new folder.
 
     Thin partitions get one file each, and thick ones are spread over many tasks. With ``rows_per_file``, the rows are
     instead written as they are divided among tasks. With a ``lookup_key``, each file is sorted by it, so that its row
     groups and pages cover narrow ranges, and each row group gets a Bloom filter.
+
+    Rows are ``grouped`` if each task holds those of few partitions. They are then streamed to their files without a
+    shuffle or a sort, unless there is a ``lookup_key``, whose sort needs the shuffle to keep tasks small.
     """
-    if partition_by and not rows_per_file:
+    is_streamed = grouped and not lookup_key
+    if partition_by and not rows_per_file and not is_streamed:
         rows = rows.hint("rebalance", partition_by)
-    options = {"maxRecordsPerFile": rows_per_file or 0}
+    options = {"maxRecordsPerFile": rows_per_file or 0} | (_SMALL_PAGES if is_streamed else {})
     if lookup_key:
         rows = rows.sortWithinPartitions(*filter(None, [partition_by, lookup_key]))
         options |= {
@@ -58,7 +82,8 @@ def write_table(
             "parquet.bloom.filter.adaptive.enabled": True,
             f"parquet.bloom.filter.candidates.number#{lookup_key}": 9,
         }
-    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    with session_settings(rows.sparkSession, _unsorted_writing(rows.sparkSession) if is_streamed else {}):
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
 
 
 def save_screened(
@@ -83,3 +108,13 @@ def save_screened(
         saved.where("outcome = 'clean'").selectExpr(*map(quoted, clean_columns)),
         saved.where("outcome = 'quarantine'").selectExpr(*map(quoted, quarantine_columns)),
     )
+
+
+def _unsorted_writing(spark: SparkSession) -> dict[str, str]:
+    scan_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {
+        # Spark sorts all rows of a task by partition first, unless the task may open more files than it needs.
+        "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1),
+        # A scan task usually gets far more rows than one behind a shuffle, and here its open files hold them all.
+        "spark.sql.files.maxPartitionBytes": str(math.ceil(scan_bytes / 4)),
+    }

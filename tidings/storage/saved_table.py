@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tidings.functions.fields import quoted
-from tidings.sinks.parquet import write_table
+from tidings.sinks.parquet import MAX_OPEN_FILES, write_table
 from tidings.storage.folder import Folder, literal_path
 from tidings.storage.versioned_folder import RenameHook, VersionedFolder
 
 _NOTES = "_notes"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BLOCK = "_block"
+_ROWS_PER_BLOCK = 100_000
 
 
 class SavedTable:
@@ -84,8 +86,9 @@ class SavedTable:
         batch: int | None = None,
         check: Callable[[DataFrame], None] | None = None,
         before_rename: RenameHook | None = None,
+        grouped: bool = False,
     ) -> None:
-        """Make ``rows`` the whole table.
+        """Make ``rows`` the whole table. They need no shuffle if they are ``grouped``, with few partitions to a task.
 
         ``check`` sees the written rows, and ``before_rename`` each step of the swap. Either may raise to call it off.
         """
@@ -93,7 +96,7 @@ class SavedTable:
         if (column := layout["partition_by"]) and not isinstance(rows.schema[column].dataType, IntegralType):
             raise ValueError(f"a table can only be stored by a whole-number column, which {column} is not")
         with self._folder.draft() as draft:
-            write_table(rows, draft.path, **layout)
+            write_table(rows, draft.path, **layout, grouped=grouped)
             if check:
                 check(self._read(draft.path, rows.schema))
             properties = layout | {"schema": rows.schema.toNullable().jsonValue(), "batch": batch}
@@ -106,18 +109,20 @@ class SavedTable:
         batch: int | None = None,
         rows_per_file: int | None = None,
         notes: DataFrame | None = None,
+        grouped: bool = False,
     ) -> None:
         """Replace the partitions whose values pass the test, leaving the files of all others alone.
 
         Such a partition becomes empty if there are no rows for it. Rows of other partitions are refused.
         With ``rows_per_file``, the rows are written as they are divided among tasks, in files of at most that size.
+        ``grouped`` is as in ``replace``.
         """
         before, live = self._existing(), self._folder.live
         stored = [] if before["is_empty"] else _data_entries(live)
         kept = [name for name in stored if not is_replaced(_partition_value(name))]
         with self._folder.draft() as draft:
             conformed = rows.to(StructType.fromJson(before["schema"]))
-            write_table(conformed, draft.path, self.partition_by, before["lookup_key"], rows_per_file)
+            write_table(conformed, draft.path, self.partition_by, before["lookup_key"], rows_per_file, grouped)
             if strays := [name for name in _data_entries(draft) if not is_replaced(_partition_value(name))]:
                 raise ValueError(f"the rows of {strays} lie outside the partitions to replace")
             if notes is not None:
@@ -127,8 +132,8 @@ class SavedTable:
             self._publish(draft, before | {"batch": batch}, kept)
 
     def locate(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The keys among ``rows`` that are stored, once for each partition that holds them."""
-        stored = self.read().select(*dict.fromkeys([*keys, self.partition_by]))
+        """The keys among ``rows`` that are stored, with the partition and the block of each file that holds them."""
+        stored = self.read().select(*dict.fromkeys([*keys, self.partition_by]), _block())
         return stored.join(rows.select(*keys), list(keys), "left_semi").distinct()
 
     def upsert(
@@ -137,7 +142,8 @@ class SavedTable:
         """Put ``changes`` in place of all stored rows with the same keys. Null keys match nothing.
 
         Only the partitions that lose or gain a row are rewritten, and their values are returned. ``changes`` is read
-        several times, so it should be a saved or cached table. A caller who has ``located`` its keys saves a scan.
+        several times, so it should be a saved or cached table. A caller who has ``located`` just these keys in the
+        current version saves a scan, and a shuffle of the rows that stay.
         """
         if not self.exists() or self._existing()["is_empty"]:
             self.replace(changes, batch)
@@ -147,8 +153,13 @@ class SavedTable:
         if partition_by not in keys:
             touched = touched.union((located or self.locate(changes, keys)).select(partition_by))
         values = {row[0] for row in touched.distinct().collect()}
-        kept = self.read().where(is_among(partition_by, values)).join(changes.select(*keys), list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(changes), values.__contains__, batch)
+        stored = self.read().where(is_among(partition_by, values))
+        if located and len(values) <= MAX_OPEN_FILES and not self._existing()["lookup_key"]:
+            merged = _without(stored, located, keys).unionByName(changes.hint("rebalance", partition_by))
+            self.replace_partitions(merged, values.__contains__, batch, grouped=True)
+        else:
+            kept = stored.join(changes.select(*keys), list(keys), "left_anti")
+            self.replace_partitions(kept.unionByName(changes), values.__contains__, batch)
         return values
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
@@ -183,6 +194,30 @@ def is_among(column: str, values: Collection[int | None]) -> Column:
     return known | F.col(column).isNull() if None in values else known
 
 
+def _block() -> Column:
+    """A number for each run of rows in a stored file. Such a block lies in one partition, and no hot key swells it."""
+    return F.hash("_metadata.file_path", F.expr(f"_metadata.row_index div {_ROWS_PER_BLOCK}")).alias(_BLOCK)
+
+
+def _without(stored: DataFrame, located: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows but for the located ones, with the rows of a partition still together."""
+    if _is_broadcast(outdated := located.select(*keys)):
+        return stored.join(outdated, list(keys), "left_anti")
+    # A shuffle by key would mix all partitions in every task, and take a second shuffle to part them again.
+    tasks = max(stored.rdd.getNumPartitions(), int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = stored.select("*", _block()).repartitionById(tasks, _BLOCK)
+    marks = located.select(_BLOCK, *keys, F.lit(True).alias("_outdated")).repartitionById(tasks, _BLOCK)
+    # This is an outer join because Spark would run an anti join first, with a shuffle of its own.
+    marked = blocks.join(marks.hint("shuffle_hash"), [_BLOCK, *keys], "left")
+    return marked.where("_outdated IS NULL").drop(_BLOCK, "_outdated")
+
+
+def _is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and the session's limit, would broadcast the rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _data_entries(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 

@@ -92,7 +92,7 @@ def reload_year(table: SavedTable, raw_folder: str, year: int, log_folder: str)
     lines = scan_years(table.spark, raw_folder, year, year, allow_missing_years=True)
     events = parse_flat(lines.withColumn("raw_line", F.col("line")))
     screened = save_screened(events, F.col("eventyear") == year, log_folder, EVENT_COLUMNS, ["file_name", "raw_line"])
-    table.replace_partitions(named_as_in(table, screened.clean), lambda stored_year: stored_year == year)
+    table.replace_partitions(named_as_in(table, screened.clean), lambda stored_year: stored_year == year, grouped=True)
     return Outcome(screened.clean, screened.quarantine)
 
 
