@@ -5,8 +5,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import event_line, frame, write_table
 from tests.compare import assert_rows, plan_of, records, rows_of
+from tests.event_log import logged_events, task_metrics
 from tidings import benchmark_statements, scratch_space
 from tidings.plans import shapes, tables
 from tidings.plans.common import world_events
@@ -129,6 +130,33 @@ def test_a_batch_that_fails_leaves_the_table_as_it_was(spark):
     assert (spark.table("ev").count(), spark.catalog.isCached("ev")) == (4, True)
 
 
+def feed_folder(folder, events, files):
+    """A data folder that keeps the lines of each daily file in a Parquet file of their own."""
+    write_table(f"{folder}/world_events.parquet", "world_events", events)
+    for number, (name, lines) in enumerate(files.items()):
+        rows = [{"file_name": name, "line": line} for line in lines]
+        write_table(f"{folder}/daily_lines.parquet/{number}.parquet", "daily_lines", rows)
+    return str(folder)
+
+
+def test_a_batch_does_not_read_the_lines_of_other_batches(spark, tmp_path):
+    files = {f"20140{month}01.csv": [event_line(quadclass=month)] * 1000 for month in (1, 2, 3)}
+    with logged_events(spark, tmp_path / "log") as events:
+        tables.grow_cached_table(spark, feed_folder(tmp_path, [], files))
+    assert 3000 <= sum(task["Input Metrics"]["Records Read"] for task in task_metrics(events)) < 3100
+
+
+@pytest.mark.parametrize(
+    "cutoffs, counts", [(["20140201", "20140301"], [2, 5, 6]), (["20140301", "20140201", "20140201"], [2, 2, 5, 6])]
+)
+def test_every_line_with_a_file_name_is_in_one_batch(spark, tmp_path, cutoffs, counts):
+    # Odd names and damaged lines, made up for the test.
+    line = event_line(eventid=1)
+    files = {"": [""], "20140131.csv": [None], "20140201": [line, line, "cut"], "é.csv": [line], None: [line]}
+    report = tables.grow_cached_table(spark, feed_folder(tmp_path, [], files), cutoffs)
+    assert_rows(report, [(stage, "event_table", None, count, None, True) for stage, count in enumerate(counts, 1)])
+
+
 def test_a_statement_with_tables_and_parameters(spark):
     statement = "SELECT count(*) FROM numbers WHERE id >= :least"
     result = run_sql(spark, statement, {"numbers": spark.range(10)}, {"least": 7})

grow_cached_table: let each batch skip the lines of the other batches

Symptom: Every appended batch read the whole table of daily lines, so three batches read it three times.
Evidence: Each of three scans read all 120,000 lines, because a batch was chosen by a sum of comparisons, which Spark cannot push down to Parquet.
Fix: A batch is chosen by a plain range of file names, which selects the same lines and lets Parquet skip the row groups outside it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 9.52 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 271 -> 169 MB; at 6 GB of input CPU 1763 -> 1971 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 80.84 -> 55.99 GB, longest task 70 -> 86 s, peak JVM execution memory of a task 271 -> 169 MB; with hot keys, at 1 GB of input CPU 516 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 9.49 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 271 -> 169 MB.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+import operator
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.functions.values import event_count, finite, mention_sum
@@ -75,12 +76,11 @@ def grow_cached_table(
     base = catalog.register_table(world_events(spark, data_dir), "base_table", cache=True)
     catalog.register_table(base.rows, "event_table")
     lines = read_table(spark, data_dir, "daily_lines")
-    batch_number = 1 + sum((F.col("file_name") >= cutoff).cast("int") for cutoff in cutoffs)
 
     reports = []
     for stage in range(len(cutoffs) + 2):
         if stage:
-            catalog.append_to_table("event_table", parse_flat(lines.where(batch_number == stage).select("line")))
+            catalog.append_to_table("event_table", parse_flat(lines.where(_is_in_batch(stage, cutoffs)).select("line")))
         for name in ("event_table", "base_table"):
             statement = f"""
                 SELECT {stage} AS stage_number, '{name}' AS table_name, quadclass, count(*) AS event_count,
@@ -165,3 +165,10 @@ def timing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_warm_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per statement how much slower a first run is than later ones, and how far that lifts its mean."""
     return timing.warm_up_costs(read_table(spark, data_dir, "query_runs"))
+
+
+def _is_in_batch(number: int, cutoffs: Sequence[str]) -> Column:
+    """The file names of a batch, counted from 1. As a plain range, this lets Parquet skip the rows of other batches."""
+    name, ordered = F.col("file_name"), sorted(cutoffs)
+    bounds = [name >= cutoff if place < number else name < cutoff for place, cutoff in enumerate(ordered, 1)]
+    return reduce(operator.and_, bounds, F.lit(True))
