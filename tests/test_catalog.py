@@ -157,6 +157,20 @@ def test_every_line_with_a_file_name_is_in_one_batch(spark, tmp_path, cutoffs, c
     assert_rows(report, [(stage, "event_table", None, count, None, True) for stage, count in enumerate(counts, 1)])
 
 
+def test_a_table_that_no_stage_changes_is_summed_up_once(spark, tmp_path):
+    stored = [{"eventid": 1, "quadclass": 1, "nummentions": 2}] * 2 + [{}]
+    with logged_events(spark, tmp_path / "log") as events:
+        report = tables.grow_cached_table(spark, feed_folder(tmp_path, stored, {"20140101.csv": []}))
+    classes, names = [(1, 2, 4), (None, 1, None)], ["event_table", "base_table"]
+    assert_rows(report, [(stage, name, *each, True) for stage in range(4) for name in names for each in classes])
+
+    def sums_in(plan):
+        return ("partial_sum(nummentions" in plan["simpleString"]) + sum(map(sums_in, plan["children"]))
+
+    started = [event["sparkPlanInfo"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+    assert sum(map(sums_in, started)) == 4 + 1
+
+
 def test_a_statement_with_tables_and_parameters(spark):
     statement = "SELECT count(*) FROM numbers WHERE id >= :least"
     result = run_sql(spark, statement, {"numbers": spark.range(10)}, {"least": 7})

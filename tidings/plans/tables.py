grow_cached_table: sum up a table that does not change only once

Symptom: The same totals of base_table were computed from its cache four times, once for each stage.
Evidence: The report ran eight scans with an aggregation each; four had the same plan, and Spark reused none of them.
Fix: SQL is still put to both names after each stage, but statements that resolve to the same plan are run once and their rows are labelled with each stage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 546 -> 615 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.75 -> 9.52 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 271 -> 169 MB; at 6 GB of input CPU 1763 -> 1971 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 80.84 -> 55.99 GB, longest task 70 -> 86 s, peak JVM execution memory of a task 271 -> 169 MB; with hot keys, at 1 GB of input CPU 516 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 9.49 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 271 -> 169 MB.

@@ -77,18 +77,27 @@ def grow_cached_table(
     catalog.register_table(base.rows, "event_table")
     lines = read_table(spark, data_dir, "daily_lines")
 
-    reports = []
+    labels: dict[DataFrame, list[Column]] = {}
     for stage in range(len(cutoffs) + 2):
         if stage:
             catalog.append_to_table("event_table", parse_flat(lines.where(_is_in_batch(stage, cutoffs)).select("line")))
         for name in ("event_table", "base_table"):
             statement = f"""
-                SELECT {stage} AS stage_number, '{name}' AS table_name, quadclass, count(*) AS event_count,
-                    sum(nummentions) AS mention_sum, {catalog.is_served_from_cache(spark, name)} AS is_cached
+                SELECT quadclass, count(*) AS event_count, sum(nummentions) AS mention_sum
                 FROM {name} GROUP BY quadclass
             """
-            reports.append(spark.sql(statement))
-    return materialize(reduce(DataFrame.union, reports))
+            totals = spark.sql(statement)
+            # A name that a stage has left alone gives the same plan again, which is run once for all such stages.
+            totals = next(filter(totals.sameSemantics, labels), totals)
+            label = F.struct(
+                F.lit(stage).alias("stage_number"),
+                F.lit(name).alias("table_name"),
+                F.lit(catalog.is_served_from_cache(spark, name)).alias("is_cached"),
+            )
+            labels.setdefault(totals, []).append(label)
+    reports = [totals.select("*", F.inline(F.array(stages))) for totals, stages in labels.items()]
+    columns = "stage_number", "table_name", "quadclass", "event_count", "mention_sum", "is_cached"
+    return materialize(reduce(DataFrame.union, reports).select(*columns))
 
 
 def cache_hot_columns(spark: SparkSession, data_dir: str, columns: Sequence[str] = HOT_COLUMNS) -> DataFrame:
